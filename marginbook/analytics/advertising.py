@@ -16,7 +16,8 @@ from marginbook.sources.feeds import read_tables
 def profit_with_actual_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate each product's monthly profit with the ad spend it caused, not its share by sales."""
     inputs = read_profit_inputs(spark, data_dir)
-    actual = lookup(inputs.ad_spend, inputs.days, DAY, "left_semi")
+    spend = ads.charged_spend(*read_tables(spark, data_dir, "ad_charges", "ad_stats"))
+    actual = lookup(spend, inputs.days, DAY, "left_semi")
     products = (
         stack(profit_and_loss(inputs), actual)
         .groupBy("tenant", month_start("load_date"), "sku")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginbook.functions.dates import week_start
+from marginbook.functions.dates import month_start, week_start
 from marginbook.functions.numbers import as_doubles, ratio, total, total_if, totals
 from marginbook.operators import ledger
 from marginbook.operators.components import MAX_LINKS_PER_TASK, component_labels, relabel
@@ -97,6 +97,24 @@ def idle_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(spells.filter(F.col("idle_days") >= MIN_IDLE_DAYS).select(*PRODUCT, *shown))
 
 
+def storage_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each seller's monthly storage fees arise, and what a product's day costs there."""
+    place = ["tenant", "month_start", "warehouse"]
+    warehouses = (
+        read_table(spark, data_dir, "storage_fees")
+        .withColumn("month_start", month_start("load_date"))
+        .groupBy(*place, "nm_id")
+        # A month's days fit the bits of one number, which counts them without a further shuffle.
+        .agg(
+            F.expr("bit_count(bit_or(shiftleft(1L, day(load_date)))) AS product_days"),
+            total("warehouse_price").alias("storage"),
+        )
+        .groupBy(*place)
+        .agg(F.count("nm_id").alias("n_skus"), *totals("product_days", "storage"))
+    )
+    return as_doubles(warehouses.withColumn("daily_fee", ratio("storage", "product_days")))
+
+
 def sku_launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the products launched in each week: how many still sell at each age, and how much."""
     lines = read_table(spark, data_dir, "ledger_lines")

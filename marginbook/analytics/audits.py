@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.dates import iso_date, month_start
 from marginbook.functions.numbers import as_doubles, total, total_if, totals, whole_number
-from marginbook.operators import ads, catalog, costs, fees, fetches, ledger, profit
+from marginbook.operators import ads, catalog, costs, fetches, ledger, profit
 from marginbook.operators.ledger import is_operation
 from marginbook.operators.relational import lookup, stack
 from marginbook.schemas import DAY, PRODUCT, REPORT_GRAIN
@@ -83,22 +83,37 @@ def unbooked_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def storage_charge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the report misstates profit by deducting storage fees twice or not at all."""
-    names = ("ledger_lines", "fetch_log", "tenants", "storage_fees", "ad_charges", "ad_stats")
-    lines, fetch_log, tenants, storage_fees, *ad_feeds = read_tables(spark, data_dir, *names)
-    measured = ledger.measure_lines(lines)
-    days = fetches.loaded_days(fetch_log, tenants)
-    allocation = profit.ad_allocation(days, measured, ads.charged_spend(*ad_feeds))
-    cards = catalog.current_cards(read_table(spark, data_dir, "catalog_pages"))
-    report_rows = profit.ledger_report(measured, cards, days).selectExpr(*REPORT_GRAIN, "1 AS n")
+def _report_rows_per_fee(measured: DataFrame, cards: DataFrame, storage: DataFrame) -> DataFrame:
+    """Each daily ``fee`` with the number ``n`` of report rows for its product.
 
+    These are the product's cards plus the ledger labels that match none, so the report's idle rows
+    needn't be generated.
+    """
+    cards = cards.select(*PRODUCT, "subject").distinct()
+    subjects = cards.groupBy(*PRODUCT).agg(F.count("*").alias("n_cards"))
+    labels = measured.select(*REPORT_GRAIN).distinct()
+    labels = lookup(labels, cards.withColumn("listed", F.lit(True)), [*PRODUCT, "subject"], "left")
+    like_card = f"listed AND report_date = load_date AND currency = '{profit.HOME_CURRENCY}'"
     product_days = (
-        stack(report_rows, fees.daily_storage(storage_fees))
+        stack(labels.filter(f"({like_card}) IS NOT TRUE"), storage)
         .groupBy(*DAY, "sku")
-        .agg(F.count("n").alias("n"), F.sum("storage").alias("fee"))
+        .agg(F.count("report_date").alias("n_other"), F.sum("storage").alias("fee"))
         .filter("fee IS NOT NULL")
     )
+    counted = lookup(product_days, subjects, PRODUCT, "left")
+    return counted.selectExpr(*DAY, "fee", "n_other + coalesce(n_cards, 0) AS n")
+
+
+def storage_charge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the report misstates profit by deducting storage fees twice or not at all."""
+    names = ["ledger_lines", "catalog_pages", "storage_fees", "fetch_log", "tenants"]
+    lines, pages, storage_fees, fetch_log, tenants, *ad_feeds = read_tables(
+        spark, data_dir, *names, "ad_charges", "ad_stats"
+    )
+    measured, days = ledger.measure_lines(lines), fetches.loaded_days(fetch_log, tenants)
+    allocation = profit.ad_allocation(days, measured, ads.campaign_spend(*ad_feeds))
+    storage = storage_fees.selectExpr(*DAY, "nm_id sku", "coalesce(warehouse_price, 0) storage")
+    product_days = _report_rows_per_fee(measured, catalog.current_cards(pages), storage)
     months = (
         lookup(product_days, allocation, DAY)
         .groupBy("tenant", month_start("load_date"))

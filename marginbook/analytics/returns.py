@@ -70,3 +70,24 @@ def match_returns(lines: DataFrame) -> DataFrame:
 def return_to_sale_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each return to its sale: how long it took, and whether more was taken back than paid."""
     return as_doubles(match_returns(read_table(spark, data_dir, "ledger_lines")))
+
+
+def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's orders as kept, returned, refused or open, with what delivery cost for each.
+
+    An order belongs to the month of its first line. Delivery of the last three earned nothing.
+    """
+    orders = (
+        measure_lines(read_table(spark, data_dir, "ledger_lines").filter("rid IS NOT NULL"))
+        .groupBy(*_ORDER)
+        .agg(
+            F.min("load_date").alias("first_date"),
+            *totals("sold_qty", "returned_qty", "refused_qty", "payable", "logistics"),
+        )
+    )
+    outcome = F.expr(
+        """CASE WHEN sold_qty > 0 THEN 'kept' WHEN returned_qty > 0 THEN 'returned'
+                WHEN refused_qty > 0 THEN 'refused' ELSE 'open' END AS outcome"""
+    )
+    months = orders.groupBy("tenant", month_start("first_date"), outcome)
+    return as_doubles(months.agg(F.count("*").alias("n_orders"), *totals("payable", "logistics")))

@@ -87,6 +87,37 @@ def sku_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(unit_economics(_report(spark, data_dir)))
 
 
+def break_even(report: DataFrame) -> DataFrame:
+    """The price at which each selling product's profit would be 0, at the same volume.
+
+    Commission and taxes keep their share of the price. All other costs keep their amount.
+    """
+    products = (
+        report.filter("sku != 0")
+        .groupBy(*PRODUCT)
+        .agg(
+            *totals("sold_qty", "sales", "profit_after_vat"),
+            total(F.expr("payable - tax - vat")).alias("retained"),
+        )
+        .filter("sold_qty > 0 AND sales > 0")
+    )
+    price, other_costs = ratio("sales", "sold_qty"), F.expr("retained - profit_after_vat")
+    return products.select(
+        *PRODUCT,
+        "sold_qty",
+        price.alias("mean_price"),
+        ratio("retained", "sales").alias("retained_share"),
+        ratio(other_costs, "sold_qty").alias("costs_per_unit"),
+        (price * ratio(other_costs, "retained")).alias("break_even_price"),
+        ratio("profit_after_vat", "retained").alias("room_to_discount"),
+    )
+
+
+def break_even_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how far each product's price could fall before it sells at a loss."""
+    return break_even(_report(spark, data_dir))
+
+
 def best_and_worst(report: DataFrame, places: int = PLACES_PER_SIDE) -> DataFrame:
     """The products with the greatest profits and the greatest losses per account and month."""
     products = (
@@ -146,7 +177,8 @@ def quarterly_tax_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter = F.trunc("report_date", "quarter").alias("quarter_start")
     days = ledger.measure_lines(lines).groupBy(*DAY, quarter).agg(*revenue)
     loaded = lookup(days, fetches.loaded_days(fetch_log, tenants), DAY)
-    taxed = profit.add_taxes(loaded.groupBy("tenant", "quarter_start").agg(*revenue), tenants)
+    quarters = loaded.groupBy("tenant", "quarter_start").agg(*revenue)
+    taxed = quarters.join(tenants, "tenant").select(*quarters.columns, *profit.taxes_on("realized"))
     year = Window.partitionBy("tenant", F.year("quarter_start")).orderBy("quarter_start")
     to_date = {f"{name}_ytd": F.sum(name).over(year) for name in ("realized", "tax", "vat")}
     return as_doubles(taxed.withColumns(to_date))

@@ -71,11 +71,16 @@ def campaign_days(ad_charges: DataFrame, ad_stats: DataFrame) -> DataFrame:
     )
 
 
+def campaign_spend(ad_charges: DataFrame, ad_stats: DataFrame) -> DataFrame:
+    """What each charged campaign spent per day. A charge that names no campaign has no spend."""
+    campaigns = campaign_days(ad_charges, ad_stats.filter("advert_id IS NOT NULL"))
+    return campaigns.filter("n_charges > 0").select(*CAMPAIGN_DAY, "spend")
+
+
 def daily_ad_totals(ad_charges: DataFrame, ad_stats: DataFrame) -> DataFrame:
     """For each day with a charge, the number of charged campaigns and what they spent."""
-    charged = campaign_days(ad_charges, ad_stats.filter("advert_id IS NOT NULL"))
     return (
-        charged.filter("n_charges > 0")
+        campaign_spend(ad_charges, ad_stats)
         .groupBy(*DAY)
         .agg(F.count("advert_id").alias("n_campaigns"), total("spend").alias("ad_total"))
     )

@@ -6,11 +6,11 @@ product. Idle days, storage fees and unit costs are all settled within that part
 group is one product's summed rows and grows with the calendar, not with the ledger.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marginbook.functions.numbers import pro_rata, total
@@ -77,7 +77,7 @@ def ad_allocation(days: DataFrame, lines: DataFrame, ad_spend: DataFrame) -> Dat
     """Each day's net sales and ad spend, and how that spend is spread over the day's rows."""
     parts = stack(
         days.selectExpr(*DAY, "true AS reported"),
-        lines.select(*DAY, "sales"),
+        lines.select(*DAY, "sales").filter("sales != 0"),
         ad_spend.select(*DAY, "spend"),
     )
     sums = parts.groupBy(*DAY).agg(
@@ -94,63 +94,78 @@ def ad_allocation(days: DataFrame, lines: DataFrame, ad_spend: DataFrame) -> Dat
     )
 
 
-def _keyed_by_product(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "coalesce(sku, 0) AS sku_or_zero", "sku IS NULL AS sku_is_null")
-
-
-def _product_day() -> WindowSpec:
-    """One product's rows of one day in label order, followed by its storage and residual rows."""
-    labels = (F.asc_nulls_last(name) for name in ("report_date", "currency", "subject"))
-    return Window.partitionBy(*_PRODUCT_KEY, "load_date").orderBy(*labels, "origin")
+def taxes_on(realized: str) -> list[Column]:
+    """``tax`` and ``vat``: realized revenue times the account's rates, to six places."""
+    return [F.expr(f"CAST({realized} * {tax}_rate AS {AMOUNT}) AS {tax}") for tax in ("tax", "vat")]
 
 
-def add_idle_products(rows: DataFrame, cards: DataFrame, days: DataFrame) -> DataFrame:
-    """Add a row without measures for each card on each day on which it has no row yet.
+def _booked(lines: DataFrame) -> DataFrame:
+    """The ledger's daily sums, with the measures packed into the one column ``booked``.
 
-    A card travels through the shuffle once, with its account's days, and only then becomes a row
-    per day. The result is partitioned by product.
+    Shuffles, sorts and windows copy a struct as plain bytes, where they would decode each wide
+    decimal, and the many rows without measures hold just a null.
     """
-    calendars = days.groupBy("tenant").agg(F.collect_list("load_date").alias("load_dates"))
-    idle = lookup(cards.select(*PRODUCT, "subject").distinct(), calendars, ["tenant"])
-    everything = stack(
-        rows.withColumn("load_dates", F.array("load_date")),
-        idle.selectExpr("*", f"'{HOME_CURRENCY}' AS currency", f"{IDLE} AS origin"),
-    )
-    labels = F.struct("report_date", "currency", "subject")
-    return (
-        _keyed_by_product(everything)
-        .repartition(*_PRODUCT_KEY)
-        .withColumn("load_date", F.explode("load_dates"))
-        .withColumn("report_date", F.expr(f"if(origin = {IDLE}, load_date, report_date)"))
-        .withColumn("repeats", F.lag(labels).over(_product_day()).eqNullSafe(labels))
-        .filter(f"NOT (repeats AND origin = {IDLE})")
-    )
+    packed = f"struct({', '.join(LEDGER_MEASURES)}) AS booked"
+    return daily_sums(lines).selectExpr(*REPORT_GRAIN, packed, f"{BOOKED} AS origin")
 
 
-def allocate_ad_spend(rows: DataFrame, allocation: DataFrame) -> DataFrame:
-    """Keep the rows of reported days and share each day's ad spend among them by net sales.
+def apply_daily_terms(rows: DataFrame, allocation: DataFrame, rates: DataFrame) -> DataFrame:
+    """Keep the rows of reported days and add their ``levied`` taxes and share of the ad spend.
 
-    If a day's sales aren't positive, one extra row under product 0 carries all of its spend.
+    Ad spend is shared by net sales. If a day's sales aren't positive, one extra row under product 0
+    carries all of it.
     """
-    share = pro_rata(F.col("ad_total"), F.col("sales"), F.col("total_sales"))
-    shared = lookup(rows, allocation, DAY).withColumns(
-        {
-            "ad_cost": F.when(F.expr("allocation = 'pro_rata' AND sales != 0"), share),
-            "residual_day": F.col("allocation") == "residual",
-        }
+    share = pro_rata(F.col("ad_total"), F.col("booked.sales"), F.col("total_sales"))
+    levied = F.struct(
+        F.when(F.expr("allocation = 'pro_rata' AND booked.sales != 0"), share).alias("ad_cost"),
+        *taxes_on("booked.realized"),
+    )
+    # A hash join spares the rows a sort, and adaptive execution still splits a very large day.
+    terms = lookup(allocation, rates, ["tenant"]).hint("shuffle_hash")
+    charged = lookup(rows, terms, DAY).select(
+        *rows.columns,
+        F.when(F.expr(f"origin = {BOOKED}"), levied).alias("levied"),
+        F.expr("allocation = 'residual' AS residual_day"),
     )
     residual = allocation.filter("allocation = 'residual'").selectExpr(
-        *DAY, "0L AS sku", "ad_total AS ad_cost", f"{RESIDUAL} AS origin"
+        *DAY, "0L AS sku", "struct(ad_total AS ad_cost) AS levied", f"{RESIDUAL} AS origin"
     )
-    return stack(shared.drop("allocation", "ad_total", "total_sales"), residual)
+    return stack(charged, residual)
 
 
-def add_taxes(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add turnover tax and VAT, each the account's rate times realized revenue."""
-    return lookup(rows, rates, ["tenant"]).selectExpr(
-        *rows.columns,
-        f"CAST(realized * tax_rate AS {AMOUNT}) AS tax",
-        f"CAST(realized * vat_rate AS {AMOUNT}) AS vat",
+def _keyed_by_product(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "coalesce(sku, 0) AS sku_or_zero", "sku IS NULL AS sku_is_null")
+
+
+def add_catalog(rows: DataFrame, cards: DataFrame, days: DataFrame) -> DataFrame:
+    """Add a row per catalog card that stands for all its account's days, and shuffle by product."""
+    calendars = days.groupBy("tenant").agg(F.expr("sort_array(collect_list(load_date)) AS calendar"))
+    idle = lookup(cards.select(*PRODUCT, "subject").distinct(), calendars, ["tenant"])
+    idle = idle.selectExpr("*", f"'{HOME_CURRENCY}' AS currency", f"{IDLE} AS origin")
+    by_product = _keyed_by_product(stack(rows, idle)).repartition(*_PRODUCT_KEY)
+    return by_product.sortWithinPartitions(*_PRODUCT_KEY)
+
+
+def add_unit_costs(rows: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add each product's purchase cost to rows that are partitioned by product."""
+    keyed = _keyed_by_product(costs).select(*_PRODUCT_KEY, "unit_cost")
+    return rows.join(keyed, _PRODUCT_KEY, "left")
+
+
+def _product_day() -> WindowSpec:
+    """One product's rows of one day in label order, followed by its storage and residual rows."""
+    labels = (F.asc_nulls_last(name) for name in ("report_date", "currency", "subject"))
+    return Window.partitionBy(*_PRODUCT_KEY, "load_date").orderBy(*labels, "origin")
+
+
+def spread_over_days(rows: DataFrame) -> DataFrame:
+    """Give each card a row per day, marked ``redundant`` where the ledger has the same labels."""
+    labels = F.struct("report_date", "currency", "subject")
+    repeats = F.lag(labels).over(_product_day()).eqNullSafe(labels)
+    return (
+        rows.withColumn("load_date", F.expr("explode(coalesce(calendar, array(load_date)))"))
+        .withColumn("report_date", F.expr(f"if(origin = {IDLE}, load_date, report_date)"))
+        .withColumn("redundant", F.expr(f"origin = {IDLE}") & repeats)
     )
 
 
@@ -172,14 +187,8 @@ def charge_storage(rows: DataFrame, conserve: bool) -> DataFrame:
     )
 
 
-def add_unit_costs(rows: DataFrame, costs: DataFrame) -> DataFrame:
-    """Add each product's purchase cost to rows that are partitioned by product."""
-    keyed = _keyed_by_product(costs).select(*_PRODUCT_KEY, "unit_cost")
-    return rows.join(keyed, _PRODUCT_KEY, "left")
-
-
-def _zero_if_missing(*names: str) -> list[str]:
-    return [f"coalesce({name}, 0) AS {name}" for name in names]
+def _unpack(struct: str, names: Sequence[str]) -> list[str]:
+    return [f"coalesce({struct}.{name}, 0) AS {name}" for name in names]
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -190,7 +199,10 @@ def settle(rows: DataFrame) -> DataFrame:
         f"if(origin = {RESIDUAL}, '{HOME_CURRENCY}', currency) AS currency",
         "subject",
         "sku",
-        *_zero_if_missing(*LEDGER_MEASURES, "storage", "ad_cost", "tax", "vat", "unit_cost"),
+        *_unpack("booked", LEDGER_MEASURES),
+        *_unpack("levied", ["ad_cost", "tax", "vat"]),
+        "coalesce(storage, 0) AS storage",
+        "coalesce(unit_cost, 0) AS unit_cost",
         "deducted",
         f"origin = {RESIDUAL} AS residual",
     )
@@ -205,24 +217,28 @@ def settle(rows: DataFrame) -> DataFrame:
     return settled.selectExpr(*REPORT_GRAIN, *LEDGER_COUNTS, *REPORT_AMOUNTS, "residual")
 
 
-def _booked(lines: DataFrame) -> DataFrame:
-    return daily_sums(lines).withColumn("origin", F.lit(BOOKED))
-
-
 def ledger_report(lines: DataFrame, cards: DataFrame, days: DataFrame) -> DataFrame:
     """The twelve ledger measures per day and product, with zero rows for idle products."""
-    rows = add_idle_products(lookup(_booked(lines), days, DAY), cards, days)
-    return rows.selectExpr(*REPORT_GRAIN, *_zero_if_missing(*LEDGER_MEASURES))
+    return (
+        lookup(_booked(lines), days, DAY)
+        .transform(add_catalog, cards, days)
+        .transform(spread_over_days)
+        .filter("NOT redundant")
+        .selectExpr(*REPORT_GRAIN, *_unpack("booked", LEDGER_MEASURES))
+    )
 
 
 def profit_and_loss(inputs: ProfitInputs, conserve_storage: bool = False) -> DataFrame:
     """The profit report, with money as exact decimals. See :func:`charge_storage` for the flag."""
     fees = inputs.storage.selectExpr(*DAY, "sku", "storage", f"{STORAGE} AS origin")
+    allocation = ad_allocation(inputs.days, inputs.lines, inputs.ad_spend)
     return (
-        stack(add_taxes(_booked(inputs.lines), inputs.rates), fees)
-        .transform(allocate_ad_spend, ad_allocation(inputs.days, inputs.lines, inputs.ad_spend))
-        .transform(add_idle_products, inputs.cards, inputs.days)
-        .transform(charge_storage, conserve_storage)
+        stack(_booked(inputs.lines), fees)
+        .transform(apply_daily_terms, allocation, inputs.rates)
+        .transform(add_catalog, inputs.cards, inputs.days)
         .transform(add_unit_costs, inputs.costs)
+        .transform(spread_over_days)
+        .transform(charge_storage, conserve_storage)
+        .filter("NOT redundant")
         .transform(settle)
     )

@@ -36,3 +36,9 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     latest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in order))
     ranked = rows.withColumn("recency", F.row_number().over(latest_first))
     return ranked.filter("recency = 1").drop("recency")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan among all cores before costly parsing; no shuffle if it already fills them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.numbers import as_doubles, total
 from marginbook.operators import costs
-from marginbook.operators.relational import stack
+from marginbook.operators.relational import spread, stack
 from marginbook.schemas import REPORT_LABELS
 from marginbook.session import cached, concurrently
 from marginbook.sources import files, landing, payloads, report_csv, workbooks
@@ -31,7 +31,7 @@ def _store_both(output: Output, name: str, rows: DataFrame, rejects: DataFrame)
 def _load_responses(
     responses: DataFrame, output: Output, name: str, rows_of: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    with cached(payloads.judge(responses)) as judged:
+    with cached(payloads.judge(spread(responses))) as judged:
         return _store_both(output, name, rows_of(judged), payloads.rejected(judged))
 
 
@@ -67,9 +67,13 @@ def load_uploads(data_dir: str, output: Output) -> DataFrame:
     return load_workbook_files(folder, output)
 
 
+def _parsed_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_csv.parse_lines(spread(read_table(spark, data_dir, "report_lines")))
+
+
 def earlier_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the sellers' existing CSV reports."""
-    return report_csv.accepted(report_csv.parse_lines(read_table(spark, data_dir, "report_lines")))
+    return report_csv.accepted(_parsed_report_lines(spark, data_dir))
 
 
 def payload_validation(
@@ -82,7 +86,8 @@ def payload_validation(
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feed's field names and JSON types, to notice a change before it becomes nulls."""
-    return payloads.field_census(payloads.judge(read_table(spark, data_dir, "feed_payloads")))
+    responses = spread(read_table(spark, data_dir, "feed_payloads"))
+    return payloads.field_census(payloads.judge(responses))
 
 
 def ingest_ledger_json(
@@ -142,7 +147,7 @@ def import_report_csv(
 ) -> DataFrame:
     """Read the sellers' existing CSV reports into a typed table, recomputing nothing."""
     output = Output(spark, output_dir)
-    parsed = report_csv.parse_lines(read_table(spark, data_dir, "report_lines"))
+    parsed = _parsed_report_lines(spark, data_dir)
     rows, rejects = report_csv.accepted(parsed), report_csv.rejected(parsed)
     return as_doubles(_store_both(output, "report_rows", rows, rejects))
 

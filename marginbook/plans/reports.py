@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.defaults import AS_OF
-from marginbook.functions.numbers import as_doubles, ratio
+from marginbook.functions.numbers import as_doubles, ratio, totals
 from marginbook.operators import ads, catalog, costs, fees, fetches, ledger, profit
 from marginbook.operators.profit import ProfitInputs
-from marginbook.schemas import DAY, LEDGER_MEASURES, REPORT_GRAIN
+from marginbook.schemas import DAY, LEDGER_MEASURES, REPORT_AMOUNTS, REPORT_GRAIN
 from marginbook.sources.feeds import read_table, read_tables
 from marginbook.sources.store import Output, Table
 
@@ -33,14 +33,16 @@ def read_profit_inputs(spark: SparkSession, data_dir: str) -> ProfitInputs:
         lines=ledger.measure_lines(lines),
         cards=catalog.current_cards(pages),
         storage=fees.daily_storage(storage_fees),
-        ad_spend=ads.charged_spend(ad_charges, ad_stats),
+        ad_spend=ads.campaign_spend(ad_charges, ad_stats),
         costs=costs.mean_costs(unit_costs),
     )
 
 
 def report_table(output: Output, name: str = "daily_pnl") -> Table:
     """The stored profit report: a folder per day, sorted by account, replaced by account-day."""
-    return output.table(name, key=DAY, partition_by=["load_date"], sort_by=["tenant"])
+    return output.table(
+        name, key=DAY, partition_by=["load_date"], sort_by=["tenant"], sparse=REPORT_AMOUNTS
+    )
 
 
 def daily_pnl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,6 +114,12 @@ def ad_spend_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(ads.spend_by_product(spend))
 
 
+def charged_campaign_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each charged campaign's daily spend per product: the detail behind the ad cost."""
+    spend = ads.charged_spend(*read_tables(spark, data_dir, "ad_charges", "ad_stats"))
+    return as_doubles(spend.groupBy(*ads.CAMPAIGN_DAY, "sku").agg(*totals("spend")))
+
+
 def paid_ad_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each business day's ad charges into the seller's own money and bonuses."""
     return as_doubles(ads.paid_by_business_day(read_table(spark, data_dir, "ad_charges")))
@@ -125,7 +133,7 @@ def ad_allocation_days(spark: SparkSession, data_dir: str) -> DataFrame:
     allocation = profit.ad_allocation(
         fetches.loaded_days(fetch_log, tenants),
         ledger.measure_lines(lines),
-        ads.charged_spend(ad_charges, ad_stats),
+        ads.campaign_spend(ad_charges, ad_stats),
     )
     return as_doubles(allocation.withColumn("ad_ratio", ratio("ad_total", "total_sales")))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -38,6 +38,21 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for work whose cost lies in the number of folders rather than in their bytes.
+
+    By default Spark starts a task for each folder it lists, yet writes a small result in one task.
+    """
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    return default_settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+        },
+    )
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. They are recomputed if an executor is lost."""

@@ -10,6 +10,7 @@ accounts there are. Spark skips files of no bytes, so an empty one is landed as
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.operators.relational import spread
 from marginbook.sources.task_files import write_files
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -33,7 +34,8 @@ def land_responses(payloads: DataFrame, folder: str) -> None:
     """Write each payload's body to its own JSON file."""
     day_folder = F.format_string("feed=%s/load_date=%s", "feed", F.col("load_date").cast("string"))
     name = _file_name(day_folder, F.col("payload_id"), F.lit("json"))
-    write_files(payloads.select(name, _at_least_one_byte(F.col("body").cast("binary"))), folder)
+    content = _at_least_one_byte(F.col("body").cast("binary"))
+    write_files(spread(payloads).select(name, content), folder)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +59,7 @@ def land_workbooks(uploads: DataFrame, folder: str) -> None:
     """Write each account's workbook to a file, keeping the case of its extension."""
     extension = F.regexp_substr("file_name", F.lit(r"(?i)xlsx\z"))
     name = _file_name(F.lit("uploads"), F.lit("costs"), F.coalesce(extension, F.lit("xlsx")))
-    write_files(uploads.select(name, _at_least_one_byte(F.col("content"))), folder)
+    write_files(spread(uploads).select(name, _at_least_one_byte(F.col("content"))), folder)
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,44 +13,82 @@ keeps showing the table as it stood when it was read. A table takes one writer a
 
 import json
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.schemas import ddl
+from marginbook.session import many_folders
 from marginbook.sources import files
 
 _VERSION = "table_version"
 
 
 @dataclass(frozen=True)
-class _Change:
+class Layout:
+    """How a table is written. Readers needn't know it, because each marker records it.
+
+    Attributes:
+        key: the columns by which rows are replaced; many rows may share a key.
+        partition_by: the columns that name folders, so that a filter on them skips the others.
+        sort_by: the order within files, so that a filter on these columns skips most pages.
+        sparse: columns that are never null and mostly 0. Their zeros are stored as nulls, which
+            are much cheaper to sort and write than wide decimals, and are read back as zeros.
+        rows_per_file: the most rows in one file.
+    """
+
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    sparse: Sequence[str] = ()
+    rows_per_file: int | None = None
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write rows to a new folder in this layout."""
+        if self.sparse:
+            rows = rows.withColumns({name: F.expr(f"nullif({name}, 0)") for name in self.sparse})
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and splits a large one among tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.partitionBy(*self.partition_by)
+        if self.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.rows_per_file)
+        with many_folders(rows.sparkSession) if self.partition_by else nullcontext():
+            writer.parquet(folder)
+
+
+@dataclass(frozen=True)
+class _Marker:
     version: int
     mode: str
-    columns: dict[str, str]
     lists_keys: bool
     batch: int | None
+    columns: dict[str, str]
+    layout: Layout
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        fields = json.loads(text)
+        return cls(**{**fields, "layout": Layout(**fields["layout"])})
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
-    ``key`` names the columns by which :meth:`replace` matches rows; many rows may share a key.
-    ``partition_by`` and ``sort_by`` lay the files out so that filters can skip most of them.
-
     Each write takes an optional ``batch``, a number that grows from one change to the next. A
     batch that the table has already taken is ignored, so a restarted job may safely repeat it.
     """
 
     spark: SparkSession
     path: str
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
-    rows_per_file: int | None = None
+    layout: Layout = Layout()
 
     def version(self) -> int:
         """The number of the latest change; 0 if the table was never written."""
@@ -60,48 +98,51 @@ class Table:
         """Whether the table has been written."""
         return self.version() > 0
 
-    def folders(self) -> list[str]:
-        """The folders that the table's current rows are read from, oldest first."""
-        return [self._folder("rows", change.version) for change in self._live_changes()]
+    def latest_folder(self) -> str:
+        """The folder with the rows of the latest change."""
+        return self._folder("rows", self.version())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        changes = self._live_changes()
-        if not changes:
+        markers = self._live_markers()
+        if not markers:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        columns = changes[-1].columns
-        rows = self._scan("rows", changes, columns)
-        if replacements := [change for change in changes if change.mode == "replace"]:
-            matches = [f"stored.{name} <=> newer.{name}" for name in self.key]
+        columns, layout = markers[-1].columns, markers[-1].layout
+        rows = self._scan("rows", markers, columns)
+        if replacements := [marker for marker in markers if marker.mode == "replace"]:
+            newer = self._replaced_keys(replacements, {name: columns[name] for name in layout.key})
+            matches = [f"stored.{name} <=> newer.{name}" for name in layout.key]
             outdated = F.expr(" AND ".join([*matches, f"stored.{_VERSION} < newer.{_VERSION}"]))
-            newer = self._replaced_keys(replacements).alias("newer")
-            rows = rows.alias("stored").join(newer, outdated, "left_anti")
-        return rows.selectExpr(*columns)
+            rows = rows.alias("stored").join(newer.alias("newer"), outdated, "left_anti")
+        filled = {name: f"coalesce({name}, 0) AS {name}" for name in layout.sparse}
+        return rows.selectExpr(*(filled.get(name, name) for name in columns))
 
-    def create(self, rows: DataFrame) -> "Table":
+    def create(self, rows: DataFrame) -> Self:
         """Start the table with these rows, unless it has been written before."""
         return self if self.exists() else self.overwrite(rows)
 
-    def overwrite(self, rows: DataFrame, batch: int | None = None) -> "Table":
+    def overwrite(self, rows: DataFrame, batch: int | None = None) -> Self:
         """Make these rows the table's whole content."""
         return self._write("overwrite", rows, None, batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> "Table":
+    def append(self, rows: DataFrame, batch: int | None = None) -> Self:
         """Add rows."""
         return self._write("append", rows, None, batch)
 
     def replace(
         self, rows: DataFrame, keys: DataFrame | None = None, batch: int | None = None
-    ) -> "Table":
+    ) -> Self:
         """Put these rows in place of all stored rows with the same keys.
 
         Pass ``keys`` to name the replaced keys yourself, including those left with no rows.
         """
         return self._write("replace", rows, keys, batch)
 
-    def compact(self) -> "Table":
+    def compact(self) -> Self:
         """Rewrite the current rows as one version, so that reads no longer sort out old ones."""
-        return self.overwrite(self.read())
+        rows = self.read()
+        Table(self.spark, self.path, self._live_markers()[-1].layout).overwrite(rows)
+        return self
 
     def _folder(self, part: str, version: int) -> str:
         return f"{self.path}/{part}/{_VERSION}={version}"
@@ -110,72 +151,59 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/markers")
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
-    def _live_changes(self) -> list[_Change]:
-        """The latest overwrite and all changes since, oldest first."""
-        changes = []
+    def _live_markers(self) -> list[_Marker]:
+        """The markers of the latest overwrite and of all changes since, oldest first."""
+        markers = []
         for version in reversed(self._marked_versions()):
-            marker = files.read_text(self.spark, f"{self.path}/markers/{version}.json")
-            changes.append(_Change(**json.loads(marker)))
-            if changes[-1].mode == "overwrite":
+            text = files.read_text(self.spark, f"{self.path}/markers/{version}.json")
+            markers.append(_Marker.parse(text))
+            if markers[-1].mode == "overwrite":
                 break
-        return changes[::-1]
+        return markers[::-1]
 
-    def _scan(self, part: str, changes: list[_Change], columns: dict[str, str]) -> DataFrame:
+    def _scan(self, part: str, markers: list[_Marker], columns: dict[str, str]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**columns, _VERSION: "int"}))
-        folders = [self._folder(part, change.version) for change in changes]
-        return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
+        folders = [self._folder(part, marker.version) for marker in markers]
+        with many_folders(self.spark):
+            return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
 
-    def _replaced_keys(self, changes: list[_Change]) -> DataFrame:
+    def _replaced_keys(self, markers: list[_Marker], key: dict[str, str]) -> DataFrame:
         """Each replaced key with the last version that replaced it."""
-        columns = {name: changes[-1].columns[name] for name in self.key}
         parts = {
-            "keys": [change for change in changes if change.lists_keys],
-            "rows": [change for change in changes if not change.lists_keys],
+            "keys": [marker for marker in markers if marker.lists_keys],
+            "rows": [marker for marker in markers if not marker.lists_keys],
         }
-        scans = [
-            self._scan(part, found, columns).select(*self.key, _VERSION)
-            for part, found in parts.items()
-            if found
-        ]
-        keys = reduce(DataFrame.union, scans)
-        return keys.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-
-    def _write(
-        self, mode: str, rows: DataFrame, keys: DataFrame | None, batch: int | None
-    ) -> "Table":
-        changes = self._live_changes()
-        taken = changes[-1].batch if changes else None
+        scans = [self._scan(part, found, key) for part, found in parts.items() if found]
+        keys = reduce(DataFrame.union, (scan.select(*key, _VERSION) for scan in scans))
+        return keys.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION))
+
+    def _write(self, mode: str, rows: DataFrame, keys: DataFrame | None, batch: int | None) -> Self:
+        markers = self._live_markers()
+        taken = markers[-1].batch if markers else None
         if batch is None:
             batch = taken
         elif taken is not None and batch <= taken:
             return self
         columns = dict(rows.dtypes)
-        if not changes:
+        if not markers:
             mode, keys = "overwrite", None
-        if mode != "overwrite" and columns != changes[-1].columns:
-            raise ValueError(f"{self.path} holds {changes[-1].columns}, not {columns}")
+        if mode != "overwrite":
+            stored = (markers[-1].columns, list(markers[-1].layout.key))
+            if (columns, list(self.layout.key)) != stored:
+                raise ValueError(f"{self.path} has other columns or another key: {stored}")
+        if mode == "replace" and not self.layout.key:
+            raise ValueError(f"{self.path} has no key to replace rows by")
 
         # Folders left by interrupted writes keep their numbers and are never read.
         begun = files.list_names(self.spark, f"{self.path}/rows")
         version = 1 + max((int(name.partition("=")[2]) for name in begun if "=" in name), default=0)
-        self._write_rows(rows, self._folder("rows", version))
+        self.layout.write(rows, self._folder("rows", version))
         if keys is not None:
-            keys.select(*self.key).write.parquet(self._folder("keys", version))
-        marker = json.dumps(asdict(_Change(version, mode, columns, keys is not None, batch)))
-        files.create_text(self.spark, f"{self.path}/markers/{version}.json", marker)
+            keys.select(*self.layout.key).write.parquet(self._folder("keys", version))
+        marker = asdict(_Marker(version, mode, keys is not None, batch, columns, self.layout))
+        files.create_text(self.spark, f"{self.path}/markers/{version}.json", json.dumps(marker))
         return self
 
-    def _write_rows(self, rows: DataFrame, folder: str) -> None:
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one among tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.partitionBy(*self.partition_by)
-        if self.rows_per_file:
-            writer = writer.option("maxRecordsPerFile", self.rows_per_file)
-        writer.parquet(folder)
-
 
 class Output:
     """The folder in which a job keeps its tables and files.
@@ -197,5 +225,5 @@ class Output:
         return self.path(f"{name}/{max(taken, default=0) + 1:06d}")
 
     def table(self, name: str, **layout) -> Table:
-        """The named table; see :class:`Table` for the layout options."""
-        return Table(self.spark, self.path(name), **layout)
+        """The named table. To write it, give the attributes of its :class:`Layout`."""
+        return Table(self.spark, self.path(name), Layout(**layout))

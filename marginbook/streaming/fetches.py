@@ -1,5 +1,7 @@
 """Streams over the log of requests to the marketplace."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,5 +101,5 @@ def stream_fetch_sessions(
     sessions = output.table("fetch_sessions", key=["tenant", "started_at"])
     fetch_log = read_stream(data_dir, output, "fetch_log")
     fetches = fetch_log.select("tenant", "fetched_at", "http_status")
-    catch_up(fetches, output, "fetch_sessions", lambda *batch: merge_sessions(sessions, *batch))
+    catch_up(fetches, output, "fetch_sessions", partial(merge_sessions, sessions))
     return sessions.read()

@@ -1,5 +1,7 @@
 """Streams over the settlement ledger."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from marginbook.functions.numbers import as_doubles, totals
 from marginbook.operators.ledger import measure_lines
 from marginbook.operators.relational import stack
 from marginbook.schemas import DAY
+from marginbook.session import concurrently
+from marginbook.sources.files import materialize
 from marginbook.sources.store import Output, Table
 from marginbook.streaming.runner import catch_up, keep_current, read_stream
 
@@ -29,29 +33,33 @@ def stream_ledger_totals(
     return as_doubles(keep_current(daily, output, "ledger_totals", key))
 
 
-def fold_versions(lines: DataFrame) -> DataFrame:
-    """Reduce distinct versions, or earlier results of this function, to one row per line."""
-    folded = lines.groupBy("rrd_id").agg(
+def newest_versions(lines: DataFrame) -> DataFrame:
+    """Each line in its newest version, with the number of its versions and the time of its first."""
+    versions = lines.distinct().groupBy("rrd_id").agg(
         F.max_by(F.struct(*DAY, "landed_at", *_DETAILS), "landed_at").alias("newest"),
-        F.min("first_landed_at").alias("first_landed_at"),
-        *totals("n_versions"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.count("*").alias("n_versions"),
     )
-    return folded.select("*", "newest.*").select(
+    return versions.select("*", "newest.*").select(
         "rrd_id", *DAY, "landed_at", "first_landed_at", "n_versions", *_DETAILS
     )
 
 
-def merge_versions(latest: Table, seen: Table, lines: DataFrame, batch: int) -> None:
-    """Fold the versions that a batch shows for the first time into the stored newest lines."""
-    fresh = lines.distinct().selectExpr("*", "landed_at AS first_landed_at", "1L AS n_versions")
-    if seen.exists():
-        # Ids rise over time, so this lets the scans skip most of what is stored.
+def merge_versions(latest: Table, history: Table, lines: DataFrame, batch: int) -> None:
+    """Recompute the lines that a batch names, from the batch and their earlier versions."""
+    versions, known = lines, None
+    if history.exists():
+        # Ids rise over time, so this lets the scan skip most of the history.
         nearby = F.col("rrd_id").between(*lines.agg(F.min("rrd_id"), F.max("rrd_id")).first())
-        touched = latest.read().filter(nearby).join(fresh, "rrd_id", "left_semi")
-        fresh = stack(fresh.join(seen.read().filter(nearby), _VERSION, "left_anti"), touched)
-    # In this order, a stop between the two writes can't hide a version that wasn't folded in.
-    latest.replace(fold_versions(fresh), batch=batch)
-    seen.append(lines.select(*_VERSION).distinct(), batch)
+        earlier = history.read().filter(nearby).join(lines, "rrd_id", "left_semi")
+        known = materialize(earlier.distinct())
+        versions = stack(lines, known)
+    concurrently(
+        lines.sparkSession,
+        # Most lines are new. Naming only the known ones as replaced keeps reads of the table cheap.
+        lambda: latest.replace(newest_versions(versions), known, batch),
+        lambda: history.append(lines, batch),
+    )
 
 
 def stream_latest_lines(
@@ -64,7 +72,7 @@ def stream_latest_lines(
     """
     output = Output(spark, output_dir)
     latest = output.table("latest_lines", key=["rrd_id"])
-    seen = output.table("line_versions")
+    history = output.table("line_versions")
     lines = read_stream(data_dir, output, "ledger_lines").select(*_VERSION, *DAY, *_DETAILS)
-    catch_up(lines, output, "latest_lines", lambda *batch: merge_versions(latest, seen, *batch))
+    catch_up(lines, output, "latest_lines", partial(merge_versions, latest, history))
     return as_doubles(latest.read())

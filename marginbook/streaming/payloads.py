@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.numbers import as_doubles, totals
-from marginbook.operators.relational import stack
+from marginbook.operators.relational import spread, stack
 from marginbook.schemas import DAY
 from marginbook.session import cached, concurrently
 from marginbook.sources import payloads
@@ -23,10 +23,11 @@ CONTROL_COLUMNS = {
 }
 
 
-def load_batch(tables: Output, judged: DataFrame, batch: int) -> None:
-    """Append a batch of judged responses to the feeds' tables, the receipts and the quarantine."""
+def load_batch(tables: Output, responses: DataFrame, batch: int) -> None:
+    """Append a batch of responses to the feeds' tables, the receipts and the quarantine."""
+    judged = payloads.judge(spread(responses))
     contents = {feed: partial(payloads.parse, feed=feed) for feed in payloads.FEED_FIELDS}
-    contents["receipts"] = lambda responses: responses.drop("body")
+    contents["receipts"] = lambda rows: rows.drop("body")
     contents["rejected"] = payloads.rejected
 
     def append(name: str) -> None:
@@ -57,6 +58,6 @@ def stream_payload_ingest(
     """Parse responses as they land into a table per feed, and return daily control totals."""
     output = Output(spark, output_dir)
     tables = Output(spark, output.path("feeds"))
-    judged = payloads.judge(read_stream(data_dir, output, "feed_payloads"))
-    catch_up(judged, output, "payload_ingest", partial(load_batch, tables))
+    responses = read_stream(data_dir, output, "feed_payloads")
+    catch_up(responses, output, "payload_ingest", partial(load_batch, tables))
     return as_doubles(control_totals(tables))

@@ -36,7 +36,7 @@ def read_stream(data_dir: str, output: Output, name: str) -> DataFrame:
     if files.is_file(spark, folder):
         share = math.ceil(rows.count() / MIN_BATCHES)
         inbox = output.table(f"inbox/{name}", rows_per_file=share).create(rows)
-        (folder,), rows = inbox.folders(), inbox.read()
+        folder, rows = inbox.latest_folder(), inbox.read()
     per_batch = min(math.ceil(len(rows.inputFiles()) / MIN_BATCHES), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(declared_schema(name))
     return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
