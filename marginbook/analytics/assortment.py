@@ -43,7 +43,8 @@ def abc_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*totals("sales", "units"), F.expr("sum(units * units) AS squared_units"))
         .filter("sales > 0")
     )
-    ranked = over_earlier_rows(products, ["tenant"], [F.desc("sales"), "sku"], F.sum, "sales", "ahead")
+    best_first = [F.desc("sales"), "sku"]
+    ranked = over_earlier_rows(products, ["tenant"], best_first, F.sum, "sales", into="ahead")
     weeks = F.datediff(week_start("last_day"), week_start("first_day")) / 7 + 1
     accounts = lookup(
         ranked.groupBy("tenant").agg(total("sales").alias("all_sales")),
@@ -54,7 +55,11 @@ def abc_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     variation = ratio(F.expr("sqrt(n_weeks * squared_units - units * units)"), "units")
     ahead = F.coalesce("ahead", F.lit(0))
     classed = lookup(ranked, accounts, ["tenant"]).withColumns(
-        {"ahead": ahead, "share_before": ratio(ahead, "all_sales"), "variation": F.round(variation, 6)}
+        {
+            "ahead": ahead,
+            "share_before": ratio(ahead, "all_sales"),
+            "variation": F.round(variation, 6),
+        }
     )
     return as_doubles(
         classed.selectExpr(
@@ -145,7 +150,9 @@ def identity_groups(lines: DataFrame, max_links: int = MAX_LINKS_PER_TASK) -> Da
     ).filter("sku != 0")
     # Linking each product to its barcode's smallest one connects them all without forming pairs.
     coded = listings.filter("barcode != 0")
-    hubs = coded.groupBy("tenant", "barcode").agg(F.min("sku").alias("hub"), F.count("*").alias("n"))
+    hubs = coded.groupBy("tenant", "barcode").agg(
+        F.min("sku").alias("hub"), F.count("*").alias("n")
+    )
     links = lookup(coded, hubs.filter("n > 1"), ["tenant", "barcode"]).filter("sku != hub")
     links = links.selectExpr("tenant", "hub AS left", "sku AS right").distinct()
 

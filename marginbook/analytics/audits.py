@@ -45,7 +45,7 @@ def ledger_quality_checks(
 
     month = ["tenant", month_start("load_date")]
     failures = flagged.groupBy(*month).agg(
-        *(F.count_if(F.array_contains("failed_checks", name)).alias(f"n_{name}") for name in checks),
+        *(F.expr(f"count_if(array_contains(failed_checks, '{name}')) n_{name}") for name in checks),
         F.count("*").alias("n_flagged"),
     )
     copies = lines.groupBy(*month, "rrd_id").agg(F.count("*").alias("n_rows"))
@@ -63,7 +63,9 @@ def unbooked_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = (
         read_table(spark, data_dir, "ledger_lines")
         .groupBy("tenant", name)
-        .agg(F.count("*").alias("n_lines"), *totals("ppvz_for_pay", "retail_amount", "delivery_rub"))
+        .agg(
+            F.count("*").alias("n_lines"), *totals("ppvz_for_pay", "retail_amount", "delivery_rub")
+        )
     )
     lower_case = {op_class: spelling.lower() for op_class, spelling in ledger.OPERATIONS.items()}
     classes = {

@@ -63,11 +63,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     bands = sales.groupBy(F.col("subject_name").alias("subject"), month_start("load_date")).agg(
         F.count("*").alias("n_lines"),
         F.min(price).alias("min_price"),
-        F.percentile_approx(price, list(PRICE_QUANTILES.values()), QUANTILE_ACCURACY).alias("bands"),
+        F.percentile_approx(price, [*PRICE_QUANTILES.values()], QUANTILE_ACCURACY).alias("bands"),
         F.max(price).alias("max_price"),
     )
     quantiles = [f"bands[{i}] AS {name}" for i, name in enumerate(PRICE_QUANTILES)]
-    return bands.selectExpr("subject", "month_start", "n_lines", "min_price", *quantiles, "max_price")
+    prices = ["min_price", *quantiles, "max_price"]
+    return bands.selectExpr("subject", "month_start", "n_lines", *prices)
 
 
 def commission_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

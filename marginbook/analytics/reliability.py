@@ -62,7 +62,7 @@ def provisional_profit_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of a seller's lines has landed how many days on, to know when a day is final."""
+    """Show what share of a seller's lines lands within how many days: when a day is final."""
     lag = F.datediff(F.col("landed_at").cast("date"), "load_date").alias("lag_days")
     lags = (
         measure_lines(read_table(spark, data_dir, "ledger_lines"))
@@ -70,7 +70,8 @@ def ledger_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), *totals("sales"))
     )
     account = Window.partitionBy("tenant")
-    landed = ratio(F.sum("n_lines").over(account.orderBy("lag_days")), F.sum("n_lines").over(account))
+    so_far = account.orderBy("lag_days")
+    landed = ratio(F.sum("n_lines").over(so_far), F.sum("n_lines").over(account))
     return as_doubles(lags.withColumn("share_landed", landed))
 
 
@@ -96,7 +97,7 @@ def repeated_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_currency_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the monthly sales booked under other currency labels, which the report adds unconverted."""
+    """Show the monthly sales under other currency labels, which the report adds unconverted."""
     labelled = (
         measure_lines(read_table(spark, data_dir, "ledger_lines"))
         .groupBy("tenant", month_start("report_date"), "currency")
@@ -108,12 +109,12 @@ def foreign_currency_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_formula_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the figures in sellers' earlier CSV reports that don't follow from the rest of their row.
+    """Find the figures in earlier CSV reports that don't follow from the rest of their row.
 
-    One row per seller and figure; ``net_difference`` is what was stated less what the formula gives.
+    One row per seller and figure; ``net_difference`` is the stated less the computed amount.
     """
     differences = earlier_report_rows(spark, data_dir).selectExpr(
-        "tenant", "line_no", *(f"{name} - ({formula}) AS {name}" for name, formula in FORMULAS.items())
+        "tenant", "line_no", *(f"{name} - ({sql}) AS {name}" for name, sql in FORMULAS.items())
     )
     wrong = F.expr(f"abs(difference) >= {FORMULA_TOLERANCE}")
     findings = (

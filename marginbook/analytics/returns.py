@@ -68,12 +68,12 @@ def match_returns(lines: DataFrame) -> DataFrame:
 
 
 def return_to_sale_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each return to its sale: how long it took, and whether more was taken back than paid."""
+    """Trace each return to its sale: how long it took, and whether the refund was too high."""
     return as_doubles(match_returns(read_table(spark, data_dir, "ledger_lines")))
 
 
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each month's orders as kept, returned, refused or open, with what delivery cost for each.
+    """Count each month's orders as kept, returned, refused or open, with their delivery costs.
 
     An order belongs to the month of its first line. Delivery of the last three earned nothing.
     """

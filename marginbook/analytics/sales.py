@@ -25,7 +25,8 @@ ANOMALY_SPREADS = 5
 
 def brand_size_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum monthly sales and returns by brand and size, which the daily report doesn't show."""
-    lines = read_table(spark, data_dir, "ledger_lines").filter(ledger.is_operation("sale", "return"))
+    traded = ledger.is_operation("sale", "return")
+    lines = read_table(spark, data_dir, "ledger_lines").filter(traded)
     sums = totals("sold_qty", "returned_qty", "sales", "payable")
     variants = (
         ledger.measure_lines(lines)
@@ -77,7 +78,8 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max_by(price, F.struct("units", -price)).alias("new_price"), *totals("units"))
     )
     in_order = Window.partitionBy(*PRODUCT).orderBy(F.unix_date("load_date"))
-    before, after = (F.sum("units").over(days_around(PRODUCT, *span)) for span in [(-7, -1), (0, 6)])
+    before = F.sum("units").over(days_around(PRODUCT, -7, -1))
+    after = F.sum("units").over(days_around(PRODUCT, 0, 6))
     steps = days.select(
         *PRODUCT,
         "load_date",

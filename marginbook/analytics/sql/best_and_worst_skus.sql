@@ -6,8 +6,9 @@ WITH products AS (
     GROUP BY ALL
 )
 SELECT tenant, month_start, if(earned > 0, 'best', 'worst') AS side,
-       row_number() OVER (PARTITION BY tenant, month_start, side ORDER BY abs(earned) DESC, sku)::INT
-           AS place,
+       row_number() OVER (
+           PARTITION BY tenant, month_start, side ORDER BY abs(earned) DESC, sku
+       )::INT AS place,
        sku, earned::DOUBLE AS profit, revenue::DOUBLE AS sales
 FROM products
 WHERE earned <> 0

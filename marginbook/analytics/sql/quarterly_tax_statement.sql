@@ -1,6 +1,7 @@
 WITH quarters AS (
     SELECT tenant, date_trunc('quarter', report_date)::DATE AS quarter_start,
-           sum(gross_realized) AS gross_realized, sum(returns) AS returns, sum(realized) AS realized,
+           sum(gross_realized) AS gross_realized, sum(returns) AS returns,
+           sum(realized) AS realized,
            round(sum(realized) * max(tax_rate), 6) AS tax,
            round(sum(realized) * max(vat_rate), 6) AS vat
     FROM {{measured_lines}} lines

@@ -44,11 +44,13 @@ def monthly_statement(report: DataFrame) -> DataFrame:
     # Summing first keeps the rollup from making four copies of every report row.
     categories = report.groupBy("tenant", month_start("report_date"), "subject").agg(*sums)
     grain = F.expr(
-        """CASE WHEN grouping(subject) = 0 THEN 'subject' WHEN grouping(month_start) = 0 THEN 'month'
+        """CASE WHEN grouping(subject) = 0 THEN 'subject'
+                WHEN grouping(month_start) = 0 THEN 'month'
                 WHEN grouping(tenant) = 0 THEN 'tenant' ELSE 'all' END AS grain"""
     )
     margin = ratio("profit_after_vat", "sales").alias("margin")
-    return categories.rollup(*keys).agg(grain, *sums).select("grain", *keys, *_STATEMENT_LINES, margin)
+    rolled_up = categories.rollup(*keys).agg(grain, *sums)
+    return rolled_up.select("grain", *keys, *_STATEMENT_LINES, margin)
 
 
 def monthly_pnl_statement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,9 @@ def unit_economics(report: DataFrame) -> DataFrame:
     products = (
         report.filter("NOT residual AND sku IS NOT NULL")
         .groupBy(*PRODUCT)
-        .agg(*totals("sold_qty"), *(total(F.expr(sql)).alias(name) for name, sql in per_unit.items()))
+        .agg(
+            *totals("sold_qty"), *(total(F.expr(sql)).alias(name) for name, sql in per_unit.items())
+        )
     )
     return products.select(
         *PRODUCT,

@@ -36,7 +36,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.annotation is int:
-            parser.add_argument(flag, type=int, default=parameter.default, help="default %(default)s")
+            parser.add_argument(flag, type=int, default=parameter.default, help="or %(default)s")
         elif parameter.annotation is date:
             parser.add_argument(flag, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
         else:

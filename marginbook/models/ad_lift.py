@@ -69,7 +69,7 @@ def demand_panel(lines: DataFrame, ad_spend: DataFrame) -> DataFrame:
     until = F.coalesce(F.date_sub("next_day", 1), "load_date")
     return (
         spans.withColumn("day", each_day(F.col("load_date"), until))
-        .filter("day > load_date OR spend > 0 OR (previous_day IS NOT NULL AND next_day IS NOT NULL)")
+        .filter("day > load_date OR spend > 0 OR (isnotnull(previous_day) AND isnotnull(next_day))")
         .selectExpr(
             *PRODUCT,
             "day AS load_date",

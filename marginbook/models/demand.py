@@ -68,7 +68,8 @@ def _fit_blend(history: DataFrame, cutoff: date) -> dict[str, float]:
     trials = (
         history.withColumn("origin", F.explode(origins))
         .groupBy(*PRODUCT, "origin")
-        .agg(*_rates(F.col("origin")), (total_if(followed, "units") / HORIZON_DAYS).alias("outcome"))
+        .agg(*_rates(F.col("origin")), total_if(followed, "units").alias("units_after"))
+        .withColumn("outcome", F.col("units_after") / HORIZON_DAYS)
         .filter("long_rate IS NOT NULL")
         # The variance of a count grows with its level; this keeps best sellers from deciding alone.
         .withColumn("weight", F.expr("1 / (long_rate + 0.2)"))
@@ -97,7 +98,7 @@ def fit_demand(units: DataFrame, cutoff: date) -> DemandModel:
 
 
 def forecast_demand(model: DemandModel, units: DataFrame, cutoff: date) -> DataFrame:
-    """Forecast the days after the cutoff, next to what happened and to the units two weeks before."""
+    """Forecast the days after the cutoff, next to their real units and those two weeks before."""
     nearby = F.abs(F.datediff("load_date", F.lit(cutoff))) <= HORIZON_DAYS
     by_date = F.map_from_entries(F.collect_list(F.when(nearby, F.struct("load_date", "units"))))
     products = units.groupBy(*PRODUCT).agg(*_rates(F.lit(cutoff)), by_date.alias("units_on"))
@@ -118,7 +119,10 @@ def forecast_demand(model: DemandModel, units: DataFrame, cutoff: date) -> DataF
 
 
 def sku_demand_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FORECAST_CUTOFF,
 ) -> DataFrame:
     """Forecast each product's daily units for two weeks, and test that against what happened.
 

@@ -50,7 +50,7 @@ def _scaling(profiles: DataFrame) -> list[dict]:
 
 
 def segment_products(profiles: DataFrame, output: Output) -> DataFrame:
-    """Add a k-means ``segment``, storing ``segment_scaling`` and standardized ``segment_centres``."""
+    """Add a k-means ``segment``, and store ``segment_scaling`` and ``segment_centres``."""
     scaling = _scaling(profiles)
     if not scaling:
         return profiles.withColumn("segment", F.lit(0))

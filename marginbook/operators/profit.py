@@ -139,7 +139,8 @@ def _keyed_by_product(rows: DataFrame) -> DataFrame:
 
 def add_catalog(rows: DataFrame, cards: DataFrame, days: DataFrame) -> DataFrame:
     """Add a row per catalog card that stands for all its account's days, and shuffle by product."""
-    calendars = days.groupBy("tenant").agg(F.expr("sort_array(collect_list(load_date)) AS calendar"))
+    calendar = F.sort_array(F.collect_list("load_date")).alias("calendar")
+    calendars = days.groupBy("tenant").agg(calendar)
     idle = lookup(cards.select(*PRODUCT, "subject").distinct(), calendars, ["tenant"])
     idle = idle.selectExpr("*", f"'{HOME_CURRENCY}' AS currency", f"{IDLE} AS origin")
     by_product = _keyed_by_product(stack(rows, idle)).repartition(*_PRODUCT_KEY)

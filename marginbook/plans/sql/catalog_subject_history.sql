@@ -9,7 +9,8 @@ sightings AS (
     GROUP BY ALL
 ),
 numbered AS (
-    SELECT *, position - row_number() OVER (PARTITION BY tenant, sku, subject ORDER BY position) AS run
+    SELECT *,
+           position - row_number() OVER (PARTITION BY tenant, sku, subject ORDER BY position) AS run
     FROM sightings JOIN snapshots USING (tenant, snapshot_date)
 ),
 runs AS (

@@ -10,7 +10,8 @@ WITH texts AS (
 ),
 numbers AS (
     SELECT *,
-           [if(TRY_CAST(x AS DOUBLE) % 1 = 0, TRY_CAST(x AS BIGINT), NULL) FOR x IN counts] AS whole,
+           [if(TRY_CAST(x AS DOUBLE) % 1 = 0, TRY_CAST(x AS BIGINT), NULL) FOR x IN counts]
+               AS whole,
            [TRY_CAST(x AS DECIMAL(18, 6))::DOUBLE FOR x IN amounts] AS money
     FROM texts
 )

@@ -25,6 +25,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(located)]
 
 
+def count_files(scan: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if needed and return its full address, scheme included."""
     system, located = _locate(spark, folder)

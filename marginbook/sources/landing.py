@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.operators.relational import spread
+from marginbook.session import many_folders
+from marginbook.sources.files import count_files
+from marginbook.sources.payloads import FEED_FIELDS
 from marginbook.sources.task_files import write_files
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,7 +34,8 @@ def _tenant_of_file() -> Column:
 
 
 def land_responses(payloads: DataFrame, folder: str) -> None:
-    """Write each payload's body to its own JSON file."""
+    """Write the body of each payload of a known feed to its own JSON file."""
+    payloads = payloads.filter(F.col("feed").isin(*FEED_FIELDS))
     day_folder = F.format_string("feed=%s/load_date=%s", "feed", F.col("load_date").cast("string"))
     name = _file_name(day_folder, F.col("payload_id"), F.lit("json"))
     content = _at_least_one_byte(F.col("body").cast("binary"))
@@ -40,12 +44,12 @@ def land_responses(payloads: DataFrame, folder: str) -> None:
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One payload per landed file. A filter on ``feed`` or ``load_date`` skips whole folders."""
-    found = spark.read.load(
-        folder,
-        format="binaryFile",
-        schema=f"{_FILE_COLUMNS}, feed string, load_date date",
-        pathGlobFilter="*@*.json",
-    )
+    reader = spark.read.schema(f"{_FILE_COLUMNS}, feed string, load_date date")
+    with many_folders(spark):
+        found = reader.load(folder, format="binaryFile", pathGlobFilter="*@*.json")
+    if not count_files(found):
+        # Without folders to take them from, Spark would look for feed and date inside the files.
+        found = found.limit(0)
     return found.select(
         F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("payload_id"),
         _tenant_of_file(),

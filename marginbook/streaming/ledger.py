@@ -34,7 +34,7 @@ def stream_ledger_totals(
 
 
 def newest_versions(lines: DataFrame) -> DataFrame:
-    """Each line in its newest version, with the number of its versions and the time of its first."""
+    """Each line in its newest version, with its number of versions and the time of the first."""
     versions = lines.distinct().groupBy("rrd_id").agg(
         F.max_by(F.struct(*DAY, "landed_at", *_DETAILS), "landed_at").alias("newest"),
         F.min("landed_at").alias("first_landed_at"),

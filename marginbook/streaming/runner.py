@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from marginbook.session import concurrently, default_settings
 from marginbook.sources import files
 from marginbook.sources.feeds import declared_schema, read_table, table_path
-from marginbook.sources.store import Output, Table
+from marginbook.sources.store import Output
 
 # A backlog is worked off in at least this many batches, each of a bounded number of files.
 MIN_BATCHES = 3
@@ -37,7 +37,7 @@ def read_stream(data_dir: str, output: Output, name: str) -> DataFrame:
         share = math.ceil(rows.count() / MIN_BATCHES)
         inbox = output.table(f"inbox/{name}", rows_per_file=share).create(rows)
         folder, rows = inbox.latest_folder(), inbox.read()
-    per_batch = min(math.ceil(len(rows.inputFiles()) / MIN_BATCHES), MAX_FILES_PER_BATCH)
+    per_batch = min(math.ceil(files.count_files(rows) / MIN_BATCHES), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(declared_schema(name))
     return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 
@@ -54,7 +54,7 @@ def catch_up(
     """Hand all that has landed to ``handle``, batch by batch, then stop.
 
     Progress is kept in ``checkpoints/<name>``. After a stop, the unfinished batch comes again under
-    the same number, which lets a :class:`Table` that has already taken it ignore it.
+    the same number, which lets a stored table that has already taken it ignore it.
     """
     spark = output.spark
     # The first run fixes the number of state partitions, and adaptive execution can't merge them.

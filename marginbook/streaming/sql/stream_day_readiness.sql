@@ -1,5 +1,5 @@
 WITH fetches AS (
-    SELECT *, coalesce(http_status IN (200, 204) OR (feed = 'ads' AND http_status = 400), false) AS ok
+    SELECT *, (http_status IN (200, 204) OR (feed = 'ads' AND http_status = 400)) IS TRUE AS ok
     FROM fetch_log
     WHERE feed IN ('ads', 'ledger', 'storage')
 ),
