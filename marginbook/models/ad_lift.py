@@ -26,7 +26,7 @@ from marginbook.sources.files import materialize
 from marginbook.sources.store import Output
 
 # A product with fewer quiet days than this has no level to be compared with.
-MIN_QUIET_DAYS = 7
+MIN_QUIET_DAYS = 3
 
 # What moves demand apart from advertising. Monday is the weekday that the others are set against.
 CONTROLS = {
@@ -43,7 +43,7 @@ def _placements(ad_spend: DataFrame) -> DataFrame:
     return paid_for.groupBy(*_PRODUCT_DAY, "advert_id").agg(*totals("spend"))
 
 
-def demand_panel(lines: DataFrame, ad_spend: DataFrame) -> DataFrame:
+def demand_panel(lines: DataFrame, placements: DataFrame) -> DataFrame:
     """Units, price and ad spend of each advertised product on every day of its time on sale.
 
     That time is known only from the first and last sale or ad. A quiet day at either end was picked
@@ -53,7 +53,7 @@ def demand_panel(lines: DataFrame, ad_spend: DataFrame) -> DataFrame:
     in_order = product.orderBy("load_date")
     sales = ledger.priced_sales(lines).selectExpr(*_PRODUCT_DAY, "sold_qty AS units", "sales")
     active_days = (
-        stack(sales, _placements(ad_spend))
+        stack(sales, placements)
         .groupBy(*_PRODUCT_DAY)
         .agg(*totals("units", "spend"), ratio(F.sum("sales"), F.sum("units")).alias("price"))
     )
@@ -113,7 +113,8 @@ def _expected_units(centred: DataFrame, effects: dict[str, float]) -> DataFrame:
 
 def campaign_lift(lines: DataFrame, ad_spend: DataFrame, output: Output) -> DataFrame:
     """One row per campaign. The estimates are null if none of its products can be measured."""
-    centred = materialize(_centred(demand_panel(lines, ad_spend)))
+    placements = materialize(_placements(ad_spend))
+    centred = materialize(_centred(demand_panel(lines, placements)))
     relative = centred.withColumn("relative_units", ratio("units", "mean_units"))
     no_effect = dict.fromkeys([*CONTROLS, "advertised"], 0.0)
     effects = ridge(relative, "relative_units", "mean_units", no_effect, strength=1.0)
@@ -122,7 +123,7 @@ def campaign_lift(lines: DataFrame, ad_spend: DataFrame, output: Output) -> Data
     share, measured = ratio("spend", "day_spend"), F.isnotnull("expected")
     extra = share * (F.col("units") - F.col("expected"))
     campaigns = (
-        lookup(_placements(ad_spend), _expected_units(centred, effects), _PRODUCT_DAY, "left")
+        lookup(placements, _expected_units(centred, effects), _PRODUCT_DAY, "left")
         .groupBy("tenant", "advert_id")
         .agg(
             F.min("load_date").alias("first_date"),
@@ -145,5 +146,8 @@ def ad_sales_lift(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ``lift_units`` comes with its standard error; ``measured_spend`` is the part of the campaign's
     spend that went to products with enough quiet days to be compared with.
     """
-    lines, *ad_feeds = read_tables(spark, data_dir, "ledger_lines", "ad_charges", "ad_stats")
-    return as_doubles(campaign_lift(lines, ads.charged_spend(*ad_feeds), Output(spark, output_dir)))
+    lines, charges, stats = read_tables(spark, data_dir, "ledger_lines", "ad_charges", "ad_stats")
+    # Charges may be listed days late, so a day without one isn't quiet if the campaign ran.
+    campaigns = ads.charged_campaigns(charges).select("tenant", "advert_id").distinct()
+    ad_spend = ads.flatten_stats(lookup(stats, campaigns, campaigns.columns, "left_semi"))
+    return as_doubles(campaign_lift(lines, ad_spend, Output(spark, output_dir)))

@@ -3,13 +3,13 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.defaults import RETURN_RISK_CUTOFF
-from marginbook.functions.numbers import ratio
 from marginbook.models.fitting import report_quality
 from marginbook.operators.ledger import is_operation
 from marginbook.operators.relational import stack
@@ -77,10 +77,12 @@ def fit_return_risk(orders: DataFrame, cutoff: date) -> LogisticRegressionModel:
     )
     # One blank case of each outcome keeps the fit defined when history has only one, or none.
     prior = orders.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1L AS count")
+    # A fixed order makes the fit repeatable.
+    cases = stack(cases, prior).hint("rebalance", *_TRAITS).sortWithinPartitions(*cases.columns)
     regression = LogisticRegression(
         weightCol="count", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4
     )
-    return regression.fit(_with_features(stack(cases, prior)))
+    return regression.fit(_with_features(materialize(cases)))
 
 
 def score_orders(model: LogisticRegressionModel, orders: DataFrame) -> DataFrame:
@@ -96,19 +98,14 @@ def score_orders(model: LogisticRegressionModel, orders: DataFrame) -> DataFrame
 
 
 def area_under_roc(scores: DataFrame) -> DataFrame:
-    """The chance that a returned order scores higher than a kept one, ties counting half.
-
-    Risks have six places, so the ordered pass is over at most a million and one rows.
-    """
-    levels = scores.groupBy("risk").agg(
-        F.count_if("returned").alias("returned"), F.count_if(~F.col("returned")).alias("kept")
-    )
-    outranked = F.sum("kept").over(Window.orderBy("risk")) - F.col("kept") / 2
-    pairs = F.sum("returned").cast("double") * F.sum("kept")
-    return levels.withColumn("wins", F.col("returned") * outranked).agg(
-        ratio(F.sum("wins"), pairs).alias("area_under_roc"),
-        F.sum("returned").alias("n_returned"),
-        F.sum("kept").alias("n_kept"),
+    """The chance that a returned order outranks a kept one; null unless there are both."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    area = evaluator.evaluate(scores.selectExpr("risk", "double(returned) AS label"))
+    returned, kept = F.count_if("returned"), F.count_if(~F.col("returned"))
+    return scores.agg(
+        F.when(F.least(returned, kept) > 0, area).alias("area_under_roc"),
+        returned.alias("n_returned"),
+        kept.alias("n_kept"),
     )
 
 

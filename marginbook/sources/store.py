@@ -141,7 +141,7 @@ class Table:
     def compact(self) -> Self:
         """Rewrite the current rows as one version, so that reads no longer sort out old ones."""
         rows = self.read()
-        Table(self.spark, self.path, self._live_markers()[-1].layout).overwrite(rows)
+        Table(self.spark, self.path, self._marker(self.version()).layout).overwrite(rows)
         return self
 
     def _folder(self, part: str, version: int) -> str:
@@ -151,12 +151,14 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/markers")
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
+    def _marker(self, version: int) -> _Marker:
+        return _Marker.parse(files.read_text(self.spark, f"{self.path}/markers/{version}.json"))
+
     def _live_markers(self) -> list[_Marker]:
         """The markers of the latest overwrite and of all changes since, oldest first."""
         markers = []
         for version in reversed(self._marked_versions()):
-            text = files.read_text(self.spark, f"{self.path}/markers/{version}.json")
-            markers.append(_Marker.parse(text))
+            markers.append(self._marker(version))
             if markers[-1].mode == "overwrite":
                 break
         return markers[::-1]
@@ -178,21 +180,19 @@ class Table:
         return keys.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION))
 
     def _write(self, mode: str, rows: DataFrame, keys: DataFrame | None, batch: int | None) -> Self:
-        markers = self._live_markers()
-        taken = markers[-1].batch if markers else None
+        if mode == "replace" and not self.layout.key:
+            raise ValueError(f"{self.path} has no key to replace rows by")
+        last = self._marker(self.version()) if self.exists() else None
+        taken = last.batch if last else None
         if batch is None:
             batch = taken
         elif taken is not None and batch <= taken:
             return self
-        columns = dict(rows.dtypes)
-        if not markers:
+        columns, key = dict(rows.dtypes), list(self.layout.key)
+        if not last:
             mode, keys = "overwrite", None
-        if mode != "overwrite":
-            stored = (markers[-1].columns, list(markers[-1].layout.key))
-            if (columns, list(self.layout.key)) != stored:
-                raise ValueError(f"{self.path} has other columns or another key: {stored}")
-        if mode == "replace" and not self.layout.key:
-            raise ValueError(f"{self.path} has no key to replace rows by")
+        elif mode != "overwrite" and (columns, key) != (last.columns, last.layout.key):
+            raise ValueError(f"{self.path} has other columns or another key: {last}")
 
         # Folders left by interrupted writes keep their numbers and are never read.
         begun = files.list_names(self.spark, f"{self.path}/rows")

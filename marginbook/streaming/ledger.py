@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.numbers import as_doubles, totals
 from marginbook.operators.ledger import measure_lines
-from marginbook.operators.relational import stack
+from marginbook.operators.relational import lookup, stack
 from marginbook.schemas import DAY
 from marginbook.session import concurrently
 from marginbook.sources.files import materialize
@@ -51,7 +51,8 @@ def merge_versions(latest: Table, history: Table, lines: DataFrame, batch: int)
     if history.exists():
         # Ids rise over time, so this lets the scan skip most of the history.
         nearby = F.col("rrd_id").between(*lines.agg(F.min("rrd_id"), F.max("rrd_id")).first())
-        earlier = history.read().filter(nearby).join(lines, "rrd_id", "left_semi")
+        named = lines.select("rrd_id").distinct()
+        earlier = lookup(history.read().filter(nearby), named, ["rrd_id"], "left_semi")
         known = materialize(earlier.distinct())
         versions = stack(lines, known)
     concurrently(

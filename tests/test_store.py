@@ -52,6 +52,8 @@ def test_misuse_is_refused(spark, table, frame):
     with pytest.raises(ValueError, match="other columns"):
         table.append(frame().withColumnRenamed("k", "key"))
     with pytest.raises(ValueError, match="another key"):
+        Table(spark, table.path).append(frame())
+    with pytest.raises(ValueError, match="no key"):
         Table(spark, table.path).replace(frame())
 
 
