@@ -16,6 +16,8 @@ from marginbook.sources.files import count_files
 from marginbook.sources.payloads import FEED_FIELDS
 from marginbook.sources.task_files import write_files
 
+FILES_PER_TASK = 500
+
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = r"([^/@]*)@([^/]*)\.\w+$"
 
@@ -33,6 +35,13 @@ def _tenant_of_file() -> Column:
     return F.url_decode(F.regexp_extract("path", _FILE_NAME, 2)).alias("tenant")
 
 
+def _in_few_tasks(found: DataFrame) -> DataFrame:
+    """Most landed files are tiny, and Spark would start a task for every 32 of them."""
+    n_files, cores = count_files(found), found.sparkSession.sparkContext.defaultParallelism
+    # With no files there are no folders either, and a scan would fail to find their columns.
+    return found.coalesce(max(cores, n_files // FILES_PER_TASK)) if n_files else found.limit(0)
+
+
 def land_responses(payloads: DataFrame, folder: str) -> None:
     """Write the body of each payload of a known feed to its own JSON file."""
     payloads = payloads.filter(F.col("feed").isin(*FEED_FIELDS))
@@ -47,10 +56,7 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.schema(f"{_FILE_COLUMNS}, feed string, load_date date")
     with many_folders(spark):
         found = reader.load(folder, format="binaryFile", pathGlobFilter="*@*.json")
-    if not count_files(found):
-        # Without folders to take them from, Spark would look for feed and date inside the files.
-        found = found.limit(0)
-    return found.select(
+    return _in_few_tasks(found).select(
         F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("payload_id"),
         _tenant_of_file(),
         "load_date",
@@ -71,4 +77,4 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     found = spark.read.load(
         folder, format="binaryFile", pathGlobFilter="*@*.[xX][lL][sS][xX]", recursiveFileLookup=True
     )
-    return found.select(_tenant_of_file(), "content")
+    return _in_few_tasks(found).select(_tenant_of_file(), "content")

@@ -25,7 +25,7 @@ from marginbook.streaming.runner import catch_up, read_streams
 def refresh_days(static: ProfitInputs, output: Output, events: DataFrame, batch: int) -> None:
     """Record a batch of lines and fetches, then replace the loaded days that it touches."""
     sums = events.groupBy(*REPORT_GRAIN, "is_fetch").agg(*totals(*LEDGER_MEASURES))
-    table = output.table("ledger_arrivals", partition_by=["is_fetch"], sort_by=["load_date"])
+    table = output.table("ledger_arrivals", sort_by=["is_fetch", "load_date"])
     arrived = table.append(sums.selectExpr("*", f"{batch}L AS batch"), batch).read()
 
     touched = arrived.filter(f"batch = {batch}").select(*DAY).distinct()
@@ -47,5 +47,6 @@ def stream_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
         fetches.fetched_ledgers(fetch_log).selectExpr("*", "true AS is_fetch"),
     )
     static = read_profit_inputs(spark, data_dir)
-    catch_up(events, output, "refresh", partial(refresh_days, static, output))
+    with cached(static.cards), cached(static.costs):
+        catch_up(events, output, "refresh", partial(refresh_days, static, output))
     return as_doubles(report_table(output).read())

@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from marginbook.jobs import JOBS
 from marginbook.session import build_session
 from marginbook.sources import files
 
@@ -31,6 +33,23 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables_dir):
+    """The pending result of each job that the module's tests name, over its ``tables_dir``.
+
+    On small tables a job mostly waits for Spark to plan, so several are run at a time.
+    """
+    tests = [test for test in request.session.items if test.path == request.path]
+    names = [test.callspec.params["name"] for test in tests if "results" in test.fixturenames]
+
+    def run(name):
+        return JOBS[name](spark, tables_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     return str(tmp_path / "data")

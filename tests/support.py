@@ -225,6 +225,10 @@ def database(data_dir):
     return connection
 
 
+def sql_result(name, data_dir):
+    return database(data_dir).sql(plain_sql.statement(name)).to_arrow_table()
+
+
 def _ordered(table):
     def position(row):
         floats_last = sorted(row, key=lambda value: isinstance(value, float))
@@ -246,7 +250,7 @@ def assert_same_rows(found, expected):
 def assert_matches_sql(spark, name, data_dir, *arguments):
     """Run a job and compare its result with its restatement in SQL."""
     found = JOBS[name](spark, data_dir, *arguments).toArrow()
-    assert_same_rows(found, database(data_dir).sql(plain_sql.statement(name)).to_arrow_table())
+    assert_same_rows(found, sql_result(name, data_dir))
     return found
 
 

@@ -5,10 +5,10 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def tables_dir(tmp_path_factory):
     return write_tables(str(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(results, name):
+    assert results[name].result().num_rows == 0

@@ -18,9 +18,11 @@ from tests.support import (
     assert_matches_sql,
     bag,
     day,
+    fetch,
     final_plan,
     sale,
     stored,
+    tenant,
     values,
     write_tables,
 )
@@ -48,6 +50,14 @@ def test_a_frequent_key_is_split_when_its_totals_are_joined_back(configure, skew
     assert "skew=true" in final_plan(lookup(skewed, skewed.groupBy("key").count(), ["key"]))
 
 
+def test_a_huge_day_is_split_among_tasks_in_the_report(spark, configure, data_dir):
+    lines = [sale(1, sku) for sku in range(5000)]
+    write_tables(data_dir, tenants=[tenant()], fetch_log=[fetch(1)], ledger_lines=lines)
+    configure(AS_IF_HUGE)
+    plan = final_plan(profit_and_loss(reports.read_profit_inputs(spark, data_dir)))
+    assert "ShuffledHashJoin(skew=true)" in plan
+
+
 def test_copies_are_dropped_before_the_shuffle(skewed):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(newest(skewed, ["key"], ["id"])))
 
