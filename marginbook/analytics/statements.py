@@ -1,6 +1,7 @@
 """Financial statements drawn from the profit report.
 
-Each is a function of the report's rows, so it works on a stored report as well as on a fresh one.
+Each is a function of the report's rows. A job reads them from the stored table ``report_dir`` if
+one is given, and computes them from the feeds if not.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,7 @@ from marginbook.operators.relational import lookup
 from marginbook.plans.reports import read_profit_inputs
 from marginbook.schemas import DAY, PRODUCT
 from marginbook.sources.feeds import read_tables
+from marginbook.sources.store import Table
 
 PLACES_PER_SIDE = 5
 
@@ -33,7 +35,9 @@ _STATEMENT_LINES = [
 ]
 
 
-def _report(spark: SparkSession, data_dir: str) -> DataFrame:
+def _report(spark: SparkSession, data_dir: str, report_dir: str | None) -> DataFrame:
+    if report_dir:
+        return Table(spark, report_dir).read()
     return profit.profit_and_loss(read_profit_inputs(spark, data_dir))
 
 
@@ -53,9 +57,11 @@ def monthly_statement(report: DataFrame) -> DataFrame:
     return rolled_up.select("grain", *keys, *_STATEMENT_LINES, margin)
 
 
-def monthly_pnl_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_pnl_statement(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """Draw up the monthly profit statement by category, with subtotals and a grand total."""
-    return as_doubles(monthly_statement(_report(spark, data_dir)))
+    return as_doubles(monthly_statement(_report(spark, data_dir, report_dir)))
 
 
 def unit_economics(report: DataFrame) -> DataFrame:
@@ -86,9 +92,11 @@ def unit_economics(report: DataFrame) -> DataFrame:
     )
 
 
-def sku_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_unit_economics(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """Show what one sold unit of each product earns and costs, with margin and return on cost."""
-    return as_doubles(unit_economics(_report(spark, data_dir)))
+    return as_doubles(unit_economics(_report(spark, data_dir, report_dir)))
 
 
 def break_even(report: DataFrame) -> DataFrame:
@@ -117,9 +125,11 @@ def break_even(report: DataFrame) -> DataFrame:
     )
 
 
-def break_even_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def break_even_prices(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """Work out how far each product's price could fall before it sells at a loss."""
-    return break_even(_report(spark, data_dir))
+    return break_even(_report(spark, data_dir, report_dir))
 
 
 def best_and_worst(report: DataFrame, places: int = PLACES_PER_SIDE) -> DataFrame:
@@ -138,9 +148,11 @@ def best_and_worst(report: DataFrame, places: int = PLACES_PER_SIDE) -> DataFram
     return ranked.filter(F.col("place") <= places)
 
 
-def best_and_worst_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_and_worst_skus(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """List each seller's five most profitable and five most loss-making products of every month."""
-    return as_doubles(best_and_worst(_report(spark, data_dir)))
+    return as_doubles(best_and_worst(_report(spark, data_dir, report_dir)))
 
 
 def weekly_transfers(report: DataFrame) -> DataFrame:
@@ -169,9 +181,11 @@ def weekly_transfers(report: DataFrame) -> DataFrame:
     )
 
 
-def payout_debt_carry(spark: SparkSession, data_dir: str) -> DataFrame:
+def payout_debt_carry(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """Work out each seller's weekly bank transfers when negative weeks are carried as debt."""
-    return as_doubles(weekly_transfers(_report(spark, data_dir)))
+    return as_doubles(weekly_transfers(_report(spark, data_dir, report_dir)))
 
 
 def quarterly_tax_statement(spark: SparkSession, data_dir: str) -> DataFrame:

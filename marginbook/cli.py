@@ -1,7 +1,7 @@
 """The command line: ``python -m marginbook <job> --data-dir … [--output-dir …]``.
 
-A job's options are the parameters of its function. Folders and dates must always be given, so that
-a scheduled run can't fall back on scratch space or on a date in the past.
+A job's options are the parameters of its function. The output folder and all dates must be given,
+so that a scheduled run can't fall back on scratch space or on a date in the past.
 """
 
 import argparse
@@ -40,7 +40,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif parameter.annotation is date:
             parser.add_argument(flag, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
         else:
-            parser.add_argument(flag, required=True, metavar="FOLDER")
+            required = parameter.default is not None or parameter.name == "output_dir"
+            parser.add_argument(flag, required=required, metavar="FOLDER")
     parser.add_argument("--result", metavar="FOLDER", help="save the result there, not show it")
 
 

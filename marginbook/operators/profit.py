@@ -9,6 +9,7 @@ group is one product's summed rows and grows with the calendar, not with the led
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from marginbook.schemas import (
     DAY,
     LEDGER_COUNTS,
     LEDGER_MEASURES,
+    MONEY,
     PRODUCT,
     REPORT_AMOUNTS,
     REPORT_GRAIN,
@@ -59,16 +61,16 @@ class ProfitInputs:
     ad_spend: DataFrame
     costs: DataFrame
 
-    def between(self, first_day: date, last_day: date) -> "ProfitInputs":
+    def between(self, first_day: date, last_day: date) -> Self:
         """Limit the report, and the scans of the daily feeds, to a range of days."""
         in_range = F.col("load_date").between(first_day, last_day)
         return self._limit(self.days.filter(in_range), lambda feed: feed.filter(in_range))
 
-    def on_days(self, days: DataFrame) -> "ProfitInputs":
+    def on_days(self, days: DataFrame) -> Self:
         """Limit the report, and the scans of the daily feeds, to these account-days."""
         return self._limit(days, scan_filter(days))
 
-    def _limit(self, days: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> "ProfitInputs":
+    def _limit(self, days: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> Self:
         feeds = {name: keep(getattr(self, name)) for name in ("lines", "storage", "ad_spend")}
         return replace(self, days=days, **feeds)
 
@@ -215,7 +217,9 @@ def settle(rows: DataFrame) -> DataFrame:
         "profit_before_vat - vat AS profit_after_vat",
         "sales - payable AS commission",
     )
-    return settled.selectExpr(*REPORT_GRAIN, *LEDGER_COUNTS, *REPORT_AMOUNTS, "residual")
+    types = {**dict.fromkeys(REPORT_AMOUNTS, AMOUNT), "unit_cost": MONEY}
+    amounts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()]
+    return settled.selectExpr(*REPORT_GRAIN, *LEDGER_COUNTS, *amounts, "residual")
 
 
 def ledger_report(lines: DataFrame, cards: DataFrame, days: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.session import is_local
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -65,7 +67,7 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="marginbook-"))
     return context.getCheckpointDir()

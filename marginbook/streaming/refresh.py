@@ -17,7 +17,8 @@ from marginbook.operators.profit import ProfitInputs, profit_and_loss
 from marginbook.operators.relational import lookup, stack
 from marginbook.plans.reports import read_profit_inputs, report_table
 from marginbook.schemas import DAY, LEDGER_MEASURES, REPORT_GRAIN
-from marginbook.session import cached
+from marginbook.session import concurrently
+from marginbook.sources.files import materialize
 from marginbook.sources.store import Output
 from marginbook.streaming.runner import catch_up, read_streams
 
@@ -30,9 +31,15 @@ def refresh_days(static: ProfitInputs, output: Output, events: DataFrame, batch:
 
     touched = arrived.filter(f"batch = {batch}").select(*DAY).distinct()
     fetched = lookup(touched, arrived.filter("is_fetch").select(*DAY), DAY, "left_semi")
-    with cached(fetches.configured(fetched, static.rates)) as days:
-        inputs = replace(static, lines=arrived.filter("NOT is_fetch")).on_days(days)
-        report_table(output).replace(profit_and_loss(inputs), days, batch)
+    days = materialize(fetches.configured(fetched, static.rates))
+    inputs = replace(static, lines=arrived.filter("NOT is_fetch")).on_days(days)
+    report_table(output).replace(profit_and_loss(inputs), days, batch)
+
+
+def _static_inputs(spark: SparkSession, data_dir: str) -> ProfitInputs:
+    """The report's inputs, with those that every batch needs whole computed once."""
+    inputs = read_profit_inputs(spark, data_dir)
+    return replace(inputs, cards=materialize(inputs.cards), costs=materialize(inputs.costs))
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,12 +48,14 @@ def stream_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     Lines wait for their day's successful ledger fetch, and none is too late to count.
     """
     output = Output(spark, output_dir)
-    lines, fetch_log = read_streams(data_dir, output, "ledger_lines", "fetch_log")
+    (lines, fetch_log), static = concurrently(
+        spark,
+        lambda: read_streams(data_dir, output, "ledger_lines", "fetch_log"),
+        lambda: _static_inputs(spark, data_dir),
+    )
     events = stack(
         measure_lines(lines).selectExpr(*REPORT_GRAIN, *LEDGER_MEASURES, "false AS is_fetch"),
         fetches.fetched_ledgers(fetch_log).selectExpr("*", "true AS is_fetch"),
     )
-    static = read_profit_inputs(spark, data_dir)
-    with cached(static.cards), cached(static.costs):
-        catch_up(events, output, "refresh", partial(refresh_days, static, output))
+    catch_up(events, output, "refresh", partial(refresh_days, static, output))
     return as_doubles(report_table(output).read())

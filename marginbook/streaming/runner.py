@@ -6,15 +6,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from marginbook.session import concurrently, default_settings
+from marginbook.session import concurrently, default_settings, is_local, using_settings
 from marginbook.sources import files
 from marginbook.sources.feeds import declared_schema, read_table, table_path
 from marginbook.sources.store import Output
 
-# A backlog is worked off in at least this many batches, each of a bounded number of files.
-MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, or in more if they would grow too large.
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_ROWS_PER_WRITER = 500_000
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # No input is too late to count, so no watermark expires state. It is kept on disk, not in the heap.
 _STATE_SETTINGS = {
@@ -34,10 +36,11 @@ def read_stream(data_dir: str, output: Output, name: str) -> DataFrame:
     spark, folder = output.spark, table_path(data_dir, name)
     rows = read_table(spark, data_dir, name)
     if files.is_file(spark, folder):
-        share = math.ceil(rows.count() / MIN_BATCHES)
-        inbox = output.table(f"inbox/{name}", rows_per_file=share).create(rows)
+        n_rows = rows.count()
+        inbox = output.table(f"inbox/{name}", rows_per_file=math.ceil(n_rows / BACKLOG_BATCHES))
+        inbox.create(rows.coalesce(1 + n_rows // _ROWS_PER_WRITER))
         folder, rows = inbox.latest_folder(), inbox.read()
-    per_batch = min(math.ceil(files.count_files(rows) / MIN_BATCHES), MAX_FILES_PER_BATCH)
+    per_batch = min(math.ceil(files.count_files(rows) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(declared_schema(name))
     return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 
@@ -56,17 +59,13 @@ def catch_up(
     Progress is kept in ``checkpoints/<name>``. After a stop, the unfinished batch comes again under
     the same number, which lets a stored table that has already taken it ignore it.
     """
-    spark = output.spark
-    # The first run fixes the number of state partitions, and adaptive execution can't merge them.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, {**_STATE_SETTINGS, **partitions}):
-        query = (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(handle)
-            .option("checkpointLocation", output.path(f"checkpoints/{name}"))
-            .trigger(availableNow=True)
-            .start()
-        )
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", output.path(f"checkpoints/{name}"))
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
@@ -75,6 +74,10 @@ def catch_up(
 
 def keep_current(totals: DataFrame, output: Output, name: str, key: list[str]) -> DataFrame:
     """Upsert the rows of a streaming aggregate that each batch changes, and read the table back."""
-    table = output.table(name, key=key)
-    catch_up(totals, output, name, lambda changed, batch: table.replace(changed, batch=batch))
+    spark, table = output.spark, output.table(name, key=key)
+    # Every state partition is opened and committed in every batch. One machine wants one per core.
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    sizing = per_core if is_local(spark) else {}
+    with default_settings(spark, _STATE_SETTINGS), using_settings(spark, sizing):
+        catch_up(totals, output, name, lambda changed, batch: table.replace(changed, batch=batch))
     return table.read()

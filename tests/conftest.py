@@ -1,10 +1,11 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pytest
 
 from marginbook.jobs import JOBS
-from marginbook.session import build_session
+from marginbook.session import build_session, using_settings
 from marginbook.sources import files
 
 pytest.register_assert_rewrite("tests.support")
@@ -63,19 +64,8 @@ def output_dir(tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(using_settings(spark, settings))
 
 
 @pytest.fixture

@@ -19,6 +19,9 @@ def test_a_scheduled_run_and_a_look_at_its_table(spark, data_dir, output_dir, tm
     cli.main(["show_table", "--table-dir", f"{output_dir}/stopped_tenants"])
     assert "2025-03-02" in capsys.readouterr().out
 
+    cli.main(["payout_debt_carry", "--data-dir", "none", "--report-dir", f"{output_dir}/daily_pnl"])
+    assert "80.0" in capsys.readouterr().out
+
 
 def test_dates_and_folders_must_be_given(capsys):
     with pytest.raises(SystemExit):
