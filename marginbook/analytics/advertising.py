@@ -14,7 +14,10 @@ from marginbook.sources.feeds import read_tables
 
 
 def profit_with_actual_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate each product's monthly profit with the ad spend it caused, not its share by sales."""
+    """Restate each product's monthly profit with the ad spend it caused, not its share by sales.
+
+    ``turns_to_loss`` marks products that look profitable only because others carry their ads.
+    """
     inputs = read_profit_inputs(spark, data_dir)
     spend = ads.charged_spend(*read_tables(spark, data_dir, "ad_charges", "ad_stats"))
     actual = lookup(spend, inputs.days, DAY, "left_semi")
@@ -39,7 +42,8 @@ def profit_with_actual_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit campaigns with the same-day sales of the products they advertised.
 
-    Campaigns that advertised the same product share its sales in proportion to their spend.
+    Campaigns that advertised the same product share its sales in proportion to their spend. This
+    says what sold while a campaign ran; ``ad_sales_lift`` estimates what sold because of it.
     """
     lines, *ad_feeds = read_tables(spark, data_dir, "ledger_lines", "ad_charges", "ad_stats")
     product_day = [*DAY, "sku"]

@@ -75,7 +75,11 @@ def abc_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idle_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find dead stock: two weeks or more in which a product paid for storage and sold nothing."""
+    """Find dead stock: two weeks or more in which a product paid for storage and sold nothing.
+
+    One row per spell, with its storage fees and the last sale before it. A sale ends a spell; a
+    return doesn't.
+    """
     storage_fees, lines = read_tables(spark, data_dir, "storage_fees", "ledger_lines")
     events = stack(
         storage_fees.selectExpr(*DAY, "nm_id AS sku", "warehouse_price AS storage"),
@@ -121,7 +125,11 @@ def storage_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the products launched in each week: how many still sell at each age, and how much."""
+    """Follow the products launched in each week: how many still sell at each age, and how much.
+
+    A launch is a product's first sale, if that came at least two weeks into its seller's ledger.
+    One row per launch week and age in weeks, over all sellers.
+    """
     lines = read_table(spark, data_dir, "ledger_lines")
     product_weeks = (
         ledger.product_lines(lines, "sale")
@@ -167,5 +175,9 @@ def identity_groups(lines: DataFrame, max_links: int = MAX_LINKS_PER_TASK) -> Da
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite product numbers that are one relisted product, so that its sales can be followed."""
+    """Unite product numbers that are one relisted product, so that its sales can be followed.
+
+    Two products of a seller are the same if a chain of shared barcodes connects them. Each gets its
+    group's smallest number, size and sales.
+    """
     return as_doubles(identity_groups(read_table(spark, data_dir, "ledger_lines")))

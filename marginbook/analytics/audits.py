@@ -107,7 +107,11 @@ def _report_rows_per_fee(measured: DataFrame, cards: DataFrame, storage: DataFra
 
 
 def storage_charge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the report misstates profit by deducting storage fees twice or not at all."""
+    """Measure how far the report misstates profit by deducting storage fees twice or not at all.
+
+    One row per seller and month. ``profit_overstated`` is the fees ``not_deducted`` less those
+    ``charged_again``: the difference between ``daily_pnl`` and ``daily_pnl_conserved``.
+    """
     names = ["ledger_lines", "catalog_pages", "storage_fees", "fetch_log", "tenants"]
     lines, pages, storage_fees, fetch_log, tenants, *ad_feeds = read_tables(
         spark, data_dir, *names, "ad_charges", "ad_stats"
@@ -129,7 +133,10 @@ def storage_charge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acceptance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the acceptance fees booked in the ledger with the separate acceptance report."""
+    """Compare the acceptance fees booked in the ledger with the separate acceptance report.
+
+    The ledger often books a fee some days later, so the two are compared per product and month.
+    """
     lines, boxes = read_tables(spark, data_dir, "ledger_lines", "acceptance_fees")
     booked = ledger.measure_lines(lines.filter("acceptance != 0"))
     sides = stack(
@@ -154,7 +161,11 @@ def acceptance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what each campaign was charged per day with the spend in its statistics."""
+    """Compare what each campaign was charged per day with the spend in its statistics.
+
+    ``status`` is ``matched`` or ``differs``, or ``charge_only`` or ``stats_only`` if one side is
+    absent.
+    """
     campaigns = ads.campaign_days(*read_tables(spark, data_dir, "ad_charges", "ad_stats"))
     return as_doubles(
         campaigns.filter("advert_id IS NOT NULL").selectExpr(
@@ -196,7 +207,11 @@ def sku_master_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penalty_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group penalties by their free-text reason, ignoring case, spacing and numbers in it."""
+    """Group penalties by their free-text reason, ignoring case, spacing and numbers in it.
+
+    One row per seller and reason, with what was charged, what was reversed and the net, so that a
+    seller sees which mistakes cost most.
+    """
     pattern = F.regexp_replace(F.lower("bonus_type_name"), "[0-9]+", "#")
     pattern = F.trim(F.regexp_replace(pattern, r"[ \t\n\r]+", " "))
     penalties = read_table(spark, data_dir, "ledger_lines").filter("penalty != 0")

@@ -56,7 +56,11 @@ def approx_active_skus(
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the price bands of every category and month, to position a product's price."""
+    """Estimate the price bands of every category and month, to position a product's price.
+
+    Every sale line counts once. Each quantile is a price that occurred, within 0.1% of the exact
+    rank; the count, minimum and maximum are exact.
+    """
     price = F.col("retail_price_withdisc_rub")
     sales = read_table(spark, data_dir, "ledger_lines").filter(is_operation("sale") & (price > 0))
     price = price.cast("double")
@@ -72,7 +76,11 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commission_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the commission rate that each seller pays in a category with the median there."""
+    """Compare the commission rate that each seller pays in a category with the median there.
+
+    Each seller counts once toward the median. ``n_cheaper`` sellers pay a lower rate, and
+    ``excess_commission`` is what the seller paid beyond the median rate.
+    """
     lines = read_table(spark, data_dir, "ledger_lines").filter(is_operation("sale"))
     rate = quotient(F.sum("sales") - F.sum("payable"), F.sum("sales"))
     sellers = (

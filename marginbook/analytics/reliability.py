@@ -62,7 +62,11 @@ def provisional_profit_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of a seller's lines lands within how many days: when a day is final."""
+    """Show what share of a seller's lines lands within how many days: when a day is final.
+
+    One row per seller and ``lag_days``, the days from a line's ``load_date`` to its arrival;
+    ``share_landed`` is cumulative.
+    """
     lag = F.datediff(F.col("landed_at").cast("date"), "load_date").alias("lag_days")
     lags = (
         measure_lines(read_table(spark, data_dir, "ledger_lines"))
@@ -97,7 +101,10 @@ def repeated_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_currency_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the monthly sales under other currency labels, which the report adds unconverted."""
+    """Show the monthly sales under other currency labels, which the report adds unconverted.
+
+    One row per seller, month and label other than exactly ``RUB``, a missing one included.
+    """
     labelled = (
         measure_lines(read_table(spark, data_dir, "ledger_lines"))
         .groupBy("tenant", month_start("report_date"), "currency")

@@ -68,7 +68,11 @@ def match_returns(lines: DataFrame) -> DataFrame:
 
 
 def return_to_sale_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each return to its sale: how long it took, and whether the refund was too high."""
+    """Trace each return to its sale: how long it took, and whether the refund was too high.
+
+    One row per return. Its sale columns are null if the order has no earlier sale, and several
+    returns may share a sale.
+    """
     return as_doubles(match_returns(read_table(spark, data_dir, "ledger_lines")))
 
 

@@ -24,7 +24,10 @@ ANOMALY_SPREADS = 5
 
 
 def brand_size_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum monthly sales and returns by brand and size, which the daily report doesn't show."""
+    """Sum monthly sales and returns by brand and size, which the daily report doesn't show.
+
+    Brands are compared without regard to case, and sizes exactly.
+    """
     traded = ledger.is_operation("sale", "return")
     lines = read_table(spark, data_dir, "ledger_lines").filter(traded)
     sums = totals("sold_qty", "returned_qty", "sales", "payable")
@@ -43,7 +46,11 @@ def brand_size_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_sku_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product's sales over the last 7 and 28 days, and growth on the week before."""
+    """Give each product's sales over the last 7 and 28 days, and growth on the week before.
+
+    One row per product and day with a sale or return. Windows span calendar days, and days without
+    lines count as 0.
+    """
     traded = ledger.product_lines(read_table(spark, data_dir, "ledger_lines"), "sale", "return")
 
     def moving(name: str, first: int, last: int) -> Column:
@@ -128,7 +135,9 @@ def flag_anomalies(daily_sales: DataFrame) -> DataFrame:
 def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which a seller's sales jump or collapse against the four weeks before.
 
-    Days whose ledger never arrived are left out rather than taken as zero.
+    Days whose ledger never arrived are left out rather than taken as zero. A day with at least 14
+    days of history is ``high`` or ``low`` if it lies more than five median deviations from their
+    median.
     """
     lines, fetch_log, tenants = read_tables(spark, data_dir, "ledger_lines", "fetch_log", "tenants")
     sums = ledger.measure_lines(lines).groupBy(*DAY).agg(*totals("sales"))
@@ -137,7 +146,11 @@ def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each month's change in gross sales by volume, price, gained and lost products."""
+    """Explain each month's change in gross sales by volume, price, gained and lost products.
+
+    One row per seller and month that has sales and follows a month with sales. Volume is valued at
+    the earlier month's prices, and the four effects add up to the change exactly.
+    """
     sales = ledger.priced_sales(read_table(spark, data_dir, "ledger_lines"))
     months = sales.groupBy(*PRODUCT, month_start("load_date")).agg(*totals("sold_qty", "sales"))
     # A product's month appears twice: as itself, and as the month before the next one.

@@ -60,7 +60,11 @@ def monthly_statement(report: DataFrame) -> DataFrame:
 def monthly_pnl_statement(
     spark: SparkSession, data_dir: str, report_dir: str | None = None
 ) -> DataFrame:
-    """Draw up the monthly profit statement by category, with subtotals and a grand total."""
+    """Draw up the monthly profit statement by category, with subtotals and a grand total.
+
+    ``grain`` is ``subject``, ``month``, ``tenant`` or ``all``; only it tells a subtotal from a
+    missing category.
+    """
     return as_doubles(monthly_statement(_report(spark, data_dir, report_dir)))
 
 
@@ -95,7 +99,11 @@ def unit_economics(report: DataFrame) -> DataFrame:
 def sku_unit_economics(
     spark: SparkSession, data_dir: str, report_dir: str | None = None
 ) -> DataFrame:
-    """Show what one sold unit of each product earns and costs, with margin and return on cost."""
+    """Show what one sold unit of each product earns and costs, with margin and return on cost.
+
+    One row per product over all reported days. Per-unit figures are null unless more units were
+    sold than returned.
+    """
     return as_doubles(unit_economics(_report(spark, data_dir, report_dir)))
 
 
@@ -128,7 +136,11 @@ def break_even(report: DataFrame) -> DataFrame:
 def break_even_prices(
     spark: SparkSession, data_dir: str, report_dir: str | None = None
 ) -> DataFrame:
-    """Work out how far each product's price could fall before it sells at a loss."""
+    """Work out how far each product's price could fall before it sells at a loss.
+
+    One row per selling product. ``room_to_discount`` is the share of the price that could be given
+    up, and is negative for a product that already loses money.
+    """
     return break_even(_report(spark, data_dir, report_dir))
 
 
@@ -151,7 +163,11 @@ def best_and_worst(report: DataFrame, places: int = PLACES_PER_SIDE) -> DataFram
 def best_and_worst_skus(
     spark: SparkSession, data_dir: str, report_dir: str | None = None
 ) -> DataFrame:
-    """List each seller's five most profitable and five most loss-making products of every month."""
+    """List each seller's five most profitable and five most loss-making products of every month.
+
+    Profit is after VAT, and ties go to the smaller product number. Rows that name no product aren't
+    ranked.
+    """
     return as_doubles(best_and_worst(_report(spark, data_dir, report_dir)))
 
 
@@ -184,12 +200,20 @@ def weekly_transfers(report: DataFrame) -> DataFrame:
 def payout_debt_carry(
     spark: SparkSession, data_dir: str, report_dir: str | None = None
 ) -> DataFrame:
-    """Work out each seller's weekly bank transfers when negative weeks are carried as debt."""
+    """Work out each seller's weekly bank transfers when negative weeks are carried as debt.
+
+    One row per week, from Monday. ``debt_in`` is repaid from the week's payout before anything is
+    transferred, and what remains is ``debt_out``.
+    """
     return as_doubles(weekly_transfers(_report(spark, data_dir, report_dir)))
 
 
 def quarterly_tax_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out turnover tax and VAT per seller and quarter, with year-to-date totals for filing."""
+    """Work out turnover tax and VAT per seller and quarter, with year-to-date totals for filing.
+
+    Both are computed on the quarter's realized revenue over loaded days, and are negative when
+    returns prevail.
+    """
     lines, tenants, fetch_log = read_tables(spark, data_dir, "ledger_lines", "tenants", "fetch_log")
     revenue = totals("gross_realized", "returns", "realized")
     quarter = F.trunc("report_date", "quarter").alias("quarter_start")

@@ -46,5 +46,9 @@ def fit_elasticities(lines: DataFrame) -> DataFrame:
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn for each category how strongly weekly units respond to a product's own price."""
+    """Learn for each category how strongly weekly units respond to a product's own price.
+
+    An ``elasticity`` of −2 means that a 1% higher price sells about 2% fewer units. It is null
+    where prices never moved.
+    """
     return fit_elasticities(read_table(spark, data_dir, "ledger_lines"))

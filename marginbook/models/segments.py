@@ -73,6 +73,10 @@ def segment_products(profiles: DataFrame, output: Output) -> DataFrame:
 
 
 def sku_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cluster all selling products into six kinds by volume, price and return rate."""
+    """Cluster all selling products into six kinds by volume, price and return rate.
+
+    One row per product. The stored scaling and centres, which are in standardized units, let new
+    products be placed without clustering again.
+    """
     profiles = materialize(product_profiles(read_table(spark, data_dir, "ledger_lines")))
     return segment_products(profiles, Output(spark, output_dir))

@@ -79,13 +79,21 @@ def earlier_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge every saved response, so that a broken body isn't taken for a day without data."""
+    """Judge every saved response, so that a broken body isn't taken for a day without data.
+
+    One row per response, with its verdict, its number of records and how many of them lack a
+    required key. Unusable bodies are kept unchanged in the table ``rejected_payloads``.
+    """
     responses = read_table(spark, data_dir, "feed_payloads")
     return _load_responses(responses, Output(spark, output_dir), "payloads", payloads.completeness)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each feed's field names and JSON types, to notice a change before it becomes nulls."""
+    """Count each feed's field names and JSON types, to notice a change before it becomes nulls.
+
+    Only a record's own keys count, not nested ones. A new spelling shows as a row with a small
+    ``share`` and a recent ``first_date``.
+    """
     responses = spread(read_table(spark, data_dir, "feed_payloads"))
     return payloads.field_census(payloads.judge(responses))
 
@@ -93,7 +101,11 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_ledger_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the saved settlement responses as JSON files and load them into a typed table."""
+    """Land the saved settlement responses as JSON files and load them into a typed table.
+
+    One row per record, repeats included, stored as ``ledger_records``. Numbers may come as strings;
+    a value that can't be read makes only its own column null.
+    """
     responses = read_table(spark, data_dir, "feed_payloads").filter("feed = 'ledger'")
     lines = load_feed(via_landed_files(responses), Output(spark, output_dir), "ledger")
     return as_doubles(lines.drop("rid", "bonus_type_name"))
@@ -102,13 +114,19 @@ def ingest_ledger_json(
 def ingest_catalog_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the saved pages of product cards into one typed table."""
+    """Load the saved pages of product cards into one typed table.
+
+    One row per card, repeats included, stored as ``catalog_records``.
+    """
     responses = read_table(spark, data_dir, "feed_payloads")
     return load_feed(responses, Output(spark, output_dir), "catalog")
 
 
 def ingest_fee_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the saved storage and acceptance reports into one table of fee lines."""
+    """Load the saved storage and acceptance reports into one table of fee lines.
+
+    One row per record, stored as ``fee_records``; ``feed`` tells the two kinds apart.
+    """
     feeds = ("storage", "acceptance")
 
     def fee_lines(judged: DataFrame) -> DataFrame:
@@ -122,7 +140,10 @@ def ingest_fee_json(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_ad_charges_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the saved histories of ad charges into a typed table, with times in UTC."""
+    """Load the saved histories of ad charges into a typed table, with times in UTC.
+
+    One row per charge, stored as ``ad_charges_records``. A time without a zone becomes null.
+    """
     responses = read_table(spark, data_dir, "feed_payloads")
     return as_doubles(load_feed(responses, Output(spark, output_dir), "ad_charges"))
 
@@ -130,7 +151,11 @@ def ingest_ad_charges_json(
 def ingest_ad_stats_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the saved campaign statistics as one row per campaign, day, app and product."""
+    """Load the saved campaign statistics as one row per campaign, day, app and product.
+
+    All days are kept, in the table ``ad_stats_records``; ``day_pos`` 0 is the day that was
+    requested.
+    """
     responses = read_table(spark, data_dir, "feed_payloads")
     return as_doubles(load_feed(responses, Output(spark, output_dir), "ad_stats"))
 
@@ -138,14 +163,22 @@ def ingest_ad_stats_json(
 def import_cost_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read all sellers' XLSX workbooks in one job and give each product its mean unit cost."""
+    """Read all sellers' XLSX workbooks in one job and give each product its mean unit cost.
+
+    The first sheet counts, with its two columns found by their headers. Costs are stored as
+    ``workbook_costs``, and workbooks that can't be used are listed in ``rejected_workbook_costs``.
+    """
     return as_doubles(load_uploads(data_dir, Output(spark, output_dir)).drop("n_costs"))
 
 
 def import_report_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the sellers' existing CSV reports into a typed table, recomputing nothing."""
+    """Read the sellers' existing CSV reports into a typed table, recomputing nothing.
+
+    Rows are stored as ``report_rows``. Lines without 26 fields or without a leading ISO date go to
+    ``rejected_report_rows``, unless they are headers.
+    """
     output = Output(spark, output_dir)
     parsed = _parsed_report_lines(spark, data_dir)
     rows, rejects = report_csv.accepted(parsed), report_csv.rejected(parsed)
@@ -172,7 +205,11 @@ def last_versions(report_rows: DataFrame) -> DataFrame:
 def repair_report_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Move old CSV reports into a table, without the rows that interrupted runs wrote twice."""
+    """Move old CSV reports into a table, without the rows that interrupted runs wrote twice.
+
+    Of the rows with the same date, currency, category and product, the last is stored in
+    ``report_history``. ``n_dropped`` and ``profit_dropped`` say what the others had added.
+    """
     repaired = last_versions(earlier_report_rows(spark, data_dir))
     stored = Output(spark, output_dir).table("report_history").overwrite(repaired).read()
     figures = ["sold_qty", "sales", "payout", "profit_after_vat", "n_dropped", "profit_dropped"]

@@ -67,14 +67,22 @@ def daily_pnl_conserved(
 
 
 def ledger_line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every settlement line cleaned, classified and signed: the detail behind the report."""
+    """Show every settlement line cleaned, classified and signed: the detail behind the report.
+
+    One row per line, repeats included. An id that isn't a whole number becomes null, and a line
+    without a valid date of its own is reported under its ``load_date``.
+    """
     measured = ledger.measure_lines(read_table(spark, data_dir, "ledger_lines"))
     details = ["barcode", "brand", "size_name", "op_class"]
     return as_doubles(measured.select("rrd_id", *REPORT_GRAIN, *details, *LEDGER_MEASURES))
 
 
 def daily_ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the ledger per seller, day and product, with a zero row for each idle catalog product."""
+    """Sum the ledger per seller, day and product, with a zero row for each idle catalog product.
+
+    These are the report's first sixteen columns, before any fee, tax or cost. A product has several
+    rows in a day if its lines differ in date, currency or category.
+    """
     lines, pages, fetch_log, tenants = read_tables(
         spark, data_dir, "ledger_lines", "catalog_pages", "fetch_log", "tenants"
     )
@@ -84,27 +92,44 @@ def daily_ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each seller's products and their categories from its latest catalog snapshot."""
+    """List each seller's products and their categories from its latest catalog snapshot.
+
+    One row per card, as delivered: a card that the paging returned twice is listed twice.
+    """
     return catalog.current_cards(read_table(spark, data_dir, "catalog_pages"))
 
 
 def mean_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product one purchase cost: the mean of its rows in the seller's cost sheet."""
+    """Give each product one purchase cost: the mean of its rows in the seller's cost sheet.
+
+    Blank costs are skipped, so ``n_costs`` may be less than ``n_rows``; zeros and outliers count.
+    """
     return as_doubles(costs.mean_costs(read_table(spark, data_dir, "unit_costs")))
 
 
 def storage_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum warehouse storage fees per seller, day and product."""
+    """Sum warehouse storage fees per seller, day and product.
+
+    Corrections and repeated lines all count, and fees that name no product are summed under null.
+    """
     return as_doubles(fees.daily_storage(read_table(spark, data_dir, "storage_fees")))
 
 
 def acceptance_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the fees for inbound deliveries per seller, day and product."""
+    """Sum the fees for inbound deliveries per seller, day and product.
+
+    The profit report takes these fees from the ledger instead; ``acceptance_reconciliation``
+    compares the two.
+    """
     return as_doubles(fees.daily_acceptance(read_table(spark, data_dir, "acceptance_fees")))
 
 
 def ad_spend_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum each seller's daily ad spend over the campaigns that were charged that day."""
+    """Sum each seller's daily ad spend over the campaigns that were charged that day.
+
+    One row per day with a charge. The amount comes from the campaigns' statistics, not from the
+    charges, and is what the profit report shares among products.
+    """
     return as_doubles(ads.daily_ad_totals(*read_tables(spark, data_dir, "ad_charges", "ad_stats")))
 
 
@@ -121,12 +146,19 @@ def charged_campaign_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_ad_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each business day's ad charges into the seller's own money and bonuses."""
+    """Split each business day's ad charges into the seller's own money and bonuses.
+
+    A business day runs at UTC+3. A charge without a time counts on the day that listed it.
+    """
     return as_doubles(ads.paid_by_business_day(read_table(spark, data_dir, "ad_charges")))
 
 
 def ad_allocation_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each loaded day's net sales and ad spend, and how the report spreads that spend."""
+    """Show each loaded day's net sales and ad spend, and how the report spreads that spend.
+
+    ``allocation`` is ``none`` without spend, ``pro_rata`` if sales are positive, and otherwise
+    ``residual``.
+    """
     lines, fetch_log, tenants, ad_charges, ad_stats = read_tables(
         spark, data_dir, "ledger_lines", "fetch_log", "tenants", "ad_charges", "ad_stats"
     )
@@ -148,5 +180,9 @@ def feed_status(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 
 
 def feed_outages(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """List the stretches of days for which a feed has to be requested again."""
+    """List the stretches of days for which a feed has to be requested again.
+
+    One row per seller, feed and stretch. ``ongoing`` marks those that last until the day before
+    ``as_of``.
+    """
     return fetches.outages(feed_status(spark, data_dir, as_of), as_of - timedelta(days=1))

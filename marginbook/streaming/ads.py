@@ -29,7 +29,11 @@ def charge_windows(ad_charges: DataFrame) -> DataFrame:
 def stream_ad_charge_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch each seller's ad charges over 24 hours, every six hours, to catch runaway spending."""
+    """Watch each seller's ad charges over 24 hours, every six hours, to catch runaway spending.
+
+    The table ``ad_charge_windows`` has a row per seller and window, with bounds in UTC. A late
+    charge still updates its four windows.
+    """
     output = Output(spark, output_dir)
     windows = charge_windows(read_stream(data_dir, output, "ad_charges"))
     key = ["tenant", "window_start"]

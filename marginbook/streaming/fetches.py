@@ -36,7 +36,11 @@ def day_readiness(fetch_log: DataFrame) -> DataFrame:
 def stream_day_readiness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track when each seller's day has all the feeds it needs, and which are still awaited."""
+    """Track when each seller's day has all the feeds it needs, and which are still awaited.
+
+    The table ``day_readiness`` is updated after every batch. ``ready_at`` is when the last required
+    feed first succeeded.
+    """
     output = Output(spark, output_dir)
     days = day_readiness(read_stream(data_dir, output, "fetch_log"))
     return keep_current(days, output, "day_readiness", DAY)

@@ -21,7 +21,11 @@ _DETAILS = ["nm_id", "supplier_oper_name", "quantity", "ppvz_for_pay", "delivery
 def stream_ledger_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each seller's daily sales, money owed and fees current as ledger lines land."""
+    """Keep each seller's daily sales, money owed and fees current as ledger lines land.
+
+    The table ``ledger_totals`` has a row per seller and ``report_date``. A line counts however late
+    it lands, and again if it lands again.
+    """
     output = Output(spark, output_dir)
     key = ["tenant", "report_date"]
     lines = measure_lines(read_stream(data_dir, output, "ledger_lines"))

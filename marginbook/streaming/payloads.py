@@ -55,7 +55,11 @@ def control_totals(tables: Output) -> DataFrame:
 def stream_payload_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse responses as they land into a table per feed, and return daily control totals."""
+    """Parse responses as they land into a table per feed, and return daily control totals.
+
+    The tables lie under ``feeds``, next to ``receipts`` with every response's verdict and
+    ``rejected`` with the unusable bodies.
+    """
     output = Output(spark, output_dir)
     tables = Output(spark, output.path("feeds"))
     responses = read_stream(data_dir, output, "feed_payloads")

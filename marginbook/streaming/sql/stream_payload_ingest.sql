@@ -4,7 +4,7 @@ WITH loaded AS (
     UNION ALL SELECT payload_id, upd_sum FROM {{ingest_ad_charges_json}}
     UNION ALL SELECT payload_id, spend FROM {{ingest_ad_stats_json}}
 ),
-sums AS (SELECT payload_id, sum(amount::DECIMAL(18, 6)) AS amount FROM loaded GROUP BY ALL)
+sums AS (SELECT payload_id, sum(amount::DECIMAL(38, 6)) AS amount FROM loaded GROUP BY ALL)
 SELECT tenant, load_date, feed, count(*) AS n_payloads,
        count(*) FILTER (verdict = 'empty') AS n_empty,
        count(*) FILTER (verdict IN ('malformed', 'wrong_shape')) AS n_rejected,

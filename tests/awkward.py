@@ -14,6 +14,7 @@ TENANTS = ["007", "Ёж & Co/%41 +x=y@z.json", "_hidden", "no rates"]
 SKUS = [0, 1, 1, 1, 2, 2, 3, 4, -5, None]
 SUBJECTS = ["Shirts", "Shirts", "Shirts", "shirts ", ' Sets "a"; b\\', "", "0", None]
 OPERATIONS = [*["sale"] * 5, "return", "return", "logistics", "compensation", " продажа", None]
+ODD_DATES = [None, "2025-02-30", "1.3.2025", "1582-10-10", "9999-12-31"]
 DAYS = range(20, 62)
 
 
@@ -43,7 +44,7 @@ class _Maker(random.Random):
             operation=self.choice(OPERATIONS),
             subject=self.choice(SUBJECTS),
             landed_at=support.night_after(owner["on"], hours=self.pick(0, 0, 0, 21, 22, 100)),
-            date_from=self.pick(*[own_day.isoformat()] * 8, None, "2025-02-30", "1.3.2025"),
+            date_from=self.pick(*[own_day.isoformat()] * 12, *ODD_DATES),
             currency_name=self.pick("RUB", "RUB", "RUB", "RUB", "KZT", "", None),
             barcode=self.pick(None, "0", *(f"{(sku or 0) // 2 + 7}{end}" for end in ("0", "e1"))),
             brand_name=self.pick("Straße", "STRASSE", "ёж", None),
