@@ -21,9 +21,9 @@ from marginbook.operators.schedule import scan_filter
 from marginbook.schemas import (
     AMOUNT,
     DAY,
+    LEDGER_AMOUNTS,
     LEDGER_COUNTS,
     LEDGER_MEASURES,
-    MONEY,
     PRODUCT,
     REPORT_AMOUNTS,
     REPORT_GRAIN,
@@ -107,7 +107,8 @@ def _booked(lines: DataFrame) -> DataFrame:
     Shuffles, sorts and windows copy a struct as plain bytes, where they would decode each wide
     decimal, and the many rows without measures hold just a null.
     """
-    packed = f"struct({', '.join(LEDGER_MEASURES)}) AS booked"
+    amounts = [f"CAST({name} AS {AMOUNT}) AS {name}" for name in LEDGER_AMOUNTS]
+    packed = f"struct({', '.join([*LEDGER_COUNTS, *amounts])}) AS booked"
     return daily_sums(lines).selectExpr(*REPORT_GRAIN, packed, f"{BOOKED} AS origin")
 
 
@@ -146,6 +147,7 @@ def add_catalog(rows: DataFrame, cards: DataFrame, days: DataFrame) -> DataFrame
     idle = lookup(cards.select(*PRODUCT, "subject").distinct(), calendars, ["tenant"])
     idle = idle.selectExpr("*", f"'{HOME_CURRENCY}' AS currency", f"{IDLE} AS origin")
     by_product = _keyed_by_product(stack(rows, idle)).repartition(*_PRODUCT_KEY)
+    # Sorting before the cards multiply leaves the much larger sort that follows little to do.
     return by_product.sortWithinPartitions(*_PRODUCT_KEY)
 
 
@@ -217,9 +219,7 @@ def settle(rows: DataFrame) -> DataFrame:
         "profit_before_vat - vat AS profit_after_vat",
         "sales - payable AS commission",
     )
-    types = {**dict.fromkeys(REPORT_AMOUNTS, AMOUNT), "unit_cost": MONEY}
-    amounts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()]
-    return settled.selectExpr(*REPORT_GRAIN, *LEDGER_COUNTS, *amounts, "residual")
+    return settled.selectExpr(*REPORT_GRAIN, *LEDGER_COUNTS, *REPORT_AMOUNTS, "residual")
 
 
 def ledger_report(lines: DataFrame, cards: DataFrame, days: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ class Table:
             matches = [f"stored.{name} <=> newer.{name}" for name in layout.key]
             outdated = F.expr(" AND ".join([*matches, f"stored.{_VERSION} < newer.{_VERSION}"]))
             rows = rows.alias("stored").join(newer.alias("newer"), outdated, "left_anti")
-        filled = {name: f"coalesce({name}, 0) AS {name}" for name in layout.sparse}
+        # Unlike with coalesce, Spark folds a later cast into the constant branch of an "if".
+        filled = {name: f"if({name} IS NULL, 0, {name}) AS {name}" for name in layout.sparse}
         return rows.selectExpr(*(filled.get(name, name) for name in columns))
 
     def create(self, rows: DataFrame) -> Self:
