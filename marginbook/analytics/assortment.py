@@ -54,7 +54,7 @@ def abc_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     # Weeks without sales add nothing to either sum, so they needn't be generated.
     variation = ratio(F.expr("sqrt(n_weeks * squared_units - units * units)"), "units")
     ahead = F.coalesce("ahead", F.lit(0))
-    classed = lookup(ranked, accounts, ["tenant"]).withColumns(
+    classed = lookup(ranked, accounts, ["tenant"], "left").withColumns(
         {
             "ahead": ahead,
             "share_before": ratio(ahead, "all_sales"),

@@ -101,7 +101,8 @@ def commission_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.avg("commission_rate").alias("median_rate"))
     )
     ties = ranked.groupBy("subject", "commission_rate").agg(F.min("position").alias("n_cheaper"))
-    compared = lookup(lookup(ranked, ties, ["subject", "commission_rate"]), medians, ["subject"])
+    placed = lookup(ranked, ties, ["subject", "commission_rate"], "left")
+    compared = lookup(placed, medians, ["subject"], "left")
     return as_doubles(
         compared.selectExpr(
             "subject",
@@ -111,6 +112,7 @@ def commission_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
             "median_rate",
             "n_tenants",
             "n_cheaper",
+            # A median may have a seventh place, which doubling saves from being rounded away.
             "sales * double(2 * commission_rate - 2 * median_rate) / 2 AS excess_commission",
         )
     )

@@ -52,7 +52,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
     returned_orders = lines.filter(is_operation("return")).select(*_ORDER).distinct()
     events = newest(versions, ["rrd_id"], ["landed_at"])
     events = events.filter("is_return OR (is_sale AND rid IS NOT NULL)")
-    events = lookup(events, returned_orders, _ORDER).withColumn(
+    events = lookup(events, returned_orders, _ORDER, "left_semi").withColumn(
         "as_sale", F.when(F.col("is_sale"), F.struct("load_date", "rrd_id", "ppvz_for_pay"))
     )
     matched = over_earlier_rows(events, _ORDER, ["load_date", "rrd_id"], F.max, "as_sale", "sale")

@@ -218,7 +218,7 @@ def quarterly_tax_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     revenue = totals("gross_realized", "returns", "realized")
     quarter = F.trunc("report_date", "quarter").alias("quarter_start")
     days = ledger.measure_lines(lines).groupBy(*DAY, quarter).agg(*revenue)
-    loaded = lookup(days, fetches.loaded_days(fetch_log, tenants), DAY)
+    loaded = lookup(days, fetches.loaded_days(fetch_log, tenants), DAY, "left_semi")
     quarters = loaded.groupBy("tenant", "quarter_start").agg(*revenue)
     taxed = quarters.join(tenants, "tenant").select(*quarters.columns, *profit.taxes_on("realized"))
     year = Window.partitionBy("tenant", F.year("quarter_start")).orderBy("quarter_start")

@@ -58,14 +58,14 @@ def demand_panel(lines: DataFrame, placements: DataFrame) -> DataFrame:
         .agg(*totals("units", "spend"), ratio(F.sum("sales"), F.sum("units")).alias("price"))
     )
     first_price = F.min_by("price", F.when(F.isnotnull("price"), F.col("load_date"))).over(product)
-    spans = active_days.withColumns(
+    advertised = placements.select(*PRODUCT).distinct()
+    spans = lookup(active_days, advertised, PRODUCT, "left_semi").withColumns(
         {
             "price": F.coalesce(F.last("price", ignorenulls=True).over(in_order), first_price),
             "previous_day": F.lag("load_date").over(in_order),
             "next_day": F.lead("load_date").over(in_order),
-            "ever_advertised": F.max("spend").over(product) > 0,
         }
-    ).filter("ever_advertised AND price IS NOT NULL")
+    ).filter("price IS NOT NULL")
     until = F.coalesce(F.date_sub("next_day", 1), "load_date")
     return (
         spans.withColumn("day", each_day(F.col("load_date"), until))

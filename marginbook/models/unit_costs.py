@@ -67,7 +67,7 @@ def estimate_costs(products: DataFrame) -> DataFrame:
     for group, shrinkage in _SHRINKAGE.items():
         keys, trust = ["fold", group], F.count("*") / (F.count("*") + shrinkage)
         effects = training.groupBy(*keys).agg((_median("unexplained") * trust).alias("effect"))
-        training = lookup(training, effects, keys)
+        training = lookup(training, effects, keys, "left")
         training = training.withColumn("unexplained", F.expr("unexplained - effect")).drop("effect")
         products = lookup(products, effects, keys, "left").fillna(0, "effect")
         products = products.withColumn("log_ratio", F.expr("log_ratio + effect")).drop("effect")

@@ -225,7 +225,7 @@ def settle(rows: DataFrame) -> DataFrame:
 def ledger_report(lines: DataFrame, cards: DataFrame, days: DataFrame) -> DataFrame:
     """The twelve ledger measures per day and product, with zero rows for idle products."""
     return (
-        lookup(_booked(lines), days, DAY)
+        lookup(_booked(lines), days, DAY, "left_semi")
         .transform(add_catalog, cards, days)
         .transform(spread_over_days)
         .filter("NOT redundant")

@@ -11,6 +11,7 @@ from marginbook.functions.numbers import ratio
 from marginbook.functions.text import read_as
 from marginbook.operators.relational import lookup
 from marginbook.schemas import DAY, MONEY, SETTLEMENT_FIELDS
+from marginbook.sources.files import materialize
 
 
 @dataclass(frozen=True)
@@ -170,24 +171,27 @@ def _last_value_per_key(record: Column) -> Column:
 def field_census(judged: DataFrame) -> DataFrame:
     """How often each field name occurs with each JSON type in the records of each feed."""
     listing = _records_text(json_text.mark_strings(F.col("body")))
-    usable = judged.filter("verdict = 'ok'")
-    fields = (
-        usable.select(*PAYLOAD, F.explode(F.from_json(listing, _ANY_RECORDS)).alias("record"))
-        .select(*PAYLOAD, F.inline(_last_value_per_key(F.col("record"))))
+    entries = F.posexplode_outer(_last_value_per_key(F.col("record"))).alias("position", "entry")
+    fields = materialize(
+        judged.filter("verdict = 'ok'")
+        .select(*PAYLOAD, F.explode(F.from_json(listing, _ANY_RECORDS)).alias("record"))
+        .select(*PAYLOAD, entries)
         .groupBy(
             "feed",
-            json_text.scalar_text(F.col("key")).alias("field_name"),
-            json_text.json_type(F.col("value")).alias("json_type"),
+            json_text.scalar_text(F.col("entry.key")).alias("field_name"),
+            json_text.json_type(F.col("entry.value")).alias("json_type"),
         )
         .agg(
             F.count("*").alias("n_records"),
             F.count_distinct("payload_id").alias("n_payloads"),
             F.min("load_date").alias("first_date"),
             F.max("load_date").alias("last_date"),
+            # Every record, even one without keys, has one first row, so these count the records.
+            F.expr("count_if(coalesce(position, 0) = 0) AS n_first"),
         )
     )
-    feed_sizes = usable.groupBy("feed").agg(F.sum("n_records").alias("n_feed_records"))
-    return lookup(fields, feed_sizes, ["feed"]).select(
+    feed_sizes = fields.groupBy("feed").agg(F.sum("n_first").alias("n_feed_records"))
+    return lookup(fields.filter("field_name IS NOT NULL"), feed_sizes, ["feed"], "left").select(
         "feed",
         "field_name",
         "json_type",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from marginbook.session import concurrently, default_settings, is_local, using_settings
 from marginbook.sources import files
 from marginbook.sources.feeds import declared_schema, read_table, table_path
-from marginbook.sources.store import Output
+from marginbook.sources.store import Output, Table
 
 # A backlog is worked off in about this many batches, or in more if they would grow too large.
 BACKLOG_BATCHES = 3
@@ -27,6 +27,14 @@ _STATE_SETTINGS = {
 }
 
 
+def _split_into_files(rows: DataFrame, output: Output, name: str) -> Table:
+    """Store rows so that each writing task leaves a file for each batch."""
+    n_rows = rows.count()
+    writers = 1 + n_rows // _ROWS_PER_WRITER
+    rows_per_file = math.ceil(n_rows / (writers * BACKLOG_BATCHES))
+    return output.table(name, rows_per_file=rows_per_file).create(rows.coalesce(writers))
+
+
 def read_stream(data_dir: str, output: Output, name: str) -> DataFrame:
     """An input table as a stream with its declared schema.
 
@@ -36,9 +44,7 @@ def read_stream(data_dir: str, output: Output, name: str) -> DataFrame:
     spark, folder = output.spark, table_path(data_dir, name)
     rows = read_table(spark, data_dir, name)
     if files.is_file(spark, folder):
-        n_rows = rows.count()
-        inbox = output.table(f"inbox/{name}", rows_per_file=math.ceil(n_rows / BACKLOG_BATCHES))
-        inbox.create(rows.coalesce(1 + n_rows // _ROWS_PER_WRITER))
+        inbox = _split_into_files(rows, output, f"inbox/{name}")
         folder, rows = inbox.latest_folder(), inbox.read()
     per_batch = min(math.ceil(files.count_files(rows) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(declared_schema(name))

@@ -16,6 +16,14 @@ SUBJECTS = ["Shirts", "Shirts", "Shirts", "shirts ", ' Sets "a"; b\\', "", "0",
 OPERATIONS = [*["sale"] * 5, "return", "return", "logistics", "compensation", " продажа", None]
 ODD_DATES = [None, "2025-02-30", "1.3.2025", "1582-10-10", "9999-12-31"]
 DAYS = range(20, 62)
+LINE_AMOUNTS = (
+    "retail_price_withdisc_rub",
+    "retail_amount",
+    "ppvz_for_pay",
+    "delivery_rub",
+    "penalty",
+    "acceptance",
+)
 
 
 class _Maker(random.Random):
@@ -54,7 +62,7 @@ class _Maker(random.Random):
             return_amount=self.pick(0, 0, 1, None),
             rid=self.pick(None, 1, *range(2, 40)),
             bonus_type_name=self.pick(None, " ", "Акт  12\n№3", "акт 7 №44 "),
-            **{name: self.money() for name in _LINE_AMOUNTS},
+            **{name: self.money() for name in LINE_AMOUNTS},
         )
 
     def correction(self, line):
@@ -114,16 +122,6 @@ class _Maker(random.Random):
         return support.payload(feed, body, **self.owner())
 
 
-_LINE_AMOUNTS = (
-    "retail_price_withdisc_rub",
-    "retail_amount",
-    "ppvz_for_pay",
-    "delivery_rub",
-    "penalty",
-    "acceptance",
-)
-
-
 def tables(seed=1):
     """Rows for all input tables."""
     make = _Maker(seed)
