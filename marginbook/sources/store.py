@@ -98,6 +98,11 @@ class Table:
         """Whether the table has been written."""
         return self.version() > 0
 
+    def has_taken(self, batch: int) -> bool:
+        """Whether this batch, or a later one, has been written."""
+        taken = self._marker(self.version()).batch if self.exists() else None
+        return taken is not None and batch <= taken
+
     def latest_folder(self) -> str:
         """The folder with the rows of the latest change."""
         return self._folder("rows", self.version())
@@ -183,12 +188,11 @@ class Table:
     def _write(self, mode: str, rows: DataFrame, keys: DataFrame | None, batch: int | None) -> Self:
         if mode == "replace" and not self.layout.key:
             raise ValueError(f"{self.path} has no key to replace rows by")
-        last = self._marker(self.version()) if self.exists() else None
-        taken = last.batch if last else None
-        if batch is None:
-            batch = taken
-        elif taken is not None and batch <= taken:
+        if batch is not None and self.has_taken(batch):
             return self
+        last = self._marker(self.version()) if self.exists() else None
+        if last and batch is None:
+            batch = last.batch
         columns, key = dict(rows.dtypes), list(self.layout.key)
         if not last:
             mode, keys = "overwrite", None

@@ -81,9 +81,17 @@ def catch_up(
 def keep_current(totals: DataFrame, output: Output, name: str, key: list[str]) -> DataFrame:
     """Upsert the rows of a streaming aggregate that each batch changes, and read the table back."""
     spark, table = output.spark, output.table(name, key=key)
+
+    def upsert(changed: DataFrame, batch: int) -> None:
+        if table.has_taken(batch):
+            # The table needs nothing, but Spark updates its state only if the batch is computed.
+            changed.write.save(format="noop", mode="append")
+        else:
+            table.replace(changed, batch=batch)
+
     # Every state partition is opened and committed in every batch. One machine wants one per core.
     per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     sizing = per_core if is_local(spark) else {}
     with default_settings(spark, _STATE_SETTINGS), using_settings(spark, sizing):
-        catch_up(totals, output, name, lambda changed, batch: table.replace(changed, batch=batch))
+        catch_up(totals, output, name, upsert)
     return table.read()

@@ -70,15 +70,17 @@ def configure(spark):
 
 @pytest.fixture
 def interrupt(monkeypatch):
-    """Run a job that dies after writing a table's rows, just before they would have counted."""
+    """Run a job that dies just before, or just after, a change to a table comes to count."""
 
-    def run(job, table, change=1):
+    def run(job, table, change=1, after=False):
         create_text = files.create_text
 
         def die_at_marker(spark, path, text):
-            if path.endswith(f"/{table}/markers/{change}.json"):
+            fatal = path.endswith(f"/{table}/markers/{change}.json")
+            if after or not fatal:
+                create_text(spark, path, text)
+            if fatal:
                 raise RuntimeError("simulated stop")
-            create_text(spark, path, text)
 
         with monkeypatch.context() as patch:
             patch.setattr(files, "create_text", die_at_marker)

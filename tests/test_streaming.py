@@ -1,6 +1,7 @@
 """Streams must end with the batch result, whatever the order, the cuts and the stops."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -22,7 +23,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrivals_with_a_stop(spark, data_dir, output_dir, interrupt, name):
+def test_shuffled_arrivals_with_stops(spark, data_dir, output_dir, interrupt, name):
     streamed, fragile = STREAMS[name]
     tables = awkward.tables(seed=2)
     arrivals = {table: tables.pop(table) for table in streamed}
@@ -35,7 +36,9 @@ def test_shuffled_arrivals_with_a_stop(spark, data_dir, output_dir, interrupt, n
     land_third(0)
     land_third(1)
     write_tables(data_dir, **tables)
-    interrupt(lambda: JOBS[name](spark, data_dir, output_dir), fragile, change=2)
+    job = partial(JOBS[name], spark, data_dir, output_dir)
+    interrupt(job, fragile, change=1, after=True)
+    interrupt(job, fragile, change=2)
     land_third(2)
     assert_matches_sql(spark, name, data_dir, output_dir)
 
