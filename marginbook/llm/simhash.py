@@ -9,6 +9,7 @@ Equal fingerprints take part once. A bucket that is still crowded is split again
 argument, applied to the bits that it hasn't fixed, so buckets are small and no link is lost.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -73,9 +74,9 @@ def _buckets(prints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame
     """Lists of 2 to ``max_bucket`` fingerprints, among which every close pair meets."""
     entries, masks, found = prints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        finer = pa.table({"mask": masks, "finer": [_finer_masks(m, max_distance) for m in masks]})
-        entries = entries.join(F.broadcast(prints.sparkSession.createDataFrame(finer)), "mask")
-        entries = entries.select("fingerprint", F.explode("finer").alias("mask"))
+        finer = json.dumps({mask: _finer_masks(mask, max_distance) for mask in masks})
+        finer = F.from_json(F.lit(finer), "map<string, array<long>>")[F.col("mask").cast("string")]
+        entries = entries.select("fingerprint", F.explode(finer).alias("mask"))
         entries = entries.withColumn("block", F.expr("fingerprint & mask"))
         sizes = entries.groupBy("mask", "block").count()
         crowded = materialize(sizes.filter(F.col("count") > max_bucket).drop("count"))
@@ -108,8 +109,8 @@ def label_fingerprints(rows: DataFrame, max_distance: int = 2, max_bucket: int =
 
     ``max_bucket`` only decides when buckets are split further; the result is exact for any value.
     """
-    if not 0 <= max_distance <= 8:
-        raise ValueError("max_distance must be between 0 and 8 bits")
+    if not 0 <= max_distance <= 6:
+        raise ValueError("max_distance must be between 0 and 6 bits")
     prints = rows.select("fingerprint").distinct()
     buckets = _buckets(prints, max_distance, max(max_bucket, 2**max_distance))
     links = buckets.mapInArrow(partial(_verify, max_distance), "left long, right long")
