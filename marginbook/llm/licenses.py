@@ -76,7 +76,8 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
     )
     along = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("template.drift")
-    stretches = diagonals.withColumn("stretch", F.count_if(apart).over(along))
+    # All later steps group within a document, so they share this one shuffle.
+    stretches = diagonals.repartition("key").withColumn("stretch", F.count_if(apart).over(along))
     merged = F.flatten(F.collect_list("votes")).alias("votes")
     return stretches.groupBy("key", "template", "stretch").agg(merged)
 
