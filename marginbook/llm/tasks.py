@@ -53,4 +53,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def document_key() -> Column:
     """A key that tells documents apart even where ``doc_id`` is null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
+    # A nullable digest has the type of a stored one, so a join needs no cast and no new shuffle.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("digest"))
