@@ -3,10 +3,16 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    """An empty table with these columns and types."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.range(0).selectExpr(*nulls)
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null on its rows.
 
@@ -28,6 +34,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def overlay(rows: DataFrame, newer: DataFrame, keys: DataFrame) -> DataFrame:
+    """Put newer rows in place of all rows that have one of the keys, given as columns of a table."""
+    return stack(lookup(rows, keys.distinct(), keys.columns, "left_anti"), newer)
+
+
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one that is greatest in the order columns.
 

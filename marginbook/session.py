@@ -1,5 +1,7 @@
 """Creating a Spark session and running independent actions on it side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -18,6 +20,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many blocks, in any thread, rely on each default that has been applied to a session.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def build_session(
     name: str = "marginbook", settings: Mapping[str, str] | None = None
@@ -49,12 +55,30 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def default_settings(
-    spark: SparkSession, settings: Mapping[str, str]
-) -> AbstractContextManager[None]:
-    """Apply, for the length of a block, those settings that the session hasn't chosen itself."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return using_settings(spark, unset)
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session hasn't chosen itself.
+
+    Blocks in several threads may overlap. A setting then stays until the last of them has ended.
+    """
+    with _defaults_lock:
+        held = [
+            key
+            for key in settings
+            if _default_users[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in held:
+            spark.conf.set(key, settings[key])
+            _default_users[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for key in held:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:

@@ -2,17 +2,45 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.session import is_local
 
+# The columns of Spark's ``binaryFile`` source, which must all be declared.
+FILE_COLUMNS = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a file or folder: its size and when it was last changed."""
+    system, located = _locate(spark, path)
+    return f"{size_of(spark, path)}-{system.getFileStatus(located).getModificationTime()}"
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file rather than a folder."""
     system, located = _locate(spark, path)
@@ -32,6 +60,11 @@ def count_files(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
+def count_bytes(scan: DataFrame) -> int:
+    """The size of the files that a DataFrame reads, as Spark found it when it listed them."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if needed and return its full address, scheme included."""
     system, located = _locate(spark, folder)
@@ -81,11 +114,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def _store_in(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once into shared scratch space, where the loss of an executor can't hurt them.
 
     Reading them back cuts the lineage and tells the optimizer their real size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store_in(scratch_folder(rows.sparkSession), rows, *partition_by)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but free the space after the block, as a stream's batches must."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _store_in(folder, rows)
+    finally:
+        system, located = _locate(rows.sparkSession, folder)
+        system.cancelDeleteOnExit(located)
+        system.delete(located, True)

@@ -1,31 +1,41 @@
 """Stored Parquet tables whose every change happens whole or not at all.
 
 Overwriting partitions in place isn't atomic, can't empty a partition, and would need a folder per
-account and day. So each change is written to a new folder and counts once its marker exists::
+account and day. So each change is written to new folders and counts once its marker exists::
 
-    <table>/rows/table_version=7/    the new rows
-    <table>/keys/table_version=7/    the keys whose older rows they replace
-    <table>/markers/7.json           written last
+    <table>/rows/table_version=7/write=<id>/    the new rows, in a subfolder per partition
+    <table>/keys/<id>/                          the keys whose older rows they replace
+    <table>/markers/7.json                      written last; lists every folder that still counts
+
+A reader needs only the latest marker. It lists at most ``MAX_LAYERS`` folders per partition and as
+many of keys, because a change leaves out the folders that it makes obsolete and merges the newest
+of the rest when there would be more.
 
 A stop at any point leaves the table as it was. Nothing is modified or deleted, so a DataFrame
 keeps showing the table as it stood when it was read. A table takes one writer at a time.
 """
 
 import json
+import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import asdict, dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.operators.relational import lookup, no_rows
 from marginbook.schemas import ddl
-from marginbook.session import many_folders
+from marginbook.session import concurrently, many_folders
 from marginbook.sources import files
 
+MAX_LAYERS = 4
+
 _VERSION = "table_version"
+_ORIGIN = {_VERSION: "int", "write": "string"}
 
 
 @dataclass(frozen=True)
@@ -39,6 +49,7 @@ class Layout:
         sparse: columns that are never null and mostly 0. Their zeros are stored as nulls, which
             are much cheaper to sort and write than wide decimals, and are read back as zeros.
         rows_per_file: the most rows in one file.
+        remembers_keys: whether to keep every key that a change names, for :meth:`Table.keys`.
     """
 
     key: Sequence[str] = ()
@@ -46,6 +57,7 @@ class Layout:
     sort_by: Sequence[str] = ()
     sparse: Sequence[str] = ()
     rows_per_file: int | None = None
+    remembers_keys: bool = False
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write rows to a new folder in this layout."""
@@ -63,14 +75,17 @@ class Layout:
             writer.parquet(folder)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Marker:
+    """A table as of one change. ``has_outdated`` is set if keys may replace some listed rows."""
+
     version: int
-    mode: str
-    lists_keys: bool
     batch: int | None
     columns: dict[str, str]
     layout: Layout
+    rows: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+    has_outdated: bool = False
 
     @classmethod
     def parse(cls, text: str) -> Self:
@@ -91,49 +106,54 @@ class Table:
     layout: Layout = Layout()
 
     def version(self) -> int:
-        """The number of the latest change; 0 if the table was never written."""
-        return max(self._marked_versions(), default=0)
+        """The number of the latest change, found by bisection; 0 if the table was never written."""
+
+        def unmarked(version: int) -> bool:
+            return not files.exists(self.spark, self._marker_path(version))
+
+        limit = 1
+        while not unmarked(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2 + 1, key=unmarked) - 1
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return self.version() > 0
+        return files.exists(self.spark, self._marker_path(1))
 
     def has_taken(self, batch: int) -> bool:
         """Whether this batch, or a later one, has been written."""
-        taken = self._marker(self.version()).batch if self.exists() else None
+        taken = self._latest().batch if self.exists() else None
         return taken is not None and batch <= taken
 
     def latest_folder(self) -> str:
-        """The folder with the rows of the latest change."""
-        return self._folder("rows", self.version())
+        """The folder with the most recently written rows."""
+        return "/".join([self.path, "rows", *self._latest().rows[-1].split("/")[: len(_ORIGIN)]])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        markers = self._live_markers()
-        if not markers:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        columns, layout = markers[-1].columns, markers[-1].layout
-        rows = self._scan("rows", markers, columns)
-        if replacements := [marker for marker in markers if marker.mode == "replace"]:
-            newer = self._replaced_keys(replacements, {name: columns[name] for name in layout.key})
-            matches = [f"stored.{name} <=> newer.{name}" for name in layout.key]
-            outdated = F.expr(" AND ".join([*matches, f"stored.{_VERSION} < newer.{_VERSION}"]))
-            rows = rows.alias("stored").join(newer.alias("newer"), outdated, "left_anti")
-        # Unlike with coalesce, Spark folds a later cast into the constant branch of an "if".
-        filled = {name: f"if({name} IS NULL, 0, {name}) AS {name}" for name in layout.sparse}
-        return rows.selectExpr(*(filled.get(name, name) for name in columns))
+        marker = self._latest()
+        return self._current_rows(marker, marker.rows)
+
+    def keys(self) -> DataFrame:
+        """Every key that a change has named, with or without rows. This reads no rows."""
+        marker = self._latest()
+        if not marker.layout.remembers_keys:
+            raise ValueError(f"{self.path} doesn't remember its keys")
+        return self._named_keys(marker, marker.keys).drop(_VERSION)
 
-    def create(self, rows: DataFrame) -> Self:
+    def create(self, rows: DataFrame, keys: DataFrame | None = None) -> Self:
         """Start the table with these rows, unless it has been written before."""
-        return self if self.exists() else self.overwrite(rows)
+        return self if self.exists() else self._write("overwrite", rows, keys, None)
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> Self:
         """Make these rows the table's whole content."""
         return self._write("overwrite", rows, None, batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> Self:
-        """Add rows."""
-        return self._write("append", rows, None, batch)
+    def append(
+        self, rows: DataFrame, batch: int | None = None, keys: DataFrame | None = None
+    ) -> Self:
+        """Add rows, and with them any ``keys`` to remember."""
+        return self._write("append", rows, keys, batch)
 
     def replace(
         self, rows: DataFrame, keys: DataFrame | None = None, batch: int | None = None
@@ -142,71 +162,140 @@ class Table:
 
         Pass ``keys`` to name the replaced keys yourself, including those left with no rows.
         """
+        if not self.layout.key:
+            raise ValueError(f"{self.path} has no key to replace rows by")
         return self._write("replace", rows, keys, batch)
 
     def compact(self) -> Self:
         """Rewrite the current rows as one version, so that reads no longer sort out old ones."""
-        rows = self.read()
-        Table(self.spark, self.path, self._marker(self.version()).layout).overwrite(rows)
+        layout = self._latest().layout
+        keys = self.keys() if layout.remembers_keys else None
+        Table(self.spark, self.path, layout)._write("overwrite", self.read(), keys, None)
         return self
 
-    def _folder(self, part: str, version: int) -> str:
-        return f"{self.path}/{part}/{_VERSION}={version}"
-
-    def _marked_versions(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path}/markers")
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-
-    def _marker(self, version: int) -> _Marker:
-        return _Marker.parse(files.read_text(self.spark, f"{self.path}/markers/{version}.json"))
+    def _marker_path(self, version: int) -> str:
+        return f"{self.path}/markers/{version}.json"
 
-    def _live_markers(self) -> list[_Marker]:
-        """The markers of the latest overwrite and of all changes since, oldest first."""
-        markers = []
-        for version in reversed(self._marked_versions()):
-            markers.append(self._marker(version))
-            if markers[-1].mode == "overwrite":
-                break
-        return markers[::-1]
+    def _latest(self) -> _Marker:
+        if not (version := self.version()):
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return _Marker.parse(files.read_text(self.spark, self._marker_path(version)))
 
-    def _scan(self, part: str, markers: list[_Marker], columns: dict[str, str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**columns, _VERSION: "int"}))
-        folders = [self._folder(part, marker.version) for marker in markers]
+    def _scan(self, part: str, folders: list[str], columns: dict[str, str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/{part}")
         with many_folders(self.spark):
-            return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
-
-    def _replaced_keys(self, markers: list[_Marker], key: dict[str, str]) -> DataFrame:
-        """Each replaced key with the last version that replaced it."""
-        parts = {
-            "keys": [marker for marker in markers if marker.lists_keys],
-            "rows": [marker for marker in markers if not marker.lists_keys],
-        }
-        scans = [self._scan(part, found, key) for part, found in parts.items() if found]
-        keys = reduce(DataFrame.union, (scan.select(*key, _VERSION) for scan in scans))
+            return reader.parquet(*(f"{self.path}/{part}/{folder}" for folder in folders))
+
+    def _named_keys(self, marker: _Marker, folders: list[str]) -> DataFrame:
+        """Each key in these folders, with the version before which its rows are outdated."""
+        key = {name: marker.columns[name] for name in marker.layout.key}
+        keys = self._scan("keys", folders, {**key, _VERSION: "int"})
         return keys.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION))
 
+    def _current_rows(self, marker: _Marker, folders: list[str]) -> DataFrame:
+        rows, layout = self._scan("rows", folders, marker.columns | _ORIGIN), marker.layout
+        if marker.has_outdated:
+            newer = self._named_keys(marker, marker.keys).filter(f"{_VERSION} > 0")
+            matches = [f"stored.{name} <=> newer.{name}" for name in layout.key]
+            outdated = F.expr(" AND ".join([*matches, f"stored.{_VERSION} < newer.{_VERSION}"]))
+            rows = rows.alias("stored").join(newer.alias("newer"), outdated, "left_anti")
+        # Unlike with coalesce, Spark folds a later cast into the constant branch of an "if".
+        filled = {name: f"if({name} IS NULL, 0, {name}) AS {name}" for name in layout.sparse}
+        return rows.selectExpr(*(filled.get(name, name) for name in marker.columns))
+
+    def _store_rows(self, rows: DataFrame, version: int) -> list[str]:
+        """Write rows, and return their folder or that of each partition."""
+        folder = f"{_VERSION}={version}/write={uuid.uuid4().hex}"
+        self.layout.write(rows, f"{self.path}/rows/{folder}")
+        if not self.layout.partition_by:
+            return [folder]
+        names = files.list_names(self.spark, f"{self.path}/rows/{folder}")
+        return [f"{folder}/{name}" for name in sorted(names) if "=" in name]
+
+    def _store_keys(self, keys: DataFrame | None, version: int | None = None) -> list[str]:
+        if keys is None:
+            return []
+        folder, stamp = uuid.uuid4().hex, F.col(_VERSION) if version is None else F.lit(version)
+        stamped = keys.select(*self.layout.key, stamp.alias(_VERSION)).distinct()
+        stamped.write.parquet(f"{self.path}/keys/{folder}")
+        return [folder]
+
+    def _drop_obsolete(self, marker: _Marker, key_folders: list[str]) -> None:
+        """Take out the partition folders all of whose rows these keys replace. Reads only keys."""
+        key, split = list(self.layout.key), list(self.layout.partition_by[:1])
+        if not split:
+            marker.has_outdated = True
+            return
+        rows = self._scan("rows", marker.rows, marker.columns | _ORIGIN)
+        keys = self._named_keys(marker, key_folders).selectExpr(*key, "true AS replaced")
+        if split[0] in key:
+            touched = [value for (value,) in keys.select(*split).distinct().collect()]
+            rows = rows.filter(F.col(*split).isin(touched) | F.isnull(*split))
+        by_folder = lookup(rows, keys, key, "left").groupBy(*_ORIGIN, *split)
+        counts = by_folder.agg(F.count("replaced"), F.count("*")).collect()
+        for version, write, value, n_replaced, n_rows in counts:
+            folder = f"{_VERSION}={version}/write={write}/{split[0]}={value}"
+            if n_replaced == n_rows and folder in marker.rows:
+                marker.rows.remove(folder)
+            elif n_replaced:
+                marker.has_outdated = True
+
+    def _due_to_merge(self, part: str, layers: list[str]) -> list[str]:
+        """The newest of too many layers. A large old one joins only once they have outgrown it."""
+        if len(layers) <= MAX_LAYERS:
+            return []
+        sizes = [files.size_of(self.spark, f"{self.path}/{part}/{folder}") for folder in layers]
+        first = len(layers) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return layers[first:]
+
+    def _merge_layers(self, marker: _Marker) -> None:
+        partitions = defaultdict(list)
+        for folder in marker.rows:
+            partitions[tuple(folder.split("/")[len(_ORIGIN) :])].append(folder)
+        due = {old for layers in partitions.values() for old in self._due_to_merge("rows", layers)}
+        if due:
+            kept = [folder for folder in marker.rows if folder not in due]
+            merged = self._current_rows(marker, sorted(due))
+            marker.rows = kept + self._store_rows(merged, marker.version)
+            marker.has_outdated &= bool(kept)
+        if not (marker.has_outdated or self.layout.remembers_keys):
+            marker.keys = []
+        if due_keys := self._due_to_merge("keys", marker.keys):
+            marker.keys[-len(due_keys) :] = self._store_keys(self._named_keys(marker, due_keys))
+
     def _write(self, mode: str, rows: DataFrame, keys: DataFrame | None, batch: int | None) -> Self:
-        if mode == "replace" and not self.layout.key:
-            raise ValueError(f"{self.path} has no key to replace rows by")
         if batch is not None and self.has_taken(batch):
             return self
-        last = self._marker(self.version()) if self.exists() else None
-        if last and batch is None:
-            batch = last.batch
-        columns, key = dict(rows.dtypes), list(self.layout.key)
-        if not last:
-            mode, keys = "overwrite", None
-        elif mode != "overwrite" and (columns, key) != (last.columns, last.layout.key):
-            raise ValueError(f"{self.path} has other columns or another key: {last}")
-
-        # Folders left by interrupted writes keep their numbers and are never read.
-        begun = files.list_names(self.spark, f"{self.path}/rows")
-        version = 1 + max((int(name.partition("=")[2]) for name in begun if "=" in name), default=0)
-        self.layout.write(rows, self._folder("rows", version))
-        if keys is not None:
-            keys.select(*self.layout.key).write.parquet(self._folder("keys", version))
-        marker = asdict(_Marker(version, mode, keys is not None, batch, columns, self.layout))
-        files.create_text(self.spark, f"{self.path}/markers/{version}.json", json.dumps(marker))
+        marker = _Marker(1, batch, dict(rows.dtypes), self.layout)
+        if self.exists():
+            last = self._latest()
+            marker.version, marker.batch = last.version + 1, last.batch if batch is None else batch
+            if mode != "overwrite":
+                if (marker.columns, list(self.layout.key)) != (last.columns, last.layout.key):
+                    found = f"{last.columns}, keyed by {last.layout.key}"
+                    raise ValueError(f"{self.path} has other columns or another key: {found}")
+                marker.rows, marker.keys = last.rows, last.keys
+                marker.has_outdated = last.has_outdated
+
+        replaces = mode == "replace" and bool(marker.rows)
+        new_rows, new_keys = concurrently(
+            rows.sparkSession,
+            lambda: self._store_rows(rows, marker.version),
+            lambda: self._store_keys(keys, marker.version if replaces else 0),
+        )
+        if replaces:
+            if keys is None:
+                written = self._scan("rows", new_rows, marker.columns | _ORIGIN)
+                new_keys = self._store_keys(written, marker.version)
+            self._drop_obsolete(marker, new_keys)
+        marker.rows += new_rows
+        marker.keys += new_keys
+        self._merge_layers(marker)
+        files.create_text(self.spark, self._marker_path(marker.version), json.dumps(asdict(marker)))
         return self
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from marginbook.sources import files
-from marginbook.sources.store import Output, Table
+from marginbook.sources.store import MAX_LAYERS, Output, Table
 from tests.support import bag, values
 
 
@@ -45,6 +45,36 @@ def test_an_interrupted_write_leaves_no_trace(table, frame, interrupt):
     assert values(table.append(frame(("a", "1", 3))).read(), "v") == bag((1,), (3,))
 
 
+def test_reruns_leave_one_folder_per_partition_and_keep_empty_keys(spark, output_dir, frame):
+    layout = {"key": ["k", "p"], "partition_by": ["p"], "remembers_keys": True}
+    table = Output(spark, output_dir).table("t", **layout)
+    keys = frame(("a", "1", 0), ("a", "2", 0), ("a", "3", 0))
+    for run in range(5):
+        table.replace(frame(("a", "1", run), ("a", "2", run)), keys)
+    assert len(table.read().inputFiles()) == 2 and values(table.read(), "v") == bag((4,), (4,))
+    assert values(table.keys(), "p") == values(table.compact().keys(), "p") == values(keys, "p")
+
+
+def test_many_batches_keep_reads_bounded(spark, output_dir, monkeypatch):
+    table, expected = Output(spark, output_dir).table("t", key=["k"]), {}
+    for batch in range(20):
+        expected[batch * batch % 11] = batch
+        table.replace(spark.sql(f"SELECT {batch * batch % 11} AS k, {batch} AS v"), batch=batch)
+    opened, read_text = [], files.read_text
+    monkeypatch.setattr(files, "read_text", lambda *path: opened.append(path) or read_text(*path))
+    rows = table.read()
+    assert values(rows) == bag(*expected.items())
+    folders = {path.rpartition("/")[0] for path in rows.inputFiles()}
+    assert len(opened) == 1 and len(folders) <= 2 * MAX_LAYERS
+
+
+def test_a_batch_frees_its_scratch_space(spark):
+    with files.materialized(spark.range(1)) as rows:
+        path = rows.inputFiles()[0]
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
 def test_misuse_is_refused(spark, table, frame):
     with pytest.raises(FileNotFoundError):
         table.read()
