@@ -17,11 +17,18 @@ from marginbook.schemas import ddl
 MARK = "="
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the parser rejects strings over 20 million characters and numbers over 1,000 digits.
+_ANY_LENGTH = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
 _SPACE = r"[ \t\n\r]*+"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"(-?\d[\d.eE+-]*+)"
 
 
+def parse(text: Column | str, schema: str, **options: str) -> Column:
+    """``from_json`` for strings and numbers of any length."""
+    return F.from_json(text, schema, _ANY_LENGTH | options)
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is missing, only white space, or the JSON value ``null``."""
     return text.isNull() | text.rlike(rf"^{_SPACE}(?:null)?{_SPACE}\z")
@@ -40,7 +47,7 @@ def is_one_value(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    return F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(seal)
+    return F.get(parse(sealed, "array<string>", **_STRICT), 1).eqNullSafe(seal)
 
 
 def mark_scalars(text: Column) -> Column:
@@ -60,7 +67,7 @@ def marked_struct(names: Iterable[str], kind: str = "string") -> str:
 
 def member(marked_object: Column, name: str, kind: str = "string") -> Column:
     """One member of a marked object; null if it is absent or doesn't fit the type."""
-    return F.from_json(marked_object, marked_struct([name], kind))[MARK + name]
+    return parse(marked_object, marked_struct([name], kind))[MARK + name]
 
 
 def scalar_text(field: Column) -> Column:

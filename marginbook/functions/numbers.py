@@ -7,6 +7,9 @@ from marginbook.schemas import AMOUNT, MONEY
 
 _DIGITS = r"^\d{1,18}\z"
 _DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*+\z"
+# Longer exponents are too costly to cast. Such a number is either next to nothing or far too large.
+_VANISHING = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)[eE]-\d++\s*+\z"
+_ZERO = r"^\s*+[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++\s*+\z"
 _MILLION = 1_000_000
 
 
@@ -22,14 +25,17 @@ def whole_number(text: Column) -> Column:
     """
     nearest = text.try_cast("decimal(38,0)").try_cast("bigint")
     lossless = _significant_digits(text) == _significant_digits(nearest.cast("string"))
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).when(
-        text.rlike(_DECIMAL), F.when(lossless, nearest)
+    return (
+        F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+        .when(text.rlike(_ZERO), 0)
+        .when(text.rlike(_DECIMAL), F.when(lossless, nearest))
     )
 
 
 def decimal_number(text: Column, kind: str = MONEY) -> Column:
     """Read a number that fits the decimal type, rounded half away from zero; else null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
+    nothing = F.when(text.rlike(f"{_VANISHING}|{_ZERO}"), F.lit(0).cast(kind))
+    return F.coalesce(F.when(text.rlike(_DECIMAL), text.try_cast(kind)), nothing)
 
 
 def total(value: Column | str) -> Column:
@@ -64,6 +70,18 @@ def pro_rata(amount: Column, part: Column, whole: Column) -> Column:
     return quotient(amount * (part * _MILLION), whole * _MILLION)
 
 
+def total_pro_rata(amount: Column, part: Column, whole: Column) -> Column:
+    """The sum of ``amount * part / whole`` over a group, rounded to six places only at the end.
+
+    No decimal is wide enough for both large products and many places. So each share is taken to six
+    places, what that leaves over is summed to 24, and the two sums are added.
+    """
+    rounded, scaled_whole = pro_rata(amount, part, whole), whole * _MILLION
+    left_over = ratio(amount * (part * _MILLION) - rounded * scaled_whole, scaled_whole)
+    fine = F.sum(left_over.cast("decimal(24,24)")).cast("decimal(28,18)")
+    return (F.sum(rounded).cast("decimal(25,6)") + fine).cast(AMOUNT)
+
+
 def ratio(numerator: Column | str, divisor: Column | str) -> Column:
     """A floating-point ratio that is null unless the divisor is above 0."""
     top, bottom = (F.col(side) if isinstance(side, str) else side for side in (numerator, divisor))

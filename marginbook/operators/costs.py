@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.relational import lookup, stack
-from marginbook.schemas import MONEY, PRODUCT
+from marginbook.operators.relational import lookup, overlay, stack
+from marginbook.schemas import COST, PRODUCT
 
 
 def mean_costs(cost_rows: DataFrame) -> DataFrame:
     """One cost per product: the plain mean of those listed for it, null if all are blank."""
     # Spark's own avg keeps ten places, too few to be rounded to six a second time without error.
-    mean = F.try_divide(F.sum("unit_cost").cast("decimal(38,18)"), F.count("unit_cost"))
+    mean = F.try_divide(F.try_sum("unit_cost").try_cast("decimal(38,18)"), F.count("unit_cost"))
     return cost_rows.groupBy(*PRODUCT).agg(
-        mean.try_cast(MONEY).alias("unit_cost"),
+        mean.try_cast(COST).alias("unit_cost"),
         F.count("*").alias("n_rows"),
         F.count("unit_cost").alias("n_costs"),
     )
@@ -20,8 +20,7 @@ def mean_costs(cost_rows: DataFrame) -> DataFrame:
 
 def with_uploads(costs: DataFrame, uploads: DataFrame) -> DataFrame:
     """The costs in force once each upload has become its account's whole cost list."""
-    uploaders = uploads.select("tenant").distinct()
-    return stack(lookup(costs, uploaders, ["tenant"], "left_anti"), uploads)
+    return overlay(costs, uploads, uploads.select("tenant"))
 
 
 def compare_costs(costs: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 MONEY = "decimal(18,6)"
 RATE = "decimal(9,6)"
+# A cost in a workbook may be far larger than any amount in the feeds.
+COST = "decimal(26,6)"
 # Sums of money keep their six places and get room for any number of rows.
 AMOUNT = "decimal(38,6)"
 

@@ -4,26 +4,34 @@
     <workbooks>/uploads/costs@<tenant>.xlsx
 
 The account is percent-encoded into the file name, so that a day is one folder to list however many
-accounts there are. Spark skips files of no bytes, so an empty one is landed as a line break.
+accounts there are. A name too long for one path segment goes on in further ones, each of which
+starts with ``@``. Spark skips files of no bytes, so an empty one is landed as a line break.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.operators.relational import spread
+from marginbook.operators.relational import no_rows, spread
+from marginbook.schemas import ddl
 from marginbook.session import many_folders
-from marginbook.sources.files import count_files
+from marginbook.sources import files
 from marginbook.sources.payloads import FEED_FIELDS
 from marginbook.sources.task_files import write_files
 
-FILES_PER_TASK = 500
+# Opening a file costs a task about as much as reading this many bytes.
+FILE_COST_BYTES = 64 << 10
+BYTES_PER_TASK = 32 << 20
+SEGMENT_CHARACTERS = 200
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_NAME = r"([^/@]*)@([^/]*)\.\w+$"
+_FILE_COLUMNS = {**files.FILE_COLUMNS, "feed": "string", "load_date": "date"}
+_FILE_NAME = r"/([^/@]*)@([^/]*(?:/@[^/]*)*)\.\w+$"
 
 
 def _file_name(folder: Column, label: Column, extension: Column) -> Column:
-    tenant = F.url_encode("tenant")
+    tenant = F.regexp_replace(F.url_encode("tenant"), f"(.{{{SEGMENT_CHARACTERS}}})", "$1/@")
     return F.format_string("%s/%s@%s.%s", folder, label, tenant, extension).alias("name")
 
 
@@ -32,14 +40,16 @@ def _at_least_one_byte(content: Column) -> Column:
 
 
 def _tenant_of_file() -> Column:
-    return F.url_decode(F.regexp_extract("path", _FILE_NAME, 2)).alias("tenant")
+    segments = F.regexp_extract("path", _FILE_NAME, 2)
+    return F.url_decode(F.replace(segments, F.lit("/@"))).alias("tenant")
 
 
 def _in_few_tasks(found: DataFrame) -> DataFrame:
     """Most landed files are tiny, and Spark would start a task for every 32 of them."""
-    n_files, cores = count_files(found), found.sparkSession.sparkContext.defaultParallelism
+    work = files.count_bytes(found) + files.count_files(found) * FILE_COST_BYTES
+    cores = found.sparkSession.sparkContext.defaultParallelism
     # With no files there are no folders either, and a scan would fail to find their columns.
-    return found.coalesce(max(cores, n_files // FILES_PER_TASK)) if n_files else found.limit(0)
+    return found.coalesce(max(cores, work // BYTES_PER_TASK)) if work else found.limit(0)
 
 
 def land_responses(payloads: DataFrame, folder: str) -> None:
@@ -51,12 +61,24 @@ def land_responses(payloads: DataFrame, folder: str) -> None:
     write_files(spread(payloads).select(name, content), folder)
 
 
-def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One payload per landed file. A filter on ``feed`` or ``load_date`` skips whole folders."""
-    reader = spark.read.schema(f"{_FILE_COLUMNS}, feed string, load_date date")
-    with many_folders(spark):
-        found = reader.load(folder, format="binaryFile", pathGlobFilter="*@*.json")
-    return _in_few_tasks(found).select(
+def _folders_of(spark: SparkSession, folder: str, dates: Collection[date]) -> list[str]:
+    """The daily feeds' folders of these dates, and that of the catalog, which has no days."""
+    daily = [feed for feed in FEED_FIELDS if feed != "catalog"]
+    names = ["feed=catalog", *(f"feed={feed}/load_date={day}" for feed in daily for day in dates)]
+    return [f"{folder}/{name}" for name in names if files.exists(spark, f"{folder}/{name}")]
+
+
+def read_responses(
+    spark: SparkSession, folder: str, dates: Collection[date] | None = None
+) -> DataFrame:
+    """One payload per landed file. Given ``dates``, no other day's folder is even listed."""
+    folders = [folder] if dates is None else _folders_of(spark, folder, dates)
+    reader = spark.read.schema(ddl(_FILE_COLUMNS)).format("binaryFile")
+    found = no_rows(spark, _FILE_COLUMNS)
+    if folders:
+        with many_folders(spark):
+            found = _in_few_tasks(reader.load(folders, basePath=folder, pathGlobFilter="*@*.json"))
+    return found.select(
         F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("payload_id"),
         _tenant_of_file(),
         "load_date",

@@ -84,7 +84,7 @@ def judge(payloads: DataFrame) -> DataFrame:
     outcome = F.struct(verdict.alias("verdict"), F.size(records).alias("n_found"))
     return (
         payloads.withColumn("listing", listing)
-        .withColumn("records", F.from_json("listing", "array<struct<>>"))
+        .withColumn("records", json_text.parse("listing", "array<struct<>>"))
         # A filter can't be pushed through a generator, where it would parse the body once more.
         .select(*payloads.columns, F.inline(F.array(outcome)))
         .selectExpr(*payloads.columns, "verdict", "if(verdict = 'ok', n_found, 0L) AS n_records")
@@ -103,7 +103,7 @@ def completeness(judged: DataFrame) -> DataFrame:
         F.when(F.col("feed") == feed, F.lit([MARK + f.key for f in fields if f.required]))
         for feed, fields in FEED_FIELDS.items()
     ]
-    records = F.from_json(_records_text(json_text.mark_strings(F.col("body"))), _ANY_RECORDS)
+    records = json_text.parse(_records_text(json_text.mark_strings(F.col("body"))), _ANY_RECORDS)
     incomplete = F.filter(
         records, lambda record: F.size(F.array_except("required", F.map_keys(record))) > 0
     )
@@ -118,7 +118,7 @@ def _typed(record: str, fields: list[Field]) -> list[Column]:
     for field in fields:
         value = F.col(record)[MARK + field.key]
         if field.kind == "array":
-            value = F.from_json(value, "array<string>")
+            value = json_text.parse(value, "array<string>")
         else:
             value = read_as(json_text.scalar_text(value), field.kind)
         columns.append(value.alias(field.column))
@@ -138,7 +138,7 @@ def _flatten_ad_stats(campaigns: DataFrame) -> DataFrame:
         .select("*", elements("day", "apps").alias("app_pos", "app"))
         .select("*", elements("app", "nms").alias("nm_pos", "nm"))
         .filter(F.col("nm").startswith("{"))
-        .withColumn("product", F.from_json("nm", schema))
+        .withColumn("product", json_text.parse("nm", schema))
         .select(*positions, *DAY, "advert_id", *_typed("product", AD_PRODUCT_FIELDS))
     )
 
@@ -151,7 +151,7 @@ def parse(judged: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame
     fields = FEED_FIELDS[feed]
     listing = _records_text(json_text.mark_scalars(F.col("body")))
     schema = f"array<{json_text.marked_struct(field.key for field in fields)}>"
-    records = F.posexplode(F.from_json(listing, schema)).alias("record_no", "record")
+    records = F.posexplode(json_text.parse(listing, schema)).alias("record_no", "record")
     rows = (
         judged.filter((F.col("feed") == feed) & (F.col("verdict") == "ok"))
         .select("payload_id", *DAY, *keep, records)
@@ -174,7 +174,7 @@ def field_census(judged: DataFrame) -> DataFrame:
     entries = F.posexplode_outer(_last_value_per_key(F.col("record"))).alias("position", "entry")
     fields = materialize(
         judged.filter("verdict = 'ok'")
-        .select(*PAYLOAD, F.explode(F.from_json(listing, _ANY_RECORDS)).alias("record"))
+        .select(*PAYLOAD, F.explode(json_text.parse(listing, _ANY_RECORDS)).alias("record"))
         .select(*PAYLOAD, entries)
         .groupBy(
             "feed",

@@ -28,6 +28,8 @@ VERDICTS = {
     ("storage", '[{},""]'): ("wrong_shape", 0, 0),
     ("storage", "[[{}]]"): ("wrong_shape", 0, 0),
     ("storage", '[{"nm\\u0049d":null,"warehousePrice":1e999},{"NMID":1},{}]'): ("ok", 3, 2),
+    ("storage", '[{"nmId":1,"note":"' + "x" * 21_000_000 + '"}]'): ("ok", 1, 1),
+    ("storage", '[{"nmId":1,"warehousePrice":' + "9" * 1100 + "}]"): ("ok", 1, 0),
     ("catalog", "{}"): ("empty", 0, 0),
     ("catalog", '{"cards":null}'): ("empty", 0, 0),
     ("catalog", "[]"): ("wrong_shape", 0, 0),
@@ -90,7 +92,8 @@ def test_drift_counts_a_repeated_key_once_with_its_last_value(spark, data_dir):
 
 
 def test_landed_files_keep_their_bodies_and_accounts(spark, data_dir, tmp_path):
-    names = ["plain", "../up", "a b+c%20@d.json", "Ёж", "_x", ""]
+    names = ["plain", "../up", "a b+c%20@d.json", "Ёж", "_x", "", "_" * 400]
+    names.append("Общество с ограниченной ответственностью Ромашка")
     write_tables(data_dir, feed_payloads=[payload("ledger", "[\r\n{} ]", tenant=n) for n in names])
     saved, folder = read_table(spark, data_dir, "feed_payloads"), str(tmp_path / "landing area")
     landing.land_responses(saved, folder)
