@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import month_start
-from marginbook.functions.numbers import as_doubles, ratio, total, totals
+from marginbook.functions.numbers import as_doubles, ratio, total, total_pro_rata, totals
 from marginbook.operators import ads, ledger
 from marginbook.operators.profit import profit_and_loss
 from marginbook.operators.relational import lookup, stack
 from marginbook.plans.reports import read_profit_inputs
-from marginbook.schemas import AMOUNT, DAY
+from marginbook.schemas import DAY
 from marginbook.sources.feeds import read_tables
 
 
@@ -60,8 +60,7 @@ def campaign_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(total("spend").alias("all_spend"), *totals("sales"))
         .filter("all_spend > 0")
     )
-    # Shares are added as decimals, so that the order of the rows can't change the sum.
-    share = (F.col("sales") * ratio("spend", "all_spend")).cast("decimal(38,15)")
+    credited = total_pro_rata(F.col("sales"), F.col("spend"), F.col("all_spend"))
     campaigns = (
         lookup(placements, advertised, product_day)
         .groupBy("tenant", "advert_id")
@@ -69,7 +68,7 @@ def campaign_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("load_date").alias("n_days"),
             F.count_distinct("sku").alias("n_skus"),
             *totals("spend"),
-            F.sum(share).cast(AMOUNT).alias("credited_sales"),
+            credited.alias("credited_sales"),
         )
     )
     return as_doubles(campaigns.withColumn("return_on_spend", ratio("credited_sales", "spend")))

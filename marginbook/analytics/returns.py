@@ -79,10 +79,12 @@ def return_to_sale_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's orders as kept, returned, refused or open, with their delivery costs.
 
-    An order belongs to the month of its first line. Delivery of the last three earned nothing.
+    An order belongs to the month of its first line. Delivery of the last three earned nothing. Each
+    line counts once, in its newest version.
     """
+    lines = newest(read_table(spark, data_dir, "ledger_lines"), ["rrd_id"], ["landed_at"])
     orders = (
-        measure_lines(read_table(spark, data_dir, "ledger_lines").filter("rid IS NOT NULL"))
+        measure_lines(lines.filter("rid IS NOT NULL"))
         .groupBy(*_ORDER)
         .agg(
             F.min("load_date").alias("first_date"),

@@ -8,6 +8,9 @@ Every advertised product is compared with itself on its quiet days, those withou
 2. The product's quiet days fix its level, which gives the units to expect on an advertised day.
 3. What it sold beyond that is shared among the day's campaigns by their spend.
 
+A product with too few quiet days has no level of its own. It is taken to gain from ads as much as
+the measured products of its category do, and gets a much wider error.
+
 This is an observational estimate. It is too high if sellers advertise just when demand is about to
 rise for reasons that the regression can't see.
 """
@@ -27,6 +30,10 @@ from marginbook.sources.store import Output
 
 # A product with fewer quiet days than this has no level to be compared with.
 MIN_QUIET_DAYS = 3
+# A category's gain is drawn toward that of all products as if it had sold this many more units.
+POOLING_UNITS = 20
+# The standard error of a level that rests on a pooled gain, as a share of that level.
+POOLED_ERROR = 0.5
 
 # What moves demand apart from advertising. Monday is the weekday that the others are set against.
 CONTROLS = {
@@ -51,17 +58,23 @@ def demand_panel(lines: DataFrame, placements: DataFrame) -> DataFrame:
     """
     product = Window.partitionBy(*PRODUCT)
     in_order = product.orderBy("load_date")
-    sales = ledger.priced_sales(lines).selectExpr(*_PRODUCT_DAY, "sold_qty AS units", "sales")
+    shown = "sales", "subject"
+    sales = ledger.priced_sales(lines).selectExpr(*_PRODUCT_DAY, "sold_qty AS units", *shown)
     active_days = (
         stack(sales, placements)
         .groupBy(*_PRODUCT_DAY)
-        .agg(*totals("units", "spend"), ratio(F.sum("sales"), F.sum("units")).alias("price"))
+        .agg(
+            *totals("units", "spend"),
+            ratio(F.sum("sales"), F.sum("units")).alias("price"),
+            F.max("subject").alias("subject"),
+        )
     )
     first_price = F.min_by("price", F.when(F.isnotnull("price"), F.col("load_date"))).over(product)
     advertised = placements.select(*PRODUCT).distinct()
     spans = lookup(active_days, advertised, PRODUCT, "left_semi").withColumns(
         {
             "price": F.coalesce(F.last("price", ignorenulls=True).over(in_order), first_price),
+            "subject": F.max("subject").over(product),
             "previous_day": F.lag("load_date").over(in_order),
             "next_day": F.lead("load_date").over(in_order),
         }
@@ -74,6 +87,7 @@ def demand_panel(lines: DataFrame, placements: DataFrame) -> DataFrame:
             *PRODUCT,
             "day AS load_date",
             "price",
+            "subject",
             "if(day = load_date, units, 0) AS units",
             "if(day = load_date, spend, 0) AS day_spend",
         )
@@ -88,6 +102,16 @@ def _centred(panel: DataFrame) -> DataFrame:
     return panel.withColumns({**centred, "mean_units": F.avg("units").over(product)})
 
 
+def _category_gains(days: DataFrame) -> DataFrame:
+    """Per ``subject``, the units sold on measured advertised days over those expected."""
+    sold = total_if(F.col("measured"), "units").alias("sold")
+    expected = total_if(F.col("measured"), "own_expected").alias("expected")
+    all_sold, all_expected = days.agg(sold, expected).first()
+    overall = (all_sold + POOLING_UNITS) / (all_expected + POOLING_UNITS)
+    gain = (F.col("sold") + POOLING_UNITS * overall) / (F.col("expected") + POOLING_UNITS)
+    return days.groupBy("subject").agg(sold, expected).select("subject", gain.alias("gain"))
+
+
 def _expected_units(centred: DataFrame, effects: dict[str, float]) -> DataFrame:
     """Add the units that a day would have sold without ads, and the variance of the difference."""
     product, quiet = Window.partitionBy(*PRODUCT), F.col("day_spend") == 0
@@ -97,22 +121,32 @@ def _expected_units(centred: DataFrame, effects: dict[str, float]) -> DataFrame:
             "quiet_days": F.count_if(quiet).over(product),
             "quiet_units": F.sum(F.when(quiet, F.col("units"))).over(product),
             "quiet_index": F.sum(F.when(quiet, F.col("index"))).over(product),
+            "advertised_units": F.sum(F.when(~quiet, F.col("units"))).over(product),
             "advertised_index": F.sum(F.when(~quiet, F.col("index"))).over(product),
         }
     )
-    return compared.filter(~quiet & (F.col("quiet_days") >= MIN_QUIET_DAYS)).selectExpr(
+    days = materialize(
+        compared.filter(~quiet).selectExpr(
+            "*",
+            f"quiet_days >= {MIN_QUIET_DAYS} AS measured",
+            "index * quiet_units / quiet_index AS own_expected",
+        )
+    )
+    return lookup(days, _category_gains(days), ["subject"]).selectExpr(
         *_PRODUCT_DAY,
         "price",
         "units",
         "day_spend",
-        "index * quiet_units / quiet_index AS expected",
+        "measured",
+        "if(measured, own_expected, index * advertised_units / advertised_index / gain) expected",
         # Poisson noise of the day itself, plus the day's part of the uncertainty in the level.
-        "units + expected * advertised_index / quiet_index AS variance",
+        f"""units + expected * if(measured, advertised_index / quiet_index,
+                                  {POOLED_ERROR**2} * advertised_units / gain) AS variance""",
     )
 
 
 def campaign_lift(lines: DataFrame, ad_spend: DataFrame, output: Output) -> DataFrame:
-    """One row per campaign. The estimates are null if none of its products can be measured."""
+    """One row per campaign. A product that never sold adds spend but no lift."""
     placements = materialize(_placements(ad_spend))
     centred = materialize(_centred(demand_panel(lines, placements)))
     relative = centred.withColumn("relative_units", ratio("units", "mean_units"))
@@ -120,7 +154,7 @@ def campaign_lift(lines: DataFrame, ad_spend: DataFrame, output: Output) -> Data
     effects = ridge(relative, "relative_units", "mean_units", no_effect, strength=1.0)
     store_parameters(output, "ad_lift_model", [effects])
 
-    share, measured = ratio("spend", "day_spend"), F.isnotnull("expected")
+    share, measured = ratio("spend", "day_spend"), F.col("measured")
     extra = share * (F.col("units") - F.col("expected"))
     campaigns = (
         lookup(placements, _expected_units(centred, effects), _PRODUCT_DAY, "left")
@@ -130,21 +164,22 @@ def campaign_lift(lines: DataFrame, ad_spend: DataFrame, output: Output) -> Data
             F.max("load_date").alias("last_date"),
             total("spend").alias("spend"),
             total_if(measured, "spend").alias("measured_spend"),
-            F.round(F.sum(share * F.col("units")), 6).alias("actual_units"),
-            F.round(F.sum(share * F.col("expected")), 6).alias("expected_units"),
-            F.round(F.sum(extra), 6).alias("lift_units"),
-            F.round(F.sqrt(F.sum(share * share * F.col("variance"))), 6).alias("lift_units_error"),
-            F.round(F.sum(extra * F.col("price")), 2).alias("lift_sales"),
+            F.round(total(share * F.col("units")), 6).alias("actual_units"),
+            F.round(total(share * F.col("expected")), 6).alias("expected_units"),
+            F.round(total(extra), 6).alias("lift_units"),
+            F.round(F.sqrt(total(share * share * F.col("variance"))), 6).alias("lift_units_error"),
+            F.round(total(extra * F.col("price")), 2).alias("lift_sales"),
         )
     )
-    return campaigns.withColumn("lift_per_spend", ratio("lift_sales", "measured_spend"))
+    return campaigns.withColumn("lift_per_spend", ratio("lift_sales", "spend"))
 
 
 def ad_sales_lift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the extra sales that each campaign caused, apart from price, weekday and trend.
 
     ``lift_units`` comes with its standard error; ``measured_spend`` is the part of the campaign's
-    spend that went to products with enough quiet days to be compared with.
+    spend that went to products with enough quiet days to be compared with; the rest is estimated
+    from their categories.
     """
     lines, charges, stats = read_tables(spark, data_dir, "ledger_lines", "ad_charges", "ad_stats")
     # Charges may be listed days late, so a day without one isn't quiet if the campaign ran.

@@ -155,15 +155,19 @@ def test_ad_lift_finds_a_planted_effect_and_not_the_discount(spark, data_dir):
             lines.append(sale(on, sku, int(random.poisson(usual + extra)), price))
             if advertised:
                 placements.append(stats(on, campaign, [{sku: 10}]))
-    charges = [charge(on, campaign) for on in range(1, 71) for campaign in (1, 2, 3)]
+    charges = [charge(on, campaign) for on in range(1, 71) for campaign in (1, 2, 3, 4)]
     never_sold = stats(1, 3, [{999: 10}])
-    placements.append(never_sold)
+    never_quiet = [stats(on, 4, [{998: 10}]) for on in range(1, 11)]
+    placements += [never_sold, *never_quiet]
+    lines += [sale(on, 998, 10) for on in range(1, 11)]
     write_tables(data_dir, ledger_lines=lines, ad_charges=charges, ad_stats=placements)
 
-    works, idle, unknown = ad_lift.ad_sales_lift(spark, data_dir).sort("advert_id").collect()
+    works, idle, unsold, pooled = ad_lift.ad_sales_lift(spark, data_dir).sort("advert_id").collect()
     assert works.lift_units == pytest.approx(planted, rel=0.1)
     assert abs(idle.lift_units) < 2 * idle.lift_units_error < 0.15 * planted
-    assert (unknown.spend, unknown.measured_spend, unknown.lift_units) == (10, 0, None)
+    assert (unsold.spend, unsold.measured_spend, unsold.lift_units) == (10, 0, 0)
+    # The category gains about a quarter from ads, so a fifth of these 100 units are put down to them.
+    assert pooled.lift_units == pytest.approx(20, abs=4) and pooled.lift_units_error > 35
 
 
 @pytest.mark.parametrize(
