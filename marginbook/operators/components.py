@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.relational import lookup
+from marginbook.operators.relational import lookup, stack
 from marginbook.sources.files import materialize
 
 # The task function travels with the job, so executors needn't have this package installed.
@@ -73,13 +73,23 @@ def component_labels(links: DataFrame, max_links: int = MAX_LINKS_PER_TASK) -> D
 
     Connected nodes share a label, which is one of them.
     """
-    links, passes = materialize(links), []
-    while not links.groupBy("tenant").count().filter(F.col("count") > max_links).isEmpty():
+    links, passes, schema = materialize(links), [], "tenant string, node bigint, label bigint"
+
+    def oversized(graphs: DataFrame) -> DataFrame:
+        return graphs.groupBy("tenant").count().filter(F.col("count") > max_links).select("tenant")
+
+    def solve(graphs: DataFrame) -> DataFrame:
+        return materialize(graphs.groupBy("tenant").applyInArrow(_label_in_task, schema))
+
+    large = materialize(oversized(links))
+    if large.isEmpty():
+        return solve(links)
+    solved = solve(lookup(links, large, ["tenant"], "left_anti"))
+    links = lookup(links, large, ["tenant"], "left_semi")
+    while not oversized(links).isEmpty():
         passes.append(materialize(_pick_representatives(links, seed=len(passes))))
         links = materialize(_contract(links, passes[-1]))
-
-    schema = "tenant string, node bigint, label bigint"
-    labels = materialize(links.groupBy("tenant").applyInArrow(_label_in_task, schema))
+    labels = solve(links)
     for merges in reversed(passes):
         labels = materialize(relabel(merges, "label", labels))
-    return labels
+    return stack(solved, labels)

@@ -61,9 +61,11 @@ class ProfitInputs:
     ad_spend: DataFrame
     costs: DataFrame
 
-    def between(self, first_day: date, last_day: date) -> Self:
-        """Limit the report, and the scans of the daily feeds, to a range of days."""
-        in_range = F.col("load_date").between(first_day, last_day)
+    def between(self, first_day: date | None, last_day: date | None) -> Self:
+        """Limit the report, and the scans of the daily feeds, to a range with optional ends."""
+        in_range = F.col("load_date") >= first_day if first_day else F.lit(True)
+        if last_day:
+            in_range &= F.col("load_date") <= last_day
         return self._limit(self.days.filter(in_range), lambda feed: feed.filter(in_range))
 
     def on_days(self, days: DataFrame) -> Self:
@@ -123,8 +125,7 @@ def apply_daily_terms(rows: DataFrame, allocation: DataFrame, rates: DataFrame)
         F.when(F.expr("allocation = 'pro_rata' AND booked.sales != 0"), share).alias("ad_cost"),
         *taxes_on("booked.realized"),
     )
-    # A hash join spares the rows a sort, and adaptive execution still splits a very large day.
-    terms = lookup(allocation, rates, ["tenant"]).hint("shuffle_hash")
+    terms = lookup(allocation, rates, ["tenant"])
     charged = lookup(rows, terms, DAY).select(
         *rows.columns,
         F.when(F.expr(f"origin = {BOOKED}"), levied).alias("levied"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import each_day
-from marginbook.operators.relational import lookup
+from marginbook.operators.relational import lookup, stack
 from marginbook.schemas import DAY
 
 # Up to this many account-days are sent to every task, to drop other rows as they are scanned.
@@ -58,14 +58,23 @@ def mark_first_gap(pending: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def scan_filter(days: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that narrows any daily table toward these account-days without a shuffle.
+    """A filter that narrows any daily table toward these account-days before it is summed.
 
-    It skips all other dates. It drops the other accounts too only if the days, which are counted
-    here, are few enough to broadcast, so callers still join to the days once they have summed.
+    It skips all other dates. If the days, which are counted here, are few enough to broadcast, it
+    drops the other accounts too. Otherwise the dates that most accounts need pass whole, and only
+    the rest, such as a new account's backfill, are joined to the days. So callers still join to the
+    days once they have summed.
     """
-    accounts_by_date = dict(days.groupBy("load_date").count().collect())
-    on_dates = F.col("load_date").isin(list(accounts_by_date))
-    if sum(accounts_by_date.values()) > MAX_BROADCAST_DAYS:
-        return lambda rows: rows.filter(on_dates)
-    few = F.broadcast(days.select(*DAY))
-    return lambda rows: lookup(rows.filter(on_dates), few, DAY, "left_semi")
+    accounts = dict(days.groupBy("load_date").count().collect())
+    too_many, most = sum(accounts.values()) > MAX_BROADCAST_DAYS, max(accounts.values(), default=0)
+    common = [day for day, count in accounts.items() if too_many and 2 * count > most]
+    rare = sorted(set(accounts) - set(common))
+    wanted = days.select(*DAY).filter(F.col("load_date").isin(rare))
+    if sum(accounts[day] for day in rare) <= MAX_BROADCAST_DAYS:
+        wanted = F.broadcast(wanted)
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        picked = lookup(rows.filter(F.col("load_date").isin(rare)), wanted, DAY, "left_semi")
+        return stack(picked, rows.filter(F.col("load_date").isin(common))) if common else picked
+
+    return narrow

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marginbook.analytics import assortment, statements
+from marginbook.operators import schedule
 from marginbook.operators.profit import profit_and_loss
 from marginbook.operators.relational import lookup, newest
 from marginbook.operators.running import over_earlier_rows
@@ -55,7 +56,15 @@ def test_a_huge_day_is_split_among_tasks_in_the_report(spark, configure, data_di
     write_tables(data_dir, tenants=[tenant()], fetch_log=[fetch(1)], ledger_lines=lines)
     configure(AS_IF_HUGE)
     plan = final_plan(profit_and_loss(reports.read_profit_inputs(spark, data_dir)))
-    assert "ShuffledHashJoin(skew=true)" in plan
+    assert re.search(r"Join\(skew=true\) \[coalesce\(tenant.*load_date", plan)
+
+
+def test_one_backfill_does_not_bring_in_the_history_of_others(spark, monkeypatch):
+    monkeypatch.setattr(schedule, "MAX_BROADCAST_DAYS", 0)
+    due = [*((name, day(3)) for name in "abc"), ("c", day(1)), ("c", day(2))]
+    every_day = [(name, day(n)) for name in "abc" for n in range(1, 5)]
+    days, rows = (spark.createDataFrame(r, "tenant string, load_date date") for r in (due, every_day))
+    assert values(schedule.scan_filter(days)(rows)) == bag(*due)
 
 
 def test_copies_are_dropped_before_the_shuffle(skewed):
