@@ -14,7 +14,7 @@ from marginbook.operators.relational import spread, stack
 from marginbook.schemas import REPORT_LABELS
 from marginbook.session import cached, concurrently
 from marginbook.sources import files, landing, payloads, report_csv, workbooks
-from marginbook.sources.feeds import read_table
+from marginbook.sources.feeds import read_table, table_path
 from marginbook.sources.store import Output
 
 
@@ -52,9 +52,12 @@ def via_landed_files(responses: DataFrame) -> DataFrame:
     return landing.read_responses(responses.sparkSession, folder)
 
 
-def load_workbook_files(folder: str, output: Output) -> DataFrame:
+def load_workbook_files(
+    folder: str, output: Output, headers: tuple[str, str] = workbooks.HEADERS
+) -> DataFrame:
     """Read a folder of workbooks into the table ``workbook_costs``, one mean cost per product."""
-    with cached(workbooks.read_sheets(landing.read_workbooks(output.spark, folder))) as sheets:
+    found = landing.read_workbooks(output.spark, folder)
+    with cached(workbooks.read_sheets(found, headers)) as sheets:
         means = costs.mean_costs(sheets.filter("problem IS NULL"))
         problems = sheets.filter("problem IS NOT NULL").select("tenant", "problem")
         return _store_both(output, "workbook_costs", means, problems)
@@ -76,6 +79,16 @@ def earlier_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_csv.accepted(_parsed_report_lines(spark, data_dir))
 
 
+def earlier_report_ends(data_dir: str, output: Output) -> DataFrame:
+    """The latest ``report_date`` in each existing CSV report, parsed anew only if one changes."""
+    stamp = files.stamp(output.spark, table_path(data_dir, "report_lines"))
+    table = output.table(f"earlier_report_ends/{stamp}")
+    if not table.exists():
+        rows = earlier_report_rows(output.spark, data_dir)
+        table.create(rows.groupBy("tenant").agg(F.max("report_date").alias("report_date")))
+    return table.read()
+
+
 def payload_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The profit report and the single-feed reports that go into it."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,30 +39,53 @@ def read_profit_inputs(spark: SparkSession, data_dir: str) -> ProfitInputs:
     )
 
 
+def cost_table(output: Output) -> Table:
+    """The unit costs in force, once any workbook has been merged; replaced by account."""
+    return output.table("unit_costs", key=["tenant"])
+
+
+def inputs_in_force(data_dir: str, output: Output) -> ProfitInputs:
+    """The report's inputs, with the stored cost list of each account that has one in the output."""
+    inputs, stored = read_profit_inputs(output.spark, data_dir), cost_table(output)
+    if not stored.exists():
+        return inputs
+    return replace(inputs, costs=costs.with_uploads(inputs.costs, stored.read()))
+
+
 def report_table(output: Output, name: str = "daily_pnl") -> Table:
-    """The stored profit report: a folder per day, sorted by account, replaced by account-day."""
-    return output.table(
-        name, key=DAY, partition_by=["load_date"], sort_by=["tenant"], sparse=REPORT_AMOUNTS
-    )
+    """The stored profit report: a folder per day, sorted by account, replaced by account-day.
+
+    Its keys are the reported days, those without rows included.
+    """
+    layout = {"partition_by": ["load_date"], "sort_by": ["tenant"], "sparse": REPORT_AMOUNTS}
+    return output.table(name, key=DAY, remembers_keys=True, **layout)
 
 
-def daily_pnl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_pnl(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Compute and store each seller's daily profit and loss per product.
 
-    Covers every day whose ledger has arrived, for every account that has tax rates. A rerun
-    replaces those days in the table ``daily_pnl`` and leaves any others alone.
+    Covers every day whose ledger has arrived, for every account that has tax rates, or only those
+    from ``first_day`` through ``last_day``. A rerun replaces those days in the table ``daily_pnl``
+    and leaves any others alone.
     """
-    inputs = read_profit_inputs(spark, data_dir)
-    table = report_table(Output(spark, output_dir))
-    return as_doubles(table.replace(profit.profit_and_loss(inputs), inputs.days).read())
+    output = Output(spark, output_dir)
+    inputs = inputs_in_force(data_dir, output).between(first_day, last_day)
+    table = report_table(output).replace(profit.profit_and_loss(inputs), inputs.days)
+    return as_doubles(table.read())
 
 
 def daily_pnl_conserved(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Compute and store the profit report with every storage fee deducted exactly once."""
-    inputs = read_profit_inputs(spark, data_dir)
-    table = report_table(Output(spark, output_dir), "daily_pnl_conserved")
+    output = Output(spark, output_dir)
+    inputs, table = inputs_in_force(data_dir, output), report_table(output, "daily_pnl_conserved")
     rows = profit.profit_and_loss(inputs, conserve_storage=True)
     return as_doubles(table.replace(rows, inputs.days).read())
 
