@@ -21,9 +21,14 @@ def succeeded() -> Column:
     return F.expr("(http_status IN (200, 204) OR (feed = 'ads' AND http_status = 400)) <=> true")
 
 
+def brought_ledger() -> Column:
+    """Whether a request was a successful one for the ledger."""
+    return F.expr("feed = 'ledger' AND http_status IN (200, 204)")
+
+
 def fetched_ledgers(fetch_log: DataFrame) -> DataFrame:
     """The account and day of every successful request for the ledger."""
-    return fetch_log.filter("feed = 'ledger' AND http_status IN (200, 204)").select(*DAY)
+    return fetch_log.filter(brought_ledger()).select(*DAY)
 
 
 def configured(rows: DataFrame, tenants: DataFrame) -> DataFrame:

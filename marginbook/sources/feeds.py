@@ -2,6 +2,7 @@
 
 from functools import cache, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,10 +55,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table in its declared types, after checking that it has them.
 
     Narrower numbers are widened, timestamps with a zone are read as UTC, and further columns are
-    ignored. Anything else raises :class:`SchemaError` before any work is done.
+    ignored. Anything else raises :class:`SchemaError` before any work is done. A folder in which
+    nothing has landed yet is an empty table.
     """
     path, wanted = table_path(data_dir, name), declared_schema(name)
-    rows = spark.read.parquet(path)
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        rows = spark.read.schema(wanted).parquet(path)
     if problems := _mismatches(rows.schema, wanted):
         raise SchemaError(f"{name}: {'; '.join(problems)}")
     return rows if rows.schema == wanted else spark.read.schema(wanted).parquet(path)

@@ -9,7 +9,7 @@ from marginbook.functions.numbers import totals
 from marginbook.operators.fetches import succeeded
 from marginbook.operators.relational import lookup, stack
 from marginbook.schemas import DAY
-from marginbook.sources.files import materialize
+from marginbook.sources.files import materialized
 from marginbook.sources.store import Output, Table
 from marginbook.streaming.runner import catch_up, keep_current, read_stream
 
@@ -89,8 +89,8 @@ def merge_sessions(sessions: Table, fetch_log: DataFrame, batch: int) -> None:
     )
     nearby = lookup(sessions.read(), reach, ["tenant"])
     nearby = nearby.filter("ended_at >= earliest AND started_at <= latest")
-    reopened = materialize(nearby.drop("earliest", "latest"))
-    sessions.replace(join_spans(stack(reopened, bursts(fetch_log))), reopened, batch)
+    with materialized(nearby.drop("earliest", "latest")) as reopened:
+        sessions.replace(join_spans(stack(reopened, bursts(fetch_log))), reopened, batch)
 
 
 def stream_fetch_sessions(

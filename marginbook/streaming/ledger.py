@@ -1,8 +1,9 @@
 """Streams over the settlement ledger."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.numbers import as_doubles, totals
@@ -10,7 +11,7 @@ from marginbook.operators.ledger import measure_lines
 from marginbook.operators.relational import lookup, stack
 from marginbook.schemas import DAY
 from marginbook.session import concurrently
-from marginbook.sources.files import materialize
+from marginbook.sources.files import materialized
 from marginbook.sources.store import Output, Table
 from marginbook.streaming.runner import catch_up, keep_current, read_stream
 
@@ -49,22 +50,29 @@ def newest_versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def _near_ids_of(lines: DataFrame) -> Column:
+    """A condition on ``rrd_id`` that these lines meet and that lets a scan skip most others.
+
+    Ids rise over time. They are covered by one range for each doubling of their distance from the
+    highest, so an old correction adds a narrow range of its own, and there are at most 65.
+    """
+    (highest,) = lines.agg(F.max("rrd_id")).first()
+    distance = F.floor(F.log2(F.lit(highest).cast("double") - F.col("rrd_id") + 1))
+    ranges = lines.groupBy(distance).agg(F.min("rrd_id"), F.max("rrd_id")).collect()
+    return reduce(or_, (F.col("rrd_id").between(*ends) for _, *ends in ranges), F.lit(False))
+
+
 def merge_versions(latest: Table, history: Table, lines: DataFrame, batch: int) -> None:
     """Recompute the lines that a batch names, from the batch and their earlier versions."""
-    versions, known = lines, None
-    if history.exists():
-        # Ids rise over time, so this lets the scan skip most of the history.
-        nearby = F.col("rrd_id").between(*lines.agg(F.min("rrd_id"), F.max("rrd_id")).first())
-        named = lines.select("rrd_id").distinct()
-        earlier = lookup(history.read().filter(nearby), named, ["rrd_id"], "left_semi")
-        known = materialize(earlier.distinct())
-        versions = stack(lines, known)
-    concurrently(
-        lines.sparkSession,
-        # Most lines are new. Naming only the known ones as replaced keeps reads of the table cheap.
-        lambda: latest.replace(newest_versions(versions), known, batch),
-        lambda: history.append(lines, batch),
-    )
+    earlier = history.read().filter(_near_ids_of(lines)) if history.exists() else lines.limit(0)
+    named = lookup(earlier, lines.select("rrd_id").distinct(), ["rrd_id"], "left_semi")
+    with materialized(named.distinct()) as known:
+        concurrently(
+            lines.sparkSession,
+            # Most lines are new. Naming only the known ones as replaced keeps reads cheap.
+            lambda: latest.replace(newest_versions(stack(lines, known)), known, batch),
+            lambda: history.append(lines, batch),
+        )
 
 
 def stream_latest_lines(
@@ -77,7 +85,7 @@ def stream_latest_lines(
     """
     output = Output(spark, output_dir)
     latest = output.table("latest_lines", key=["rrd_id"])
-    history = output.table("line_versions")
+    history = output.table("line_versions", sort_by=["rrd_id"])
     lines = read_stream(data_dir, output, "ledger_lines").select(*_VERSION, *DAY, *_DETAILS)
     catch_up(lines, output, "latest_lines", partial(merge_versions, latest, history))
     return as_doubles(latest.read())

@@ -1,7 +1,7 @@
 """The profit report, kept current as ledger lines and fetches land.
 
 One more line changes the ad share of every row of its day, so a day is always recomputed whole.
-What has arrived is kept as partial sums, sorted by date, and a batch reads back only the days
+What has arrived is kept as partial sums, in a folder per date, and a batch reads back only the days
 that it touches.
 """
 
@@ -9,53 +9,58 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginbook.functions.numbers import as_doubles, totals
 from marginbook.operators import fetches
 from marginbook.operators.ledger import measure_lines
 from marginbook.operators.profit import ProfitInputs, profit_and_loss
 from marginbook.operators.relational import lookup, stack
-from marginbook.plans.reports import read_profit_inputs, report_table
+from marginbook.operators.schedule import scan_filter
+from marginbook.plans.reports import inputs_in_force, report_table
 from marginbook.schemas import DAY, LEDGER_MEASURES, REPORT_GRAIN
 from marginbook.session import concurrently
-from marginbook.sources.files import materialize
+from marginbook.sources.files import materialize, materialized
 from marginbook.sources.store import Output
 from marginbook.streaming.runner import catch_up, read_streams
 
 
 def refresh_days(static: ProfitInputs, output: Output, events: DataFrame, batch: int) -> None:
     """Record a batch of lines and fetches, then replace the loaded days that it touches."""
-    sums = events.groupBy(*REPORT_GRAIN, "is_fetch").agg(*totals(*LEDGER_MEASURES))
-    table = output.table("ledger_arrivals", sort_by=["is_fetch", "load_date"])
-    arrived = table.append(sums.selectExpr("*", f"{batch}L AS batch"), batch).read()
+    table = output.table("ledger_arrivals", partition_by=["load_date"], sort_by=["kind"])
+    summed = events.groupBy(*REPORT_GRAIN, "kind").agg(*totals(*LEDGER_MEASURES))
+    with materialized(summed) as sums:
+        arrived = table.append(sums.filter("kind != 'other fetch'"), batch).read()
+        touched = sums.select(*DAY).distinct()
+        ledgers = scan_filter(touched)(arrived.filter("kind = 'ledger fetch'").select(*DAY))
+        loaded = fetches.configured(lookup(touched, ledgers, DAY, "left_semi"), static.rates)
+        with materialized(loaded) as days:
+            inputs = replace(static, lines=arrived.filter("kind = 'line'")).on_days(days)
+            report_table(output).replace(profit_and_loss(inputs), days, batch)
 
-    touched = arrived.filter(f"batch = {batch}").select(*DAY).distinct()
-    fetched = lookup(touched, arrived.filter("is_fetch").select(*DAY), DAY, "left_semi")
-    days = materialize(fetches.configured(fetched, static.rates))
-    inputs = replace(static, lines=arrived.filter("NOT is_fetch")).on_days(days)
-    report_table(output).replace(profit_and_loss(inputs), days, batch)
 
-
-def _static_inputs(spark: SparkSession, data_dir: str) -> ProfitInputs:
+def _static_inputs(data_dir: str, output: Output) -> ProfitInputs:
     """The report's inputs, with those that every batch needs whole computed once."""
-    inputs = read_profit_inputs(spark, data_dir)
+    inputs = inputs_in_force(data_dir, output)
     return replace(inputs, cards=materialize(inputs.cards), costs=materialize(inputs.costs))
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored profit report up to date with all lines and fetches that have landed.
 
-    Lines wait for their day's successful ledger fetch, and none is too late to count.
+    Lines wait for their day's successful ledger fetch, and none is too late to count. Any
+    fetch recomputes its day, which is how a retried storage or ads feed reaches the report.
     """
     output = Output(spark, output_dir)
     (lines, fetch_log), static = concurrently(
         spark,
         lambda: read_streams(data_dir, output, "ledger_lines", "fetch_log"),
-        lambda: _static_inputs(spark, data_dir),
+        lambda: _static_inputs(data_dir, output),
     )
+    kind = F.when(fetches.brought_ledger(), "ledger fetch").otherwise("other fetch")
     events = stack(
-        measure_lines(lines).selectExpr(*REPORT_GRAIN, *LEDGER_MEASURES, "false AS is_fetch"),
-        fetches.fetched_ledgers(fetch_log).selectExpr("*", "true AS is_fetch"),
+        measure_lines(lines).selectExpr(*REPORT_GRAIN, *LEDGER_MEASURES, "'line' AS kind"),
+        fetch_log.select(*DAY, kind.alias("kind")),
     )
     catch_up(events, output, "refresh", partial(refresh_days, static, output))
     return as_doubles(report_table(output).read())

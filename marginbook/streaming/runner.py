@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from marginbook.session import concurrently, default_settings, is_local, using_settings
+from marginbook.operators.relational import no_rows
+from marginbook.session import concurrently, default_settings
 from marginbook.sources import files
 from marginbook.sources.feeds import declared_schema, read_table, table_path
 from marginbook.sources.store import Output, Table
@@ -27,6 +28,10 @@ _STATE_SETTINGS = {
 }
 
 
+class SourceRewritten(RuntimeError):
+    """A single-file input is no longer the file that the stream began with."""
+
+
 def _split_into_files(rows: DataFrame, output: Output, name: str) -> Table:
     """Store rows so that each writing task leaves a file for each batch."""
     n_rows = rows.count()
@@ -39,14 +44,21 @@ def read_stream(data_dir: str, output: Output, name: str) -> DataFrame:
     """An input table as a stream with its declared schema.
 
     A table that is a folder is followed in place, as files land in it. A single file can't grow;
-    it is split once into the output's ``inbox`` and replayed from there.
+    it is split once into the output's ``inbox`` and replayed from there. If it is rewritten later,
+    there is no telling which of its rows are new, so that raises :class:`SourceRewritten`.
     """
     spark, folder = output.spark, table_path(data_dir, name)
     rows = read_table(spark, data_dir, name)
     if files.is_file(spark, folder):
-        inbox = _split_into_files(rows, output, f"inbox/{name}")
+        stamp = files.stamp(spark, folder)
+        if set(files.list_names(spark, output.path(f"inbox/{name}"))) - {stamp}:
+            raise SourceRewritten(
+                f"{folder} has changed since this stream began. Land new rows as further files in "
+                "a folder, or start over with another output folder."
+            )
+        inbox = _split_into_files(rows, output, f"inbox/{name}/{stamp}")
         folder, rows = inbox.latest_folder(), inbox.read()
-    per_batch = min(math.ceil(files.count_files(rows) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+    per_batch = min(math.ceil(files.count_files(rows) / BACKLOG_BATCHES) or 1, MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(declared_schema(name))
     return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 
@@ -63,7 +75,8 @@ def catch_up(
     """Hand all that has landed to ``handle``, batch by batch, then stop.
 
     Progress is kept in ``checkpoints/<name>``. After a stop, the unfinished batch comes again under
-    the same number, which lets a stored table that has already taken it ignore it.
+    the same number, which lets a stored table that has already taken it ignore it. If nothing has
+    ever landed, ``handle`` gets an empty batch numbered -1, so that its tables exist.
     """
     query = (
         stream.writeStream.outputMode("update")
@@ -76,6 +89,8 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.list_names(output.spark, output.path(f"checkpoints/{name}/commits")):
+        handle(no_rows(output.spark, dict(stream.dtypes)), -1)
 
 
 def keep_current(totals: DataFrame, output: Output, name: str, key: list[str]) -> DataFrame:
@@ -89,9 +104,6 @@ def keep_current(totals: DataFrame, output: Output, name: str, key: list[str]) -
         else:
             table.replace(changed, batch=batch)
 
-    # Every state partition is opened and committed in every batch. One machine wants one per core.
-    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    sizing = per_core if is_local(spark) else {}
-    with default_settings(spark, _STATE_SETTINGS), using_settings(spark, sizing):
+    with default_settings(spark, _STATE_SETTINGS):
         catch_up(totals, output, name, upsert)
     return table.read()

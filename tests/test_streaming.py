@@ -2,11 +2,13 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from marginbook.jobs import JOBS
-from tests import awkward
+from marginbook.streaming.runner import SourceRewritten
+from tests import awkward, support
 from tests.support import assert_matches_sql, bag, fetch, land, night_after, values, write_tables
 
 # For each job: the tables that it streams, and the table whose write is interrupted.
@@ -61,3 +63,26 @@ def test_a_single_file_is_replayed_once(spark, data_dir, output_dir):
     for _ in range(2):
         found = JOBS["stream_day_readiness"](spark, data_dir, output_dir)
         assert values(found, "waiting_for", "n_failures") == bag(("ads,ledger,storage", 7))
+    write_tables(data_dir, fetch_log=[fetch(1)])
+    with pytest.raises(SourceRewritten, match="fetch_log"):
+        JOBS["stream_day_readiness"](spark, data_dir, output_dir)
+
+
+@pytest.mark.parametrize("name", ["stream_ledger_totals", "stream_latest_lines"])
+def test_a_stream_can_start_before_anything_has_landed(spark, data_dir, output_dir, name):
+    Path(data_dir, "ledger_lines.parquet").mkdir(parents=True)
+    assert JOBS[name](spark, data_dir, output_dir).isEmpty()
+    land(data_dir, ledger_lines=[support.sale(1, 1)])
+    assert JOBS[name](spark, data_dir, output_dir).count() == 1
+
+
+def test_a_retried_storage_fetch_corrects_its_day(spark, data_dir, output_dir):
+    def figures():
+        return values(JOBS["stream_refresh"](spark, data_dir, output_dir), "storage", "payout")
+
+    land(data_dir, ledger_lines=[support.sale(1, 1)], fetch_log=[fetch(1), fetch(1, 500, "storage")])
+    write_tables(data_dir, tenants=[support.tenant()])
+    assert figures() == bag((0, 80))
+    write_tables(data_dir, storage_fees=[support.storage_fee(1, 1, 30)])
+    land(data_dir, fetch_log=[fetch(1, 200, "storage")])
+    assert figures() == bag((30, 50))
