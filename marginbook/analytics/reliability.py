@@ -7,11 +7,13 @@ from marginbook.functions.dates import days_around, month_start
 from marginbook.functions.numbers import as_doubles, ratio, total, total_if, totals
 from marginbook.operators import ads, fetches
 from marginbook.operators.ledger import measure_lines
-from marginbook.operators.profit import HOME_CURRENCY
+from marginbook.operators.profit import HOME_CURRENCY, profit_and_loss
 from marginbook.operators.relational import lookup, newest, stack
-from marginbook.plans.ingest import earlier_report_rows
-from marginbook.schemas import DAY
+from marginbook.plans.ingest import earlier_report_rows, last_versions
+from marginbook.plans.reports import read_profit_inputs
+from marginbook.schemas import DAY, LEDGER_COUNTS, REPORT_AMOUNTS
 from marginbook.sources.feeds import read_table, read_tables
+from marginbook.sources.files import materialize
 
 # A missing cost is estimated from the days with that feed among this many before it.
 COMPARABLE_DAYS = 14
@@ -135,3 +137,47 @@ def report_formula_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return as_doubles(findings.filter("n_wrong > 0"))
+
+
+def compare_reports(old: DataFrame, new: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Set two reports side by side per account, date and product, and name the sums that differ."""
+    figures = [name for name in [*LEDGER_COUNTS, *REPORT_AMOUNTS] if name != "unit_cost"]
+    sides = stack(old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1)))
+    gaps = sides.groupBy("tenant", "report_date", F.expr("coalesce(sku, 0) AS sku")).agg(
+        *(F.expr(f"sum(sign * {name}) AS {name}") for name in figures),
+        F.expr("sum(coalesce(profit_after_vat, 0)) FILTER (WHERE sign < 0) AS old_profit"),
+        F.expr("sum(coalesce(profit_after_vat, 0)) FILTER (WHERE sign > 0) AS new_profit"),
+    )
+    apart = ", ".join(f"if(abs({name}) > {FORMULA_TOLERANCE}, '{name}', NULL)" for name in figures)
+    differing = f"if(isnull(old_profit) OR isnull(new_profit), NULL, concat_ws(',', {apart}))"
+    days = loaded.selectExpr("tenant", "load_date AS report_date", "true AS loaded")
+    compared = lookup(gaps, days, ["tenant", "report_date"], "left")
+    return compared.withColumn("differing", F.expr(differing)).selectExpr(
+        "tenant",
+        "report_date",
+        "sku",
+        """CASE WHEN loaded IS NULL THEN 'not_loaded'
+                WHEN new_profit IS NULL THEN 'only_old' WHEN old_profit IS NULL THEN 'only_new'
+                WHEN differing != '' THEN 'differs' ELSE 'equal' END AS status""",
+        "differing",
+        "old_profit",
+        "new_profit",
+    )
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the sellers' existing CSV reports with the report recomputed from the feeds.
+
+    One row per seller, product and date of an existing report. ``differing`` names the figures that
+    are more than a kopeck apart, and ``status`` says where a side is missing instead.
+    """
+    inputs = read_profit_inputs(spark, data_dir)
+    old = materialize(last_versions(earlier_report_rows(spark, data_dir)))
+    dates = old.select("tenant", "report_date").distinct()
+    # A date's rows come from that day and from any other whose ledger has lines dated back to it.
+    back_dated = inputs.lines.select(*DAY, "report_date").filter("report_date != load_date")
+    sources = stack(inputs.days.selectExpr(*DAY, "load_date AS report_date"), back_dated).distinct()
+    needed = lookup(sources, dates, dates.columns, "left_semi")
+    days = materialize(lookup(inputs.days, needed, DAY, "left_semi"))
+    new = lookup(profit_and_loss(inputs.on_days(days)), dates, dates.columns, "left_semi")
+    return as_doubles(compare_reports(old, new, inputs.days))

@@ -1,7 +1,7 @@
 """The command line: ``python -m marginbook <job> --data-dir … [--output-dir …]``.
 
-A job's options are the parameters of its function. The output folder and all dates must be given,
-so that a scheduled run can't fall back on scratch space or on a date in the past.
+A job's options are the parameters of its function. The output folder and any date with a default
+must be given, so that a scheduled run can't fall back on scratch space or on a date in the past.
 """
 
 import argparse
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.jobs import JOBS
 from marginbook.plans.delivery import report_from_files
+from marginbook.plans.nightly import run_nightly
 from marginbook.session import build_session
 from marginbook.sources.store import Table
 
@@ -28,7 +29,7 @@ def compact_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return Table(spark, table_dir).compact().read()
 
 
-_COMMANDS = [*JOBS.values(), report_from_files, show_table, compact_table]
+_COMMANDS = [*JOBS.values(), report_from_files, run_nightly, show_table, compact_table]
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
@@ -39,6 +40,10 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(flag, type=int, default=parameter.default, help="or %(default)s")
         elif parameter.annotation is date:
             parser.add_argument(flag, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+        elif parameter.annotation == date | None:
+            parser.add_argument(flag, type=date.fromisoformat, metavar="YYYY-MM-DD")
+        elif isinstance(parameter.default, str):
+            parser.add_argument(flag, default=parameter.default, help="or '%(default)s'")
         else:
             required = parameter.default is not None or parameter.name == "output_dir"
             parser.add_argument(flag, required=required, metavar="FOLDER")

@@ -11,7 +11,7 @@ from marginbook.analytics import (
     statements,
 )
 from marginbook.models import ad_lift, demand, elasticity, return_risk, segments, unit_costs
-from marginbook.plans import delivery, ingest, merges, refresh, reports
+from marginbook.plans import corrections, delivery, ingest, merges, nightly, refresh, reports
 from marginbook.streaming import ads as streaming_ads
 from marginbook.streaming import fetches as streaming_fetches
 from marginbook.streaming import ledger as streaming_ledger
@@ -49,6 +49,8 @@ _ALL = (
     refresh.incremental_refresh,
     refresh.rebuild_period,
     refresh.restate_late_days,
+    corrections.apply_report_corrections,
+    nightly.nightly_report_run,
     delivery.export_report_csv,
     delivery.append_report_csv,
     delivery.landed_files_to_report,
@@ -77,6 +79,7 @@ _ALL = (
     reliability.repeated_line_impact,
     reliability.foreign_currency_sales,
     reliability.report_formula_audit,
+    reliability.report_reconciliation,
     returns.buyout_and_return_rates,
     returns.return_to_sale_matching,
     returns.order_outcomes,
