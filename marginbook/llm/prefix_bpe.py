@@ -9,12 +9,16 @@ prefix has one token more than that shorter prefix.
 import json
 import re
 from array import array
+from collections import defaultdict
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate
+from operator import sub
 
 from tokenizers.pre_tokenizers import ByteLevel
 
-MAX_CACHED_CHARACTERS = 4_000_000
+# The two caches start afresh at these sizes, which keeps them within about 200 MB together.
+MAX_CACHED_CHARACTERS = 8_000_000
+MAX_CACHED_PAIRS = 600_000
 
 # The English contractions that byte-level tokenizers split off.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -68,8 +72,8 @@ class PrefixCounter(dict):
         for (left, right), rank in self.ranks.items():
             if left in self.origins and right in self.origins and self._apart(left, right, rank):
                 self.origins[left + right] = rank, left, right
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.n_cached = 0
+        self.may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.n_characters = self.n_pairs = 0
 
         # Matching is much faster when characters beyond the first plane can be ruled out.
         self.narrow_pattern, self.wide_pattern = _piece_pattern(1), _piece_pattern(17)
@@ -95,16 +99,25 @@ class PrefixCounter(dict):
                 return True
         return False
 
+    def _learn_pair(self, left: str, right: str) -> bool:
+        """Work out and remember whether a token may follow another, or "" for the start."""
+        if self.n_pairs >= MAX_CACHED_PAIRS:
+            self.may_follow.clear()
+            self.n_pairs = 0
+        self.n_pairs += 1
+        fits = self.may_follow[left][right] = not left or self._apart(left, right)
+        return fits
+
     def _byte_counts(self, data: str) -> list[int]:
         """The number of tokens in each prefix of one piece's bytes, the empty prefix included."""
-        last, counts, origins, apart = [""], [0], self.origins, self.apart
+        last, counts, origins, may_follow = [""], [0], self.origins, self.may_follow
         for end in range(1, len(data) + 1):
-            for start in range(end - 1, -1, -1):
-                if (token := data[start:end]) in origins and start:
-                    if (pair := (last[start], token)) not in apart:
-                        apart[pair] = self._apart(*pair)
-                    if apart[pair]:
-                        break
+            start, fits = end, False
+            while not fits:
+                start -= 1
+                token = data[start:end]
+                if (fits := may_follow[last[start]].get(token)) is None and token in origins:
+                    fits = self._learn_pair(last[start], token)
             last.append(token)
             counts.append(counts[start] + 1)
         return counts
@@ -116,12 +129,12 @@ class PrefixCounter(dict):
         elif len(piece) == 3 and piece in _CONTRACTIONS:
             # Cut short, it is no contraction but an apostrophe and a letter.
             counts[2] = 2
-        self.n_cached += len(piece)
-        if self.n_cached + 10 * len(self.apart) > MAX_CACHED_CHARACTERS:
+        if self.n_characters >= MAX_CACHED_CHARACTERS:
             self.clear()
-            self.apart, self.n_cached = {}, 0
-        self[piece] = array("b", [after - before for before, after in pairwise(counts)]).tobytes()
-        return self[piece]
+            self.n_characters = 0
+        self.n_characters += len(piece)
+        steps = self[piece] = array("b", list(map(sub, counts[1:], counts))).tobytes()
+        return steps
 
     def _ordinary_steps(self, text: str) -> array:
         narrow = len(text.encode("utf-16-le")) == 2 * len(text)
