@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def overlay(rows: DataFrame, newer: DataFrame, keys: DataFrame) -> DataFrame:
-    """Put newer rows in place of all rows that have one of the keys, given as columns of a table."""
+    """Put newer rows in place of all rows that match a row of ``keys``."""
     return stack(lookup(rows, keys.distinct(), keys.columns, "left_anti"), newer)
 
 

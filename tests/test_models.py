@@ -166,7 +166,7 @@ def test_ad_lift_finds_a_planted_effect_and_not_the_discount(spark, data_dir):
     assert works.lift_units == pytest.approx(planted, rel=0.1)
     assert abs(idle.lift_units) < 2 * idle.lift_units_error < 0.15 * planted
     assert (unsold.spend, unsold.measured_spend, unsold.lift_units) == (10, 0, 0)
-    # The category gains about a quarter from ads, so a fifth of these 100 units are put down to them.
+    # The category gains about a quarter from ads, which is a fifth of these 100 units.
     assert pooled.lift_units == pytest.approx(20, abs=4) and pooled.lift_units_error > 35
 
 

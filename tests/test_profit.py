@@ -4,22 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from marginbook.plans import reports
+from marginbook.schemas import LEDGER_COUNTS, REPORT_AMOUNTS
 from marginbook.sources.feeds import SchemaError, read_table, table_path
-from tests.support import (
-    bag,
-    charge,
-    cost,
-    day,
-    fetch,
-    line,
-    page,
-    sale,
-    stats,
-    storage_fee,
-    tenant,
-    values,
-    write_tables,
-)
+from tests import worked_example
+from tests.support import bag, day, fetch, values, write_tables
 
 LABELS = ("load_date", "subject", "sku", "residual")
 FIGURES = ("sales", "storage", "ad_cost", "payout", "tax", "vat", "cogs", "profit_after_vat")
@@ -42,35 +30,7 @@ EXPECTED = {
 
 @pytest.fixture
 def example(data_dir):
-    return write_tables(
-        data_dir,
-        tenants=[tenant()],
-        fetch_log=[*map(fetch, (1, 1, 3)), fetch(2, 204), fetch(4, 500), fetch(1, tenant="b")],
-        ledger_lines=[
-            sale(1, 101, 3, 1000),
-            sale(1, 101, 1, 1000, "return"),
-            line(1, 101, "logistics", delivery_rub=150, delivery_amount=3, return_amount=1),
-            sale(1, 102, 1, 500, "return", subject="Shoes"),
-            line(1, 102, "compensation", subject="Shoes", quantity=1, ppvz_for_pay=100),
-            line(1, 102, "Штраф", subject="Shoes", ppvz_for_pay=77, penalty=50, acceptance=20),
-            sale(3, 101, 1, 1000, subject="Tops"),
-            sale(4, 101),
-            sale(1, 101, tenant="b"),
-        ],
-        catalog_pages=[page((101, "Shirts"), (102, "Shoes"), (103, "Hats"), (103, "Hats"))],
-        unit_costs=[*(cost(101, c) for c in (300, 500, None)), cost(102, 1000), cost(999, 50)],
-        storage_fees=[
-            *(storage_fee(on, 101, amount) for on, amount in [(1, 4), (1, 6), (2, 5), (3, 10)]),
-            *(storage_fee(on, 104, 7) for on in (1, 2)),
-        ],
-        ad_charges=[charge(1, 1, 200), charge(1, 1, 40, "Бонусы"), charge(1, 2, 70), charge(2, 1)],
-        ad_stats=[
-            stats(1, 1, [{101: 100, 102: 50}, {101: 90}], [{101: 999}]),
-            stats(1, 2, [{103: 60}]),
-            stats(1, 3, [{101: 500}]),
-            stats(2, 1, [{101: 80}]),
-        ],
-    )
+    return write_tables(data_dir, **worked_example.TABLES)
 
 
 def as_rows(figures):
@@ -78,7 +38,17 @@ def as_rows(figures):
 
 
 def test_worked_example(spark, example):
-    assert values(reports.daily_pnl(spark, example), *LABELS, *FIGURES) == as_rows(EXPECTED)
+    report = reports.daily_pnl(spark, example)
+    assert values(report, *LABELS, *FIGURES) == as_rows(EXPECTED)
+    # Every figure of the three rows with sales: first the ledger's, then the derived ones.
+    assert values(report.filter("sales != 0"), *LEDGER_COUNTS, *REPORT_AMOUNTS) == bag(
+        (1, 3, 2, 1, 2000, -900, 2700, 1800, 1600, 150, 0, 0)
+        + (10, 400, 1040, 108, 90, 400, 800, 132, 42, 400),
+        (0, 0, -1, 1, -500, -450, 0, -450, -300, 0, 50, 20)
+        + (0, -100, -270, -27, -22.5, 1000, -1000, 757, 779.5, -200),
+        (0, 0, 1, 0, 1000, 0, 900, 900, 800, 0, 0, 0)
+        + (10, 0, 790, 54, 45, 400, 400, 336, 291, 200),
+    )
 
 
 def test_conserved_storage_changes_only_the_two_misstated_rows(spark, example):

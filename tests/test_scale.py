@@ -63,7 +63,7 @@ def test_one_backfill_does_not_bring_in_the_history_of_others(spark, monkeypatch
     monkeypatch.setattr(schedule, "MAX_BROADCAST_DAYS", 0)
     due = [*((name, day(3)) for name in "abc"), ("c", day(1)), ("c", day(2))]
     every_day = [(name, day(n)) for name in "abc" for n in range(1, 5)]
-    days, rows = (spark.createDataFrame(r, "tenant string, load_date date") for r in (due, every_day))
+    days, rows = (spark.createDataFrame(r, ["tenant", "load_date"]) for r in (due, every_day))
     assert values(schedule.scan_filter(days)(rows)) == bag(*due)
 
 

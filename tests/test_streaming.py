@@ -80,7 +80,8 @@ def test_a_retried_storage_fetch_corrects_its_day(spark, data_dir, output_dir):
     def figures():
         return values(JOBS["stream_refresh"](spark, data_dir, output_dir), "storage", "payout")
 
-    land(data_dir, ledger_lines=[support.sale(1, 1)], fetch_log=[fetch(1), fetch(1, 500, "storage")])
+    first_try = [fetch(1), fetch(1, 500, "storage")]
+    land(data_dir, ledger_lines=[support.sale(1, 1)], fetch_log=first_try)
     write_tables(data_dir, tenants=[support.tenant()])
     assert figures() == bag((0, 80))
     write_tables(data_dir, storage_fees=[support.storage_fee(1, 1, 30)])
