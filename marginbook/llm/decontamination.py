@@ -22,7 +22,7 @@ PART_BYTES = 8 << 20
 
 
 class _Benchmark:
-    """Some items, with a searcher for each pattern length, so short items don't limit all shifts."""
+    """Some items, with a searcher per pattern length, so short items don't limit all shifts."""
 
     def __init__(self, items: pa.Table, window: int):
         self.item_ids = items["item_id"].to_pylist()

@@ -10,7 +10,6 @@ import json
 import re
 from array import array
 from collections import defaultdict
-from functools import cache
 from itertools import accumulate
 from operator import sub
 
@@ -30,7 +29,6 @@ def _byte_of_symbol() -> dict[int, int]:
     return {256 + index: byte for index, byte in enumerate(sorted({*range(256)} - {*printable}))}
 
 
-@cache
 def _plane_classes(plane: int) -> tuple[str, ...]:
     """The letters, digits and white space in one Unicode plane, as the tokenizer library has them.
 
@@ -46,9 +44,9 @@ def _plane_classes(plane: int) -> tuple[str, ...]:
     )
 
 
-def _piece_pattern(n_planes: int) -> re.Pattern:
+def _piece_pattern(planes: list[tuple[str, ...]]) -> re.Pattern:
     """Splits text into the pieces within which tokens are merged."""
-    letter, digit, space = map("".join, zip(*map(_plane_classes, range(n_planes))))
+    letter, digit, space = map("".join, zip(*planes))
     words = [f" ?[{letter}]+", f" ?[{digit}]+", f" ?[^ {space}{letter}{digit}]+"]
     spaces = [f"[ {space}]+(?![^ {space}])", f"[ {space}]+"]
     return re.compile("|".join([*_CONTRACTIONS, *words, *spaces]))
@@ -75,9 +73,10 @@ class PrefixCounter(dict):
         self.may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
         self.n_characters = self.n_pairs = 0
 
+        planes = [_plane_classes(plane) for plane in range(17)]
         # Matching is much faster when characters beyond the first plane can be ruled out.
-        self.narrow_pattern, self.wide_pattern = _piece_pattern(1), _piece_pattern(17)
-        space = _plane_classes(0)[2]
+        self.narrow_pattern, self.wide_pattern = _piece_pattern(planes[:1]), _piece_pattern(planes)
+        _, _, space = planes[0]
         self.space_run = re.compile(f"[ {space}][ {space}]+")
         special = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len)
         self.special = re.compile("|".join(map(re.escape, special[::-1])) or "(?!)")

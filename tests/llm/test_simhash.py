@@ -46,7 +46,8 @@ def test_groups_equal_brute_force(spark):
     groups = plain_groups([value for _, value in prints], 2)
 
     def name(value):
-        return min((n for n, other in prints if other in groups[value] and n is not None), default=None)
+        ids = {doc_id for doc_id, other in prints if other in groups[value]}
+        return min(ids - {None}, default=None)
 
     found = near_duplicate_groups(documents(spark, ROWS)).collect()
     assert unordered((n, value % 2**64, group) for n, value, group in found) == unordered(

@@ -38,7 +38,8 @@ def test_unseen_documents_and_odd_rows(spark):
     confirmed = spark.createDataFrame([(n,) for n in [*range(0, 200, 5), 5, None]], "doc_id long")
     model = train_toxicity(docs, confirmed, prior=0.2, max_unlabelled=500)
     unseen = documents(spark, [(n, text(n)) for n in range(1000, 1200)])
-    assert all((p >= 0.5) == (n % 5 == 0) for n, p in unseen.select("doc_id", model.score()).collect())
+    scores = unseen.select("doc_id", model.score()).collect()
+    assert all((score >= 0.5) == (n % 5 == 0) for n, score in scores)
     odd = [score for (score,) in documents(spark, ODD_ROWS).select(model.score()).collect()]
     assert len(odd) == len(ODD_ROWS) and all(0 <= score < 0.5 for score in odd)
 
