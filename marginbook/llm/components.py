@@ -47,7 +47,8 @@ def label_components(links: DataFrame) -> DataFrame:
     Connected nodes share a label, which is one of them.
     """
     first_root = F.min(F.struct("rank", "root")).over(Window.partitionBy("node"))["root"]
-    passes = []
+    # Roots depend on how links fall into batches, so a repeated task must see the same batches.
+    links, passes = materialize(links), []
     while not passes or not links.isEmpty():
         solve = partial(_solve_batches, len(passes))
         roots = links.mapInArrow(solve, "node long, root long, rank long")
