@@ -40,7 +40,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    confidence: float = 0.95,
+    confidence: float = 0.98,
     n_projections: int = 12,
     shard_rows: int = 20_000,
     block_rows: int = 20_000,
