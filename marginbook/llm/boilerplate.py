@@ -33,17 +33,28 @@ def _is_among(value: Column, ascending: Column) -> Column:
 
 
 def find_boilerplate(
-    docs: DataFrame, site: Column | str = "source", max_ratio: float = 0.01, min_pages: int = 3
+    docs: DataFrame,
+    site: Column | str = "source",
+    max_ratio: float = 0.01,
+    min_pages: int = 3,
+    copies_once: bool = False,
 ) -> DataFrame:
     """``site, line_hash, n_pages, site_pages`` for lines on over ``max_ratio`` of a site's pages.
 
-    A line must also be on ``min_pages`` pages, or a small site would be all boilerplate.
+    A line must also be on ``min_pages`` pages, or a small site would be all boilerplate. With
+    ``copies_once``, a site's pages with the same lines count as one page, so that an article which
+    was crawled many times isn't taken for boilerplate and erased from every copy.
     """
     if max_ratio <= 0:
         raise ValueError("max_ratio must be positive")
-    pages = docs.select(site, "text").toDF("site", "text")
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    lines = pages.select("site", F.explode(hashes).alias("line_hash")).dropna(subset="line_hash")
+    pages = docs.select(site, hashes).toDF("site", "hashes")
+    if copies_once:
+        pages = pages.withColumn("hashes", F.sort_array(F.array_compact("hashes")))
+        pages = materialize(pages.distinct())
+    # A plain explode makes Spark add a filter on the list's size, which hashes every page again.
+    lines = pages.select("site", F.explode_outer("hashes").alias("line_hash"))
+    lines = lines.dropna(subset="line_hash")
     counts = lines.groupBy("site", "line_hash").agg(F.count("*").alias("n_pages"))
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     repeated = lookup(counts.filter(F.col("n_pages") >= min_pages), totals, ["site"])
@@ -56,16 +67,18 @@ def strip_boilerplate(
     max_ratio: float = 0.01,
     min_pages: int = 3,
     count_as: str | None = None,
+    copies_once: bool = False,
 ) -> DataFrame:
     """Delete the lines of :func:`find_boilerplate` from ``text``, keeping every row and column.
 
     If ``count_as`` names a column, it is added or replaced with the number of lines deleted.
 
-    Each row is a page, repeated rows too, and pages without a site form a site of their own. A line
-    exactly at the ratio stays, as do blank lines and repeats within one page. A null text stays
-    null, a page of nothing but boilerplate becomes empty, and long texts are read whole.
+    Each row is a page, repeated rows too unless ``copies_once`` is set, and pages without a site
+    form a site of their own. A line exactly at the ratio stays, as do blank lines and repeats
+    within one page. A null text stays null, a page of nothing but boilerplate becomes empty, and
+    long texts are read whole.
     """
-    found = find_boilerplate(docs, site, max_ratio, min_pages).groupBy("site")
+    found = find_boilerplate(docs, site, max_ratio, min_pages, copies_once).groupBy("site")
     lists = materialize(found.agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate")))
     pages = docs.select(site, F.struct("*"), F.split("text", "\n")).toDF("site", "row", "lines")
     hashed = F.arrays_zip("lines", F.transform("lines", _line_hash).alias("hash"))
