@@ -1,9 +1,10 @@
 """Finding benchmark passages in training documents.
 
 Every run of ``window`` words in a benchmark item is a pattern; a shorter item is one pattern. Each
-task searches its documents for all patterns at once (see :mod:`marginbook.llm.wu_manber`), so
-documents are never shuffled. The benchmark is measured first. If it is too large to send to every
-task, it is searched for one part at a time.
+task searches its documents for all patterns at once (see :mod:`marginbook.llm.wu_manber`), so the
+search needs no shuffle. The benchmark is measured first. If it is too large to send to every task,
+it is searched for one part at a time. Only what those passes find is stored and joined back, never
+the documents themselves.
 """
 
 from collections import defaultdict
@@ -13,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.tasks import map_texts, share
+from marginbook.llm.tasks import document_key, map_texts, share
 from marginbook.llm.words import BY_PUNCTUATION, Words, count_within
 from marginbook.llm.wu_manber import WuManber
+from marginbook.operators.relational import lookup, stack
 from marginbook.sources.files import materialize
 
 PART_BYTES = 8 << 20
@@ -56,28 +58,30 @@ class _Benchmark:
         return pa.record_batch(columns).to_struct_array()
 
 
-def _findings(items: DataFrame, window: int) -> Column:
+def _search_part(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Each document as ``key`` and ``row``, with its ``n_words``, ``hits`` and ``item_ids``."""
     benchmark = share(items.sparkSession, _Benchmark(items.toArrow(), window))
     kind = "struct<n_words long, hits array<long>, item_ids array<string>>"
-    return map_texts(lambda texts: benchmark.value.find(texts), kind, "row.text")
+    found = map_texts(lambda texts: benchmark.value.find(texts), kind, "text")
+    rows = docs.select(document_key(), F.struct("*"), found).toDF("key", "row", "found")
+    return rows.select("key", "row", "found.*")
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
-    """Each document as ``row``, with its ``n_words``, ``hits`` and ``item_ids``."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
+    """Like :func:`_search_part`, for a benchmark of any size."""
+    items = benchmark.selectExpr("CAST(item_id AS string)", "text").filter("text != ''").distinct()
     n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    rows = docs.selectExpr("struct(*) AS row", "array() AS hits", "array() AS item_ids")
-    for number in range(n_parts):
-        found = _findings(items.filter((part == number) & (F.col("text") != "")), window)
-        rows = (materialize(rows) if number else rows).withColumn("found", found)
-        rows = rows.selectExpr(
-            "row",
-            "found.n_words",
-            "array_union(hits, found.hits) AS hits",
-            "array_union(item_ids, found.item_ids) AS item_ids",
-        )
-    return rows
+    passes = (_search_part(docs, items.filter(part == n), window) for n in range(n_parts))
+    rows, lists = next(passes), ["hits", "item_ids"]
+    later = [materialize(found.select("key", *lists).filter("size(hits) > 0")) for found in passes]
+    if not later:
+        return rows
+    gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in lists)
+    rows = lookup(rows, stack(*later).groupBy("key").agg(*gathered), ["key"], "left")
+    return rows.withColumns(
+        {name: F.array_union(name, F.coalesce(f"more_{name}", F.array())) for name in lists}
+    )
 
 
 def _contaminated(min_share: float) -> Column:
