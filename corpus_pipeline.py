@@ -5,6 +5,8 @@ result is written as Parquet to the shared checkpoint folder, so a lost executor
 back to an earlier stage. Extra columns pass through, and an empty table stays empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.llm import jobs
@@ -12,7 +14,7 @@ from marginbook.llm.boilerplate import strip_boilerplate
 from marginbook.llm.decontamination import drop_contaminated
 from marginbook.llm.mixing import mix_sources
 from marginbook.llm.simhash import drop_near_duplicates
-from marginbook.sources.files import materialize
+from marginbook.sources.files import materialize, materialized
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +29,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the lines that a source repeats, and update ``n_chars``.
 
-    Every row stays, even if its text is null or nothing is left of it.
+    Copies of a page count once, which leaves their text for the next stage to keep one of. Every
+    row stays, even if its text is null or nothing is left of it.
     """
-    return jobs.with_length(strip_boilerplate(docs))
+    return jobs.with_length(strip_boilerplate(docs, copies_once=True))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the mix."""
+    """Apply all stages to the folder's ``documents``, and return the mix.
+
+    A stage's result is released once the next one is written, so scratch space never holds more
+    than two copies of the corpus.
+    """
     docs = jobs.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in earlier:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
