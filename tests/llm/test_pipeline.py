@@ -1,5 +1,5 @@
 import corpus_pipeline
-from marginbook.sources.files import materialize
+from marginbook.sources.files import exists, materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -39,6 +39,26 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert not docs.filter("source = 'small' AND epoch = 1").isEmpty()
 
 
+def test_one_of_many_copies_reaches_the_mix_and_stages_are_released(spark, data_dir, monkeypatch):
+    rows = [(n, f"{prose(min(n, 20), 80)}\nSubscribe now", "en", "site", 0) for n in range(30)]
+    write_tables(spark, data_dir, rows, [])
+    inputs = []
+
+    def watched(stage):
+        def run(spark, docs, sf_dir):
+            inputs.append(docs.inputFiles()[0])
+            assert not any(exists(spark, path) for path in inputs[1:-1])
+            return stage(spark, docs, sf_dir)
+
+        return run
+
+    stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    found = corpus_pipeline.run(spark, data_dir).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found)) == [(n, prose(n, 80)) for n in range(21)]
+    assert [exists(spark, path) for path in inputs] == [True, False, False, False, False]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, data_dir):
     write_tables(spark, data_dir, [], [])
     assert corpus_pipeline.run(spark, data_dir).collect() == []
