@@ -7,6 +7,7 @@ every key, string and number a string that starts with ``=``: after parsing, a f
 with the mark was a scalar, exactly as written, and any other was a boolean, array or object.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -50,6 +51,24 @@ def is_one_value(text: Column) -> Column:
     return F.get(parse(sealed, "array<string>", **_STRICT), 1).eqNullSafe(seal)
 
 
+def count_objects(text: Column) -> Column:
+    """The length of a text that is exactly one well-formed array of objects; else null.
+
+    It is sealed as in :func:`is_one_value`, so that one parse settles both syntax and shape. The
+    seal is a key that no text has, because Spark forgives bad syntax in a member that it reads.
+    """
+    seal = f"seal_{uuid.uuid4().hex}"
+    sealed = F.concat(F.lit("["), text, F.lit(f',[{{"{seal}":true}}]]'))
+
+    def count(values: Column) -> Column:
+        records, after = F.get(values, 0), F.get(F.get(values, 1), 0)
+        return F.when(after[seal] & ~F.exists(records, F.isnull), F.array_size(records))
+
+    # As the argument of a lambda, the parsed value is computed once however often it is used.
+    parsed = parse(sealed, f"array<array<struct<{seal} boolean>>>", **_STRICT)
+    return F.transform(F.array(parsed), count)[0]
+
+
 def mark_scalars(text: Column) -> Column:
     """Rewrite well-formed JSON so that keys, strings and numbers are marked strings."""
     return F.regexp_replace(text, f"{_STRING}|{_NUMBER}", f'"{MARK}$1$2"')

@@ -67,24 +67,18 @@ def judge(payloads: DataFrame) -> DataFrame:
     body, is_page = F.col("body"), F.col("feed") == "catalog"
     # Only a page needs marking here, to tell a list of cards from a string that looks like one.
     listing = _records_text(F.when(is_page, json_text.mark_strings(body)).otherwise(body))
-    records = F.col("records")
-    misshapen = (
-        (is_page & ~json_text.opens_with(body, "{"))
-        | ~json_text.opens_with(F.col("listing"), "[")
-        | records.isNull()
-        | F.exists(records, F.isnull)
-    )
+    n_found = F.col("n_found")
     verdict = (
         F.when(json_text.is_blank(body), "empty")
-        .when(~json_text.is_one_value(body), "malformed")
-        .when(misshapen, "wrong_shape")
-        .when(F.size(records) == 0, "empty")
+        .when((is_page | n_found.isNull()) & ~json_text.is_one_value(body), "malformed")
+        .when(n_found.isNull() | (is_page & ~json_text.opens_with(body, "{")), "wrong_shape")
+        .when(n_found == 0, "empty")
         .otherwise("ok")
     )
-    outcome = F.struct(verdict.alias("verdict"), F.size(records).alias("n_found"))
+    outcome = F.struct(verdict.alias("verdict"), n_found)
     return (
         payloads.withColumn("listing", listing)
-        .withColumn("records", json_text.parse("listing", "array<struct<>>"))
+        .withColumn("n_found", json_text.count_objects(F.col("listing")))
         # A filter can't be pushed through a generator, where it would parse the body once more.
         .select(*payloads.columns, F.inline(F.array(outcome)))
         .selectExpr(*payloads.columns, "verdict", "if(verdict = 'ok', n_found, 0L) AS n_records")

@@ -14,6 +14,11 @@ VERDICTS = {
     ("storage", "\f"): ("malformed", 0, 0),
     ("storage", '[{"nmId":1}] []'): ("malformed", 0, 0),
     ("storage", '[{"nmId":1}],"x"]'): ("malformed", 0, 0),
+    ("storage", '[{}],[{"seal":true}]'): ("malformed", 0, 0),
+    ("storage", '[{},{"seal":[1},{"b":null}]}]'): ("malformed", 0, 0),
+    ("storage", "[{}],[]"): ("malformed", 0, 0),
+    ("storage", "[{}]]"): ("malformed", 0, 0),
+    ("storage", '[{"seal":{"a":[1]}},{"seal":""}]'): ("ok", 2, 2),
     ("storage", '[{"nmId":1},]'): ("malformed", 0, 0),
     ("storage", "[{'nmId':1}]"): ("malformed", 0, 0),
     ("storage", '[{"nmId":NaN}]'): ("malformed", 0, 0),
