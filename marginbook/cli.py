@@ -50,21 +50,25 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.add_argument("--result", metavar="FOLDER", help="save the result there, not show it")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("marginbook", description="Seller profit and loss on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for command in _COMMANDS:
+def _parser(commands: Sequence[Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description="Run one job on Spark.")
+    jobs = parser.add_subparsers(required=True, metavar="job")
+    for command in commands:
         about = inspect.getdoc(command)
         summary = about.splitlines()[0].replace("%", "%%")
-        subparser = commands.add_parser(command.__name__, help=summary, description=about)
+        subparser = jobs.add_parser(command.__name__, help=summary, description=about)
         subparser.set_defaults(command=command)
         _add_options(subparser, command)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    commands: Sequence[Callable] = _COMMANDS,
+    program: str = "marginbook",
+) -> None:
     """Run one job, then show the first rows of its result or save all of it as Parquet."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(commands, program).parse_args(arguments))
     command, result_dir = options.pop("command"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marginbook").setLevel(logging.INFO)
