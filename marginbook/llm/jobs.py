@@ -137,3 +137,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity_model(docs, read(spark, data_dir, "labels")).score()
     scores = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+JOBS = [
+    page_texts,
+    simhash_groups,
+    license_labels,
+    token_totals,
+    embedding_neighbours,
+    texts_without_boilerplate,
+    perplexities,
+    training_mix,
+    benchmark_overlap,
+    toxicity_scores,
+]
