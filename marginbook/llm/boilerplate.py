@@ -80,10 +80,10 @@ def strip_boilerplate(
     """
     found = find_boilerplate(docs, site, max_ratio, min_pages, copies_once).groupBy("site")
     lists = materialize(found.agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate")))
-    pages = docs.select(site, F.struct("*"), F.split("text", "\n")).toDF("site", "row", "lines")
+    pages = lookup(docs.select(site, F.struct("*")).toDF("site", "row"), lists, ["site"], "left")
     hashed = F.arrays_zip("lines", F.transform("lines", _line_hash).alias("hash"))
     kept = F.filter(hashed, lambda line: ~_is_among(line["hash"], F.col("boilerplate")))["lines"]
-    pages = lookup(pages, lists, ["site"], "left").withColumn("kept", kept)
+    pages = pages.withColumn("lines", F.split("row.text", "\n")).withColumn("kept", kept)
     row = F.col("row").withField("text", F.array_join("kept", "\n"))
     if count_as:
         n_deleted = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0))
