@@ -12,6 +12,9 @@ translation", 2007). The model is never held in one place:
 However frequent an n-gram is, it travels once per block. The n-grams that one block sends to one
 shard share a row, as arrays, which halves the shuffle. Steps 2 and 3 sweep one range of hashes at a
 time and release their shuffle files, so that only a part of all n-grams is ever on disk.
+
+Where even one row per block would crowd the shard of a frequent n-gram, blocks are salted into
+lanes. Each lane is summed first and asks the count table once on behalf of all its blocks.
 """
 
 from collections.abc import Iterator
@@ -23,14 +26,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.functions.numbers import total
 from marginbook.llm.tasks import pieces, shuffle_partitions
 from marginbook.llm.words import BY_PUNCTUATION, Words, count_within, extend_hashes
 from marginbook.operators.relational import stack
+from marginbook.schemas import ddl
 from marginbook.session import using_settings
 from marginbook.sources.files import materialize
 
 BLOCK_BYTES = 4 << 20
 WORDS_PER_SHARD = 600_000
+BLOCKS_PER_LANE = 100_000
 
 _BLOCKS = "doc_ids array<long>, lengths array<long>, vocabulary binary, words binary, n_words long"
 _GRAMS = "shard long, block long, grams array<long>, counts array<int>"
@@ -112,8 +118,13 @@ def _explode(
             yield pa.record_batch(rows)
 
 
-def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
-    """For each shard, its sorted n-grams and how often each occurs in all blocks."""
+def _with_counts(rows: DataFrame, columns: list[str]) -> str:
+    """The schema of these columns, followed by a list of counts."""
+    return ddl(dict(rows.select(*columns).dtypes) | {"counts": "array<long>"})
+
+
+def _count_table(exploded: DataFrame, keys: list[str], min_count: int = 1) -> DataFrame:
+    """For each value of the keys, its sorted n-grams and how often each occurs in all its rows."""
 
     def add_up(rows: pa.Table) -> pa.Table:
         grams = _flat(rows["grams"])
@@ -121,33 +132,54 @@ def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
         starts = _run_starts(grams[ascending])
         totals = np.add.reduceat(_flat(rows["counts"])[ascending], starts, dtype=np.int64)
         kept = totals >= min_count
-        known = grams[ascending[starts[kept]]]
-        return pa.table({"shard": rows["shard"][:1], "known": [known], "totals": [totals[kept]]})
+        sums = {"grams": [grams[ascending[starts[kept]]]], "counts": [totals[kept]]}
+        return pa.table({key: rows[key][:1] for key in keys} | sums)
 
-    schema = "shard long, known array<long>, totals array<long>"
-    return exploded.groupBy("shard").applyInArrow(add_up, schema)
+    return exploded.groupBy(*keys).applyInArrow(add_up, _with_counts(exploded, [*keys, "grams"]))
 
 
-def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
-    """For each block, the table's count of each of its n-grams in hash order; 0 if it has none."""
+def _look_up(asking: DataFrame, table: DataFrame, keys: list[str], kept: list[str]) -> DataFrame:
+    """The kept columns of each row, and the table's count of each of its n-grams, or else 0."""
 
     def look_up(rows: pa.Table, part: pa.Table) -> pa.Table:
-        grams, known, totals = _flat(rows["grams"]), _flat(part["known"]), _flat(part["totals"])
+        grams, known, totals = _flat(rows["grams"]), _flat(part["grams"]), _flat(part["counts"])
         at = np.searchsorted(known, grams)
         found = np.where(np.append(known, 0)[at] == grams, np.append(totals, 0)[at], 0)
         lists = pa.ListArray.from_arrays(rows["grams"].combine_chunks().offsets, found)
-        return rows.select(["block", "shard"]).append_column("totals", lists)
+        return rows.select(kept).append_column("counts", lists)
+
+    joined = asking.groupBy(*keys).cogroup(table.groupBy(*keys))
+    return joined.applyInArrow(look_up, _with_counts(asking, kept))
+
+
+def _join_counts(asking: DataFrame, counted: DataFrame, min_count: int, n_lanes: int) -> DataFrame:
+    """For each block and shard of ``asking``, how often its n-grams occur in ``counted``."""
+    keys = ["shard"]
+    if n_lanes == 1:
+        return _look_up(asking, _count_table(counted, keys, min_count), keys, ["block", *keys])
+    salted, lane = [*keys, "lane"], F.pmod(F.xxhash64("block"), F.lit(n_lanes))
+    asking, counted = asking.withColumn("lane", lane), counted.withColumn("lane", lane)
+    table = _count_table(_count_table(counted, salted), keys, min_count)
+    by_lane = _look_up(_count_table(asking, salted), table, keys, [*salted, "grams"])
+    return _look_up(asking, by_lane, salted, ["block", *keys])
+
+
+def _gather(found: DataFrame) -> DataFrame:
+    """Pack the counts that each block got from all shards into one row, in hash order."""
 
     def gather(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("shard")
-        totals = pa.array([_pack(_flat(rows["totals"]))])
+        totals = pa.array([_pack(_flat(rows["counts"]))])
         return rows.select(["block", "shard"])[:1].append_column("totals", totals)
 
-    joined = exploded.groupBy("shard").cogroup(table.groupBy("shard"))
-    found = joined.applyInArrow(look_up, "block long, shard long, totals array<long>")
     return found.groupBy("block").applyInArrow(gather, "block long, shard long, totals binary")
 
 
+def _measure(blocks: DataFrame) -> tuple[int, int]:
+    """The numbers of blocks and of words."""
+    return tuple(blocks.agg(F.count("*"), total("n_words")).first())
+
+
 def _score_block(
     block: pa.StructScalar, totals: np.ndarray, order: int, backoff: float, size: int, own: bool
 ) -> pa.Table:
@@ -195,18 +227,20 @@ def score_documents(
     spark, own = docs.sparkSession, corpus is None
     blocks = _store_blocks(docs)
     counted = blocks if own else _store_blocks(corpus.select(F.lit(0).alias("doc_id"), "text"))
-    size = counted.agg(F.sum("n_words")).first()[0] or 0
-    n_words = size if own else size + (blocks.agg(F.sum("n_words")).first()[0] or 0)
+    n_blocks, n_words = _measure(blocks if own else stack(blocks, counted))
+    size = n_words if own else _measure(counted)[1]
     per_sweep = max(shuffle_partitions(spark), n_words // (WORDS_PER_SHARD * sweeps) + 1)
+    n_lanes = n_blocks // BLOCKS_PER_LANE + 1
 
     found = []
     for first in range(0, per_sweep * sweeps, per_sweep):
         explode = partial(_explode, order, per_sweep * sweeps, range(first, first + per_sweep))
         exploded = blocks.mapInArrow(explode, _GRAMS)
+        known = exploded if own else counted.mapInArrow(explode, _GRAMS)
         # An n-gram that occurs once tells no other document anything.
-        table = _count_table(exploded if own else counted.mapInArrow(explode, _GRAMS), 1 + own)
+        counts = _join_counts(exploded, known, 1 + own, n_lanes)
         with using_settings(spark, _RELEASE_SHUFFLES):
-            found.append(materialize(_join_counts(exploded, table)))
+            found.append(materialize(_gather(counts)))
 
     def score(stored: pa.Table, counts: pa.Table) -> pa.Table:
         parts = map(_unpack, counts.sort_by("shard")["totals"])

@@ -35,8 +35,10 @@ def rounded(scores):
     return unordered((row.doc_id, row.n_words, round(row.log10_score, 4)) for row in scores)
 
 
-def test_each_document_is_scored_by_all_the_others(spark, monkeypatch):
+@pytest.mark.parametrize("blocks_per_lane", [backoff.BLOCKS_PER_LANE, 3])
+def test_each_document_is_scored_by_all_the_others(spark, monkeypatch, blocks_per_lane):
     monkeypatch.setattr(backoff, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(backoff, "BLOCKS_PER_LANE", blocks_per_lane)
     counts = ngram_counts([text for _, text in ROWS], 3)
     found = backoff.score_documents(documents(spark, ROWS), sweeps=2).collect()
     expected = ((n, *plain_score(text, counts, ngram_counts([text], 3), 3)) for n, text in ROWS)
@@ -44,7 +46,25 @@ def test_each_document_is_scored_by_all_the_others(spark, monkeypatch):
     assert all((row.perplexity is None) == (row.n_words == 0) for row in found)
 
 
-def test_a_separate_corpus_worked_by_hand(spark):
+def test_a_word_in_every_block_does_not_bring_all_blocks_into_one_group(spark, monkeypatch):
+    def flat_if_few(lists):
+        if len(lists) > 60:
+            raise MemoryError(f"a group of {len(lists)} rows")
+        return lists.combine_chunks().flatten().to_numpy()
+
+    monkeypatch.setattr(backoff, "_flat", flat_if_few)
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", 1)
+    docs = documents(spark, [(n, "the") for n in range(300)])
+    with pytest.raises(Exception, match="a group of 300 rows"):
+        backoff.score_documents(docs, sweeps=1)
+    monkeypatch.setattr(backoff, "BLOCKS_PER_LANE", 20)
+    found = backoff.score_documents(docs, sweeps=1).collect()
+    assert [row.perplexity for row in found] == [1.0] * 300
+
+
+@pytest.mark.parametrize("blocks_per_lane", [backoff.BLOCKS_PER_LANE, 1])
+def test_a_separate_corpus_worked_by_hand(spark, monkeypatch, blocks_per_lane):
+    monkeypatch.setattr(backoff, "BLOCKS_PER_LANE", blocks_per_lane)
     corpus = spark.createDataFrame([("the cat sat",), ("The cat ran",)], "text string")
     docs = documents(spark, [(1, "the cat sat the dog"), (2, None)])
     found = sorted(backoff.score_documents(docs, corpus, order=2, sweeps=1).collect())
