@@ -4,35 +4,42 @@ Pages that are close in a site's URL tree come from one template, so the lines t
 share in the same order are the template, and the rest is content.
 
 All pages are sorted by host and path, and that order is cut into even ranges whatever the size of a
-host. The pages at either end of a range are also lent to the adjacent range, so each task streams
-through its range with three pages in memory. HTML is parsed once and never shuffled; only its
-compressed text lines are.
+host. A task holds the outlines of its range, 12 bytes a line, and those of the partners that lie in
+other ranges; the texts stream through it. HTML is parsed once and never shuffled; only its
+compressed text lines and their outlines are.
 """
 
-import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
-from typing import NamedTuple
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marginbook.llm.alignment import common_subsequence
 from marginbook.llm.html_lines import ARTICLE, FURNITURE, Line, read_lines
-from marginbook.llm.tasks import PIECE_BYTES, pieces, shuffle_partitions
+from marginbook.llm.page_pairs import (
+    Outline,
+    PageOrder,
+    lines_of,
+    pack_lines,
+    partners_in_other_ranges,
+)
+from marginbook.llm.tasks import pieces, share, shuffle_partitions
 
+# A row has either a page's outline or its lines.
 _PARSED = pa.schema(
     {
         "part": pa.int32(),
-        "lent": pa.bool_(),
         "place": pa.string(),
         "page_id": pa.int64(),
         "url": pa.string(),
+        "outline": pa.binary(),
         "lines": pa.binary(),
     }
 )
@@ -48,15 +55,6 @@ _EXTRACTED = pa.schema(
 )
 
 
-class _Page(NamedTuple):
-    lent: bool
-    host: str
-    path: str
-    page_id: int | None
-    url: str | None
-    lines: list[Line]
-
-
 def _place() -> Column:
     """A page's sort key: host, path with query, and id. A tab sorts before anything in a URL."""
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "")
@@ -75,71 +73,48 @@ def _ranges(pages: DataFrame, n_parts: int) -> list[tuple[str, str]]:
 def _parse(
     ranges: list[tuple[str, str]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce pages to their lines, addressed to their own range and to any that borrows them."""
+    """Reduce pages to their lines and, if they can be a partner, their outline."""
     firsts = [first for first, _ in ranges]
     for batch in batches:
         for piece in pieces(batch["html"]):
             rows = []
             for page in batch[piece].to_pylist():
-                lines = "\n".join(role + text for role, text in read_lines(page.pop("html")))
-                page["lines"] = zlib.compress(lines.encode(), 1)
-                part = bisect_right(firsts, page["place"]) - 1
-                rows.append({**page, "part": part, "lent": False})
-                for end, borrower in zip(ranges[part], (part - 1, part + 1)):
-                    if page["place"] == end and 0 <= borrower < len(ranges):
-                        rows.append({**page, "part": borrower, "lent": True})
+                lines = read_lines(page.pop("html"))
+                page["part"] = bisect_right(firsts, page["place"]) - 1
+                joined = "\n".join(role + text for role, text in lines)
+                rows.append({**page, "lines": zlib.compress(joined.encode(), 1)})
+                if lines and not page["place"].startswith("\t"):
+                    rows.append({**page, "outline": pack_lines(line.text for line in lines)})
             yield pa.RecordBatch.from_pylist(rows, _PARSED)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
-    for batch in batches:
-        for row in chain.from_iterable(batch[at].to_pylist() for at in pieces(batch["lines"])):
-            packed = zlib.decompress(row["lines"]).decode().split("\n")
-            host, path = row["place"].split("\t")[:2]
-            lines = [Line(line[0], line[1:]) for line in packed if line]
-            yield _Page(row["lent"], host, path, row["page_id"], row["url"], lines)
-
-
-def _template_lines(
-    page: _Page, adjacent: list[_Page | None], max_shared: float
-) -> tuple[int | None, set[int]]:
-    """The nearest adjacent page that isn't a copy, and the lines aligned with it."""
-    same_host = [other for other in adjacent if other and page.host and other.host == page.host]
-    others = [other for other in same_host if other.path != page.path and other.lines]
-    others.sort(key=lambda other: -len(os.path.commonprefix([page.path, other.path])))
-    texts = [line.text for line in page.lines]
-    for other in others:
-        shared = common_subsequence(texts, [line.text for line in other.lines])
-        if sum(len(texts[index]) for index in shared) <= max_shared * sum(map(len, texts)):
-            return other.page_id, set(shared)
-    return None, set()
-
-
-def _extract(page: _Page, adjacent: list[_Page | None], max_shared: float, markup: bool) -> dict:
-    neighbour_id, shared = _template_lines(page, adjacent, max_shared)
+def _outlines(rows: Iterator[Row]) -> list[Outline]:
+    return sorted((row.place, bytes(row.outline), row.page_id) for row in rows if row.outline)
+
+
+def _extract(row: Row, order: PageOrder, max_shared: float, markup: bool) -> tuple:
+    packed = zlib.decompress(row.lines).decode().split("\n")
+    lines = [Line(line[0], line[1:]) for line in packed if line]
+    page = row.place, pack_lines(line.text for line in lines), row.page_id
+    neighbour_id, shared = None, set()
+    if lines and (other := order.partner(page, max_shared)):
+        neighbour_id, shared = other[2], set(common_subsequence(lines_of(page), lines_of(other)))
     declared = {ARTICLE: True, FURNITURE: False} if markup else {}
-    kept = (
-        line.text
-        for index, line in enumerate(page.lines)
-        if declared.get(line.role, index not in shared)
-    )
-    values = page.page_id, page.url, "\n".join(kept), neighbour_id, len(page.lines), len(shared)
-    return dict(zip(_EXTRACTED.names, values))
+    kept = (line.text for at, line in enumerate(lines) if declared.get(line.role, at not in shared))
+    return row.page_id, row.url, "\n".join(kept), neighbour_id, len(lines), len(shared)
 
 
 def _subtract(
-    max_shared: float, markup: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Compare each page of a sorted range with the one before and the one after it."""
-    before, page, rows, size = None, None, [], 0
-    for after in chain(_unpack(batches), [None]):
-        if page and not page.lent:
-            rows.append(_extract(page, [before, after], max_shared, markup))
-            size += len(rows[-1]["text"]) + len(page.path) + 1
-        before, page = page, after
-        if size >= PIECE_BYTES or after is None:
-            yield pa.RecordBatch.from_pylist(rows, _EXTRACTED)
-            rows, size = [], 0
+    borrowed: Broadcast, max_shared: float, markup: bool, part: int, rows: Iterator[Row]
+) -> Iterator[tuple]:
+    """Compare each page of a range with its partner. The outlines come before all lines."""
+    outlines = list(borrowed.value.get(part, ()))
+    for are_outlines, group in groupby(rows, lambda row: row.lines is None):
+        if are_outlines:
+            outlines += _outlines(group)
+        else:
+            order = PageOrder(outlines)
+            yield from (_extract(row, order, max_shared, markup) for row in group)
 
 
 def extract_main_text(
@@ -147,10 +122,11 @@ def extract_main_text(
 ) -> DataFrame:
     """Turn ``page_id, url, html`` into ``page_id, url, text`` with one block of text per line.
 
-    A page is paired with whichever of its two neighbours in its host's path order shares the longer
-    path prefix, the earlier on a tie; that is ``neighbour_id``. Of its ``n_lines``, the
-    ``n_shared_lines`` in a longest common subsequence are deleted. A neighbour with the same path,
-    or that shares more than ``max_shared`` of the page's characters, is a copy and is passed over.
+    A page's neighbours are the nearest differing page on each side in its host's path order,
+    however far away. Empty pages, pages with the same path, and copies, which have more than
+    ``max_shared`` of the page's characters, are passed over. The page is paired with the neighbour
+    that shares the longer path prefix, the earlier on a tie; that is ``neighbour_id``. Of its
+    ``n_lines``, the ``n_shared_lines`` in a longest common subsequence are deleted.
 
     With ``trust_markup``, the outcome is then checked against what the page itself declares: lines
     of an ``<article>`` stay even if shared, and declared menus, adverts, comments and the like go
@@ -161,9 +137,17 @@ def extract_main_text(
     are ignored.
     """
     pages = pages.select(_place(), F.col("page_id").cast("long"), "url", "html")
-    ranges = _ranges(pages, shuffle_partitions(pages.sparkSession))
+    spark = pages.sparkSession
+    ranges = _ranges(pages, shuffle_partitions(spark))
     parsed = pages.mapInArrow(partial(_parse, ranges), from_arrow_schema(_PARSED))
     ordered = parsed.repartitionById(max(len(ranges), 1), "part")
-    ordered = ordered.sortWithinPartitions("place", "lines")
-    subtract = partial(_subtract, max_shared, trust_markup)
-    return ordered.mapInArrow(subtract, from_arrow_schema(_EXTRACTED))
+    # Unlike a DataFrame, an RDD keeps its shuffle between actions, so both passes share one parse.
+    rows = ordered.sortWithinPartitions(F.isnotnull("lines"), "place").rdd
+    outlines = rows.mapPartitionsWithIndex(lambda part, own: [(part, _outlines(own))])
+    outlines.persist(StorageLevel.DISK_ONLY)
+    try:
+        borrowed = share(spark, partners_in_other_ranges(outlines, max_shared))
+    finally:
+        outlines.unpersist()
+    texts = rows.mapPartitionsWithIndex(partial(_subtract, borrowed, max_shared, trust_markup))
+    return spark.createDataFrame(texts, from_arrow_schema(_EXTRACTED))

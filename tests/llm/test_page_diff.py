@@ -1,3 +1,6 @@
+import os
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,7 +84,49 @@ def test_copies_and_other_hosts_are_not_subtracted(spark):
     rows = list(zip(range(4), urls, [page, page, bare_page("news", prose(2, 20)), page]))
     whole = f"Home\nAll about news\n{prose(1, 20)}\nImprint"
     found = sorted(extract_main_text(documents(spark, rows, PAGES)).collect())
-    assert [row.text for row in found] == [whole, prose(1, 20), prose(2, 20), whole]
+    assert [row.text for row in found] == [prose(1, 20), prose(1, 20), prose(2, 20), whole]
+
+
+@pytest.mark.parametrize("n_ranges", ["1", "13"])
+def test_every_page_of_a_long_run_finds_the_page_beyond_it(spark, configure, n_ranges):
+    configure({"spark.sql.shuffle.partitions": n_ranges})
+    story = prose(1, 80)
+    pages = [(f"a.example/1?ref={n}", [story]) for n in range(30)]
+    pages += [(f"b.example/1?ref={n}", [story, f"visit {n}"]) for n in range(30)]
+    pages += [("c.example/1", [prose(n, 20)]) for n in range(30)]
+    pages += [(f"{host}.example/2/{n}", []) for host in "abc" for n in range(20)]
+    pages += [(f"{host}.example/3", [prose(host, 20)]) for host in "abc"]
+    rows = [(n, url, bare_page("news", *own) if own else "") for n, (url, own) in enumerate(pages)]
+    found = sorted(extract_main_text(documents(spark, rows, PAGES)).collect())
+    assert [row.text for row in found] == ["\n".join(own) for _, own in pages]
+
+
+@pytest.mark.parametrize("n_ranges", ["1", "23"])
+def test_partners_equal_those_found_by_trying_every_page(spark, configure, n_ranges):
+    configure({"spark.sql.shuffle.partitions": n_ranges})
+    chooser, pages = random.Random(5), []
+    for n in range(100, 500):
+        (story,) = chooser.choices("xyz", [40, 1, 1])
+        lines = [f"{story}{at:03}" if chooser.random() < 0.98 else f"e{n}" for at in range(25)]
+        (n_lines,) = chooser.choices([25, 23, 0], [8, 1, 2])
+        lines = list(dict.fromkeys(lines[:n_lines]))
+        pages.append((chooser.choice("aaab"), f"/{int(chooser.paretovariate(0.5))}", n, lines))
+    pages.sort()
+
+    def partner(at):
+        host, path, _, lines = pages[at]
+
+        def usable(other):
+            differs = len(set(lines) & set(other[3])) <= 0.9 * len(lines)
+            return lines and other[3] and other[0] == host and other[1] != path and differs
+
+        sides = (next(filter(usable, side), None) for side in (pages[:at][::-1], pages[at:]))
+        near = sorted(filter(None, sides), key=lambda o: -len(os.path.commonprefix([path, o[1]])))
+        return near[0][2] if near else None
+
+    rows = [(n, f"{host}.example{path}", "<p>".join(lines)) for host, path, n, lines in pages]
+    found = extract_main_text(documents(spark, rows, PAGES)).select("page_id", "neighbour_id")
+    assert dict(found.collect()) == {page[2]: partner(at) for at, page in enumerate(pages)}
 
 
 def test_declared_roles_correct_the_difference(spark):
