@@ -123,10 +123,13 @@ def extract_main_text(
     """Turn ``page_id, url, html`` into ``page_id, url, text`` with one block of text per line.
 
     A page's neighbours are the nearest differing page on each side in its host's path order,
-    however far away. Empty pages, pages with the same path, and copies, which have more than
-    ``max_shared`` of the page's characters, are passed over. The page is paired with the neighbour
-    that shares the longer path prefix, the earlier on a tie; that is ``neighbour_id``. Of its
-    ``n_lines``, the ``n_shared_lines`` in a longest common subsequence are deleted.
+    however far away. Empty pages, pages with the same path, and copies are passed over. The page is
+    paired with the neighbour that shares the longer path prefix, the earlier on a tie; that is
+    ``neighbour_id``. Of its ``n_lines``, the ``n_shared_lines`` in a longest common subsequence are
+    deleted.
+
+    A copy has more than ``max_shared`` of the page's characters, and either leaves next to no text
+    or shares an article that a third page of the host lacks. A large template alone makes no copy.
 
     With ``trust_markup``, the outcome is then checked against what the page itself declares: lines
     of an ``<article>`` stay even if shared, and declared menus, adverts, comments and the like go

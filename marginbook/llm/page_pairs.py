@@ -22,6 +22,9 @@ Outline = tuple[str, bytes, int | None]
 # A host's pages in one range: the range, the first and the last page, and what all of them share.
 _Stretch = tuple[int, tuple[Outline, Outline], Counter]
 
+# Fewer characters than this, such as a date or a visitor count, are next to no text.
+MIN_TEXT = 80
+
 _LINE = "<QI"
 _BEFORE, _AFTER = _SIDES = -1, 1
 
@@ -51,18 +54,37 @@ def _characters(page: Outline) -> Counter:
 class _Search:
     """What a page asks of its partner."""
 
-    def __init__(self, page: Outline, max_shared: float):
+    def __init__(self, page: Outline, characters: Counter, most_shared: float):
         host, self.path = page[0].split("\t")[:2]
         own = f"{host}\t{self.path}"
         # The places of the host's other paths. A line break sorts just after a tab.
         self.places = {_BEFORE: (f"{host}\t", own), _AFTER: (f"{own}\n", f"{host}\n")}
-        self.characters = _characters(page)
-        self.most_shared = max_shared * self.characters.total()
+        self.characters, self.most_shared = characters, most_shared
 
     def differs_from(self, characters: Counter) -> bool:
         return (self.characters & characters).total() <= self.most_shared
 
 
+def _searches(page: Outline, max_shared: float) -> list[_Search]:
+    """Searches for partners that leave ever more of the page, from ``MIN_TEXT`` characters on."""
+    characters, limits, left = _characters(page), [], MIN_TEXT
+    total = characters.total()
+    while total - left > max_shared * total:
+        limits.append(total - left)
+        left *= 2
+    return [_Search(page, characters, limit) for limit in (*limits, max_shared * total)]
+
+
+def _holds_article(page: Counter, neighbour: Counter, third: Counter) -> bool:
+    """Whether the text that a neighbour shares, but a third page doesn't, outweighs what it leaves.
+
+    Lines that are short, also beside those that are left, are taken for menus and don't count.
+    """
+    left, disputed = page - neighbour, (page & neighbour) - third
+    shortest = min(MIN_TEXT, max(length for _, length in left) / 2)
+    return sum(n for (_, length), n in disputed.items() if length >= shortest) > left.total()
+
+
 class PageOrder:
     """The outlines of pages that have a host and some text, in the order of their places."""
 
@@ -95,9 +117,8 @@ class PageOrder:
                 return self.pages[start]
         return None
 
-    def partner(self, page: Outline, max_shared: float) -> Outline | None:
+    def _neighbour(self, search: _Search) -> Outline | None:
         """Of the nearest differing page on each side, the one with the longer common path."""
-        search = _Search(page, max_shared)
 
         def common_path(other: Outline) -> int:
             return len(os.path.commonprefix([search.path, other[0].split("\t")[1]]))
@@ -105,6 +126,18 @@ class PageOrder:
         found = filter(None, (self.nearest(search, side) for side in _SIDES))
         return max(found, key=common_path, default=None)
 
+    def partner(self, page: Outline, max_shared: float) -> Outline | None:
+        """The nearest page that leaves some text, unless a third one shows it to be a near copy."""
+        searches, partner, found = _searches(page, max_shared), None, None
+        for search in searches:
+            if partner and search.differs_from(found):
+                continue
+            if not (other := self._neighbour(search)):
+                break
+            if not partner or _holds_article(search.characters, found, _characters(other)):
+                partner, found = other, _characters(other)
+        return partner
+
 
 def _outer_stretches(part: int, pages: list[Outline]) -> Iterator[tuple[str, _Stretch]]:
     """The stretches of a range's first and last host; no other host can go on in another range."""
@@ -129,8 +162,9 @@ def _open_searches(pages: list[Outline], max_shared: float) -> Iterator[tuple[st
     order = PageOrder(pages)
     for page, side in product(order.pages, _SIDES):
         if _host(page) == _host(order.pages[-1 if side == _AFTER else 0]):
-            search = _Search(page, max_shared)
-            if not order.nearest(search, side):
+            for search in reversed(_searches(page, max_shared)):
+                if order.nearest(search, side):
+                    break
                 yield _host(page), search, side
 
 
@@ -146,9 +180,12 @@ def partners_in_other_ranges(ranges: RDD, max_shared: float) -> dict[int, set[Ou
     stretches = ranges.context.broadcast(by_host)
 
     def ask(part: int, pages: list[Outline]) -> set[tuple[int, str, int]]:
+        hosts = {_host(page) for page in pages[:1] + pages[-1:]}
+        everywhere = {host: reduce(and_, (s[2] for s in stretches.value[host])) for host in hosts}
         return {
             (lender, host, part)
             for host, search, side in _open_searches(pages, max_shared)
+            if search.differs_from(everywhere[host])
             for lender in _lenders(search, side, part, stretches.value[host])
         }
 

@@ -129,6 +129,30 @@ def test_partners_equal_those_found_by_trying_every_page(spark, configure, n_ran
     assert dict(found.collect()) == {page[2]: partner(at) for at, page in enumerate(pages)}
 
 
+@pytest.mark.parametrize("n_ranges", ["1", "7"])
+def test_short_articles_lose_a_large_template(spark, configure, n_ranges):
+    configure({"spark.sql.shuffle.partitions": n_ranges})
+    menu = [f"Department {n:03}" for n in range(200)] + [prose("terms", 60)]
+    stories = [prose(n, 35) for n in range(7)]
+    rows = [
+        (n, f"{host}.example/{n}", bare_page("news", *menu, stories[n]))
+        for n, host in enumerate("aabbbbb")
+    ]
+    rows.append((7, "b.example/other", bare_page("shop", menu[-1], prose(7, 35))))
+    found = sorted(extract_main_text(documents(spark, rows, PAGES)).collect())
+    assert [row.text for row in found] == [*stories, f"All about shop\n{prose(7, 35)}"]
+
+
+@pytest.mark.parametrize("n_menu, n_lines, n_words", [(0, 5, 100), (0, 40, 15), (300, 1, 35)])
+def test_near_copies_with_own_teasers_keep_their_article(spark, n_menu, n_lines, n_words):
+    menu = [f"Department {n:03}" for n in range(n_menu)]
+    story = [prose(f"line {n}", n_words) for n in range(n_lines)]
+    texts = [[*story, prose(n, 20)] for n in range(6)] + [[prose("other", 35)]]
+    rows = [(n, f"a.example/{n}", bare_page("news", *menu, *own)) for n, own in enumerate(texts)]
+    found = sorted(extract_main_text(documents(spark, rows, PAGES)).collect())
+    assert [row.text for row in found] == ["\n".join(own) for own in texts]
+
+
 def test_declared_roles_correct_the_difference(spark):
     html = "<div class=ad>offer {0}</div><article><p>shared<p>story {0}</article>"
     pages = documents(spark, [(n, f"//a.example/{n}", html.format(n)) for n in (1, 2)], PAGES)
