@@ -4,11 +4,13 @@ Every run of three words in a document is hashed and joined to the places where
 that run; so is every run of two, for templates that short. A match votes for its diagonal, the
 document position less the template position. A pasted template piles its votes on one diagonal, and
 an inserted or deleted word moves the rest to a nearby one, so neighbouring diagonals are merged.
-Each merged span is then verified on its words, not on their hashes.
+Each run of merged diagonals is then verified on its words, not on their hashes, and the best runs
+are kept, so a stray match nearby can't spoil a span.
 
 Texts are never shuffled, only votes. A span is at most as large as its document.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -20,8 +22,6 @@ from marginbook.llm.tasks import document_key
 from marginbook.llm.words import BY_PUNCTUATION, Words, word_count, word_list
 
 GRAM_WORDS = 3
-# The most words that one insertion or deletion in an edited template may have.
-MAX_DRIFT = 8
 MAX_TEMPLATE_WORDS = 1_000_000
 
 _SLOTS = [f"word_{index}" for index in range(GRAM_WORDS)]
@@ -32,6 +32,12 @@ def _gram_hash(width: Column, words: Sequence[Column | str]) -> Column:
     return F.xxhash64(width, *words)
 
 
+def _drift(n_words: int, min_score: float) -> int:
+    """A bound on the words that can be inserted at ``min_score``. Fewer can be deleted."""
+    longest_text = 1 << 30  # A Spark string has under 2 GB, so it can't have more words.
+    return math.ceil(n_words / max(min_score, n_words / longest_text)) - n_words
+
+
 def _template_grams(
     spark: SparkSession, templates: Sequence[Template]
 ) -> tuple[DataFrame, list[int]]:
@@ -43,7 +49,7 @@ def _template_grams(
     rows = []
     for number, (template, words) in enumerate(zip(templates, split.to_lists().to_pylist())):
         width = min(GRAM_WORDS, len(words))
-        drift = min(MAX_DRIFT, int((1 - template.min_score) * len(words)))
+        drift = _drift(len(words), template.min_score)
         about = number, template.label, len(words), width, drift, float(template.min_score)
         rows += [(about, at, words[at : at + width]) for at in range(len(words) - width + 1)]
     grams = spark.createDataFrame(
@@ -78,21 +84,42 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("template.drift")
     # All later steps group within a document, so they share this one shuffle.
     stretches = diagonals.repartition("key").withColumn("stretch", F.count_if(apart).over(along))
-    merged = F.flatten(F.collect_list("votes")).alias("votes")
+    merged = F.sort_array(F.collect_list(F.struct("diagonal", "votes"))).alias("diagonals")
     return stretches.groupBy("key", "template", "stretch").agg(merged)
 
 
-def _verify(stretches: DataFrame) -> DataFrame:
-    """The stretches whose equal words cover enough of both the template and the span."""
+def _runs(stretches: DataFrame) -> DataFrame:
+    """The votes of each run of a stretch's diagonals, ``low`` to ``high``, that may be one span.
+
+    Edits move words by the drift at most, forward or back, so a run is at most twice that wide.
+    """
+    onward = """transform(diagonals, (d, at) -> filter(
+        slice(diagonals, at + 1, least(2 * template.drift + 1, size(diagonals))),
+        later -> later.diagonal - d.diagonal <= 2 * template.drift))"""
+    starts = stretches.withColumn("onward", F.explode(F.expr(onward)))
+    enough = "size(flatten(onward.votes)) * template.width / template.n_words >= template.min_score"
+    runs = starts.filter(enough).withColumn("n", F.explode(F.expr("sequence(1, size(onward))")))
+    return runs.selectExpr(
+        "key",
+        "template",
+        "stretch",
+        "onward[0].diagonal AS low",
+        "onward[n - 1].diagonal AS high",
+        "flatten(slice(onward.votes, 1, n)) AS votes",
+    )
+
+
+def _verify(runs: DataFrame) -> DataFrame:
+    """The runs whose equal words cover enough of both the template and the span."""
 
     def covered(field: str) -> str:
         words = f"transform(votes, v -> sequence(v.{field}, v.{field} + template.width - 1))"
         return f"array_distinct(flatten({words})) AS {field}s"
 
-    equal = stretches.withColumn("votes", F.expr("filter(votes, v -> v.equal)"))
-    spans = equal.selectExpr("key", "template", covered("position"), covered("offset")).selectExpr(
-        "key",
-        "template",
+    run = "key", "template", "stretch", "low", "high"
+    equal = runs.withColumn("votes", F.expr("filter(votes, v -> v.equal)"))
+    spans = equal.selectExpr(*run, covered("position"), covered("offset")).selectExpr(
+        *run,
         "CAST(array_min(positions) AS long) AS first_word",
         "CAST(array_max(positions) - array_min(positions) + 1 AS long) AS n_words",
         "least(size(positions), size(offsets)) AS n_matched",
@@ -101,6 +128,17 @@ def _verify(stretches: DataFrame) -> DataFrame:
     return scored.filter("n_matched > 0 AND score >= template.min_score")
 
 
+def _best_runs(verified: DataFrame) -> DataFrame:
+    """Each stretch's runs from the best down, less those that share a diagonal with one taken."""
+    run = F.struct((-F.col("score")).alias("rank"), "n_words", "first_word", "low", "high", "score")
+    ranked = F.sort_array(F.collect_list(run)).alias("runs")
+    best = """aggregate(runs, slice(runs, 1, 0), (taken, run) -> if(
+        exists(taken, other -> other.low <= run.high AND run.low <= other.high),
+        taken, concat(taken, array(run))))"""
+    stretches = verified.groupBy("key", "template", "stretch").agg(ranked)
+    return stretches.select("key", "template", F.inline(F.expr(best)))
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Turn ``doc_id, text`` into ``doc_id, n_words, spans``: every place where a template stands.
 
@@ -114,7 +152,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """
     number = F.col("template.number").alias("template")
     span = F.struct("first_word", "n_words", number, "template.label", "score")
-    verified = _verify(_merge_diagonals(_votes(docs, templates)))
+    verified = _best_runs(_verify(_runs(_merge_diagonals(_votes(docs, templates)))))
     spans = verified.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     n_words = word_count("text", BY_PUNCTUATION).alias("n_words")
     found = docs.select(document_key().alias("key"), n_words).join(spans, "key", "left")

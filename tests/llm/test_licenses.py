@@ -41,6 +41,30 @@ def test_edited_passages_are_one_span_and_fragments_none(spark):
     ]
 
 
+def grant_spans(spark, texts):
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    found = sorted(scan_licenses(documents(spark, rows)).collect())
+    return [[(s.first_word, s.n_words, s.score) for s in row.spans] for row in found]
+
+
+def test_only_the_score_limits_the_length_of_an_edit(spark):
+    (grant,) = (words_of(template.text) for template in PASSAGES if template.label == "mit")
+    longer = [grant[:33] + prose(n, n).split() + grant[33:] for n in range(1, 30)]
+    shorter = [grant[:23] + grant[23 + n :] for n in range(1, 22)]
+    assert grant_spans(spark, longer) == [[(0, n, 67 / n)] for n in range(68, 96)] + [[]]
+    assert grant_spans(spark, shorter) == [[(0, n, n / 67)] for n in range(66, 46, -1)] + [[]]
+
+
+def test_stray_phrases_beside_a_passage_leave_its_span_alone(spark):
+    (grant,) = (words_of(template.text) for template in PASSAGES if template.label == "mit")
+    strays = (prose(0, 15).split() + grant[-3:]) * 2
+    bridge = grant[47:50] + grant[25:28]
+    assert grant_spans(spark, [grant + strays, grant + bridge + grant]) == [
+        [(0, 67, 1.0)],
+        [(0, 67, 1.0), (73, 67, 1.0)],
+    ]
+
+
 def test_no_rows_and_wordless_templates(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="needs a word"):
