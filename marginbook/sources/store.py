@@ -3,13 +3,13 @@
 Overwriting partitions in place isn't atomic, can't empty a partition, and would need a folder per
 account and day. So each change is written to new folders and counts once its marker exists::
 
-    <table>/rows/table_version=7/write=<id>/    the new rows, in a subfolder per partition
-    <table>/keys/<id>/                          the keys whose older rows they replace
+    <table>/rows/table_version=7/write=<id>/    the rows written, in a subfolder per partition
+    <table>/keys/<id>/                          all keys named so far, if they are remembered
     <table>/markers/7.json                      written last; lists every folder that still counts
 
-A reader needs only the latest marker. It lists at most ``MAX_LAYERS`` folders per partition and as
-many of keys, because a change leaves out the folders that it makes obsolete and merges the newest
-of the rest when there would be more.
+A reader needs only the latest marker, and every row in its folders counts. A change writes anew,
+together with its own rows, what stays of the folders that hold a replaced key. It does the same for
+any partition that has reached ``MAX_LAYERS`` folders, so none ever has more.
 
 A stop at any point leaves the table as it was. Nothing is modified or deleted, so a DataFrame
 keeps showing the table as it stood when it was read. A table takes one writer at a time.
@@ -18,16 +18,17 @@ keeps showing the table as it stood when it was read. A table takes one writer a
 import json
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack, nullcontext
 from dataclasses import asdict, dataclass, field
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.operators.relational import lookup, no_rows
+from marginbook.operators.relational import lookup, no_rows, stack
 from marginbook.schemas import ddl
 from marginbook.session import concurrently, many_folders
 from marginbook.sources import files
@@ -77,7 +78,7 @@ class Layout:
 
 @dataclass
 class _Marker:
-    """A table as of one change. ``has_outdated`` is set if keys may replace some listed rows."""
+    """A table as of one change."""
 
     version: int
     batch: int | None
@@ -85,14 +86,22 @@ class _Marker:
     layout: Layout
     rows: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
-    has_outdated: bool = False
 
     @classmethod
     def parse(cls, text: str) -> Self:
         fields = json.loads(text)
+        if fields.pop("has_outdated", False):
+            raise ValueError("Table lists replaced rows; compact it with the release that wrote it")
         return cls(**{**fields, "layout": Layout(**fields["layout"])})
 
 
+def _crowded(folders: list[str]) -> set[str]:
+    """The folders of the partitions that have no room for another."""
+    partitions = {folder: tuple(folder.split("/")[len(_ORIGIN) :]) for folder in folders}
+    counts = Counter(partitions.values())
+    return {folder for folder in folders if counts[partitions[folder]] >= MAX_LAYERS}
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table.
@@ -132,14 +141,14 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows."""
         marker = self._latest()
-        return self._current_rows(marker, marker.rows)
+        return self._rows(marker, marker.rows)
 
     def keys(self) -> DataFrame:
         """Every key that a change has named, with or without rows. This reads no rows."""
         marker = self._latest()
         if not marker.layout.remembers_keys:
             raise ValueError(f"{self.path} doesn't remember its keys")
-        return self._named_keys(marker, marker.keys).drop(_VERSION)
+        return self._keys(marker).distinct()
 
     def create(self, rows: DataFrame, keys: DataFrame | None = None) -> Self:
         """Start the table with these rows, unless it has been written before."""
@@ -167,7 +176,7 @@ class Table:
         return self._write("replace", rows, keys, batch)
 
     def compact(self) -> Self:
-        """Rewrite the current rows as one version, so that reads no longer sort out old ones."""
+        """Rewrite the current rows as one version, so that each partition has one folder."""
         layout = self._latest().layout
         keys = self.keys() if layout.remembers_keys else None
         Table(self.spark, self.path, layout)._write("overwrite", self.read(), keys, None)
@@ -188,19 +197,12 @@ class Table:
         with many_folders(self.spark):
             return reader.parquet(*(f"{self.path}/{part}/{folder}" for folder in folders))
 
-    def _named_keys(self, marker: _Marker, folders: list[str]) -> DataFrame:
-        """Each key in these folders, with the version before which its rows are outdated."""
+    def _keys(self, marker: _Marker) -> DataFrame:
         key = {name: marker.columns[name] for name in marker.layout.key}
-        keys = self._scan("keys", folders, {**key, _VERSION: "int"})
-        return keys.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION))
+        return self._scan("keys", marker.keys, key)
 
-    def _current_rows(self, marker: _Marker, folders: list[str]) -> DataFrame:
+    def _rows(self, marker: _Marker, folders: list[str]) -> DataFrame:
         rows, layout = self._scan("rows", folders, marker.columns | _ORIGIN), marker.layout
-        if marker.has_outdated:
-            newer = self._named_keys(marker, marker.keys).filter(f"{_VERSION} > 0")
-            matches = [f"stored.{name} <=> newer.{name}" for name in layout.key]
-            outdated = F.expr(" AND ".join([*matches, f"stored.{_VERSION} < newer.{_VERSION}"]))
-            rows = rows.alias("stored").join(newer.alias("newer"), outdated, "left_anti")
         # Unlike with coalesce, Spark folds a later cast into the constant branch of an "if".
         filled = {name: f"if({name} IS NULL, 0, {name}) AS {name}" for name in layout.sparse}
         return rows.selectExpr(*(filled.get(name, name) for name in marker.columns))
@@ -214,58 +216,26 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/rows/{folder}")
         return [f"{folder}/{name}" for name in sorted(names) if "=" in name]
 
-    def _store_keys(self, keys: DataFrame | None, version: int | None = None) -> list[str]:
-        if keys is None:
-            return []
-        folder, stamp = uuid.uuid4().hex, F.col(_VERSION) if version is None else F.lit(version)
-        stamped = keys.select(*self.layout.key, stamp.alias(_VERSION)).distinct()
-        stamped.write.parquet(f"{self.path}/keys/{folder}")
+    def _store_keys(self, marker: _Marker, keys: DataFrame | None) -> list[str]:
+        """Add keys to those remembered, and return the folders that hold them all."""
+        if keys is None or not self.layout.remembers_keys:
+            return marker.keys
+        folder, named = uuid.uuid4().hex, stack(keys.select(*self.layout.key), self._keys(marker))
+        named.distinct().write.parquet(f"{self.path}/keys/{folder}")
         return [folder]
 
-    def _drop_obsolete(self, marker: _Marker, key_folders: list[str]) -> None:
-        """Take out the partition folders all of whose rows these keys replace. Reads only keys."""
+    def _folders_with(self, marker: _Marker, keys: DataFrame) -> set[str]:
+        """The folders that hold a row with one of these keys. Reads only key columns."""
         key, split = list(self.layout.key), list(self.layout.partition_by[:1])
-        if not split:
-            marker.has_outdated = True
-            return
         rows = self._scan("rows", marker.rows, marker.columns | _ORIGIN)
-        keys = self._named_keys(marker, key_folders).selectExpr(*key, "true AS replaced")
-        if split[0] in key:
+        listed = rf".*/({_VERSION}=\d+/write=\w+(?:/[^/]+)?)/"
+        rows = rows.select(*key, F.col("_metadata.file_path").alias("stored_in"))
+        if split and split[0] in key:
             touched = [value for (value,) in keys.select(*split).distinct().collect()]
             rows = rows.filter(F.col(*split).isin(touched) | F.isnull(*split))
-        by_folder = lookup(rows, keys, key, "left").groupBy(*_ORIGIN, *split)
-        counts = by_folder.agg(F.count("replaced"), F.count("*")).collect()
-        for version, write, value, n_replaced, n_rows in counts:
-            folder = f"{_VERSION}={version}/write={write}/{split[0]}={value}"
-            if n_replaced == n_rows and folder in marker.rows:
-                marker.rows.remove(folder)
-            elif n_replaced:
-                marker.has_outdated = True
-
-    def _due_to_merge(self, part: str, layers: list[str]) -> list[str]:
-        """The newest of too many layers. A large old one joins only once they have outgrown it."""
-        if len(layers) <= MAX_LAYERS:
-            return []
-        sizes = [files.size_of(self.spark, f"{self.path}/{part}/{folder}") for folder in layers]
-        first = len(layers) - 2
-        while first and sizes[first - 1] <= sum(sizes[first:]):
-            first -= 1
-        return layers[first:]
-
-    def _merge_layers(self, marker: _Marker) -> None:
-        partitions = defaultdict(list)
-        for folder in marker.rows:
-            partitions[tuple(folder.split("/")[len(_ORIGIN) :])].append(folder)
-        due = {old for layers in partitions.values() for old in self._due_to_merge("rows", layers)}
-        if due:
-            kept = [folder for folder in marker.rows if folder not in due]
-            merged = self._current_rows(marker, sorted(due))
-            marker.rows = kept + self._store_rows(merged, marker.version)
-            marker.has_outdated &= bool(kept)
-        if not (marker.has_outdated or self.layout.remembers_keys):
-            marker.keys = []
-        if due_keys := self._due_to_merge("keys", marker.keys):
-            marker.keys[-len(due_keys) :] = self._store_keys(self._named_keys(marker, due_keys))
+        found = lookup(rows, keys, key, "left_semi").select("stored_in").distinct()
+        folders = found.select(F.regexp_extract("stored_in", listed, 1)).distinct()
+        return {unquote(folder) for (folder,) in folders.collect()}
 
     def _write(self, mode: str, rows: DataFrame, keys: DataFrame | None, batch: int | None) -> Self:
         if batch is not None and self.has_taken(batch):
@@ -279,22 +249,26 @@ class Table:
                     found = f"{last.columns}, keyed by {last.layout.key}"
                     raise ValueError(f"{self.path} has other columns or another key: {found}")
                 marker.rows, marker.keys = last.rows, last.keys
-                marker.has_outdated = last.has_outdated
-
-        replaces = mode == "replace" and bool(marker.rows)
-        new_rows, new_keys = concurrently(
-            rows.sparkSession,
-            lambda: self._store_rows(rows, marker.version),
-            lambda: self._store_keys(keys, marker.version if replaces else 0),
-        )
-        if replaces:
-            if keys is None:
-                written = self._scan("rows", new_rows, marker.columns | _ORIGIN)
-                new_keys = self._store_keys(written, marker.version)
-            self._drop_obsolete(marker, new_keys)
-        marker.rows += new_rows
-        marker.keys += new_keys
-        self._merge_layers(marker)
+
+        with ExitStack() as scratch:
+            rewritten = _crowded(marker.rows)
+            if replaces := mode == "replace" and bool(marker.rows):
+                if keys is None:
+                    keys = rows = scratch.enter_context(files.materialized(rows))
+                named = keys.select(*self.layout.key).distinct()
+                keys = scratch.enter_context(files.materialized(named))
+                rewritten |= self._folders_with(marker, keys)
+            if rewritten:
+                kept = self._rows(marker, sorted(rewritten))
+                if replaces:
+                    kept = lookup(kept, keys, self.layout.key, "left_anti")
+                rows = stack(rows, kept)
+            written, marker.keys = concurrently(
+                rows.sparkSession,
+                lambda: self._store_rows(rows, marker.version),
+                lambda: self._store_keys(marker, keys),
+            )
+        marker.rows = [folder for folder in marker.rows if folder not in rewritten] + written
         files.create_text(self.spark, self._marker_path(marker.version), json.dumps(asdict(marker)))
         return self
 

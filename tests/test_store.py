@@ -1,3 +1,6 @@
+import json
+from pathlib import Path
+
 import pytest
 
 from marginbook.sources import files
@@ -68,6 +71,34 @@ def test_many_batches_keep_reads_bounded(spark, output_dir, monkeypatch):
     assert len(opened) == 1 and len(folders) <= 2 * MAX_LAYERS
 
 
+def test_replace_rewrites_only_touched_folders_and_leaves_no_old_rows(table, frame):
+    names = ["01", None, "a b/c=%41+"]
+    table.append(frame(("c", "apart", 1), *((k, p, 0) for k in "ab" for p in names)))
+    before = set(table.read().inputFiles())
+    rows = table.replace(frame(("a", "01", 2))).read()
+    assert values(rows) == bag(("a", "01", 2), ("c", "apart", 1), *(("b", p, 0) for p in names))
+    (untouched,) = before & set(rows.inputFiles())
+    assert "/p=apart/" in untouched and len(rows.inputFiles()) == 4
+
+
+def test_many_appends_keep_reads_bounded(table, frame):
+    added = [("a", "1", n) for n in range(MAX_LAYERS + 2)]
+    for row in added:
+        rows = table.append(frame(row)).read()
+        assert len(rows.inputFiles()) <= MAX_LAYERS
+    assert values(rows) == bag(*added)
+
+
+def test_a_marker_that_lists_replaced_rows_is_refused(table, frame):
+    markers = Path(table.append(frame(("a", "1", 1))).path, "markers")
+    first = json.loads((markers / "1.json").read_text())
+    (markers / "2.json").write_text(json.dumps(first | {"version": 2, "has_outdated": False}))
+    assert values(table.read()) == bag(("a", "1", 1))
+    (markers / "3.json").write_text(json.dumps(first | {"version": 3, "has_outdated": True}))
+    with pytest.raises(ValueError, match="compact it"):
+        table.read()
+
+
 def test_a_batch_frees_its_scratch_space(spark):
     with files.materialized(spark.range(1)) as rows:
         path = rows.inputFiles()[0]
