@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 
 from marginbook.llm.backoff import score_documents
 from marginbook.llm.boilerplate import strip_boilerplate
+from marginbook.llm.credential_parts import STRONG
+from marginbook.llm.credentials import scan_credentials
 from marginbook.llm.decontamination import find_contamination
+from marginbook.llm.filter_audit import audit_filters, text_signals
 from marginbook.llm.license_templates import NAMES
 from marginbook.llm.licenses import scan_licenses
 from marginbook.llm.mixing import mix_sources
 from marginbook.llm.neighbours import nearest_neighbours
 from marginbook.llm.page_diff import extract_main_text
 from marginbook.llm.simhash import near_duplicate_groups
+from marginbook.llm.token_alignment import align_tokens, rate_links
 from marginbook.llm.token_counts import fit_budget, token_steps
 from marginbook.llm.toxicity import ToxicityModel, train_toxicity
 from marginbook.sources.feeds import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
 QUERY_EVERY = 50
 TOXIC_SCORE = 0.5
@@ -70,12 +75,16 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's tokens, and find where to cut it to fit the context.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
     fit = fit_budget(token_steps(spark, "text", tokenizer), CONTEXT_TOKENS).alias("fit")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     over_limit = (F.col("fit.n_tokens") > CONTEXT_TOKENS).alias("over_limit")
@@ -139,6 +148,64 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and rate its links by the whole corpus.
+
+    The tokenizers' folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    names = TOKENIZER_FILE, SECOND_TOKENIZER_FILE
+    tokenizers = (_tokenizer_path(tokenizer_dir, name) for name in names)
+    aligned = align_tokens(read(spark, data_dir, "documents"), *tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return rated.select("doc_id", *counts, "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per language what five quality filters remove, in each of their 120 orders.
+
+    A drops short texts, B repetitive ones, C those with many capitals, D those with markup symbols
+    and E exact copies.
+    """
+    signals = text_signals(read(spark, data_dir, "documents"), F.coalesce("lang", F.lit("")))
+    marks = F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic")
+    reviewed = read(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    failures = {
+        "A": F.expr("n_words < 100"),
+        "B": F.expr("100 * n_distinct_words < 80 * n_words"),
+        "C": F.expr("100 * n_capitals > 10 * n_chars"),
+        "D": F.col("has_symbols"),
+        "E": F.col("is_copy"),
+    }
+    labels = {"good": F.col("good"), "toxic": F.col("toxic")}
+    audit = audit_filters(signals.join(reviewed, "doc_id", "left"), failures, "part", labels)
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def _spelt(spans: Column) -> Column:
+    places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(places, ",")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the parts of credentials in every document, as ``kind:start:end``.
+
+    The counts and the digest cover only the strong parts, which need no other beside them.
+    """
+    strong = F.filter("spans", lambda span: span["strong"])
+    kinds = (part.kind for part in STRONG)
+    counts = (f"bigint(size(filter(spans.kind, k -> k = '{kind}'))) AS n_{kind}" for kind in kinds)
+    return scan_credentials(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(_spelt(strong), 256).alias("base_sha256"),
+        _spelt(F.col("spans")).alias("spans"),
+    )
+
+
 JOBS = [
     page_texts,
     simhash_groups,
@@ -150,4 +217,7 @@ JOBS = [
     training_mix,
     benchmark_overlap,
     toxicity_scores,
+    token_alignments,
+    filter_interactions,
+    secret_spans,
 ]
