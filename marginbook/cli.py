@@ -13,10 +13,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.jobs import JOBS
+from marginbook.plans.corrections import republish_reports, verify_day
 from marginbook.plans.delivery import report_from_files
+from marginbook.plans.following import follow_reports
+from marginbook.plans.manifest import check_landing
 from marginbook.plans.nightly import run_nightly
 from marginbook.session import build_session
 from marginbook.sources.store import Table
+from marginbook.streaming.landing import watch_landing
 
 
 def show_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -29,7 +33,18 @@ def compact_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return Table(spark, table_dir).compact().read()
 
 
-_COMMANDS = [*JOBS.values(), report_from_files, run_nightly, show_table, compact_table]
+_COMMANDS = [
+    *JOBS.values(),
+    run_nightly,
+    report_from_files,
+    watch_landing,
+    check_landing,
+    follow_reports,
+    republish_reports,
+    verify_day,
+    show_table,
+    compact_table,
+]
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:

@@ -1,5 +1,7 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def utc_time(text: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+def precedes(time: str, moment: datetime | None) -> Column:
+    """Whether a UTC timestamp lies before the moment; always, if there is none."""
+    return F.expr(f"{time} < TIMESTAMP_NTZ '{moment}'") if moment else F.lit(True)
+
+
 def business_date(time: Column) -> Column:
     """The marketplace's business day on which a UTC timestamp falls."""
     return (time + F.expr(f"INTERVAL {BUSINESS_UTC_OFFSET_HOURS} HOURS")).cast("date")

@@ -35,6 +35,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(rf"^{_SPACE}(?:null)?{_SPACE}\z")
 
 
+def is_empty_array(text: Column) -> Column:
+    """Whether the text is an array without elements."""
+    return text.rlike(rf"^{_SPACE}\[{_SPACE}\]{_SPACE}\z")
+
+
 def opens_with(text: Column, bracket: str) -> Column:
     """Whether the JSON value is an array (``[``) or an object (``{``)."""
     return text.rlike(rf"^{_SPACE}\{bracket}")

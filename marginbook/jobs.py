@@ -11,7 +11,16 @@ from marginbook.analytics import (
     statements,
 )
 from marginbook.models import ad_lift, demand, elasticity, return_risk, segments, unit_costs
-from marginbook.plans import corrections, delivery, ingest, merges, nightly, refresh, reports
+from marginbook.plans import (
+    corrections,
+    delivery,
+    ingest,
+    manifest,
+    merges,
+    nightly,
+    refresh,
+    reports,
+)
 from marginbook.streaming import ads as streaming_ads
 from marginbook.streaming import fetches as streaming_fetches
 from marginbook.streaming import ledger as streaming_ledger
@@ -50,7 +59,10 @@ _ALL = (
     refresh.rebuild_period,
     refresh.restate_late_days,
     corrections.apply_report_corrections,
+    corrections.republish_corrected_reports,
     nightly.nightly_report_run,
+    nightly.load_journal,
+    manifest.landing_manifest,
     delivery.export_report_csv,
     delivery.append_report_csv,
     delivery.landed_files_to_report,

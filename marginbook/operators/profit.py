@@ -1,9 +1,10 @@
 """The daily profit and loss of every account and product, as one lazy plan.
 
-Ledger lines and storage fees are summed before they are shuffled, and daily totals are joined to
-those sums, so no task ever holds a whole account or day. The rows are then shuffled once by
-product. Idle days, storage fees and unit costs are all settled within that partitioning, where a
-group is one product's summed rows and grows with the calendar, not with the ledger.
+Ledger lines and storage fees are summed before they are shuffled. Daily totals are taken from the
+same shuffle and joined back, so the ledger is read once and no task ever holds a whole account or
+day. The rows are then shuffled once by product. Idle days, storage fees and unit costs are all
+settled within that partitioning, where a group is one product's summed rows and grows with the
+calendar, not with the ledger.
 """
 
 from collections.abc import Callable, Sequence
@@ -51,6 +52,8 @@ class ProfitInputs:
         storage: one ``storage`` fee per ``tenant, load_date, sku``.
         ad_spend: ``tenant, load_date, spend`` of charged campaigns, at any grain.
         costs: one ``unit_cost`` per ``tenant, sku``.
+        editions: the ``tenant, load_date, edition`` of days that have a catalog of their own. Cards
+            then have an ``edition`` too, which is null for those of all other days.
     """
 
     days: DataFrame
@@ -60,6 +63,7 @@ class ProfitInputs:
     storage: DataFrame
     ad_spend: DataFrame
     costs: DataFrame
+    editions: DataFrame | None = None
 
     def between(self, first_day: date | None, last_day: date | None) -> Self:
         """Limit the report, and the scans of the daily feeds, to a range with optional ends."""
@@ -141,11 +145,16 @@ def _keyed_by_product(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "coalesce(sku, 0) AS sku_or_zero", "sku IS NULL AS sku_is_null")
 
 
-def add_catalog(rows: DataFrame, cards: DataFrame, days: DataFrame) -> DataFrame:
-    """Add a row per catalog card that stands for all its account's days, and shuffle by product."""
+def add_catalog(
+    rows: DataFrame, cards: DataFrame, days: DataFrame, editions: DataFrame | None = None
+) -> DataFrame:
+    """Add a row per catalog card that stands for all its catalog's days, and shuffle by product."""
+    catalog = ["tenant"]
+    if editions is not None:
+        days, catalog = lookup(days, editions, DAY, "left"), ["tenant", "edition"]
     calendar = F.sort_array(F.collect_list("load_date")).alias("calendar")
-    calendars = days.groupBy("tenant").agg(calendar)
-    idle = lookup(cards.select(*PRODUCT, "subject").distinct(), calendars, ["tenant"])
+    calendars = days.groupBy(*catalog).agg(calendar)
+    idle = lookup(cards.select(*catalog, "sku", "subject").distinct(), calendars, catalog)
     idle = idle.selectExpr("*", f"'{HOME_CURRENCY}' AS currency", f"{IDLE} AS origin")
     by_product = _keyed_by_product(stack(rows, idle)).repartition(*_PRODUCT_KEY)
     # Sorting before the cards multiply leaves the much larger sort that follows little to do.
@@ -237,11 +246,15 @@ def ledger_report(lines: DataFrame, cards: DataFrame, days: DataFrame) -> DataFr
 def profit_and_loss(inputs: ProfitInputs, conserve_storage: bool = False) -> DataFrame:
     """The profit report, with money as exact decimals. See :func:`charge_storage` for the flag."""
     fees = inputs.storage.selectExpr(*DAY, "sku", "storage", f"{STORAGE} AS origin")
-    allocation = ad_allocation(inputs.days, inputs.lines, inputs.ad_spend)
+    booked = _booked(inputs.lines)
+    # Asking plainly for booked.sales would prune the other sums from this branch. Its shuffle would
+    # then differ from the rows' own, and Spark would scan the ledger again instead of reusing it.
+    sales = booked.selectExpr(*DAY, "element_at(array(booked), 1).sales AS sales")
+    allocation = ad_allocation(inputs.days, sales, inputs.ad_spend)
     return (
-        stack(_booked(inputs.lines), fees)
+        stack(booked, fees)
         .transform(apply_daily_terms, allocation, inputs.rates)
-        .transform(add_catalog, inputs.cards, inputs.days)
+        .transform(add_catalog, inputs.cards, inputs.days, inputs.editions)
         .transform(add_unit_costs, inputs.costs)
         .transform(spread_over_days)
         .transform(charge_storage, conserve_storage)

@@ -35,11 +35,23 @@ def find_resume_points(
 
 
 def days_to_load(
-    tenants: DataFrame, reported: DataFrame, as_of: date, backfill_days: int
+    tenants: DataFrame,
+    reported: DataFrame,
+    as_of: date,
+    backfill_days: int,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
-    """The days after each account's latest ``report_date``, up to the day before ``as_of``."""
+    """The days after each account's latest ``report_date``, up to the day before ``as_of``.
+
+    An account without one gets a backfill, which goes back at least to its ``first_day`` in
+    ``starts``.
+    """
     ends = reported.groupBy("tenant").agg(F.max("report_date").alias("last_date"))
-    first = F.coalesce(F.date_add("last_date", 1), F.lit(as_of - timedelta(days=backfill_days)))
+    backfill = F.lit(as_of - timedelta(days=backfill_days))
+    if starts is not None:
+        tenants = lookup(tenants, starts, ["tenant"], "left")
+        backfill = F.least(backfill, "first_day")
+    first = F.coalesce(F.date_add("last_date", 1), backfill)
     return lookup(tenants, ends, ["tenant"], "left").select(
         "tenant",
         each_day(first, F.lit(as_of - timedelta(days=1))).alias("load_date"),
@@ -54,7 +66,12 @@ def mark_first_gap(pending: DataFrame, loaded: DataFrame) -> DataFrame:
     """
     arrivals = lookup(pending, loaded.selectExpr(*DAY, "true AS arrived"), DAY, "left")
     gap = F.min(F.when(F.col("arrived").isNull(), F.col("load_date")))
-    return arrivals.select(*DAY, gap.over(Window.partitionBy("tenant")).alias("stopped_at"))
+    return arrivals.withColumn("stopped_at", gap.over(Window.partitionBy("tenant"))).drop("arrived")
+
+
+def due_days(plan: DataFrame) -> DataFrame:
+    """The days of :func:`mark_first_gap` that can be loaded now."""
+    return plan.filter("stopped_at IS NULL OR load_date < stopped_at").select(*DAY)
 
 
 def scan_filter(days: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -15,8 +15,12 @@ from marginbook.schemas import REPORT_LABELS
 from marginbook.session import cached, concurrently
 from marginbook.sources import files, landing, payloads, report_csv, workbooks
 from marginbook.sources.feeds import read_table, table_path
+from marginbook.sources.json_pieces import read_bodies
 from marginbook.sources.store import Output
 
+# Parsing takes some twenty times a body's size in memory.
+LONG_BODY_BYTES = 8 << 20
+
 
 def _store_both(output: Output, name: str, rows: DataFrame, rejects: DataFrame) -> DataFrame:
     table = output.table(name)
@@ -28,11 +32,30 @@ def _store_both(output: Output, name: str, rows: DataFrame, rejects: DataFrame)
     return table.read()
 
 
+def _with_long_bodies_cut(saved: DataFrame) -> DataFrame:
+    """Saved responses, of which those too long to parse whole are read in pieces from files."""
+    is_long = F.coalesce(F.octet_length("body") > LONG_BODY_BYTES, F.lit(False))
+    if saved.filter(is_long).select("payload_id").isEmpty():
+        return spread(saved)
+    folder = files.scratch_folder(saved.sparkSession)
+    landing.land_responses(saved.filter(is_long), folder)
+    listed = landing.list_responses(saved.sparkSession, folder)
+    listed = listed.join(saved.select("payload_id", "landed_at"), "payload_id")
+    return stack(spread(saved.filter(~is_long)), read_bodies(listed, folder))
+
+
 def _load_responses(
     responses: DataFrame, output: Output, name: str, rows_of: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    with cached(payloads.judge(spread(responses))) as judged:
-        return _store_both(output, name, rows_of(judged), payloads.rejected(judged))
+    """Store the rows and the rejects of responses, which come from files or from a table."""
+    from_table = "file" not in responses.columns
+    pieces = _with_long_bodies_cut(responses) if from_table else responses
+    judged = payloads.with_whole_verdicts(files.materialize(payloads.judge(pieces)))
+    rejects = payloads.rejected(judged)
+    if from_table and "file" in pieces.columns:
+        verdicts = rejects.drop("body")
+        rejects = verdicts.join(responses.select("payload_id", "body"), "payload_id")
+    return _store_both(output, name, rows_of(judged), rejects)
 
 
 def load_feed(
@@ -56,7 +79,7 @@ def load_workbook_files(
     folder: str, output: Output, headers: tuple[str, str] = workbooks.HEADERS
 ) -> DataFrame:
     """Read a folder of workbooks into the table ``workbook_costs``, one mean cost per product."""
-    found = landing.read_workbooks(output.spark, folder)
+    found = landing.read_workbooks(landing.list_workbooks(output.spark, folder), folder)
     with cached(workbooks.read_sheets(found, headers)) as sheets:
         means = costs.mean_costs(sheets.filter("problem IS NULL"))
         problems = sheets.filter("problem IS NOT NULL").select("tenant", "problem")

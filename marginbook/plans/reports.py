@@ -1,21 +1,30 @@
 """The profit report and the single-feed reports that go into it."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginbook.defaults import AS_OF
+from marginbook.functions.dates import precedes
 from marginbook.functions.numbers import as_doubles, ratio, totals
 from marginbook.operators import ads, catalog, costs, fees, fetches, ledger, profit
 from marginbook.operators.profit import ProfitInputs
+from marginbook.operators.relational import lookup, newest, overlay, stack
+from marginbook.plans.landed import StandIns
 from marginbook.schemas import DAY, LEDGER_MEASURES, REPORT_AMOUNTS, REPORT_GRAIN
 from marginbook.sources.feeds import read_table, read_tables
 from marginbook.sources.store import Output, Table
 
 
-def read_profit_inputs(spark: SparkSession, data_dir: str) -> ProfitInputs:
-    """Open and check the eight tables behind the profit report, for all loaded days."""
+def read_profit_inputs(
+    spark: SparkSession, data_dir: str, before: datetime | None = None
+) -> ProfitInputs:
+    """Open and check the eight tables behind the profit report, for all loaded days.
+
+    Given a UTC time, only the lines and fetches from ``before`` it count.
+    """
     lines, pages, fetch_log, tenants, storage_fees, ad_charges, ad_stats, unit_costs = read_tables(
         spark,
         data_dir,
@@ -29,9 +38,9 @@ def read_profit_inputs(spark: SparkSession, data_dir: str) -> ProfitInputs:
         "unit_costs",
     )
     return ProfitInputs(
-        days=fetches.loaded_days(fetch_log, tenants),
+        days=fetches.loaded_days(fetch_log.filter(precedes("fetched_at", before)), tenants),
         rates=tenants,
-        lines=ledger.measure_lines(lines),
+        lines=ledger.measure_lines(lines.filter(precedes("landed_at", before))),
         cards=catalog.current_cards(pages),
         storage=fees.daily_storage(storage_fees),
         ad_spend=ads.campaign_spend(ad_charges, ad_stats),
@@ -40,16 +49,46 @@ def read_profit_inputs(spark: SparkSession, data_dir: str) -> ProfitInputs:
 
 
 def cost_table(output: Output) -> Table:
-    """The unit costs in force, once any workbook has been merged; replaced by account."""
-    return output.table("unit_costs", key=["tenant"])
+    """All unit costs as of the last merge. Only those marked ``uploaded`` stay in force."""
+    return output.table("unit_costs")
 
 
-def inputs_in_force(data_dir: str, output: Output) -> ProfitInputs:
-    """The report's inputs, with the stored cost list of each account that has one in the output."""
-    inputs, stored = read_profit_inputs(output.spark, data_dir), cost_table(output)
+def costs_in_force(listed: DataFrame, output: Output) -> DataFrame:
+    """The listed mean costs, but for accounts whose ``uploaded`` workbook has been merged."""
+    listed, stored = listed.withColumn("uploaded", F.lit(False)), cost_table(output)
     if not stored.exists():
+        return listed
+    return costs.with_uploads(listed, stored.read().filter("uploaded"))
+
+
+def inputs_in_force(data_dir: str, output: Output) -> ProfitInputs:
+    """The input tables, under the uploads and landed responses that the output has kept."""
+    inputs, stand_ins = read_profit_inputs(output.spark, data_dir), StandIns.stored(output)
+    inputs = replace(inputs, costs=costs_in_force(inputs.costs, output))
+    return stand_ins.over(inputs, data_dir) if stand_ins else inputs
+
+
+def corrected_lines(merged: DataFrame, output: Output) -> DataFrame:
+    """Measure a ledger that holds each line once, and merge in the output's landed lines."""
+    lines, stand_ins = ledger.measure_lines(merged), StandIns.stored(output)
+    return stand_ins.merged_into(lines) if stand_ins else lines
+
+
+def change_log(output: Output, name: str) -> Table:
+    """A log of changes to a table. It is keyed by the version that they replace."""
+    return output.table(name, key=["replaced_version"], partition_by=["replaced_version"])
+
+
+def inputs_as_corrected(data_dir: str, output: Output) -> ProfitInputs:
+    """The :func:`inputs_in_force`, such that recomputing a corrected day doesn't undo that."""
+    inputs, changes = inputs_in_force(data_dir, output), change_log(output, "report_changes")
+    if not changes.exists():
         return inputs
-    return replace(inputs, costs=costs.with_uploads(inputs.costs, stored.read()))
+    stored = output.table("ledger").read().withColumn("stored", F.lit(True))
+    versions = stack(stored, read_table(output.spark, data_dir, "ledger_lines"))
+    lines = corrected_lines(newest(versions, ["rrd_id"], ["landed_at", "stored"]), output)
+    days = changes.read().select(*DAY).distinct()
+    return replace(inputs, lines=overlay(inputs.lines, lookup(lines, days, DAY, "left_semi"), days))
 
 
 def report_table(output: Output, name: str = "daily_pnl") -> Table:
@@ -75,7 +114,7 @@ def daily_pnl(
     and leaves any others alone.
     """
     output = Output(spark, output_dir)
-    inputs = inputs_in_force(data_dir, output).between(first_day, last_day)
+    inputs = inputs_as_corrected(data_dir, output).between(first_day, last_day)
     table = report_table(output).replace(profit.profit_and_loss(inputs), inputs.days)
     return as_doubles(table.read())
 
@@ -85,7 +124,8 @@ def daily_pnl_conserved(
 ) -> DataFrame:
     """Compute and store the profit report with every storage fee deducted exactly once."""
     output = Output(spark, output_dir)
-    inputs, table = inputs_in_force(data_dir, output), report_table(output, "daily_pnl_conserved")
+    inputs = inputs_as_corrected(data_dir, output)
+    table = report_table(output, "daily_pnl_conserved")
     rows = profit.profit_and_loss(inputs, conserve_storage=True)
     return as_doubles(table.replace(rows, inputs.days).read())
 

@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.session import is_local
 
-# The columns of Spark's ``binaryFile`` source, which must all be declared.
-FILE_COLUMNS = {
-    "path": "string",
-    "modificationTime": "timestamp",
-    "length": "bigint",
-    "content": "binary",
-}
+_SCOPE = "marginbook.scratch"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -60,13 +54,14 @@ def count_files(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
-def count_bytes(scan: DataFrame) -> int:
-    """The size of the files that a DataFrame reads, as Spark found it when it listed them."""
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+def address(spark: SparkSession, path: str) -> str:
+    """The path's full address, scheme included."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder if needed and return its full address, scheme included."""
+    """Create a folder if needed and return its :func:`address`."""
     system, located = _locate(spark, folder)
     system.mkdirs(located)
     return system.makeQualified(located).toString()
@@ -108,12 +103,39 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return make_folder(spark, f"{scope}/{uuid.uuid4().hex}")
     folder = make_folder(spark, f"{_shared_folder(spark)}/marginbook-{uuid.uuid4().hex}")
     system, located = _locate(spark, folder)
     system.deleteOnExit(located)
     return folder
 
 
+@contextmanager
+def _passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed after the block."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        system, located = _locate(spark, folder)
+        system.cancelDeleteOnExit(located)
+        system.delete(located, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free after the block all scratch space that it, or an action that it started, has taken."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with _passing_folder(spark) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def _store_in(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -130,10 +152,5 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but free the space after the block, as a stream's batches must."""
-    folder = scratch_folder(rows.sparkSession)
-    try:
+    with _passing_folder(rows.sparkSession) as folder:
         yield _store_in(folder, rows)
-    finally:
-        system, located = _locate(rows.sparkSession, folder)
-        system.cancelDeleteOnExit(located)
-        system.delete(located, True)

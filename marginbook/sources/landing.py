@@ -5,7 +5,7 @@
 
 The account is percent-encoded into the file name, so that a day is one folder to list however many
 accounts there are. A name too long for one path segment goes on in further ones, each of which
-starts with ``@``. Spark skips files of no bytes, so an empty one is landed as a line break.
+starts with ``@``. Files are listed and read by the executors; those named otherwise are ignored.
 """
 
 from collections.abc import Collection
@@ -14,89 +14,80 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.operators.relational import no_rows, spread
-from marginbook.schemas import ddl
-from marginbook.session import many_folders
-from marginbook.sources import files
+from marginbook.functions.dates import iso_date
+from marginbook.operators.relational import spread
+from marginbook.sources.files import materialize
+from marginbook.sources.json_pieces import read_bodies
 from marginbook.sources.payloads import FEED_FIELDS
-from marginbook.sources.task_files import write_files
+from marginbook.sources.task_files import list_files, read_ranges, write_files
 
-# Opening a file costs a task about as much as reading this many bytes.
-FILE_COST_BYTES = 64 << 10
-BYTES_PER_TASK = 32 << 20
 SEGMENT_CHARACTERS = 200
 
-_FILE_COLUMNS = {**files.FILE_COLUMNS, "feed": "string", "load_date": "date"}
-_FILE_NAME = r"/([^/@]*)@([^/]*(?:/@[^/]*)*)\.\w+$"
+_NAME = r"([^/]*(?:/@[^/]*)*)"
+_RESPONSE = rf"^feed={_NAME}/load_date=([^/]*)/([^/@]*)@{_NAME}\.json\z"
+_WORKBOOK = rf"(?:^|/)[^/@]*@{_NAME}\.(?i:xlsx)\z"
 
 
-def _file_name(folder: Column, label: Column, extension: Column) -> Column:
-    tenant = F.regexp_replace(F.url_encode("tenant"), f"(.{{{SEGMENT_CHARACTERS}}})", "$1/@")
-    return F.format_string("%s/%s@%s.%s", folder, label, tenant, extension).alias("name")
+def _encoded(name: str) -> Column:
+    return F.regexp_replace(F.url_encode(name), f"(.{{{SEGMENT_CHARACTERS}}})", "$1/@")
 
 
-def _at_least_one_byte(content: Column) -> Column:
-    return F.when(F.length(content) > 0, content).otherwise(F.lit(b"\n")).alias("content")
-
-
-def _tenant_of_file() -> Column:
-    segments = F.regexp_extract("path", _FILE_NAME, 2)
-    return F.url_decode(F.replace(segments, F.lit("/@"))).alias("tenant")
-
-
-def _in_few_tasks(found: DataFrame) -> DataFrame:
-    """Most landed files are tiny, and Spark would start a task for every 32 of them."""
-    work = files.count_bytes(found) + files.count_files(found) * FILE_COST_BYTES
-    cores = found.sparkSession.sparkContext.defaultParallelism
-    # With no files there are no folders either, and a scan would fail to find their columns.
-    return found.coalesce(max(cores, work // BYTES_PER_TASK)) if work else found.limit(0)
+def _decoded(pattern: str, group: int) -> Column:
+    encoded = F.replace(F.regexp_extract("file", pattern, group), F.lit("/@"))
+    return F.coalesce(F.try_url_decode(encoded), encoded)
 
 
 def land_responses(payloads: DataFrame, folder: str) -> None:
-    """Write the body of each payload of a known feed to its own JSON file."""
-    payloads = payloads.filter(F.col("feed").isin(*FEED_FIELDS))
-    day_folder = F.format_string("feed=%s/load_date=%s", "feed", F.col("load_date").cast("string"))
-    name = _file_name(day_folder, F.col("payload_id"), F.lit("json"))
-    content = _at_least_one_byte(F.col("body").cast("binary"))
+    """Write the body of each payload to its own JSON file, which is empty if the body is null."""
+    parts = _encoded("feed"), F.col("load_date").cast("string"), "payload_id", _encoded("tenant")
+    name = F.format_string("feed=%s/load_date=%s/%s@%s.json", *parts).alias("name")
+    content = F.expr("CAST(coalesce(body, '') AS binary) AS content")
     write_files(spread(payloads).select(name, content), folder)
 
 
-def _folders_of(spark: SparkSession, folder: str, dates: Collection[date]) -> list[str]:
-    """The daily feeds' folders of these dates, and that of the catalog, which has no days."""
-    daily = [feed for feed in FEED_FIELDS if feed != "catalog"]
-    names = ["feed=catalog", *(f"feed={feed}/load_date={day}" for feed in daily for day in dates)]
-    return [f"{folder}/{name}" for name in names if files.exists(spark, f"{folder}/{name}")]
-
-
-def read_responses(
+def list_responses(
     spark: SparkSession, folder: str, dates: Collection[date] | None = None
 ) -> DataFrame:
-    """One payload per landed file. Given ``dates``, no other day's folder is even listed."""
-    folders = [folder] if dates is None else _folders_of(spark, folder, dates)
-    reader = spark.read.schema(ddl(_FILE_COLUMNS)).format("binaryFile")
-    found = no_rows(spark, _FILE_COLUMNS)
-    if folders:
-        with many_folders(spark):
-            found = _in_few_tasks(reader.load(folders, basePath=folder, pathGlobFilter="*@*.json"))
-    return found.select(
-        F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("payload_id"),
-        _tenant_of_file(),
-        "load_date",
-        "feed",
-        F.col("content").cast("string").alias("body"),
+    """Every landed response's ``file``, ``size`` and ``modified``, and what its name says.
+
+    Given ``dates``, no other day's folder is even listed, except for the catalog, which has none.
+    """
+    if dates is None:
+        found = list_files(spark, folder, levels=2)
+    else:
+        daily = [feed for feed in FEED_FIELDS if feed != "catalog"]
+        days = (f"feed={feed}/load_date={day}" for feed in daily for day in dates)
+        found = list_files(spark, folder, ["feed=catalog", *days], levels=0)
+    named = found.select(
+        "*",
+        F.regexp_extract("file", _RESPONSE, 3).try_cast("bigint").alias("payload_id"),
+        _decoded(_RESPONSE, 4).alias("tenant"),
+        iso_date(F.regexp_extract("file", _RESPONSE, 2)).alias("load_date"),
+        _decoded(_RESPONSE, 1).alias("feed"),
     )
+    return named.filter("load_date IS NOT NULL")
+
+
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The payloads of all landed files of known feeds; a very long one comes in pieces."""
+    listed = list_responses(spark, folder)
+    return read_bodies(listed.filter(F.col("feed").isin(*FEED_FIELDS)), folder)
 
 
 def land_workbooks(uploads: DataFrame, folder: str) -> None:
     """Write each account's workbook to a file, keeping the case of its extension."""
-    extension = F.regexp_substr("file_name", F.lit(r"(?i)xlsx\z"))
-    name = _file_name(F.lit("uploads"), F.lit("costs"), F.coalesce(extension, F.lit("xlsx")))
-    write_files(spread(uploads).select(name, _at_least_one_byte(F.col("content"))), folder)
+    extension = F.coalesce(F.regexp_substr("file_name", F.lit(r"(?i)xlsx\z")), F.lit("xlsx"))
+    name = F.format_string("uploads/costs@%s.%s", _encoded("tenant"), extension).alias("name")
+    write_files(spread(uploads).select(name, F.expr("coalesce(content, X'') AS content")), folder)
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``tenant`` and ``content`` of every landed workbook."""
-    found = spark.read.load(
-        folder, format="binaryFile", pathGlobFilter="*@*.[xX][lL][sS][xX]", recursiveFileLookup=True
-    )
-    return _in_few_tasks(found).select(_tenant_of_file(), "content")
+def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed workbook's ``file``, ``size``, ``modified`` and ``tenant``."""
+    found = list_files(spark, folder, levels=0).filter(F.col("file").rlike(_WORKBOOK))
+    return found.withColumn("tenant", _decoded(_WORKBOOK, 1))
+
+
+def read_workbooks(listed: DataFrame, folder: str) -> DataFrame:
+    """The ``file``, ``tenant`` and ``content`` of these workbooks."""
+    ranges = materialize(listed.selectExpr("file", "tenant", "0L AS start", "size AS stop"))
+    return read_ranges(ranges, folder).drop("start", "stop")

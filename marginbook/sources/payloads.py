@@ -1,4 +1,7 @@
-"""Saved JSON responses: judging them and parsing them into typed rows, all inside the JVM."""
+"""Saved JSON responses: judging them and parsing them into typed rows, all inside the JVM.
+
+A very long body may come as several rows, the pieces of :mod:`marginbook.sources.json_pieces`.
+"""
 
 from dataclasses import dataclass
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions import json_text
 from marginbook.functions.json_text import MARK
-from marginbook.functions.numbers import ratio
+from marginbook.functions.numbers import ratio, totals
 from marginbook.functions.text import read_as
 from marginbook.operators.relational import lookup
 from marginbook.schemas import DAY, MONEY, SETTLEMENT_FIELDS
@@ -57,6 +60,11 @@ def _records_text(marked_body: Column) -> Column:
     return F.when(F.col("feed") == "catalog", F.coalesce(cards, F.lit("[]"))).otherwise(marked_body)
 
 
+def _first_record(payloads: DataFrame) -> Column:
+    """Where a piece's records begin among those of its body; null for a whole body."""
+    return F.expr("first_record" if "first_record" in payloads.columns else "CAST(NULL AS bigint)")
+
+
 def judge(payloads: DataFrame) -> DataFrame:
     """Add each payload's ``verdict`` and ``n_records``. No body can make this fail.
 
@@ -70,6 +78,7 @@ def judge(payloads: DataFrame) -> DataFrame:
     n_found = F.col("n_found")
     verdict = (
         F.when(json_text.is_blank(body), "empty")
+        .when(_first_record(payloads).isNotNull() & json_text.is_empty_array(body), "malformed")
         .when((is_page | n_found.isNull()) & ~json_text.is_one_value(body), "malformed")
         .when(n_found.isNull() | (is_page & ~json_text.opens_with(body, "{")), "wrong_shape")
         .when(n_found == 0, "empty")
@@ -85,10 +94,33 @@ def judge(payloads: DataFrame) -> DataFrame:
     )
 
 
+def verdict_of_pieces() -> Column:
+    """The aggregate that gives a body the worst ``verdict`` of its pieces."""
+    return F.expr("max_by(verdict, array_position(array('wrong_shape', 'malformed'), verdict))")
+
+
+def with_whole_verdicts(judged: DataFrame) -> DataFrame:
+    """Give the pieces among judged rows, which are read twice, the verdict of their ``file``."""
+    pieces = judged.filter(_first_record(judged).isNotNull())
+    if pieces.select("verdict").isEmpty():
+        return judged
+    wholes = materialize(pieces.groupBy("file").agg(verdict_of_pieces().alias("of_whole")))
+    found = lookup(judged, wholes, ["file"], "left")
+    n_records = F.expr("if(of_whole != 'ok', 0, n_records)")
+    settled = {"verdict": F.coalesce("of_whole", "verdict"), "n_records": n_records}
+    return found.withColumns(settled).drop("of_whole")
+
+
+def judge_once(responses: DataFrame) -> DataFrame:
+    """Judge files of known feeds and keep them by feed, so that each parser reads only its own."""
+    return with_whole_verdicts(materialize(judge(responses), "feed"))
+
+
 def rejected(judged: DataFrame) -> DataFrame:
-    """The unusable bodies, unchanged, with their verdicts."""
-    unusable = F.col("verdict").isin(*REJECTED_VERDICTS)
-    return judged.filter(unusable).select(*PAYLOAD, "verdict", "body")
+    """The unusable bodies, unchanged, with their verdicts. One in pieces is only named."""
+    first, unusable = _first_record(judged), F.col("verdict").isin(*REJECTED_VERDICTS)
+    once = judged.filter(unusable & (F.coalesce(first, F.lit(0)) == 0))
+    return once.select(*PAYLOAD, "verdict", F.when(first.isNull(), F.col("body")).alias("body"))
 
 
 def completeness(judged: DataFrame) -> DataFrame:
@@ -102,9 +134,10 @@ def completeness(judged: DataFrame) -> DataFrame:
         records, lambda record: F.size(F.array_except("required", F.map_keys(record))) > 0
     )
     n_incomplete = F.when(F.col("verdict") == "ok", F.size(incomplete)).otherwise(0)
-    return judged.withColumn("required", F.coalesce(*keys_by_feed)).select(
-        *PAYLOAD, "verdict", "n_records", n_incomplete.cast("bigint").alias("n_incomplete")
+    counted = judged.withColumn("required", F.coalesce(*keys_by_feed)).select(
+        *PAYLOAD, "verdict", "n_records", n_incomplete.alias("n_incomplete")
     )
+    return counted.groupBy(*PAYLOAD, "verdict").agg(*totals("n_records", "n_incomplete"))
 
 
 def _typed(record: str, fields: list[Field]) -> list[Column]:
@@ -119,7 +152,19 @@ def _typed(record: str, fields: list[Field]) -> list[Column]:
     return columns
 
 
-def _flatten_ad_stats(campaigns: DataFrame) -> DataFrame:
+def any_record_has(feed: str, column: str) -> Column:
+    """Whether a judged payload is a good one of this feed, with a usable value for the column."""
+    (field,) = (field for field in FEED_FIELDS[feed] if field.column == column)
+    listing = _records_text(json_text.mark_scalars(F.col("body")))
+    records = json_text.parse(listing, f"array<{json_text.marked_struct([field.key])}>")
+
+    def is_usable(record: Column) -> Column:
+        return read_as(json_text.scalar_text(record[MARK + field.key]), field.kind).isNotNull()
+
+    return (F.col("feed") == feed) & (F.col("verdict") == "ok") & F.exists(records, is_usable)
+
+
+def _flatten_ad_stats(campaigns: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Unnest one level at a time, so that a broken level never affects its siblings."""
 
     def elements(parent: str, name: str) -> Column:
@@ -133,7 +178,7 @@ def _flatten_ad_stats(campaigns: DataFrame) -> DataFrame:
         .select("*", elements("app", "nms").alias("nm_pos", "nm"))
         .filter(F.col("nm").startswith("{"))
         .withColumn("product", json_text.parse("nm", schema))
-        .select(*positions, *DAY, "advert_id", *_typed("product", AD_PRODUCT_FIELDS))
+        .select(*positions, *DAY, *keep, "advert_id", *_typed("product", AD_PRODUCT_FIELDS))
     )
 
 
@@ -146,12 +191,14 @@ def parse(judged: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame
     listing = _records_text(json_text.mark_scalars(F.col("body")))
     schema = f"array<{json_text.marked_struct(field.key for field in fields)}>"
     records = F.posexplode(json_text.parse(listing, schema)).alias("record_no", "record")
+    n_earlier = F.coalesce(_first_record(judged), F.lit(0)).cast("int").alias("n_earlier")
+    record_no = F.expr("n_earlier + record_no AS record_no")
     rows = (
         judged.filter((F.col("feed") == feed) & (F.col("verdict") == "ok"))
-        .select("payload_id", *DAY, *keep, records)
-        .select("payload_id", "record_no", *DAY, *keep, *_typed("record", fields))
+        .select("payload_id", *DAY, *keep, n_earlier, records)
+        .select("payload_id", record_no, *DAY, *keep, *_typed("record", fields))
     )
-    return _flatten_ad_stats(rows) if feed == "ad_stats" else rows
+    return _flatten_ad_stats(rows, keep) if feed == "ad_stats" else rows
 
 
 def _last_value_per_key(record: Column) -> Column:

@@ -1,25 +1,39 @@
-"""Writing and moving many files from the executors, which Spark's own writers can't do.
+"""Listing, reading, writing and moving many files from the executors.
 
-Each task's work can be repeated, so a lost executor costs nothing but time.
+Spark's own sources list on one machine, skip files of no bytes and can't start at an offset, and
+its writers can't name a file. Each task's work here can be repeated, so a lost executor costs
+nothing but time. A ``file`` is always a path relative to the folder.
 """
 
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from marginbook.sources import files
 
 # The task functions travel with the job, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_Batches = Iterator[pa.RecordBatch]
+# Opening a file costs a task about as much as reading this many bytes.
+FILE_COST_BYTES = 64 << 10
+BYTES_PER_TASK = 32 << 20
+
+_BATCH_BYTES = 1 << 20
+_LISTED = pa.schema({"file": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+
+Batches = Iterator[pa.RecordBatch]
+_Task = Callable[[fs.FileSystem, Batches], Batches]
 
 
 def _open_folder(address: str) -> fs.FileSystem:
@@ -30,41 +44,147 @@ def _open_folder(address: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(path, system)
 
 
-def _write(address: str, batches: _Batches) -> _Batches:
-    folder = _open_folder(address)
-    for batch in batches:
-        for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-            if folder.get_file_info(name).is_file:
-                continue
-            parent = posixpath.dirname(name)
-            folder.create_dir(parent)
-            draft = f"{parent}/.{uuid.uuid4().hex}"
-            with folder.open_output_stream(draft) as stream:
-                stream.write(content.as_buffer())
-            folder.move(draft, name)
-        yield batch.select(["name"])
-
-
-def _publish(address: str, batches: _Batches) -> _Batches:
-    folder = _open_folder(address)
-    for batch in batches:
-        for row in batch.to_pylist():
-            folder.create_dir(row["name"])
-            staged = fs.FileSelector(f"{row['staging']}/{row['name']}", allow_not_found=True)
-            for file in folder.get_file_info(staged):
-                if not file.base_name.startswith("."):
-                    folder.move(file.path, f"{row['name']}/{row['prefix']}{file.base_name}")
-        yield batch.select(["name"])
+def in_folder(task: _Task, rows: DataFrame, folder: str, schema: StructType | str) -> DataFrame:
+    """Pass the rows through a task function that is also handed the folder."""
+    address = files.address(rows.sparkSession, folder)
+    return rows.mapInArrow(lambda batches: task(_open_folder(address), batches), schema)
+
+
+def run_in_folder(
+    task: Callable[[fs.FileSystem, Iterator[dict]], None], rows: DataFrame, folder: str
+) -> None:
+    """Hand the folder, created if need be, and each partition's rows to a task function."""
+
+    def run(opened: fs.FileSystem, batches: Batches) -> Batches:
+        task(opened, (row for batch in batches for row in batch.to_pylist()))
+        yield from ()
+
+    files.make_folder(rows.sparkSession, folder)
+    in_folder(run, rows, folder, "done boolean").write.save(format="noop", mode="append")
+
+
+def open_files(
+    folder: fs.FileSystem, batch: pa.RecordBatch
+) -> Iterator[tuple[int, dict, pa.NativeFile]]:
+    """Each row's index, values and open ``file``. Files that have vanished are passed over."""
+    for index, row in enumerate(batch.to_pylist()):
+        try:
+            source = folder.open_input_file(row["file"])
+        except FileNotFoundError:
+            continue
+        with source:
+            yield index, row, source
 
 
-def _run(task, rows: DataFrame, folder: str) -> None:
-    address = files.make_folder(rows.sparkSession, folder)
-    rows.mapInArrow(partial(task, address), "name string").write.save(format="noop", mode="append")
+def inspect_files(
+    rows: DataFrame, folder: str, inspect: Callable[[pa.NativeFile, dict], dict], added: pa.Schema
+) -> DataFrame:
+    """Add the columns that ``inspect`` gives for each row and its open ``file``."""
+
+    def run(opened: fs.FileSystem, batches: Batches) -> Batches:
+        def extended(batch: pa.RecordBatch, found: dict[int, dict]) -> pa.RecordBatch:
+            new = pa.RecordBatch.from_pylist(list(found.values()), added)
+            old = batch.take(pa.array(found.keys(), pa.int64()))
+            return pa.record_batch(old.columns + new.columns, old.schema.names + added.names)
+
+        for batch in batches:
+            found, n_bytes = {}, 0
+            for index, row, source in open_files(opened, batch):
+                found[index] = values = inspect(source, row)
+                n_bytes += sum(len(value) for value in values.values() if isinstance(value, bytes))
+                if n_bytes >= _BATCH_BYTES:
+                    yield extended(batch, found)
+                    found, n_bytes = {}, 0
+            yield extended(batch, found)
+
+    return in_folder(run, rows, folder, StructType([*rows.schema, *from_arrow_schema(added)]))
+
+
+def _expand(recursive: bool) -> _Task:
+    """A task that puts their entries in place of folders, which are the rows without a size."""
+
+    def run(folder: fs.FileSystem, batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid()).cast(_LISTED)
+            for name in batch["file"].filter(batch["size"].is_null()).to_pylist():
+                selector = fs.FileSelector(name, allow_not_found=True, recursive=recursive)
+                found = [(at.path, at.size, at.mtime_ns) for at in folder.get_file_info(selector)]
+                for first in range(0, len(found), 10_000):
+                    yield pa.record_batch(list(zip(*found[first : first + 10_000])), _LISTED)
+
+    return run
+
+
+def list_files(
+    spark: SparkSession, folder: str, roots: Sequence[str] | None = None, levels: int = 1
+) -> DataFrame:
+    """The ``file``, ``size`` and ``modified`` (in nanoseconds) of everything below a folder.
+
+    Given ``roots``, only those subfolders are listed, and they needn't exist. The subfolders found
+    on each of the first ``levels`` are shared anew among tasks. Files of no bytes are listed; those
+    with a path segment that starts with ``.`` or ``_`` are hidden.
+    """
+    if roots is None and not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    roots, cores = list(roots or [""]), spark.sparkContext.defaultParallelism
+    root = F.lit(roots)[F.col("id").cast("int")].alias("file")
+    unknown = (F.lit(None).cast("bigint").alias(name) for name in ("size", "modified"))
+    entries = spark.range(0, len(roots), 1, min(len(roots), cores)).select(root, *unknown)
+    for level in range(levels + 1):
+        shared = entries.repartition(cores, "file") if level else entries
+        entries = in_folder(_expand(level == levels), shared, folder, from_arrow_schema(_LISTED))
+        entries = entries.filter(~F.col("file").rlike("(^|/)[._]"))
+    return entries.filter("size IS NOT NULL")
+
+
+def share_out(ranges: DataFrame, n_bytes: str = "stop - start") -> DataFrame:
+    """Deal stored byte ranges to as many tasks as their total calls for."""
+    (work,) = ranges.agg(F.expr(f"coalesce(sum({n_bytes} + {FILE_COST_BYTES}), 0)")).first()
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
+    return ranges.repartition(max(min(cores, work // _BATCH_BYTES), work // BYTES_PER_TASK + 1))
+
+
+def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each ``file`` from byte ``start`` to just before ``stop``."""
+
+    def read(source: pa.NativeFile, row: dict) -> dict:
+        start, stop = (min(row[end], source.size()) for end in ("start", "stop"))
+        return {"content": source.read_at(stop - start, start)}
+
+    return inspect_files(share_out(ranges), folder, read, pa.schema({"content": pa.binary()}))
+
+
+def _create(folder: fs.FileSystem, name: str, contents: Iterable[bytes]) -> None:
+    """Write a file that appears whole or not at all, unless it exists."""
+    if folder.get_file_info(name).is_file:
+        return
+    parent = posixpath.dirname(name)
+    folder.create_dir(parent)
+    draft = f"{parent}/.{uuid.uuid4().hex}"
+    with folder.open_output_stream(draft) as stream:
+        stream.writelines(contents)
+    folder.move(draft, name)
 
 
 def write_files(rows: DataFrame, folder: str) -> None:
     """Write each row's binary ``content`` to the file ``<folder>/<name>``, unless it exists."""
-    _run(_write, rows.select("name", "content"), folder)
+
+    def write(opened: fs.FileSystem, own: Iterator[dict]) -> None:
+        for row in own:
+            _create(opened, row["name"], [row["content"]])
+
+    run_in_folder(write, rows.select("name", "content"), folder)
+
+
+def write_lines(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Like :func:`write_files`, for files whose ``content`` comes as many rows, in this order."""
+
+    def write(opened: fs.FileSystem, own: Iterator[dict]) -> None:
+        for name, lines in groupby(own, itemgetter("name")):
+            _create(opened, name, map(itemgetter("content"), lines))
+
+    ordered = rows.repartition("name").sortWithinPartitions("name", *order)
+    run_in_folder(write, ordered.select("name", "content"), folder)
 
 
 def publish_files(rows: DataFrame, folder: str) -> None:
@@ -72,4 +192,13 @@ def publish_files(rows: DataFrame, folder: str) -> None:
 
     Each file's name gets the row's ``prefix``.
     """
-    _run(_publish, rows.select("staging", "name", "prefix"), folder)
+
+    def publish(opened: fs.FileSystem, own: Iterator[dict]) -> None:
+        for row in own:
+            opened.create_dir(row["name"])
+            staged = fs.FileSelector(f"{row['staging']}/{row['name']}", allow_not_found=True)
+            for file in opened.get_file_info(staged):
+                if not file.base_name.startswith("."):
+                    opened.move(file.path, f"{row['name']}/{row['prefix']}{file.base_name}")
+
+    run_in_folder(publish, rows.select("staging", "name", "prefix"), folder)

@@ -37,7 +37,7 @@ def stream_ad_charge_windows(
     output = Output(spark, output_dir)
     windows = charge_windows(read_stream(data_dir, output, "ad_charges"))
     key = ["tenant", "window_start"]
-    return as_doubles(keep_current(windows, output, "ad_charge_windows", key))
+    return as_doubles(keep_current(windows, output, "ad_charge_windows", key, "window_start"))
 
 
 def stream_charged_campaign_spend(
@@ -51,4 +51,4 @@ def stream_charged_campaign_spend(
     campaigns = campaign_days(*read_streams(data_dir, output, "ad_charges", "ad_stats"))
     released = campaigns.filter("advert_id IS NOT NULL AND n_charges > 0 AND n_stats > 0")
     spend = released.select(*CAMPAIGN_DAY, "spend", "n_stats")
-    return as_doubles(keep_current(spend, output, "campaign_spend", CAMPAIGN_DAY))
+    return as_doubles(keep_current(spend, output, "campaign_spend", CAMPAIGN_DAY, "load_date"))

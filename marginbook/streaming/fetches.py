@@ -43,7 +43,7 @@ def stream_day_readiness(
     """
     output = Output(spark, output_dir)
     days = day_readiness(read_stream(data_dir, output, "fetch_log"))
-    return keep_current(days, output, "day_readiness", DAY)
+    return keep_current(days, output, "day_readiness", DAY, "load_date")
 
 
 def bursts(fetch_log: DataFrame) -> DataFrame:
@@ -74,6 +74,7 @@ def join_spans(spans: DataFrame) -> DataFrame:
             F.max("ended_at").alias("ended_at"),
             *totals(*_COUNTS),
         )
+        .withColumn("day", F.col("ended_at").cast("date"))
         .drop("session")
     )
 
@@ -87,7 +88,8 @@ def merge_sessions(sessions: Table, fetch_log: DataFrame, batch: int) -> None:
         F.expr(f"min(fetched_at) - INTERVAL {SESSION_GAP} AS earliest"),
         F.expr(f"max(fetched_at) + INTERVAL {SESSION_GAP} AS latest"),
     )
-    nearby = lookup(sessions.read(), reach, ["tenant"])
+    (first_day,) = reach.agg(F.min("earliest").cast("date")).first()
+    nearby = lookup(sessions.read().filter(F.col("day") >= F.lit(first_day)), reach, ["tenant"])
     nearby = nearby.filter("ended_at >= earliest AND started_at <= latest")
     with materialized(nearby.drop("earliest", "latest")) as reopened:
         sessions.replace(join_spans(stack(reopened, bursts(fetch_log))), reopened, batch)
@@ -102,8 +104,9 @@ def stream_fetch_sessions(
     fetches. Here sessions are stored at once, and a late fetch may extend one or join two.
     """
     output = Output(spark, output_dir)
-    sessions = output.table("fetch_sessions", key=["tenant", "started_at"])
+    layout = {"key": ["day", "tenant", "started_at"], "partition_by": ["day"]}
+    sessions = output.table("fetch_sessions", **layout)
     fetch_log = read_stream(data_dir, output, "fetch_log")
     fetches = fetch_log.select("tenant", "fetched_at", "http_status")
     catch_up(fetches, output, "fetch_sessions", partial(merge_sessions, sessions))
-    return sessions.read()
+    return sessions.read().drop("day")

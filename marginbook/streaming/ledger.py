@@ -1,17 +1,17 @@
 """Streams over the settlement ledger."""
 
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.numbers import as_doubles, totals
 from marginbook.operators.ledger import measure_lines
-from marginbook.operators.relational import lookup, stack
+from marginbook.operators.relational import stack
 from marginbook.schemas import DAY
 from marginbook.session import concurrently
 from marginbook.sources.files import materialized
+from marginbook.sources.id_ranges import in_ranges_of, line_table, with_id_range
 from marginbook.sources.store import Output, Table
 from marginbook.streaming.runner import catch_up, keep_current, read_stream
 
@@ -35,37 +35,25 @@ def stream_ledger_totals(
         *totals("sold_qty", "sales", "realized", "payable", "logistics", "penalties"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    return as_doubles(keep_current(daily, output, "ledger_totals", key))
+    return as_doubles(keep_current(daily, output, "ledger_totals", key, "report_date"))
 
 
 def newest_versions(lines: DataFrame) -> DataFrame:
     """Each line in its newest version, with its number of versions and the time of the first."""
-    versions = lines.distinct().groupBy("rrd_id").agg(
+    versions = lines.distinct().groupBy("id_range", "rrd_id").agg(
         F.max_by(F.struct(*DAY, "landed_at", *_DETAILS), "landed_at").alias("newest"),
         F.min("landed_at").alias("first_landed_at"),
         F.count("*").alias("n_versions"),
     )
     return versions.select("*", "newest.*").select(
-        "rrd_id", *DAY, "landed_at", "first_landed_at", "n_versions", *_DETAILS
+        "rrd_id", *DAY, "landed_at", "first_landed_at", "n_versions", *_DETAILS, "id_range"
     )
 
 
-def _near_ids_of(lines: DataFrame) -> Column:
-    """A condition on ``rrd_id`` that these lines meet and that lets a scan skip most others.
-
-    Ids rise over time. They are covered by one range for each doubling of their distance from the
-    highest, so an old correction adds a narrow range of its own, and there are at most 65.
-    """
-    (highest,) = lines.agg(F.max("rrd_id")).first()
-    distance = F.floor(F.log2(F.lit(highest).cast("double") - F.col("rrd_id") + 1))
-    ranges = lines.groupBy(distance).agg(F.min("rrd_id"), F.max("rrd_id")).collect()
-    return reduce(or_, (F.col("rrd_id").between(*ends) for _, *ends in ranges), F.lit(False))
-
-
 def merge_versions(latest: Table, history: Table, lines: DataFrame, batch: int) -> None:
     """Recompute the lines that a batch names, from the batch and their earlier versions."""
-    earlier = history.read().filter(_near_ids_of(lines)) if history.exists() else lines.limit(0)
-    named = lookup(earlier, lines.select("rrd_id").distinct(), ["rrd_id"], "left_semi")
+    lines = with_id_range(lines, latest)
+    named = in_ranges_of(history.read(), lines) if history.exists() else lines.limit(0)
     with materialized(named.distinct()) as known:
         concurrently(
             lines.sparkSession,
@@ -84,8 +72,7 @@ def stream_latest_lines(
     tables rather than in Spark's state store: the newest lines, and the versions seen so far.
     """
     output = Output(spark, output_dir)
-    latest = output.table("latest_lines", key=["rrd_id"])
-    history = output.table("line_versions", sort_by=["rrd_id"])
+    latest, history = line_table(output, "latest_lines"), line_table(output, "line_versions")
     lines = read_stream(data_dir, output, "ledger_lines").select(*_VERSION, *DAY, *_DETAILS)
     catch_up(lines, output, "latest_lines", partial(merge_versions, latest, history))
-    return as_doubles(latest.read())
+    return as_doubles(latest.read().drop("id_range"))

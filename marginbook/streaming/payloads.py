@@ -31,7 +31,7 @@ def load_batch(tables: Output, responses: DataFrame, batch: int) -> None:
     contents["rejected"] = payloads.rejected
 
     def append(name: str) -> None:
-        tables.table(name).append(contents[name](judged), batch)
+        tables.table(name, partition_by=["load_date"]).append(contents[name](judged), batch)
 
     with cached(judged):
         concurrently(judged.sparkSession, *(partial(append, name) for name in contents))

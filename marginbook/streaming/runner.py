@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginbook.operators.relational import no_rows
 from marginbook.session import concurrently, default_settings
@@ -93,9 +94,15 @@ def catch_up(
         handle(no_rows(output.spark, dict(stream.dtypes)), -1)
 
 
-def keep_current(totals: DataFrame, output: Output, name: str, key: list[str]) -> DataFrame:
-    """Upsert the rows of a streaming aggregate that each batch changes, and read the table back."""
-    spark, table = output.spark, output.table(name, key=key)
+def keep_current(
+    totals: DataFrame, output: Output, name: str, key: list[str], time: str
+) -> DataFrame:
+    """Upsert the rows of a streaming aggregate that each batch changes, and read the table back.
+
+    The table has a folder per ``day`` of the key column ``time``, so a batch rewrites only its own.
+    """
+    spark, table = output.spark, output.table(name, key=["day", *key], partition_by=["day"])
+    totals = totals.withColumn("day", F.col(time).cast("date"))
 
     def upsert(changed: DataFrame, batch: int) -> None:
         if table.has_taken(batch):
@@ -106,4 +113,4 @@ def keep_current(totals: DataFrame, output: Output, name: str, key: list[str]) -
 
     with default_settings(spark, _STATE_SETTINGS):
         catch_up(totals, output, name, upsert)
-    return table.read()
+    return table.read().drop("day")

@@ -104,4 +104,5 @@ def test_landed_files_keep_their_bodies_and_accounts(spark, data_dir, tmp_path):
     landing.land_responses(saved, folder)
     landing.land_responses(saved, folder)
     assert len([path for path in Path(folder).rglob("*") if path.is_file()]) == len(names)
-    assert values(landing.read_responses(spark, folder)) == values(saved.drop("landed_at"))
+    columns = saved.drop("landed_at").columns
+    assert values(landing.read_responses(spark, folder), *columns) == values(saved, *columns)

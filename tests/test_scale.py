@@ -14,7 +14,7 @@ from marginbook.operators.relational import lookup, newest
 from marginbook.operators.running import over_earlier_rows
 from marginbook.plans import reports
 from marginbook.sources.feeds import read_table
-from tests import awkward
+from tests import awkward, worked_example
 from tests.support import (
     assert_matches_sql,
     bag,
@@ -122,6 +122,14 @@ def test_the_report_is_one_distributed_plan_without_python(spark, sample_dir):
     assert daily_scans and all("(load_date#" in scan for scan in daily_scans)
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE, {"spark.sql.adaptive.enabled": "false"}])
+def test_the_report_scans_the_ledger_once(spark, configure, data_dir, settings):
+    configure(settings)
+    inputs = reports.read_profit_inputs(spark, write_tables(data_dir, **worked_example.TABLES))
+    plan = final_plan(profit_and_loss(inputs.on_days(inputs.days)))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*supplier_oper_name", plan)) == 1
+
+
 def test_reading_one_stored_day_skips_the_others(spark, data_dir, output_dir):
     reports.daily_pnl(spark, write_tables(data_dir, **awkward.tables()), output_dir)
     report = stored(spark, output_dir, "daily_pnl")

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from marginbook.session import concurrently
 from marginbook.sources import files
 from marginbook.sources.store import MAX_LAYERS, Output, Table
 from tests.support import bag, values
@@ -106,6 +107,14 @@ def test_a_batch_frees_its_scratch_space(spark):
     assert not files.exists(spark, path)
 
 
+def test_a_scope_frees_what_its_threads_took_and_nothing_else(spark):
+    before = files.scratch_folder(spark)
+    with files.scratch_scope(spark):
+        inside = concurrently(spark, *[lambda: files.scratch_folder(spark)] * 2)
+    folders = [before, *inside, files.scratch_folder(spark)]
+    assert [files.exists(spark, folder) for folder in folders] == [True, False, False, True]
+
+
 def test_misuse_is_refused(spark, table, frame):
     with pytest.raises(FileNotFoundError):
         table.read()
