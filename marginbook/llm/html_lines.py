@@ -19,7 +19,7 @@ _UNSEEN = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 # Start tags that end an open element of one of these kinds.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -36,8 +36,12 @@ _FURNITURE_NAMES = frozenset(
     navigation newsletter notice pagination popup promo related share sidebar social sponsor
     sponsored subscribe""".split()
 )
-# Class names such as "has-sidebar" describe the layout or topic, not the element itself.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*|\S+[-_]with[-_]\S*")
+# Words that say only where or in what shape furniture stands, as in "top-nav" or "comment-list".
+_QUALIFIERS = frozenset(
+    """area articles bar block body bottom box button buttons container form global icons inner item
+    items left link links list main page panel posts primary reader right secondary section site
+    slot stories top unit user widget wrap wrapper""".split()
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -46,30 +50,52 @@ class Line(NamedTuple):
     text: str
 
 
+def _judge_names(attributes: dict[str, str | None], telling: frozenset[str]) -> tuple[bool, bool]:
+    """Whether one of an element's names is wholly that of furniture, and whether a class hints so.
+
+    An id such as "market-share" is often made from a heading, so a part of one hints at nothing.
+    """
+    certain = doubtful = False
+    for key in ("class", "id", "role"):
+        for name in (attributes.get(key) or "").lower().split():
+            words = set(re.findall("[a-z]+", name))
+            if words & telling:
+                certain |= words - telling <= _QUALIFIERS
+                doubtful |= key == "class"
+    return certain, doubtful
+
+
 class _Place(NamedTuple):
-    """An open element, and what it and the elements around it declare."""
+    """An open element, and what it and the elements around it declare.
+
+    An article or main area is not in doubt, or in a form, just because a wrapper of the page is.
+    """
 
     tag: str = ""
     unseen: bool = False
     furniture: bool = False
-    article: bool = False
+    doubtful: bool = False
+    form: bool = False
+    n_articles: int = 0
     main: bool = False
 
     def enter(self, tag: str, attributes: dict[str, str | None]) -> "_Place":
-        names, hidden = [], False
+        in_content, named, doubtful, hidden = self.n_articles or self.main, False, False, False
         if attributes and tag not in ("html", "body"):
-            labels = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-            names = re.findall("[a-z0-9]+", _DESCRIPTIVE_NAME.sub("", labels.lower()))
+            telling = _FURNITURE_NAMES if in_content else _FURNITURE_NAMES | {"header"}
+            named, doubtful = _judge_names(attributes, telling)
             hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         main = tag == "main" or attributes.get("role") == "main"
-        article = tag == "article" or attributes.get("itemprop") == "articleBody"
-        page_header = (tag == "header" or "header" in names) and not (self.article or self.main)
-        furniture = tag in _FURNITURE_TAGS or page_header or not _FURNITURE_NAMES.isdisjoint(names)
+        body = attributes.get("itemprop") == "articleBody"
+        content = main or body or tag == "article"
+        furniture = named or tag in _FURNITURE_TAGS or (tag == "header" and not in_content)
         return _Place(
             tag,
             self.unseen or tag in _UNSEEN or bool(hidden),
             (self.furniture or furniture) and not main,
-            self.article or article,
+            (self.doubtful or doubtful) and not content,
+            (self.form or tag == "form") and not content,
+            max(self.n_articles + (tag == "article"), body),
             self.main or main,
         )
 
@@ -125,7 +151,8 @@ class _LineReader(HTMLParser):
 def read_lines(html: str | None) -> list[Line]:
     """A page's visible blocks in order, with references decoded and white space collapsed.
 
-    If the page declares an article, or else a main area, whatever lies outside it is furniture.
+    If the page declares an article, or else a main area, whatever lies outside it is furniture. So
+    is an article within the article, which is a reply, and a form, unless it holds the whole page.
     """
     reader = _LineReader()
     # The reader rejects unknown "<![" sections and very long numeric references; browsers don't.
@@ -133,14 +160,20 @@ def read_lines(html: str | None) -> list[Line]:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    content = [place for place, _ in reader.blocks if not place.furniture]
-    has_article = any(place.article for place in content)
+    all_in_form = all(place.form for place, _ in reader.blocks)
+
+    def is_furniture(place: _Place) -> bool:
+        return place.furniture or (place.form and not all_in_form)
+
+    content = [place for place, _ in reader.blocks if not is_furniture(place)]
+    outermost = min((place.n_articles for place in content if place.n_articles), default=0)
     has_main = any(place.main for place in content)
 
     def role(place: _Place) -> str:
-        if place.article and not place.furniture:
-            return ARTICLE
-        outside = has_article or (has_main and not place.main)
-        return FURNITURE if place.furniture or outside else UNMARKED
+        if is_furniture(place) or place.n_articles != outermost:
+            return FURNITURE
+        if outermost:
+            return UNMARKED if place.doubtful else ARTICLE
+        return FURNITURE if has_main and not place.main else UNMARKED
 
     return [Line(role(place), text) for place, text in reader.blocks]

@@ -3,118 +3,103 @@
 Pages that are close in a site's URL tree come from one template, so the lines that two of them
 share in the same order are the template, and the rest is content.
 
-All pages are sorted by host and path, and that order is cut into even ranges whatever the size of a
-host. A task holds the outlines of its range, 12 bytes a line, and those of the partners that lie in
-other ranges; the texts stream through it. HTML is parsed once and never shuffled; only its
-compressed text lines and their outlines are.
+A first pass reduces pages to outlines of eight bytes a line, which are paired (see
+:mod:`marginbook.llm.page_pairs`) and aligned. A second pass reads the lines again and deletes the
+shared ones. HTML is never shuffled or stored, and the compressed text is shuffled once.
 """
 
+import os
 import zlib
-from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
 
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marginbook.llm.alignment import common_subsequence
-from marginbook.llm.html_lines import ARTICLE, FURNITURE, Line, read_lines
-from marginbook.llm.page_pairs import (
-    Outline,
-    PageOrder,
-    lines_of,
-    pack_lines,
-    partners_in_other_ranges,
-)
-from marginbook.llm.tasks import pieces, share, shuffle_partitions
-
-# A row has either a page's outline or its lines.
-_PARSED = pa.schema(
-    {
-        "part": pa.int32(),
-        "place": pa.string(),
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "outline": pa.binary(),
-        "lines": pa.binary(),
-    }
-)
-_EXTRACTED = pa.schema(
-    {
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "text": pa.string(),
-        "neighbour_id": pa.int64(),
-        "n_lines": pa.int64(),
-        "n_shared_lines": pa.int64(),
-    }
-)
-
-
-def _place() -> Column:
-    """A page's sort key: host, path with query, and id. A tab sorts before anything in a URL."""
+from marginbook.llm.html_lines import FURNITURE, UNMARKED, Line, read_lines
+from marginbook.llm.page_pairs import outline_of, pair_pages
+from marginbook.llm.tasks import map_texts
+from marginbook.session import using_settings
+from marginbook.sources.files import materialize
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ROWS_AT_ONCE = 256
+
+
+def _from_html(function: Callable[[str | None], object], kind: pa.DataType) -> Column:
+    def apply(pages: pa.Array) -> pa.Array:
+        return pa.array([function(html) for html in pages.to_pylist()], kind)
+
+    return map_texts(apply, from_arrow_type(kind).simpleString(), "html")
+
+
+def _map_rows(function: Callable[..., tuple], rows: DataFrame, columns: str) -> DataFrame:
+    """Turn each row into one with these columns, unpacking few of an Arrow batch at a time."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(columns)))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_AT_ONCE):
+                found = [function(**row) for row in batch.slice(first, _ROWS_AT_ONCE).to_pylist()]
+                yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
+
+    return rows.mapInArrow(apply, columns)
+
+
+def _located(pages: DataFrame) -> DataFrame:
+    """Add each page's ``host``, its ``path`` with the query, and a ``key`` to its content."""
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "")
     parts = r"^(?:[^:/?#]*:?//)?(?:[^/?#]*@)?([^/?#]*)([^#]*)"
-    host, path = F.lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
-    return F.concat_ws("\t", host, path, "page_id").alias("place")
-
-
-def _ranges(pages: DataFrame, n_parts: int) -> list[tuple[str, str]]:
-    """The first and last place of at most ``n_parts`` even ranges. Reads no HTML."""
-    parts = pages.select("place").repartitionByRange(n_parts, "place")
-    parts = parts.withColumn("part", F.spark_partition_id()).groupBy("part")
-    return sorted(tuple(row[1:]) for row in parts.agg(F.min("place"), F.max("place")).collect())
-
-
-def _parse(
-    ranges: list[tuple[str, str]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Reduce pages to their lines and, if they can be a partner, their outline."""
-    firsts = [first for first, _ in ranges]
-    for batch in batches:
-        for piece in pieces(batch["html"]):
-            rows = []
-            for page in batch[piece].to_pylist():
-                lines = read_lines(page.pop("html"))
-                page["part"] = bisect_right(firsts, page["place"]) - 1
-                joined = "\n".join(role + text for role, text in lines)
-                rows.append({**page, "lines": zlib.compress(joined.encode(), 1)})
-                if lines and not page["place"].startswith("\t"):
-                    rows.append({**page, "outline": pack_lines(line.text for line in lines)})
-            yield pa.RecordBatch.from_pylist(rows, _PARSED)
-
-
-def _outlines(rows: Iterator[Row]) -> list[Outline]:
-    return sorted((row.place, bytes(row.outline), row.page_id) for row in rows if row.outline)
-
-
-def _extract(row: Row, order: PageOrder, max_shared: float, markup: bool) -> tuple:
-    packed = zlib.decompress(row.lines).decode().split("\n")
-    lines = [Line(line[0], line[1:]) for line in packed if line]
-    page = row.place, pack_lines(line.text for line in lines), row.page_id
-    neighbour_id, shared = None, set()
-    if lines and (other := order.partner(page, max_shared)):
-        neighbour_id, shared = other[2], set(common_subsequence(lines_of(page), lines_of(other)))
-    declared = {ARTICLE: True, FURNITURE: False} if markup else {}
-    kept = (line.text for at, line in enumerate(lines) if declared.get(line.role, at not in shared))
-    return row.page_id, row.url, "\n".join(kept), neighbour_id, len(lines), len(shared)
+    return pages.select(F.col("page_id").cast("long"), "url", "html").withColumns(
+        {
+            "host": F.lower(F.regexp_extract(url, parts, 1)),
+            "path": F.regexp_extract(url, parts, 2),
+            "key": F.struct("page_id", F.xxhash64("url", "html").alias("digest")),
+        }
+    )
+
+
+def _outline(html: str | None) -> list[int]:
+    return outline_of(line.text for line in read_lines(html))
+
+
+def _align(key: dict, path: str, outline: list[int], neighbours: list[dict]) -> tuple:
+    """The neighbour with the longer common path, and the page's lines that it shares."""
+    other = max(neighbours, key=lambda other: len(os.path.commonprefix([path, other["path"]])))
+    return key, other["key"]["page_id"], common_subsequence(outline, other["outline"])
+
+
+def _shared_lines(pages: DataFrame, max_shared: float) -> DataFrame:
+    """The ``neighbour_id`` and the numbers of the ``shared`` lines of each paired ``key``."""
+    outline = _from_html(_outline, pa.list_(pa.int64())).alias("outline")
+    outlines = pages.filter("host != ''").select("host", "path", "key", outline).distinct()
+    paired = pair_pages(materialize(outlines).filter("size(outline) > 0"), max_shared)
+    columns = "key struct<page_id long, digest long>, neighbour_id long, shared array<int>"
+    paired = paired.filter("size(neighbours) > 0").drop("host")
+    return materialize(_map_rows(_align, paired, columns))
+
+
+def _pack(markup: bool, html: str | None) -> bytes:
+    """A page's lines, each after its role. Of declared furniture only the place is kept."""
+
+    def spell(line: Line) -> str:
+        role = line.role if markup else UNMARKED
+        return role if role == FURNITURE else role + line.text
+
+    return zlib.compress("\n".join(map(spell, read_lines(html))).encode(), 3)
 
 
 def _subtract(
-    borrowed: Broadcast, max_shared: float, markup: bool, part: int, rows: Iterator[Row]
-) -> Iterator[tuple]:
-    """Compare each page of a range with its partner. The outlines come before all lines."""
-    outlines = list(borrowed.value.get(part, ()))
-    for are_outlines, group in groupby(rows, lambda row: row.lines is None):
-        if are_outlines:
-            outlines += _outlines(group)
-        else:
-            order = PageOrder(outlines)
-            yield from (_extract(row, order, max_shared, markup) for row in group)
+    key: dict, url: str | None, packed: bytes, neighbour_id: int | None, shared: list[int] | None
+) -> tuple:
+    lines = [line for line in zlib.decompress(packed).decode().split("\n") if line]
+    deleted = {at for at in shared or () if lines[at][0] == UNMARKED}
+    kept = (line[1:] for at, line in enumerate(lines) if line != FURNITURE and at not in deleted)
+    return key["page_id"], url, "\n".join(kept), neighbour_id, len(lines), len(shared or ())
 
 
 def extract_main_text(
@@ -122,35 +107,28 @@ def extract_main_text(
 ) -> DataFrame:
     """Turn ``page_id, url, html`` into ``page_id, url, text`` with one block of text per line.
 
-    A page's neighbours are the nearest differing page on each side in its host's path order,
-    however far away. Empty pages, pages with the same path, and copies are passed over. The page is
-    paired with the neighbour that shares the longer path prefix, the earlier on a tie; that is
-    ``neighbour_id``. Of its ``n_lines``, the ``n_shared_lines`` in a longest common subsequence are
-    deleted.
+    In a host's path order, consecutive pages with the same path, or of which one is a copy of the
+    other, form a run of any length. A page is paired with the page just before or after its run:
+    the one that shares the longer path prefix, the earlier on a tie; that is ``neighbour_id``. Of
+    its ``n_lines``, the ``n_shared_lines`` in a longest common subsequence are deleted.
 
-    A copy has more than ``max_shared`` of the page's characters, and either leaves next to no text
-    or shares an article that a third page of the host lacks. A large template alone makes no copy.
+    A copy has the same lines, or over ``max_shared`` of the page's characters and among them an
+    article that another page of the host lacks. What all pages of a host share is their template,
+    however little else they have, so a large template alone makes no copy.
 
     With ``trust_markup``, the outcome is then checked against what the page itself declares: lines
     of an ``<article>`` stay even if shared, and declared menus, adverts, comments and the like go
     even if they differ from page to page.
 
-    Every row gives one row, repeated ones too. Null or empty HTML gives an empty text, and long
-    pages are read whole. A page with no URL or no usable neighbour shares no lines. Other columns
-    are ignored.
+    Every row gives one row, repeated ones too, and an empty table none. Null or empty HTML gives an
+    empty text and is nobody's neighbour, and long pages are read whole. A page with no URL or no
+    usable neighbour shares no lines. Other columns are ignored.
     """
-    pages = pages.select(_place(), F.col("page_id").cast("long"), "url", "html")
-    spark = pages.sparkSession
-    ranges = _ranges(pages, shuffle_partitions(spark))
-    parsed = pages.mapInArrow(partial(_parse, ranges), from_arrow_schema(_PARSED))
-    ordered = parsed.repartitionById(max(len(ranges), 1), "part")
-    # Unlike a DataFrame, an RDD keeps its shuffle between actions, so both passes share one parse.
-    rows = ordered.sortWithinPartitions(F.isnotnull("lines"), "place").rdd
-    outlines = rows.mapPartitionsWithIndex(lambda part, own: [(part, _outlines(own))])
-    outlines.persist(StorageLevel.DISK_ONLY)
-    try:
-        borrowed = share(spark, partners_in_other_ranges(outlines, max_shared))
-    finally:
-        outlines.unpersist()
-    texts = rows.mapPartitionsWithIndex(partial(_subtract, borrowed, max_shared, trust_markup))
-    return spark.createDataFrame(texts, from_arrow_schema(_EXTRACTED))
+    pages = _located(pages)
+    with using_settings(pages.sparkSession, _RELEASE_SHUFFLES):
+        shared = _shared_lines(pages, max_shared)
+    packed = _from_html(partial(_pack, trust_markup), pa.binary()).alias("packed")
+    # Both sides have a row per page, so neither may be broadcast, however small it is on disk.
+    joined = pages.select("key", "url", packed).join(shared.hint("merge"), "key", "left")
+    counts = "neighbour_id long, n_lines long, n_shared_lines long"
+    return _map_rows(_subtract, joined, f"page_id long, url string, text string, {counts}")

@@ -1,209 +1,101 @@
-"""Finding, for every page, the nearest page of its host that has another path and isn't a copy.
+"""Pairing every page with the nearest page of its host that isn't a copy of it.
 
-The search reads outlines, a hash and a length for each line, and goes as far as it must. It passes
-over a whole block of pages at once if the lines common to all of them already make each a copy.
-That keeps long runs of copies cheap, and gives the same partner as trying page after page.
+Pages are put in path order, and each is compared once, with the one before it. Copies and pages
+with the same path form runs, and a page's neighbours are the two pages just outside its run. All of
+that is running aggregates over slices of the order, so neither a large host nor a long run of
+copies ever meets in one task, and the work is linear in the number of pages.
+
+Only outlines take part: a number for each line, which holds its hash and its length.
 """
 
-import os
-import struct
-from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import product
-from operator import and_
+from collections.abc import Iterable
 
-from pyspark import RDD
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-# A page's place (host, path and id, joined by tabs), its packed lines, and its id.
-Outline = tuple[str, bytes, int | None]
-# A host's pages in one range: the range, the first and the last page, and what all of them share.
-_Stretch = tuple[int, tuple[Outline, Outline], Counter]
+from marginbook.operators.relational import lookup
+from marginbook.operators.running import over_earlier_rows
+from marginbook.sources.files import materialize
 
-# Fewer characters than this, such as a date or a visitor count, are next to no text.
-MIN_TEXT = 80
+_LENGTH = (1 << 20) - 1
+_ORDER = ["path", "key"]
 
-_LINE = "<QI"
-_BEFORE, _AFTER = _SIDES = -1, 1
 
+def outline_of(texts: Iterable[str]) -> list[int]:
+    """Each line's hash, with its length in the low bits."""
+    return [xxh3_64_intdigest(t.encode()) >> 1 & ~_LENGTH | min(len(t), _LENGTH) for t in texts]
 
-def pack_lines(texts: Iterable[str]) -> bytes:
-    """The hash and the length of each line."""
-    return b"".join(struct.pack(_LINE, xxh3_64_intdigest(t.encode()), len(t)) for t in texts)
 
+def _lengths(lines: Column) -> Column:
+    return F.transform(lines, lambda line: line.bitwiseAND(_LENGTH))
 
-def lines_of(page: Outline) -> list[tuple[int, int]]:
-    """The hash and the length of each of a page's lines, in order."""
-    return list(struct.iter_unpack(_LINE, page[1]))
 
+def _total(lengths: Column, shortest: Column | int = 0) -> Column:
+    counted = F.filter(lengths, lambda length: length >= shortest)
+    return F.aggregate(counted, F.lit(0).cast("long"), lambda total, length: total + length)
 
-def _host(page: Outline) -> str:
-    return page[0].partition("\t")[0]
 
+def is_copy(page: Column, other: Column, site_wide: Column, max_shared: float) -> Column:
+    """Whether subtracting the other outline would take the page's article and not just a template.
 
-def _characters(page: Outline) -> Counter:
-    """How many characters each distinct line gives the page."""
-    characters = {}
-    for line in lines_of(page):
-        characters[line] = characters.get(line, 0) + line[1]
-    return Counter(characters)
+    That is so if both have the same lines. Otherwise the other must share over ``max_shared`` of
+    the page's characters, and the shared text that some page of the host lacks must outweigh what
+    is left. Lines under half as long as the longest one left are taken for menus and don't count.
+    """
+    shared, left = F.array_intersect(page, other), _lengths(F.array_except(page, other))
 
+    def holds_article(longest: Column) -> Column:
+        return _total(_lengths(F.array_except(shared, site_wide)), longest / 2) > _total(left)
 
-class _Search:
-    """What a page asks of its partner."""
+    same = (F.size(left) == 0) & (F.size(F.array_except(other, page)) == 0)
+    close = _total(_lengths(shared)) > max_shared * _total(_lengths(F.array_distinct(page)))
+    # As the argument of a lambda, the longest length is computed once rather than for every line.
+    longest_left = F.array(F.coalesce(F.array_max(left), F.lit(0)))
+    return same | (close & F.exists(longest_left, holds_article))
 
-    def __init__(self, page: Outline, characters: Counter, most_shared: float):
-        host, self.path = page[0].split("\t")[:2]
-        own = f"{host}\t{self.path}"
-        # The places of the host's other paths. A line break sorts just after a tab.
-        self.places = {_BEFORE: (f"{host}\t", own), _AFTER: (f"{own}\n", f"{host}\n")}
-        self.characters, self.most_shared = characters, most_shared
 
-    def differs_from(self, characters: Counter) -> bool:
-        return (self.characters & characters).total() <= self.most_shared
+def _site_wide_lines(pages: DataFrame) -> DataFrame:
+    """For each host, the lines on all its pages; at most as many as its shortest page has."""
+    lines = pages.select("host", F.explode(F.array_distinct("outline")).alias("line"))
+    sizes = pages.groupBy("host").count()
+    everywhere = sizes.join(lines.groupBy("host", "line").count(), ["host", "count"], "left")
+    return materialize(everywhere.groupBy("host").agg(F.collect_list("line").alias("site_wide")))
 
 
-def _searches(page: Outline, max_shared: float) -> list[_Search]:
-    """Searches for partners that leave ever more of the page, from ``MIN_TEXT`` characters on."""
-    characters, limits, left = _characters(page), [], MIN_TEXT
-    total = characters.total()
-    while total - left > max_shared * total:
-        limits.append(total - left)
-        left *= 2
-    return [_Search(page, characters, limit) for limit in (*limits, max_shared * total)]
+def _run_starts(pages: DataFrame, hosts: DataFrame, max_shared: float) -> DataFrame:
+    """Every page's place. One that starts a run is also its ``first``, after the last's ``end``."""
+    own = pages.withColumn("own", F.struct(*_ORDER, "outline")).drop("outline")
+    with_last = over_earlier_rows(own, ["host"], _ORDER, F.max, "own", "last")
+    compared = lookup(with_last, hosts, ["host"])
+    this, last, site_wide = F.col("own.outline"), F.col("last.outline"), F.col("site_wide")
+    copies = is_copy(this, last, site_wide, max_shared) | is_copy(last, this, site_wide, max_shared)
+    starts = (F.col("last.path") != F.col("path")) & ~copies
+    ends = F.expr("struct(struct(last.path, last.key) AS end, struct(path, key) AS first)")
+    border = materialize(compared.select("host", *_ORDER, F.when(starts, ends).alias("border")))
+    return border.select("host", *_ORDER, "border.*")
 
 
-def _holds_article(page: Counter, neighbour: Counter, third: Counter) -> bool:
-    """Whether the text that a neighbour shares, but a third page doesn't, outweighs what it leaves.
+def pair_pages(pages: DataFrame, max_shared: float) -> DataFrame:
+    """Add to stored, distinct ``host, path, key, outline`` their usable ``neighbours``.
 
-    Lines that are short, also beside those that are left, are taken for menus and don't count.
-    """
-    left, disputed = page - neighbour, (page & neighbour) - third
-    shortest = min(MIN_TEXT, max(length for _, length in left) / 2)
-    return sum(n for (_, length), n in disputed.items() if length >= shortest) > left.total()
-
-
-class PageOrder:
-    """The outlines of pages that have a host and some text, in the order of their places."""
-
-    def __init__(self, pages: Iterable[Outline]):
-        self.pages = sorted(pages)
-        self._blocks: dict[tuple[int, int], Counter] = {}
-
-    def _common(self, start: int, size: int) -> Counter:
-        """What all pages of a block share. Its size is a power of two."""
-        if size == 1 or start >= len(self.pages) - 1:
-            return _characters(self.pages[min(start, len(self.pages) - 1)])
-        if (start, size) not in self._blocks:
-            half = size // 2
-            self._blocks[start, size] = self._common(start, half) & self._common(start + half, half)
-        return self._blocks[start, size]
-
-    def nearest(self, search: _Search, side: int) -> Outline | None:
-        """The first page on one side that the search accepts."""
-        low, high = (bisect_left(self.pages, (place,)) for place in search.places[side])
-        size = 1
-        while low < high:
-            start = low if side == _AFTER else high - size
-            if not search.differs_from(self._common(start, size)):
-                low, high = (low + size, high) if side == _AFTER else (low, high - size)
-                if (low if side == _AFTER else high) % (2 * size) == 0:
-                    size *= 2
-            elif size > 1:
-                size //= 2
-            else:
-                return self.pages[start]
-        return None
-
-    def _neighbour(self, search: _Search) -> Outline | None:
-        """Of the nearest differing page on each side, the one with the longer common path."""
-
-        def common_path(other: Outline) -> int:
-            return len(os.path.commonprefix([search.path, other[0].split("\t")[1]]))
-
-        found = filter(None, (self.nearest(search, side) for side in _SIDES))
-        return max(found, key=common_path, default=None)
-
-    def partner(self, page: Outline, max_shared: float) -> Outline | None:
-        """The nearest page that leaves some text, unless a third one shows it to be a near copy."""
-        searches, partner, found = _searches(page, max_shared), None, None
-        for search in searches:
-            if partner and search.differs_from(found):
-                continue
-            if not (other := self._neighbour(search)):
-                break
-            if not partner or _holds_article(search.characters, found, _characters(other)):
-                partner, found = other, _characters(other)
-        return partner
-
-
-def _outer_stretches(part: int, pages: list[Outline]) -> Iterator[tuple[str, _Stretch]]:
-    """The stretches of a range's first and last host; no other host can go on in another range."""
-    for host in {_host(page) for page in pages[:1] + pages[-1:]}:
-        own = [page for page in pages if _host(page) == host]
-        yield host, (part, (own[0], own[-1]), reduce(and_, map(_characters, own)))
-
-
-def _lenders(search: _Search, side: int, part: int, stretches: list[_Stretch]) -> Iterator[int]:
-    """The ranges on one side that may hold the nearest partner, up to one that surely has one."""
-    low, high = search.places[side]
-    for lender, ends, common in stretches[::side]:
-        others = [page for page in ends if low <= page[0] < high]
-        if lender != part and others and search.differs_from(common):
-            yield lender
-            if any(search.differs_from(_characters(page)) for page in others):
-                return
-
-
-def _open_searches(pages: list[Outline], max_shared: float) -> Iterator[tuple[str, _Search, int]]:
-    """The searches that reach an end of their range, each with its host and side."""
-    order = PageOrder(pages)
-    for page, side in product(order.pages, _SIDES):
-        if _host(page) == _host(order.pages[-1 if side == _AFTER else 0]):
-            for search in reversed(_searches(page, max_shared)):
-                if order.nearest(search, side):
-                    break
-                yield _host(page), search, side
-
-
-def partners_in_other_ranges(ranges: RDD, max_shared: float) -> dict[int, set[Outline]]:
-    """For each pair of a range's number and sorted outlines, the partners that lie outside it.
-
-    Only the ends of each range and the partners found are collected. The outlines that a range has
-    to search go straight to a task of its own, so a run of copies never meets in one task.
+    These are the ``path``, ``key`` and ``outline`` of the pages before and after the page's run, in
+    that order, unless one is a copy of this particular page.
     """
-    by_host = defaultdict(list)
-    for host, stretch in ranges.flatMap(lambda pair: _outer_stretches(*pair)).collect():
-        by_host[host].append(stretch)
-    stretches = ranges.context.broadcast(by_host)
-
-    def ask(part: int, pages: list[Outline]) -> set[tuple[int, str, int]]:
-        hosts = {_host(page) for page in pages[:1] + pages[-1:]}
-        everywhere = {host: reduce(and_, (s[2] for s in stretches.value[host])) for host in hosts}
-        return {
-            (lender, host, part)
-            for host, search, side in _open_searches(pages, max_shared)
-            if search.differs_from(everywhere[host])
-            for lender in _lenders(search, side, part, stretches.value[host])
-        }
-
-    borrowers = defaultdict(set)
-    for lender, host, part in ranges.flatMap(lambda pair: ask(*pair)).collect():
-        borrowers[lender, host].add(part)
-        borrowers[part, host].add(part)
-
-    def lend(lender: int, pages: list[Outline]) -> Iterator[tuple[int, tuple[int, Outline]]]:
-        for page in pages:
-            yield from ((part, (lender, page)) for part in borrowers.get((lender, _host(page)), ()))
-
-    def choose(part: int, pages: Iterable[tuple[int, Outline]]) -> tuple[int, set[Outline]]:
-        lent = PageOrder(page for lender, page in pages if lender != part)
-        searches = _open_searches([page for lender, page in pages if lender == part], max_shared)
-        return part, {lent.nearest(search, side) for _, search, side in searches} - {None}
-
-    if not borrowers:
-        return {}
-    gathered = ranges.flatMap(lambda pair: lend(*pair)).groupByKey(ranges.getNumPartitions())
-    return gathered.map(lambda pair: choose(*pair)).collectAsMap()
+    hosts = _site_wide_lines(pages)
+    places = _run_starts(pages, hosts, max_shared)
+    places = over_earlier_rows(places, ["host"], _ORDER, F.max, "end", "earlier_end")
+    places = places.selectExpr("host", *_ORDER, "first", "coalesce(end, earlier_end).key AS before")
+    backwards = [F.desc(name) for name in _ORDER]
+    places = over_earlier_rows(places, ["host"], backwards, F.min, "first", "next")
+    paired = pages.join(places.selectExpr("key", "before", "next.key AS after"), "key")
+    for side in ("before", "after"):
+        others = pages.selectExpr(f"key AS {side}", f"struct(path, key, outline) AS page_{side}")
+        paired = lookup(paired, others, [side], "left")
+
+    def is_usable(other: Column) -> Column:
+        copied = is_copy(F.col("outline"), other["outline"], F.col("site_wide"), max_shared)
+        return other.isNotNull() & ~copied
+
+    neighbours = F.filter(F.array("page_before", "page_after"), is_usable).alias("neighbours")
+    return lookup(paired, hosts, ["host"]).select(*pages.columns, neighbours)

@@ -1,12 +1,13 @@
 import os
 import random
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marginbook.llm import alignment
-from marginbook.llm.html_lines import FURNITURE, read_lines
+from marginbook.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, read_lines
 from marginbook.llm.page_diff import extract_main_text
 from tests.llm.corpus import documents, prose, unordered
 
@@ -57,13 +58,26 @@ def test_alignment_is_a_longest_common_subsequence(strip, left, right):
         ("<ul><li class=ad>buy<li>item</ul></div></p>", ["item"]),
         ("<![odd]>a&#" + "9" * 5000 + ";", ["a�"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<div class=content-sidebar-wrap><article>story</article><p class=sidebar>s", ["story"]),
+        ("<article class='post comments-open'>story<p class=comment-list>no", ["story"]),
+        ("<form><nav>m</nav><p>story</form>", ["story"]),
+        ("skip<form><p>out<article>story<form>reply</form></article></form>", ["story"]),
+        ("<article><p id=social-impact>a<p id=related-work>b<p id=market-share>c", list("abc")),
+        ("<article>story<article>reply</article>end</article>", ["story", "end"]),
+        ("<article><article><p itemprop=articleBody>story</article></article>", ["story"]),
+        ("<aside><article>teaser</article></aside><div class=site-header>h</div>story", ["story"]),
     ],
-    ids=range(10),
+    ids=range(18),
 )
 def test_blocks_and_declared_furniture(html, expected):
     assert content(html) == expected
 
 
+def test_doubtful_parts_of_an_article_are_left_to_differencing():
+    lines = read_lines("<article>story<p class=share-price>up 3%<p class=share-buttons>mail")
+    assert [line.role for line in lines] == [ARTICLE, UNMARKED, FURNITURE]
+
+
 @pytest.mark.parametrize("n_ranges", ["1", "7"])
 def test_each_section_loses_its_own_template(spark, configure, n_ranges):
     configure({"spark.sql.shuffle.partitions": n_ranges})
@@ -102,7 +116,7 @@ def test_every_page_of_a_long_run_finds_the_page_beyond_it(spark, configure, n_r
 
 
 @pytest.mark.parametrize("n_ranges", ["1", "23"])
-def test_partners_equal_those_found_by_trying_every_page(spark, configure, n_ranges):
+def test_partners_and_texts_equal_those_of_walking_the_host(spark, configure, n_ranges):
     configure({"spark.sql.shuffle.partitions": n_ranges})
     chooser, pages = random.Random(5), []
     for n in range(100, 500):
@@ -113,20 +127,57 @@ def test_partners_equal_those_found_by_trying_every_page(spark, configure, n_ran
         pages.append((chooser.choice("aaab"), f"/{int(chooser.paretovariate(0.5))}", n, lines))
     pages.sort()
 
-    def partner(at):
-        host, path, _, lines = pages[at]
+    def partners(site):
+        everywhere = set.intersection(*(set(page[3]) for page in site))
+
+        def copied(page, other):
+            own, shared = set(page[3]), set(page[3]) & set(other[3])
+            article = len(shared - everywhere) > len(own - shared)
+            return own == set(other[3]) or (len(shared) > 0.9 * len(own) and article)
+
+        def beyond_run(walk):
+            steps = ((a, b) for a, b in pairwise(walk) if a[1] != b[1])
+            return next((b for a, b in steps if not (copied(a, b) or copied(b, a))), None)
 
-        def usable(other):
-            differs = len(set(lines) & set(other[3])) <= 0.9 * len(lines)
-            return lines and other[3] and other[0] == host and other[1] != path and differs
+        for at, page in enumerate(site):
+            sides = filter(None, map(beyond_run, [site[at::-1], site[at:]]))
+            near = [other for other in sides if not copied(page, other)]
+            near.sort(key=lambda other: -len(os.path.commonprefix([page[1], other[1]])))
+            yield from ((page[2], other) for other in near[:1])
 
-        sides = (next(filter(usable, side), None) for side in (pages[:at][::-1], pages[at:]))
-        near = sorted(filter(None, sides), key=lambda o: -len(os.path.commonprefix([path, o[1]])))
-        return near[0][2] if near else None
+    sites = ([page for page in pages if page[0] == host and page[3]] for host in "ab")
+    partner = dict(pair for site in sites for pair in partners(site))
+
+    def expected(n, lines):
+        """Lines are distinct and in one order here, so all shared ones are in the subsequence."""
+        _, _, other_id, others = partner.get(n, (None, None, None, []))
+        return n, other_id, "\n".join(line for line in lines if line not in others)
 
     rows = [(n, f"{host}.example{path}", "<p>".join(lines)) for host, path, n, lines in pages]
-    found = extract_main_text(documents(spark, rows, PAGES)).select("page_id", "neighbour_id")
-    assert dict(found.collect()) == {page[2]: partner(at) for at, page in enumerate(pages)}
+    found = extract_main_text(documents(spark, rows, PAGES))
+    found = found.select("page_id", "neighbour_id", "text").collect()
+    assert unordered(found) == unordered(expected(*page[2:]) for page in pages)
+    assert len(partner) > 300
+
+
+def test_the_length_of_an_article_does_not_matter(spark):
+    menu = [f"Department {n:03}" for n in range(200)]
+    stories = [(length, letter * length) for length in (1, 79, 80, 5000) for letter in "xyz"]
+    rows = [
+        (n, f"{length}.example/{n}", bare_page("news", *menu, story))
+        for n, (length, story) in enumerate(stories)
+    ]
+    found = sorted(extract_main_text(documents(spark, rows, PAGES)).collect())
+    assert [row.text for row in found] == [story for _, story in stories]
+
+
+def test_thousands_of_copies_that_each_change_another_line_keep_their_text(spark):
+    story = [prose(n, 4) for n in range(60)]
+    texts = [[*story[: n % 60], f"edit {n}", *story[n % 60 + 1 :]] for n in range(4000)]
+    texts.append(["another story"])
+    rows = [(n, f"a.example/{n:04}", bare_page("news", *own)) for n, own in enumerate(texts)]
+    found = sorted(extract_main_text(documents(spark, rows, PAGES)).collect())
+    assert [row.text for row in found] == ["\n".join(own) for own in texts]
 
 
 @pytest.mark.parametrize("n_ranges", ["1", "7"])
