@@ -92,13 +92,19 @@ def _runs(stretches: DataFrame) -> DataFrame:
     """The votes of each run of a stretch's diagonals, ``low`` to ``high``, that may be one span.
 
     Edits move words by the drift at most, forward or back, so a run is at most twice that wide.
+    Votes that repeat a few places of the template, however often, are turned away first.
     """
+
+    def enough(diagonals: str) -> str:
+        n_places = f"size(array_distinct(flatten({diagonals}.votes).offset))"
+        return f"{n_places} * template.width / template.n_words >= template.min_score"
+
     onward = """transform(diagonals, (d, at) -> filter(
         slice(diagonals, at + 1, least(2 * template.drift + 1, size(diagonals))),
         later -> later.diagonal - d.diagonal <= 2 * template.drift))"""
-    starts = stretches.withColumn("onward", F.explode(F.expr(onward)))
-    enough = "size(flatten(onward.votes)) * template.width / template.n_words >= template.min_score"
-    runs = starts.filter(enough).withColumn("n", F.explode(F.expr("sequence(1, size(onward))")))
+    starts = stretches.filter(enough("diagonals")).withColumn("onward", F.explode(F.expr(onward)))
+    ends = F.explode(F.expr("sequence(1, size(onward))"))
+    runs = starts.filter(enough("onward")).withColumn("n", ends)
     return runs.selectExpr(
         "key",
         "template",
@@ -142,13 +148,14 @@ def _best_runs(verified: DataFrame) -> DataFrame:
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Turn ``doc_id, text`` into ``doc_id, n_words, spans``: every place where a template stands.
 
-    Spans are in text order. Each has its ``first_word`` (from 0), ``n_words``, the ``template``'s
-    index, its ``label``, and a ``score``: the matched share of the template or of the span,
-    whichever is longer. Words are runs of ASCII letters, digits and non-ASCII characters; A-Z count
-    as a-z.
+    Spans are ordered by start, length and template. Of overlapping matches of one template the best
+    is kept, on a tie the shorter and then the earlier. Each has its ``first_word`` (from 0),
+    ``n_words``, the ``template``'s index, its ``label``, and a ``score``: the matched share of the
+    template or of the span, whichever is longer. Words are runs of ASCII letters, digits and
+    non-ASCII characters; A-Z count as a-z.
 
-    Every row gives one row, whether its id is null or repeated. Null and empty texts have no words
-    and no spans, long texts are read whole, and other columns are ignored.
+    Every row gives one row, whether its id is null or repeated, and an empty table none. Null and
+    empty texts have no words and no spans, long ones are read whole, and other columns are ignored.
     """
     number = F.col("template.number").alias("template")
     span = F.struct("first_word", "n_words", number, "template.label", "score")

@@ -1,7 +1,9 @@
 import random
+from itertools import combinations_with_replacement, product
 
 import pytest
 
+from marginbook.llm import licenses
 from marginbook.llm.license_templates import NAMES, NOTICES, PASSAGES, Template
 from marginbook.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, prose, unordered, words_of
@@ -55,6 +57,37 @@ def test_only_the_score_limits_the_length_of_an_edit(spark):
     assert grant_spans(spark, shorter) == [[(0, n, n / 67)] for n in range(66, 46, -1)] + [[]]
 
 
+def test_scores_of_random_edits_equal_brute_force(spark):
+    """A word counts if it stands in three consecutive words of the template. Try every band."""
+    (grant,) = (words_of(template.text) for template in PASSAGES if template.label == "mit")
+    chooser, texts, expected = random.Random(8), [], []
+
+    def span(equal):
+        matched, places = ({n + step for n in side for step in range(3)} for side in zip(*equal))
+        length = max(matched) - min(matched) + 1
+        return min(matched), length, min(len(matched), len(places)) / max(length, len(grant))
+
+    for _ in range(80):
+        words = list(grant)
+        for _ in range(chooser.randrange(16)):
+            at = chooser.randrange(len(words))
+            words[at : at + chooser.randrange(4)] = ["edit"] * chooser.randrange(4)
+        pairs = product(range(len(words) - 2), range(len(grant) - 2))
+        equal = [(n, at) for n, at in pairs if words[n : n + 3] == grant[at : at + 3]]
+        bands = combinations_with_replacement(sorted({n - at for n, at in equal}), 2)
+        spans = (span([(n, at) for n, at in equal if low <= n - at <= high]) for low, high in bands)
+        best = min(spans, key=lambda found: (-found[2], found[1], found[0]))
+        texts.append(words)
+        expected.append([best] * (best[2] >= 0.7))
+    assert grant_spans(spark, texts) == expected and 5 < expected.count([]) < 60
+
+
+def test_a_phrase_repeated_without_end_is_never_verified(spark):
+    docs = documents(spark, [(1, "permission is hereby granted " * 20_000)])
+    stretches = licenses._merge_diagonals(licenses._votes(docs, PASSAGES))
+    assert licenses._runs(stretches).isEmpty()
+
+
 def test_stray_phrases_beside_a_passage_leave_its_span_alone(spark):
     (grant,) = (words_of(template.text) for template in PASSAGES if template.label == "mit")
     strays = (prose(0, 15).split() + grant[-3:]) * 2
