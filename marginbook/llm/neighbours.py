@@ -1,8 +1,13 @@
 """Approximate nearest neighbours by cosine, over any number of vectors.
 
-Vectors are dealt by id into shards of bounded size, so that copies of one vector spread evenly.
-Queries are dealt into blocks of bounded size. A task indexes one shard and answers one block (see
-:mod:`marginbook.llm.projection_index`), and the best answers over all shards are kept.
+All vectors share one Gaussian projection and one kd-tree. The top of the tree is fitted on a sample
+and divides them into regions; the rest of it is built where a region is searched (see
+:mod:`marginbook.llm.projection_index`). A region that is too large, as many copies of one vector
+make it, is dealt by id into several shards.
+
+A query first searches a shard of its own region, which gives its stopping test a radius. It then
+visits only the regions whose bounding boxes lie within that radius. A shard is copied only if its
+visitors are too many for one task.
 """
 
 import numpy as np
@@ -10,30 +15,108 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.llm.projection_index import ProjectionIndex, chi_square_quantile
-from marginbook.operators.relational import newest
-
+from marginbook.llm.projection_index import (
+    ProjectionIndex,
+    TreeTop,
+    chi_square_quantile,
+    project,
+    stopping_radius,
+)
+from marginbook.llm.tasks import share
+from marginbook.operators.relational import lookup, newest, stack
+from marginbook.sources.files import materialize
+
+# The top of the tree has at most so many levels, and is fitted on so many vectors per region.
+MAX_LEVELS = 14
+SAMPLE_PER_REGION = 32
+
+_SHARD = ["dimension", "region", "salt"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
+    values = pa.chunked_array(lists).combine_chunks().flatten().to_numpy()
+    return values.astype(np.float64).reshape(len(lists), width)
+
+
+def _projected(vectors: DataFrame, n_projections: int, seed: int) -> DataFrame:
+    """The usable vectors, each id once, with their ``dimension`` and projected ``point``."""
+
+    def points(embeddings: pa.Array) -> pa.Array:
+        lengths = embeddings.value_lengths().to_numpy()
+        found = np.empty((len(lengths), n_projections))
+        for rows in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
+            found[rows] = project(_matrix(embeddings.take(rows)), n_projections, seed)
+        return pa.array(list(found), pa.list_(pa.float64()))
+
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     rows = rows.filter(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    return newest(rows, ["vec_id"], ["embedding"]).withColumn("dimension", F.size("embedding"))
+    rows = newest(rows, ["vec_id"], ["embedding"]).withColumn("dimension", F.size("embedding"))
+    return materialize(rows.withColumn("point", F.arrow_udf(points, "array<double>")("embedding")))
+
+
+def _with_region(rows: DataFrame, top: TreeTop) -> DataFrame:
+    def regions(points: pa.Array) -> pa.Array:
+        return pa.array(top.regions(_matrix(points)))
+
+    return rows.withColumn("region", F.arrow_udf(regions, "long")("point"))
+
+
+def _boxes(vectors: DataFrame, n_projections: int, shard_rows: int) -> DataFrame:
+    """Each region's ``n_shards`` and the corners ``low`` and ``high`` of its bounding box."""
+    axes = [F.col("point")[axis] for axis in range(n_projections)]
+    corners = F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")
+    n_shards = F.ceil(F.count("*") / shard_rows).alias("n_shards")
+    return materialize(vectors.groupBy("region").agg(n_shards, *corners))
 
 
-def _one_of(n_groups: int) -> Column:
-    return F.pmod(F.hash("vec_id", "dimension"), F.lit(n_groups))
+def _regions_in_reach(boxes: DataFrame, n_projections: int, stretch: float) -> Column:
+    """The regions that the stopping test leaves to a query whose k-th best score is ``floor``."""
+    table = boxes.toArrow()
+    corners = (_matrix(table[name], n_projections) for name in ("low", "high"))
+    shared = share(boxes.sparkSession, (table["region"].to_numpy(), *corners))
 
+    def reach(points: pa.Array, floors: pa.Array) -> pa.Array:
+        (regions, lows, highs), radii = shared.value, stopping_radius(floors.to_numpy(), stretch)
+        gaps = (((np.clip(point, lows, highs) - point) ** 2).sum(1) for point in _matrix(points))
+        found = [regions[gap <= radius] for gap, radius in zip(gaps, radii)]
+        return pa.array(found, pa.list_(pa.int64()))
 
-def _each_of(n_groups: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))
+    return F.arrow_udf(reach, "array<long>")("point", "floor")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return values.astype(np.float64).reshape(len(rows), -1)
+def _search(settings: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
+    if not (len(shard) and len(block)):
+        return _FOUND.empty_table()
+    k, stretch, n_projections, seed = settings
+    shard, query_ids = shard.sort_by("vec_id"), block["vec_id"].to_numpy()
+    vectors = _matrix(shard["embedding"])
+    index = ProjectionIndex(shard["vec_id"].to_numpy(), vectors, n_projections, seed)
+    queries = zip(query_ids, _matrix(block["embedding"]), block["floor"].to_numpy())
+    ids, scores = zip(*(index.search(*query, k, stretch, floor) for *query, floor in queries))
+    asked = np.repeat(query_ids, list(map(len, ids)))
+    return pa.table([asked, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+
+
+def _visit(shards: DataFrame, visits: DataFrame, block_rows: int, settings: tuple) -> DataFrame:
+    """Search each shard for the queries that visit it, about ``block_rows`` at most to a task."""
+    loads = visits.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    loads, columns = materialize(loads), [*_SHARD, "vec_id", "embedding"]
+    each, one = "explode(sequence(1, n_blocks)) block", "pmod(xxhash64(vec_id), n_blocks) + 1 block"
+    copies = lookup(shards, loads, _SHARD).selectExpr(*columns, each)
+    blocks = lookup(visits, loads, _SHARD).selectExpr(*columns, "floor", one)
+
+    def search(shard: pa.Table, queries: pa.Table) -> pa.Table:
+        return _search(settings, shard, queries)
+
+    cells = copies.groupBy(*_SHARD, "block").cogroup(blocks.groupBy(*_SHARD, "block"))
+    return cells.applyInArrow(search, "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(f"rank <= {k}")
 
 
 def nearest_neighbours(
@@ -55,31 +138,33 @@ def nearest_neighbours(
 
     Rows with a null id, or whose vector is null, empty, zero or has a null or non-finite component,
     take no part. A repeated id counts once, with its greatest vector. Vectors are compared only
-    with those of the same length.
+    with those of the same length. If either table is empty, so is the result.
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k must be positive, and confidence between 0 and 1")
     stretch = chi_square_quantile(confidence, n_projections)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return _FOUND.empty_table()
-        shard = shard.sort_by("vec_id")
-        own_seed = seed + shard["shard"][0].as_py()
-        index = ProjectionIndex(shard["vec_id"].to_numpy(), _matrix(shard), n_projections, own_seed)
-        query_ids = block["vec_id"].to_numpy()
-        found = (index.search(*query, k, stretch) for query in zip(query_ids, _matrix(block)))
-        ids, scores = zip(*found)
-        asked = np.repeat(query_ids, list(map(len, ids)))
-        return pa.table([asked, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
-
-    n_shards, n_blocks = vectors.count() // shard_rows + 1, queries.count() // block_rows + 1
-    shards = _usable(vectors).withColumn("shard", _one_of(n_shards))
-    blocks = _usable(queries).withColumn("block", _one_of(n_blocks))
-    cell = "dimension", "shard", "block"
-    shards = shards.withColumn("block", _each_of(n_blocks)).groupBy(*cell)
-    blocks = blocks.withColumn("shard", _each_of(n_shards)).groupBy(*cell)
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.filter(F.col("rank") <= k)
+    vectors, queries = (_projected(rows, n_projections, seed) for rows in (vectors, queries))
+    # Regions come out uneven, so they aim at no more than half a shard.
+    n_levels = min((2 * vectors.count() // shard_rows).bit_length(), MAX_LEVELS)
+    sample = vectors.select("vec_id", "point").orderBy(F.xxhash64("vec_id"))
+    sample = sample.limit(SAMPLE_PER_REGION << n_levels).toArrow()
+    top = TreeTop(_matrix(sample["point"], n_projections), n_levels)
+    vectors, queries = (_with_region(rows, top) for rows in (vectors, queries))
+    boxes = _boxes(vectors, n_projections, shard_rows)
+    sizes = F.broadcast(boxes.select("region", "n_shards"))
+    settings = k, stretch, n_projections, seed
+
+    salt = F.expr("pmod(hash(vec_id), coalesce(n_shards, 1))")
+    shards = vectors.join(sizes, "region").withColumn("salt", salt)
+    queries = queries.join(sizes, "region", "left").withColumn("salt", salt).drop("n_shards")
+    at_home = queries.withColumn("floor", F.lit(-np.inf))
+    near = materialize(_best(_visit(shards, at_home, block_rows, settings), k))
+
+    floors = near.filter(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
+    bounded = queries.join(floors, "vec_id", "left").fillna(-np.inf, "floor")
+    bounded = bounded.withColumn("home", F.array("region", "salt"))
+    reached = bounded.withColumn("reach", _regions_in_reach(boxes, n_projections, stretch))
+    visits = reached.withColumn("region", F.explode_outer("reach")).join(sizes, "region")
+    visits = visits.withColumn("salt", F.explode(F.expr("sequence(0, n_shards - 1)")))
+    far = _visit(shards, visits.filter("array(region, salt) != home"), block_rows, settings)
+    return _best(stack(near, far), k)

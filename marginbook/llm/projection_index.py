@@ -41,6 +41,44 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(-1, keepdims=True))[1])
 
 
+def _directions(dimension: int, n_projections: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).normal(size=(dimension, n_projections))
+
+
+def project(vectors: np.ndarray, n_projections: int, seed: int) -> np.ndarray:
+    """The Gaussian projections of the vectors' directions."""
+    vectors = _rescaled(vectors)
+    units = vectors / np.sqrt(_squares(vectors))[:, None]
+    return units @ _directions(vectors.shape[1], n_projections, seed)
+
+
+def stopping_radius(cosine: np.ndarray | float, stretch: float) -> np.ndarray | float:
+    """The squared projected distance beyond which a vector of this cosine is improbable."""
+    return stretch * (2 - 2 * cosine + _ROUNDING)
+
+
+class TreeTop:
+    """The first levels of a kd-tree, fitted on a sample. Node ``n`` has children ``2n, 2n + 1``."""
+
+    def __init__(self, sample: np.ndarray, n_levels: int):
+        self.n_levels, members = n_levels, {1: sample}
+        self.axes, self.cuts = np.zeros(1 << n_levels, np.int64), np.zeros(1 << n_levels)
+        for node in range(1, 1 << n_levels):
+            points = members.pop(node)
+            if len(points):
+                self.axes[node] = np.ptp(points, axis=0).argmax()
+                self.cuts[node] = np.median(points[:, self.axes[node]])
+            above = points[:, self.axes[node]] > self.cuts[node]
+            members[2 * node], members[2 * node + 1] = points[~above], points[above]
+
+    def regions(self, points: np.ndarray) -> np.ndarray:
+        """The node below the last level at which each point arrives."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(self.n_levels):
+            nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
+        return nodes
+
+
 class KdTree:
     """Points split at the median of their widest coordinate, down to leaves with bounding boxes."""
 
@@ -84,19 +122,20 @@ class ProjectionIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_projections: int, seed: int):
         self.ids, self.vectors = ids, _rescaled(vectors)
         self.norms = np.sqrt(_squares(self.vectors))
-        self.directions = np.random.default_rng(seed).normal(size=(vectors.shape[1], n_projections))
+        self.directions = _directions(vectors.shape[1], n_projections, seed)
         self.tree = KdTree(self.vectors @ self.directions / self.norms[:, None])
 
     def search(
-        self, own_id: int, query: np.ndarray, k: int, stretch: float
+        self, own_id: int, query: np.ndarray, k: int, stretch: float, floor: float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the ``k`` best vectors found, other than the query's own.
 
         ``stretch`` is the chi-square quantile of the stopping test: the search ends at a squared
-        projected distance of ``stretch`` times the squared distance of the k-th best.
+        projected distance of ``stretch`` times the squared distance of the k-th best. ``floor`` is
+        the k-th best cosine that was found elsewhere.
         """
         query = _rescaled(query)
-        norm, radius = np.sqrt(_squares(query)), np.inf
+        norm, radius = np.sqrt(_squares(query)), stopping_radius(floor, stretch)
         ids, scores = np.empty(0, np.int64), np.empty(0)
         for members, distances in self.tree.nearest_first(query @ self.directions / norm):
             members = members[(distances <= radius) & (self.ids[members] != own_id)]
@@ -108,7 +147,7 @@ class ProjectionIndex:
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(scores) == k:
-                radius = stretch * (2 - 2 * scores[-1] + _ROUNDING)
+                radius = stopping_radius(max(scores[-1], floor), stretch)
             if distances[-1] > radius:
                 break
         return ids, scores

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from marginbook.llm import neighbours
 from marginbook.llm.neighbours import nearest_neighbours
 from marginbook.llm.projection_index import KdTree, ProjectionIndex, chi_square_quantile
 from tests.llm.corpus import documents
@@ -46,6 +47,28 @@ def test_recall_and_exact_scores_over_shards_and_blocks(spark):
     assert np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found]) >= 0.95
 
 
+def test_clustered_vectors_skip_most_shards_and_copies_fill_none(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    matrix = np.repeat(random.normal(size=(150, 32)), 20, 0) + random.normal(0, 0.05, (3000, 32))
+    matrix[2000:] = matrix[2000]
+    vectors = documents(spark, list(enumerate(matrix.tolist())), VECTORS)
+    rounds, visit = [], neighbours._visit
+
+    def counted(shards, visits, *settings):
+        sizes = shards.groupBy("region", "salt").count().collect()
+        rounds.append((visits.count(), len(sizes), max(row["count"] for row in sizes)))
+        return visit(shards, visits, *settings)
+
+    monkeypatch.setattr(neighbours, "_visit", counted)
+    found = nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), shard_rows=100).collect()
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    fifth_best = np.sort(unit[::50] @ unit.T)[:, -6]
+    assert len(found) == 300
+    assert np.mean([row.score >= fifth_best[row.query_id // 50] - 1e-12 for row in found]) >= 0.95
+    n_visits, n_shards, largest = rounds[1]
+    assert n_visits < 60 * n_shards / 2 and largest < 150
+
+
 def test_ties_odd_rows_and_no_rows(spark):
     copies = [(n, [2.0, 0.0]) for n in range(300, 0, -1)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
