@@ -3,8 +3,7 @@
 Every run of ``window`` words in a benchmark item is a pattern; a shorter item is one pattern. Each
 task searches its documents for all patterns at once (see :mod:`marginbook.llm.wu_manber`), so the
 search needs no shuffle. The benchmark is measured first. If it is too large to send to every task,
-it is searched for one part at a time. Only what those passes find is stored and joined back, never
-the documents themselves.
+its patterns stay spread over the cluster (see :mod:`marginbook.llm.benchmark_join`).
 """
 
 from collections import defaultdict
@@ -14,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.llm.benchmark_join import find_by_join
 from marginbook.llm.tasks import document_key, map_texts, share
-from marginbook.llm.words import BY_PUNCTUATION, Words, count_within
-from marginbook.llm.wu_manber import WuManber
-from marginbook.operators.relational import lookup, stack
+from marginbook.llm.words import BY_PUNCTUATION, Words, word_count
+from marginbook.llm.wu_manber import WuManber, pattern_starts
+from marginbook.operators.relational import lookup
 from marginbook.sources.files import materialize
 
 PART_BYTES = 8 << 20
@@ -29,14 +29,8 @@ class _Benchmark:
     def __init__(self, items: pa.Table, window: int):
         self.item_ids = items["item_id"].to_pylist()
         words = Words.split(items["text"].combine_chunks(), BY_PUNCTUATION)
-        hashes, places = words.hashes(), count_within(words.counts)
-        item_words = np.repeat(words.counts, words.counts)
-        lengths = np.minimum(item_words, window)
-        fits = places + lengths <= item_words
-        self.searchers = [
-            WuManber(words, hashes, np.flatnonzero(fits & (lengths == length)), length)
-            for length in np.unique(lengths).tolist()
-        ]
+        hashes, starts = words.hashes(), pattern_starts(words, window)
+        self.searchers = [WuManber(words, hashes, firsts, length) for length, firsts in starts]
 
     def find(self, texts: pa.Array) -> pa.Array:
         """For each text its number of words, those inside a pattern, and the items found."""
@@ -58,7 +52,7 @@ class _Benchmark:
         return pa.record_batch(columns).to_struct_array()
 
 
-def _search_part(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _search_in_tasks(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Each document as ``key`` and ``row``, with its ``n_words``, ``hits`` and ``item_ids``."""
     benchmark = share(items.sparkSession, _Benchmark(items.toArrow(), window))
     kind = "struct<n_words long, hits array<long>, item_ids array<string>>"
@@ -68,20 +62,14 @@ def _search_part(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
-    """Like :func:`_search_part`, for a benchmark of any size."""
+    """Like :func:`_search_in_tasks`, for a benchmark of any size."""
     items = benchmark.selectExpr("CAST(item_id AS string)", "text").filter("text != ''").distinct()
-    n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    passes = (_search_part(docs, items.filter(part == n), window) for n in range(n_parts))
-    rows, lists = next(passes), ["hits", "item_ids"]
-    later = [materialize(found.select("key", *lists).filter("size(hits) > 0")) for found in passes]
-    if not later:
-        return rows
-    gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in lists)
-    rows = lookup(rows, stack(*later).groupBy("key").agg(*gathered), ["key"], "left")
-    return rows.withColumns(
-        {name: F.array_union(name, F.coalesce(f"more_{name}", F.array())) for name in lists}
-    )
+    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) < part_bytes:
+        return _search_in_tasks(docs, items, window)
+    rows = docs.select(document_key(), F.struct("*"), word_count("text", BY_PUNCTUATION))
+    found = materialize(find_by_join(docs, items, window))
+    rows = lookup(rows.toDF("key", "row", "n_words"), found, ["key"], "left")
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in ("hits", "item_ids")})
 
 
 def _contaminated(min_share: float) -> Column:
@@ -101,13 +89,12 @@ def find_contamination(
     Gives ``doc_id``; ``n_words``; ``n_hit``, the words inside any occurrence of a pattern; their
     ``spans``, each a ``first_word`` and ``last_word`` counted from 0; the ``item_ids`` found, as
     sorted strings; and ``contaminated``, if some and at least ``min_share`` of the words are hit.
-    About ``part_bytes`` of benchmark text are in memory at a time, with any value giving the same
-    result.
+    A benchmark of under ``part_bytes`` is sent to every task; any value gives the same result.
 
     Words are runs of ASCII letters, digits and non-ASCII characters; A-Z count as a-z. Every row
     gives one row, whether its id is null or repeated. Null and empty texts have no words, and long
     ones are read whole. A repeated item id is listed once; an item without an id hits words but
-    isn't listed. Other columns are ignored.
+    isn't listed. No documents give no rows, and no items no hits. Other columns are ignored.
     """
     rows = _search(docs.select("doc_id", "text"), benchmark, window, part_bytes)
     firsts = F.expr("filter(hits, (word, at) -> NOT get(hits, at - 1) <=> word - 1)")

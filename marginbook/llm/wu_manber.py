@@ -11,27 +11,37 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from marginbook.llm.words import Words, extend_hashes
+from marginbook.llm.words import Words, count_within, extend_hashes
 
 BLOCK_WORDS = 3
 # The text is cut into lanes whose windows all move in one array operation.
 LANE_WORDS = 256
 
 
-class WuManber:
-    """Finds the patterns of ``length`` words that begin at the words ``firsts`` of ``source``."""
+def pattern_starts(words: Words, window: int) -> Iterator[tuple[int, np.ndarray]]:
+    """By length, where the texts' runs of ``window`` words begin; a shorter text is one run."""
+    text_words = np.repeat(words.counts, words.counts)
+    lengths = np.minimum(text_words, window)
+    fits = count_within(words.counts) + lengths <= text_words
+    for length in np.unique(lengths).tolist():
+        yield length, np.flatnonzero(fits & (lengths == length))
 
-    def __init__(self, source: Words, hashes: np.ndarray, firsts: np.ndarray, length: int):
-        self.source, self.length = source, length
-        self.block = min(BLOCK_WORDS, (length + 1) // 2)
+
+class ShiftTable:
+    """How far a window of ``length`` words may move, in over ``n_slots`` slots. It starts empty."""
+
+    def __init__(self, length: int, n_slots: int = 0):
+        self.length, self.block = length, min(BLOCK_WORDS, (length + 1) // 2)
         self.last = length - self.block
-        self.shifts = np.full(1 << (16 * len(firsts)).bit_length(), min(self.last + 1, 255), "u1")
+        self.shifts = np.full(1 << n_slots.bit_length(), min(self.last + 1, 255), np.uint8)
+
+    def entries(self, hashes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks of the patterns that begin at ``firsts``, and how near each is to an end."""
+        nearest = np.full(len(hashes), -1)
         for offset in range(self.last + 1):
-            blocks = self._block_hashes(hashes, firsts + offset)
-            self.shifts[blocks & (len(self.shifts) - 1)] = min(self.last - offset, 255)
-        keys = self._bucket_keys(hashes, firsts)
-        ascending = np.argsort(keys)
-        self.keys, self.firsts = keys[ascending], firsts[ascending]
+            nearest[firsts + offset] = min(self.last - offset, 255)
+        blocks = np.flatnonzero(nearest >= 0)
+        return self._block_hashes(hashes, blocks), nearest[blocks]
 
     def _block_hashes(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         blocks = hashes[firsts]
@@ -39,12 +49,12 @@ class WuManber:
             blocks = extend_hashes(blocks, hashes[firsts + offset])
         return blocks
 
-    def _bucket_keys(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    def bucket_keys(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """The hash of a window's last block in the high bits, and of its first in the low ones."""
         suffixes = self._block_hashes(hashes, firsts + self.last)
         return (suffixes >> 32 << 32) | (self._block_hashes(hashes, firsts) >> 32)
 
-    def _stops(self, hashes: np.ndarray) -> np.ndarray:
+    def stops(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """The first words of the windows that the shift table doesn't let the search skip."""
         n_windows = len(hashes) - self.length + 1
         windows = np.arange(0, n_windows, LANE_WORDS)
@@ -56,13 +66,25 @@ class WuManber:
             windows = windows + np.maximum(shifts, 1)
             running = windows < lane_ends
             windows, lane_ends = windows[running], lane_ends[running]
-        return np.concatenate(stops)
+        found = np.concatenate(stops)
+        return found[words.text_of(found) == words.text_of(found + self.length - 1)]
+
+
+class WuManber(ShiftTable):
+    """Finds the patterns of ``length`` words that begin at the words ``firsts`` of ``source``."""
+
+    def __init__(self, source: Words, hashes: np.ndarray, firsts: np.ndarray, length: int):
+        super().__init__(length, 16 * len(firsts))
+        blocks, shifts = self.entries(hashes, firsts)
+        np.minimum.at(self.shifts, blocks & (len(self.shifts) - 1), shifts.astype(np.uint8))
+        keys = self.bucket_keys(hashes, firsts)
+        ascending = np.argsort(keys)
+        self.source, self.keys, self.firsts = source, keys[ascending], firsts[ascending]
 
     def search(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, set[int]]]:
         """Every occurrence within one text: its first word, and the source texts that hold it."""
-        stops = self._stops(hashes)
-        stops = stops[words.text_of(stops) == words.text_of(stops + self.length - 1)]
-        keys = self._bucket_keys(hashes, stops)
+        stops = self.stops(words, hashes)
+        keys = self.bucket_keys(hashes, stops)
         lows, highs = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
         holders: dict[bytes, set[int]] = {}
         for first, low, high in np.column_stack([stops, lows, highs])[lows < highs].tolist():

@@ -1,7 +1,8 @@
 import pytest
 
+from marginbook.llm import benchmark_join
 from marginbook.llm.decontamination import PART_BYTES, drop_contaminated, find_contamination
-from tests.llm.corpus import ODD_ROWS, documents, prose, unordered, words_of
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose, unordered, words_of
 
 ITEMS = "item_id long, text string"
 
@@ -32,6 +33,24 @@ def test_search_equals_brute_force(spark, part_bytes):
     ) == unordered((n, *plain_search(text, items)) for n, text in rows)
 
 
+def test_a_large_benchmark_with_full_shift_tables_takes_three_scans(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_join, "MAX_SLOTS", 4)
+    items = [(n, prose(f"item {n}", 20)) for n in range(200)]
+    rows = [(n, f"{prose(n, 30)} {items[n][1][: 10 * n]}") for n in range(15)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(1).mapInArrow(counted, DOCUMENTS)
+    found = find_contamination(docs, documents(spark, items, ITEMS), part_bytes=100).collect()
+    expected = {n: plain_search(text, items)[1] for n, text in rows}
+    assert {row.doc_id: row.n_hit for row in found} == expected and any(expected.values())
+    assert reads.value == 3 * len(rows)
+
+
 def test_a_twentieth_is_contaminated_and_windows_stay_within_a_text(spark):
     item = prose("item", 13).split()
     texts = [[*item, prose(1, 247)], [*item, prose(1, 248)], item[:6], item[6:], []]
