@@ -19,7 +19,7 @@ from marginbook.llm.page_diff import extract_main_text
 from marginbook.llm.simhash import near_duplicate_groups
 from marginbook.llm.token_alignment import align_tokens, rate_links
 from marginbook.llm.token_counts import fit_budget, token_steps
-from marginbook.llm.toxicity import ToxicityModel, train_toxicity
+from marginbook.llm.toxicity import ToxicityModel, estimate_prior, train_toxicity
 from marginbook.sources.feeds import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -134,10 +134,16 @@ def _held_out() -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on the documents that aren't held out. Labels of 0 serve only to estimate the prior."""
+    """Train on the documents that aren't held out.
+
+    Labels of 0 serve only to measure the toxic share. Without any, it is estimated from the texts.
+    """
     reviewed = labels.filter(~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    training, confirmed = docs.filter(~_held_out()), reviewed.filter("toxic = 1")
     prior = reviewed.dropna().agg(F.avg("toxic")).first()[0] or 0.0
-    return train_toxicity(docs.filter(~_held_out()), reviewed.filter("toxic = 1"), prior)
+    if prior >= 1:
+        prior = estimate_prior(training, confirmed)
+    return train_toxicity(training, confirmed, prior)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,3 +165,22 @@ def train_toxicity(
     doubt = evidence.max(initial=0) / evidence / np.sqrt(max(positive.size, 1))
     weights = fit_weights(positive, unlabelled, prior, PENALTY * prior * doubt)
     return ToxicityModel(vocabulary, weights)
+
+
+def estimate_prior(docs: DataFrame, confirmed: DataFrame) -> float:
+    """The toxic share of all documents, where none is known to be clean.
+
+    A model with an even prior ranks the documents. Next to no clean text ranks above the median
+    confirmed one, so what does is half of all that is toxic (Garg et al., "Mixture proportion
+    estimation and PU learning: a modern approach", 2021). If that makes most documents toxic, the
+    model has nothing to tell them by, and the confirmed share is returned; 0 if there is none.
+    """
+    ranking = train_toxicity(docs, confirmed, 0.5)
+    scores = materialize(docs.select("doc_id", ranking.score().alias("p")))
+    known = scores.join(confirmed, "doc_id", "left_semi")
+    n_known, median = known.agg(F.count("*"), F.percentile_approx("p", 0.5)).first()
+    if not n_known:
+        return 0.0
+    above = F.avg((F.col("p") >= median).cast("int"))
+    estimate = scores.agg(above).first()[0] / known.agg(above).first()[0]
+    return max(estimate if estimate < 0.5 else 0, n_known / scores.count())

@@ -1,12 +1,16 @@
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from marginbook.llm import toxicity
 from marginbook.llm.jobs import toxicity_model
 from marginbook.llm.positive_unlabelled import Examples, fit_weights, negative_risk, sigmoid
 from marginbook.llm.toxicity import train_toxicity
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from marginbook.llm.words import BY_PUNCTUATION, Words, scramble
+from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
 LABELS = "doc_id long, toxic int"
 
@@ -44,6 +48,37 @@ def test_unseen_documents_and_odd_rows(spark):
     assert len(odd) == len(ODD_ROWS) and all(0 <= score < 0.5 for score in odd)
 
 
+def test_confirmed_cases_alone_give_a_usable_model(spark):
+    docs = documents(spark, [(n, text(n)) for n in range(1000)])
+    model = toxicity_model(docs, spark.createDataFrame([(n, 1) for n in range(0, 300, 5)], LABELS))
+    scores = docs.select("doc_id", model.score()).collect()
+    assert sum((score >= 0.5) == (n % 5 == 0) for n, score in scores) >= 970
+
+
+def test_scores_equal_a_plain_sum_over_words_and_stems():
+    whole = Words.split(pa.array(["w7"]), BY_PUNCTUATION).hashes()[0]
+    stems = [int.from_bytes(stem, "little") for stem in (b"grum", b"snarf")]
+    terms = scramble(np.array([whole, *stems], np.uint64)).view(np.int64)
+    weights = np.array([0.3, 0.5, 0.7])[np.argsort(terms)]
+    model = toxicity.ToxicityModel(np.sort(terms), np.append(weights, -2))
+
+    def plain_score(words):
+        votes = sum(0.5 * (word[:4] == "grum") + 0.7 * (word[:5] == "snarf") for word in words)
+        votes += 0.3 * words.count("w7")
+        margin = votes * toxicity.RATE_WORDS / (len(words) + toxicity.PADDING_WORDS) - 2
+        return 1 / (1 + math.exp(-margin))
+
+    texts = [text(n) for n in range(50)] + [odd for _, odd in ODD_ROWS]
+    expected = [plain_score(words_of(own)) for own in texts]
+    assert model.probabilities(pa.array(texts)).to_pylist() == pytest.approx(expected)
+
+
+def test_no_rows_give_no_scores(spark):
+    docs = documents(spark, [])
+    model = toxicity_model(docs, spark.createDataFrame([(n, 1) for n in range(9)], LABELS))
+    assert docs.select(model.score()).collect() == []
+
+
 def test_held_out_labels_teach_nothing(spark):
     docs = documents(spark, [(n, text(n)) for n in range(300)])
     labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(300)], LABELS)
