@@ -11,6 +11,7 @@ it has, so it travels to the pages as one sorted list.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.llm.simhash import fingerprint, label_fingerprints
 from marginbook.operators.relational import lookup
 from marginbook.sources.files import materialize
 
@@ -38,25 +39,29 @@ def find_boilerplate(
     max_ratio: float = 0.01,
     min_pages: int = 3,
     copies_once: bool = False,
+    near_copies_once: bool = False,
 ) -> DataFrame:
     """``site, line_hash, n_pages, site_pages`` for lines on over ``max_ratio`` of a site's pages.
 
     A line must also be on ``min_pages`` pages, or a small site would be all boilerplate. With
     ``copies_once``, a site's pages with the same lines count as one page, so that an article which
-    was crawled many times isn't taken for boilerplate and erased from every copy.
+    was crawled many times isn't taken for boilerplate and erased from every copy. With
+    ``near_copies_once``, so do its pages in one SimHash group, which may differ in a view counter.
     """
     if max_ratio <= 0:
         raise ValueError("max_ratio must be positive")
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    pages = docs.select(site, hashes).toDF("site", "hashes")
-    if copies_once:
+    pages, n_pages = docs.select(site, hashes).toDF("site", "hashes"), F.count("*")
+    if near_copies_once:
+        pages = docs.select(site, hashes, fingerprint("text")).toDF(*pages.columns, "fingerprint")
+        pages, n_pages = label_fingerprints(materialize(pages)), F.count_distinct("label")
+    elif copies_once:
         pages = pages.withColumn("hashes", F.sort_array(F.array_compact("hashes")))
         pages = materialize(pages.distinct())
     # A plain explode makes Spark add a filter on the list's size, which hashes every page again.
-    lines = pages.select("site", F.explode_outer("hashes").alias("line_hash"))
-    lines = lines.dropna(subset="line_hash")
-    counts = lines.groupBy("site", "line_hash").agg(F.count("*").alias("n_pages"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
+    lines = pages.withColumn("line_hash", F.explode_outer("hashes")).dropna(subset="line_hash")
+    counts = lines.groupBy("site", "line_hash").agg(n_pages.alias("n_pages"))
+    totals = pages.groupBy("site").agg(n_pages.alias("site_pages"))
     repeated = lookup(counts.filter(F.col("n_pages") >= min_pages), totals, ["site"])
     return repeated.filter(F.col("n_pages") / F.col("site_pages") > max_ratio)
 
@@ -68,17 +73,19 @@ def strip_boilerplate(
     min_pages: int = 3,
     count_as: str | None = None,
     copies_once: bool = False,
+    near_copies_once: bool = False,
 ) -> DataFrame:
     """Delete the lines of :func:`find_boilerplate` from ``text``, keeping every row and column.
 
     If ``count_as`` names a column, it is added or replaced with the number of lines deleted.
 
-    Each row is a page, repeated rows too unless ``copies_once`` is set, and pages without a site
+    Each row is a page, repeated rows too unless copies count once, and pages without a site
     form a site of their own. A line exactly at the ratio stays, as do blank lines and repeats
-    within one page. A null text stays null, a page of nothing but boilerplate becomes empty, and
-    long texts are read whole.
+    within one page. A null text stays null, a page of nothing but boilerplate becomes empty, long
+    texts are read whole, and an empty table stays empty.
     """
-    found = find_boilerplate(docs, site, max_ratio, min_pages, copies_once).groupBy("site")
+    settings = max_ratio, min_pages, copies_once, near_copies_once
+    found = find_boilerplate(docs, site, *settings).groupBy("site")
     lists = materialize(found.agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate")))
     pages = lookup(docs.select(site, F.struct("*")).toDF("site", "row"), lists, ["site"], "left")
     hashed = F.arrays_zip("lines", F.transform("lines", _line_hash).alias("hash"))
