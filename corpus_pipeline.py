@@ -2,7 +2,8 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of input tables. Its
 result is written as Parquet to the shared checkpoint folder, so a lost executor never sends the run
-back to an earlier stage. Extra columns pass through, and an empty table stays empty.
+back to an earlier stage. An empty table stays empty. Extra columns pass through, but for those that
+the mix sets: ``n_tokens``, ``epoch``, ``weight``, ``exponent`` and ``position``.
 """
 
 from contextlib import ExitStack
@@ -29,10 +30,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the lines that a source repeats, and update ``n_chars``.
 
-    Copies of a page count once, which leaves their text for the next stage to keep one of. Every
-    row stays, even if its text is null or nothing is left of it.
+    Copies and near copies of a page count once, which leaves their text for the next stage to keep
+    one of. Every row stays, even if its text is null or nothing is left of it.
     """
-    return jobs.with_length(strip_boilerplate(docs, copies_once=True))
+    return jobs.with_length(strip_boilerplate(docs, near_copies_once=True))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
