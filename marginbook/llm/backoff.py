@@ -221,8 +221,8 @@ def score_documents(
 
     Words are runs of ASCII letters, digits and non-ASCII characters; A-Z count as a-z. Every row
     gives one row and is a document of its own, whether its id is null or repeated. A null text or
-    one without words scores 0 and has a null perplexity. Long texts are read whole, and other
-    columns are ignored.
+    one without words scores 0 and has a null perplexity. Long texts are read whole, an empty table
+    stays empty, and other columns are ignored.
     """
     spark, own = docs.sparkSession, corpus is None
     blocks = _store_blocks(docs)

@@ -105,7 +105,8 @@ def mix_sources(
     Documents are never cut, so a source falls short of its quota by less than one document. Those
     with no tokens, null texts among them, are not drawn. Repeated rows count as separate documents,
     null ids are allowed, and rows without a source form a source of their own. Equal sources get
-    equal weights. The draw depends on the data and the seed, not on partitioning.
+    equal weights. The draw depends on the data and the seed, not on partitioning. An empty table
+    gives an empty mix.
     """
     n_blocks = math.isqrt(docs.count()) + 1
     size = word_count("text", BY_SPACE) if tokens is None else tokens

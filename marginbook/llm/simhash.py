@@ -133,7 +133,7 @@ def near_duplicate_groups(
     Fingerprints within ``max_distance`` bits are linked, and a group is named by the smallest id
     reachable over links. Texts without words, null ones too, are linked like any other. Repeated
     rows stay repeated. A row without an id links others, but names no group. Long texts are read
-    whole, and other columns are ignored.
+    whole, an empty table stays empty, and other columns are ignored.
     """
     rows = _labelled(docs, shingle_words, max_distance)
     rows = materialize(rows.select("key.doc_id", "fingerprint", "label"))

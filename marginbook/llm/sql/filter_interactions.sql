@@ -12,7 +12,8 @@ verdicts AS (
                   if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
     FROM texts),
 marks AS (
-    SELECT doc_id, bool_or(quality = 1) AS good, bool_or(toxic = 1) AS toxic FROM labels GROUP BY 1),
+    SELECT doc_id, bool_or(quality = 1) AS good, bool_or(toxic = 1) AS toxic
+    FROM labels GROUP BY doc_id),
 kinds AS (
     SELECT part, fails, good, toxic, count(*) AS n
     FROM verdicts LEFT JOIN marks USING (doc_id) GROUP BY ALL),

@@ -25,7 +25,8 @@ def token_steps(spark: SparkSession, text: Column | str, tokenizer_file: str) ->
     format of the ``tokenizers`` library, and is read where the job is submitted. No special tokens
     are added, but one that is spelt out in a text counts as one token.
 
-    Null counts as empty, which has no bytes. Texts are read whole, and each row stands alone.
+    Null counts as empty, which has no bytes. Texts are read whole, and each row stands alone, so
+    repeated rows get equal values and an empty table stays empty.
     """
     with open(tokenizer_file, encoding="utf-8") as source:
         counter = share(spark, PrefixCounter(source.read()))

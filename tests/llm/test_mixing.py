@@ -42,6 +42,20 @@ def test_quotas_are_filled_by_whole_epochs_and_one_part(spark):
     assert unordered(mix_sources(docs, seed=1, **settings).collect()) != unordered(drawn)
 
 
+def test_tokens_drawn_equal_a_search_over_all_exponents(spark):
+    rows = [(n, prose(n, 1 + n % 7), f"source {(n + 1).bit_length()}") for n in range(7, 500)]
+    sizes = Counter(source for _, text, source in rows for _ in text.split())
+    tokens = np.array(list(sizes.values()), float)
+    mixes = tokens ** np.linspace(0, 1, 20_001)[:, None]
+    mixes /= mixes.sum(1, keepdims=True)
+    weights = mixes[(mixes * tokens.sum() / tokens).max(1) <= 2.5][0]
+
+    found = mix_sources(documents(spark, rows, SOURCED), target_entropy=99, max_epochs=2.5)
+    drawn = dict(found.groupBy("source").sum("n_tokens").collect())
+    shortfalls = weights * tokens.sum() - [drawn[source] for source in sizes]
+    assert ((-1 < shortfalls) & (shortfalls < 7)).all()
+
+
 def test_odd_rows_and_no_rows(spark):
     drawn = mix_sources(documents(spark, [(*row, "a") for row in ODD_ROWS], SOURCED)).collect()
     assert unordered(row[:2] for row in drawn) == unordered(ODD_ROWS[3:6] + ODD_ROWS[7:])

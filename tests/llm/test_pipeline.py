@@ -59,6 +59,15 @@ def test_one_of_many_copies_reaches_the_mix_and_stages_are_released(spark, data_
     assert [exists(spark, path) for path in inputs] == [True, False, False, False, False]
 
 
+def test_one_of_three_near_copies_reaches_the_mix_with_its_article(spark, data_dir):
+    article = prose("article", 2000)
+    texts = [f"{article}\nviewed {n} times" for n in range(3)] + [prose(n, 80) for n in range(100)]
+    rows = [(n, f"{text}\nSubscribe now", "en", "site", 0) for n, text in enumerate(texts)]
+    write_tables(spark, data_dir, rows, [])
+    found = dict(corpus_pipeline.run(spark, data_dir).select("doc_id", "text").collect())
+    assert found == {n: text for n, text in enumerate(texts) if n not in (1, 2)}
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, data_dir):
     write_tables(spark, data_dir, [], [])
     assert corpus_pipeline.run(spark, data_dir).collect() == []
