@@ -25,7 +25,6 @@ from marginbook.schemas import (
     LEDGER_AMOUNTS,
     LEDGER_COUNTS,
     LEDGER_MEASURES,
-    PRODUCT,
     REPORT_AMOUNTS,
     REPORT_GRAIN,
 )

@@ -7,10 +7,10 @@ import pytest
 
 from marginbook.plans import delivery, ingest, manifest
 from marginbook.sources import json_pieces, landing, payloads
-from marginbook.sources.feeds import read_table, read_tables
+from marginbook.sources.feeds import read_tables
 from marginbook.sources.store import Table
 from marginbook.streaming import landing as streaming_landing
-from tests import awkward, support
+from tests import awkward
 from tests.support import bag, day, payload, sale, stored, tenant, values, workbook, write_tables
 from tests.test_payloads import VERDICTS
 
@@ -41,7 +41,8 @@ def damaged_bodies():
         at, wrong = chooser.randrange(len(body)), chooser.choice(["", *'",[]{}\\ 7x'])
         yield body if chooser.random() < 0.3 else body[:at] + wrong + body[at + 1 :]
     space = " " * 20
-    yield from (f"[{space}{rest}" for rest in ["]", "{},]", "{}," + space + ",{}]", "{},7]", ",{}]"])
+    ends = ["]", "{},]", "{}," + space + ",{}]", "{},7]", ",{}]"]
+    yield from (f"[{space}{end}" for end in ends)
     yield from (space + rest for rest in ["", "null", '{"a":1,"b":[{}]}', "[{},{}][{},{}]"])
 
 
@@ -84,9 +85,11 @@ def test_the_manifest_lists_every_file_and_opens_each_once(
         found = manifest.check_landing(spark, data_dir, folders[0], output_dir, day(1), day(1))
         return values(found.drop("load_date"))
 
-    monkeypatch.setattr(
-        manifest, "read_bodies", lambda *given: opened.append(given[0].count()) or read_bodies(*given)
-    )
+    def counted(listed, folder):
+        opened.append(listed.count())
+        return read_bodies(listed, folder)
+
+    monkeypatch.setattr(manifest, "read_bodies", counted)
     write_tables(data_dir, tenants=[tenant(), tenant("b")])
     long_feed = "Ledger/" * 60
     land(
@@ -154,7 +157,7 @@ def test_a_late_file_recomputes_its_day_once_across_a_stop(
 def test_the_stream_ends_with_the_batch_result(spark, data_dir, land, folders, monkeypatch):
     monkeypatch.setattr(streaming_landing, "FILES_PER_BATCH", 90)
     tables = awkward.tables()
-    saved = [{**row, "load_date": support.day(n % 3)} for n, row in enumerate(tables["feed_payloads"])]
+    saved = [{**row, "load_date": day(n % 3)} for n, row in enumerate(tables["feed_payloads"])]
     write_tables(data_dir, tenants=tables["tenants"])
     land(saved, tables["cost_workbooks"])
     found = values(streaming_landing.watch_landing(spark, data_dir, *folders))

@@ -30,7 +30,7 @@ LINES = [
 
 
 def plain_scan(text):
-    """Offsets and texts of the records and of the other lines, by trying every span from the top."""
+    """Offsets and texts of the records and other lines, by trying every span from the top."""
 
     def is_record(lines):
         plain = r'[^;"\n]*' if len(lines) > 1 else r'(?:[^;"\n][^;\n]*)?'
@@ -84,7 +84,7 @@ def test_records_equal_brute_force_wherever_ranges_are_cut(spark, folder, monkey
     assert sum("\n" in text for _, _, text, _ in expected) > 100
 
 
-def test_one_file_is_read_by_many_tasks_and_an_endless_line_is_set_aside(spark, folder, monkeypatch):
+def test_many_tasks_read_one_file_and_an_endless_line_is_set_aside(spark, folder, monkeypatch):
     monkeypatch.setattr(line_scan, "RANGE_BYTES", 4096)
     monkeypatch.setattr(line_scan, "MAX_LINE_BYTES", 10_000)
     rows = f"{report_row(1)}\n".encode() * 2000
