@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginbook.analytics import market
 from marginbook.defaults import FORECAST_CUTOFF, RETURN_RISK_CUTOFF
-from marginbook.models import ad_lift, demand, return_risk, segments, unit_costs
+from marginbook.models import ad_lift, demand, elasticity, return_risk, segments, unit_costs
 from marginbook.operators.ledger import is_operation
 from marginbook.plain_sql import statement
 from marginbook.sources.feeds import read_table, read_tables
@@ -135,6 +135,14 @@ def test_segments_are_tight_and_settled(spark, sample_dir, output_dir):
     assert distances[found.index, found.segment].sum() <= 0.45 * (points**2).to_numpy().sum()
 
 
+def test_elasticity_is_a_slope_within_each_product(spark, data_dir):
+    """Doubling a price quarters the units of two products that sell at quite different levels."""
+    lines = [sale(3, 1, 8, 100), sale(10, 1, 2, 200), sale(3, 2, 400, 500), sale(10, 2, 100, 1000)]
+    lines += [sale(3, 3, 5, 70), sale(3, 4, 1, subject="Hats"), sale(10, 4, 9, subject="Hats")]
+    found = elasticity.price_elasticity(spark, write_tables(data_dir, ledger_lines=lines))
+    assert sorted(map(tuple, found.collect())) == [("Hats", 1, 2, None), ("Shirts", 2, 4, -2)]
+
+
 def test_equal_products_share_a_segment(spark, data_dir):
     write_tables(data_dir, ledger_lines=[sale(1, sku, 3, 0.1) for sku in range(9)])
     assert len(values(segments.sku_segments(spark, data_dir), "segment")) == 1

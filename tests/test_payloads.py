@@ -1,5 +1,6 @@
 """Judging and parsing saved responses. The broken bodies are made up for these tests."""
 
+from datetime import datetime
 from pathlib import Path
 
 from marginbook.plans import ingest
@@ -78,6 +79,34 @@ def test_a_bad_value_costs_only_its_own_column(spark, data_dir):
     )
 
 
+def test_cards_fees_and_charges_worked_by_hand(spark, data_dir):
+    cards = [{"nmID": "7.0", "subjectName": " Hats"}, {"nmId": 8}, {"nmID": 1.5, "subjectName": 3}]
+    charges = [
+        {"advertId": 1, "updTime": "2025-03-02T01:30:00.25+03:00", "updSum": "-2.5"},
+        {"advertId": "", "updTime": "2025-03-02T01:30:00", "paymentType": "Счёт "},
+    ]
+    saved = [
+        payload("catalog", {"cards": cards, "cursor": "x"}),
+        payload("storage", [{"nmId": 7, "warehousePrice": "0.0000005", "total": 9}]),
+        payload("acceptance", [{"nmId": "7", "total": -4}, {"warehousePrice": 9}]),
+        payload("ad_charges", charges),
+    ]
+    write_tables(data_dir, feed_payloads=saved)
+
+    def loaded(job):
+        return values(job(spark, data_dir).drop("payload_id", "tenant", "load_date"))
+
+    assert loaded(ingest.ingest_catalog_json) == bag(
+        (0, 7, " Hats"), (1, None, None), (2, None, "3")
+    )
+    assert loaded(ingest.ingest_fee_json) == bag(
+        (0, "storage", 7, 0.000001), (0, "acceptance", 7, -4), (1, "acceptance", None, None)
+    )
+    assert loaded(ingest.ingest_ad_charges_json) == bag(
+        (0, 1, datetime(2025, 3, 1, 22, 30, 0, 250_000), None, -2.5), (1, None, None, "Счёт ", None)
+    )
+
+
 def test_a_broken_level_of_statistics_spares_its_siblings(spark, data_dir):
     good = {"nms": [None, 5, '{"nmId": 1}', {"nmId": "7", "sum": 1.5}, [{"nmId": 1}], {}]}
     days = [None, {"apps": good}, {"apps": "[{}]"}, [{"apps": [good]}], {"apps": [3, {}, good]}]
