@@ -231,8 +231,10 @@ class Table:
         listed = rf".*/({_VERSION}=\d+/write=\w+(?:/[^/]+)?)/"
         rows = rows.select(*key, F.col("_metadata.file_path").alias("stored_in"))
         if split and split[0] in key:
-            touched = [value for (value,) in keys.select(*split).distinct().collect()]
-            rows = rows.filter(F.col(*split).isin(touched) | F.isnull(*split))
+            # As text, since some dates don't survive the way to Python and back.
+            partition = F.col(*split).cast("string")
+            touched = [value for (value,) in keys.select(partition).distinct().collect()]
+            rows = rows.filter(partition.isin(touched) | partition.isNull())
         found = lookup(rows, keys, key, "left_semi").select("stored_in").distinct()
         folders = found.select(F.regexp_extract("stored_in", listed, 1)).distinct()
         return {unquote(folder) for (folder,) in folders.collect()}

@@ -88,8 +88,9 @@ def merge_sessions(sessions: Table, fetch_log: DataFrame, batch: int) -> None:
         F.expr(f"min(fetched_at) - INTERVAL {SESSION_GAP} AS earliest"),
         F.expr(f"max(fetched_at) + INTERVAL {SESSION_GAP} AS latest"),
     )
-    (first_day,) = reach.agg(F.min("earliest").cast("date")).first()
-    nearby = lookup(sessions.read().filter(F.col("day") >= F.lit(first_day)), reach, ["tenant"])
+    (first_day,) = reach.agg(F.unix_date(F.min("earliest").cast("date"))).first()
+    recent = sessions.read().filter(F.unix_date("day") >= F.lit(first_day))
+    nearby = lookup(recent, reach, ["tenant"])
     nearby = nearby.filter("ended_at >= earliest AND started_at <= latest")
     with materialized(nearby.drop("earliest", "latest")) as reopened:
         sessions.replace(join_spans(stack(reopened, bursts(fetch_log))), reopened, batch)
