@@ -18,7 +18,7 @@ from marginbook.sources.feeds import read_table, table_path
 from marginbook.sources.json_pieces import read_bodies
 from marginbook.sources.store import Output
 
-# Parsing takes some twenty times a body's size in memory.
+# Parsing takes many times a body's size in memory, so a longer one is cut first.
 LONG_BODY_BYTES = 8 << 20
 
 
@@ -52,9 +52,10 @@ def _load_responses(
     pieces = _with_long_bodies_cut(responses) if from_table else responses
     judged = payloads.with_whole_verdicts(files.materialize(payloads.judge(pieces)))
     rejects = payloads.rejected(judged)
-    if from_table and "file" in pieces.columns:
-        verdicts = rejects.drop("body")
-        rejects = verdicts.join(responses.select("payload_id", "body"), "payload_id")
+    only_named = rejects.filter("body IS NULL").drop("body")
+    if from_table and "file" in pieces.columns and not only_named.isEmpty():
+        wholes = only_named.join(responses.select("payload_id", "body"), "payload_id")
+        rejects = stack(rejects.filter("body IS NOT NULL"), wholes)
     return _store_both(output, name, rows_of(judged), rejects)
 
 
