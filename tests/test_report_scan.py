@@ -96,7 +96,7 @@ def test_many_tasks_read_one_file_and_an_endless_line_is_set_aside(spark, folder
     assert problems == {(None,): 4000, ("too_long",): 1, ("wrong_field_count",): 1}
 
 
-def test_cuts_between_rounds_and_stops_do_not_matter(spark, folder, output_dir, interrupt):
+def test_cuts_between_runs_and_stops_do_not_matter(spark, folder, output_dir, interrupt):
     texts, chooser = jumbled_files(), random.Random(3)
     left = {tenant: text.encode() for tenant, text in texts.items()}
 
