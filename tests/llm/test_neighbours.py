@@ -52,11 +52,11 @@ def test_clustered_vectors_skip_most_shards_and_copies_fill_none(spark, monkeypa
     matrix = np.repeat(random.normal(size=(150, 32)), 20, 0) + random.normal(0, 0.05, (3000, 32))
     matrix[2000:] = matrix[2000]
     vectors = documents(spark, list(enumerate(matrix.tolist())), VECTORS)
-    rounds, visit = [], neighbours._visit
+    searches, visit = [], neighbours._visit
 
     def counted(shards, visits, *settings):
         sizes = shards.groupBy("region", "salt").count().collect()
-        rounds.append((visits.count(), len(sizes), max(row["count"] for row in sizes)))
+        searches.append((visits.count(), len(sizes), max(row["count"] for row in sizes)))
         return visit(shards, visits, *settings)
 
     monkeypatch.setattr(neighbours, "_visit", counted)
@@ -65,7 +65,7 @@ def test_clustered_vectors_skip_most_shards_and_copies_fill_none(spark, monkeypa
     fifth_best = np.sort(unit[::50] @ unit.T)[:, -6]
     assert len(found) == 300
     assert np.mean([row.score >= fifth_best[row.query_id // 50] - 1e-12 for row in found]) >= 0.95
-    n_visits, n_shards, largest = rounds[1]
+    n_visits, n_shards, largest = searches[1]
     assert n_visits < 60 * n_shards / 2 and largest < 150
 
 
