@@ -15,12 +15,9 @@ from marginbook.schemas import REPORT_LABELS
 from marginbook.session import cached, concurrently
 from marginbook.sources import files, landing, payloads, report_csv, workbooks
 from marginbook.sources.feeds import read_table, table_path
-from marginbook.sources.json_pieces import read_bodies
+from marginbook.sources.saved_responses import judge_saved, quarantined
 from marginbook.sources.store import Output
 
-# Parsing takes many times a body's size in memory, so a longer one is cut first.
-LONG_BODY_BYTES = 8 << 20
-
 
 def _store_both(output: Output, name: str, rows: DataFrame, rejects: DataFrame) -> DataFrame:
     table = output.table(name)
@@ -32,31 +29,12 @@ def _store_both(output: Output, name: str, rows: DataFrame, rejects: DataFrame)
     return table.read()
 
 
-def _with_long_bodies_cut(saved: DataFrame) -> DataFrame:
-    """Saved responses, of which those too long to parse whole are read in pieces from files."""
-    is_long = F.coalesce(F.octet_length("body") > LONG_BODY_BYTES, F.lit(False))
-    if saved.filter(is_long).select("payload_id").isEmpty():
-        return spread(saved)
-    folder = files.scratch_folder(saved.sparkSession)
-    landing.land_responses(saved.filter(is_long), folder)
-    listed = landing.list_responses(saved.sparkSession, folder)
-    listed = listed.join(saved.select("payload_id", "landed_at"), "payload_id")
-    return stack(spread(saved.filter(~is_long)), read_bodies(listed, folder))
-
-
 def _load_responses(
     responses: DataFrame, output: Output, name: str, rows_of: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Store the rows and the rejects of responses, which come from files or from a table."""
-    from_table = "file" not in responses.columns
-    pieces = _with_long_bodies_cut(responses) if from_table else responses
-    judged = payloads.with_whole_verdicts(files.materialize(payloads.judge(pieces)))
-    rejects = payloads.rejected(judged)
-    only_named = rejects.filter("body IS NULL").drop("body")
-    if from_table and "file" in pieces.columns and not only_named.isEmpty():
-        wholes = only_named.join(responses.select("payload_id", "body"), "payload_id")
-        rejects = stack(rejects.filter("body IS NOT NULL"), wholes)
-    return _store_both(output, name, rows_of(judged), rejects)
+    judged = judge_saved(responses)
+    return _store_both(output, name, rows_of(judged), quarantined(judged, responses))
 
 
 def load_feed(
@@ -131,8 +109,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a record's own keys count, not nested ones. A new spelling shows as a row with a small
     ``share`` and a recent ``first_date``.
     """
-    responses = spread(read_table(spark, data_dir, "feed_payloads"))
-    return payloads.field_census(payloads.judge(responses))
+    return payloads.field_census(judge_saved(read_table(spark, data_dir, "feed_payloads")))
 
 
 def ingest_ledger_json(

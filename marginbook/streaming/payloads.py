@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.numbers import as_doubles, totals
-from marginbook.operators.relational import spread, stack
+from marginbook.operators.relational import stack
 from marginbook.schemas import DAY
-from marginbook.session import cached, concurrently
-from marginbook.sources import payloads
+from marginbook.session import concurrently
+from marginbook.sources import files, payloads
+from marginbook.sources.saved_responses import judge_saved, quarantined, receipts
 from marginbook.sources.store import Output
 from marginbook.streaming.runner import catch_up, read_stream
 
@@ -25,16 +26,15 @@ CONTROL_COLUMNS = {
 
 def load_batch(tables: Output, responses: DataFrame, batch: int) -> None:
     """Append a batch of responses to the feeds' tables, the receipts and the quarantine."""
-    judged = payloads.judge(spread(responses))
-    contents = {feed: partial(payloads.parse, feed=feed) for feed in payloads.FEED_FIELDS}
-    contents["receipts"] = lambda rows: rows.drop("body")
-    contents["rejected"] = payloads.rejected
 
-    def append(name: str) -> None:
-        tables.table(name, partition_by=["load_date"]).append(contents[name](judged), batch)
+    def append(name: str, rows: DataFrame) -> None:
+        tables.table(name, partition_by=["load_date"]).append(rows, batch)
 
-    with cached(judged):
-        concurrently(judged.sparkSession, *(partial(append, name) for name in contents))
+    with files.scratch_scope(responses.sparkSession):
+        judged = judge_saved(responses)
+        contents = {feed: payloads.parse(judged, feed) for feed in payloads.FEED_FIELDS}
+        contents |= {"receipts": receipts(judged), "rejected": quarantined(judged, responses)}
+        concurrently(judged.sparkSession, *(partial(append, *table) for table in contents.items()))
 
 
 def control_totals(tables: Output) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_payload_ingest(
     """Parse responses as they land into a table per feed, and return daily control totals.
 
     The tables lie under ``feeds``, next to ``receipts`` with every response's verdict and
-    ``rejected`` with the unusable bodies.
+    ``rejected`` with the unusable bodies. A very long body is parsed in pieces, by many tasks.
     """
     output = Output(spark, output_dir)
     tables = Output(spark, output.path("feeds"))

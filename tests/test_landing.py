@@ -6,10 +6,11 @@ import random
 import pytest
 
 from marginbook.plans import delivery, ingest, manifest
-from marginbook.sources import json_pieces, landing, payloads
+from marginbook.sources import json_pieces, landing, payloads, saved_responses
 from marginbook.sources.feeds import read_tables
 from marginbook.sources.store import Table
 from marginbook.streaming import landing as streaming_landing
+from marginbook.streaming.payloads import stream_payload_ingest
 from tests import awkward
 from tests.support import bag, day, payload, sale, stored, tenant, values, workbook, write_tables
 from tests.test_payloads import VERDICTS
@@ -59,12 +60,42 @@ def test_bodies_in_pieces_give_the_verdicts_and_records_of_whole_ones(
         return verdicts, quarantine, values(ingest.ingest_fee_json(spark, data_dir))
 
     whole = outcome(f"{tmp_path}/whole")
-    monkeypatch.setattr(ingest, "LONG_BODY_BYTES", 7)
+    monkeypatch.setattr(saved_responses, "LONG_BODY_BYTES", 7)
     monkeypatch.setattr(json_pieces, "PIECE_BYTES", 7)
     assert outcome(f"{tmp_path}/cut") == whole
     assert min(len(part) for part in whole) > 200
 
 
+def test_the_stream_and_the_census_count_a_body_in_pieces_as_one(
+    spark, data_dir, output_dir, monkeypatch
+):
+    monkeypatch.setattr(saved_responses, "LONG_BODY_BYTES", 200)
+    monkeypatch.setattr(json_pieces, "PIECE_BYTES", 100)
+    fees = [{"nmId": n, "warehousePrice": 2} for n in range(50)]
+    long, short = payload("storage", fees), payload("storage", [{"nmId": "7"}])
+    cut_off = payload("storage", long["body"][:-1])
+    write_tables(data_dir, feed_payloads=[long, short, cut_off])
+    lengths, judge = [], payloads.judge
+
+    def measured(rows):
+        lengths.extend(length for (length,) in rows.selectExpr("length(body)").collect())
+        return judge(rows)
+
+    monkeypatch.setattr(payloads, "judge", measured)
+    totals = stream_payload_ingest(spark, data_dir, output_dir)
+    figures = "n_payloads", "n_rejected", "n_records", "control_total"
+    assert values(totals, *figures) == bag((3, 1, 51, 100))
+    lines = stored(spark, output_dir, "feeds/storage")
+    assert values(lines, "record_no", "sku") == bag((0, 7), *((n, n) for n in range(50)))
+    assert values(stored(spark, output_dir, "feeds/rejected"), "body") == bag((cut_off["body"],))
+
+    census = ingest.payload_schema_drift(spark, data_dir)
+    assert values(census, "field_name", "json_type", "n_records", "n_payloads") == bag(
+        ("nmId", "number", 50, 1), ("nmId", "string", 1, 1), ("warehousePrice", "number", 50, 1)
+    )
+    assert max(lengths) <= 200
+
+
 def test_no_piece_of_a_long_file_is_long_even_after_a_lost_quote(spark, land, folders, monkeypatch):
     monkeypatch.setattr(json_pieces, "PIECE_BYTES", 2000)
     body = payload("ledger", [sale(1, sku) for sku in range(300)])["body"]
