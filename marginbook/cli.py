@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook.jobs import JOBS
 from marginbook.plans.corrections import republish_reports, verify_day
 from marginbook.plans.delivery import report_from_files
-from marginbook.plans.following import follow_reports
+from marginbook.plans.following import follow_reports, verify_reports
 from marginbook.plans.manifest import check_landing
 from marginbook.plans.nightly import run_nightly
 from marginbook.session import build_session
@@ -41,6 +41,7 @@ _COMMANDS = [
     check_landing,
     follow_reports,
     republish_reports,
+    verify_reports,
     verify_day,
     show_table,
     compact_table,
@@ -51,7 +52,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
-        if parameter.annotation is int:
+        if parameter.annotation is bool:
+            parser.add_argument(flag, action="store_true")
+        elif parameter.annotation is int:
             parser.add_argument(flag, type=int, default=parameter.default, help="or %(default)s")
         elif parameter.annotation is date:
             parser.add_argument(flag, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")

@@ -23,7 +23,7 @@ def account_totals(bookmarks: DataFrame) -> DataFrame:
 
 
 def follow_reports(
-    spark: SparkSession, reports_dir: str, output_dir: str | None = None
+    spark: SparkSession, reports_dir: str, output_dir: str | None = None, verify: bool = False
 ) -> DataFrame:
     """Take in what has been appended to the sellers' CSV reports since the last run.
 
@@ -32,7 +32,19 @@ def follow_reports(
     ``report_records`` has all records, ``rejected_report_lines`` the other lines but for headers,
     and ``resume_points`` the result: per seller its records, its skipped lines, its latest date,
     three control sums, and the ``n_waiting`` lines at a file's end that may yet become a record.
+
+    A rewritten file is recognised by its size, its time stamp and samples of its bytes. ``verify``
+    compares a checksum of every byte as well.
     """
     output = Output(spark, Output(spark, output_dir).path("followed"))
-    bookmarks = ReportFollower(output, reports_dir, keep_records=True).catch_up()
+    bookmarks = ReportFollower(output, reports_dir, keep_records=True).catch_up(verify)
     return as_doubles(output.table("resume_points").overwrite(account_totals(bookmarks)).read())
+
+
+def verify_reports(spark: SparkSession, reports_dir: str, output_dir: str) -> DataFrame:
+    """Check every byte of the reports that the nightly run has read, and reread any that differ.
+
+    The next night then resumes from what the files really hold. Returns each seller's totals.
+    """
+    follower = ReportFollower(Output(spark, output_dir), reports_dir)
+    return as_doubles(account_totals(follower.catch_up(verify=True)))

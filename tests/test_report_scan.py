@@ -1,5 +1,6 @@
 """Reading CSV reports by byte ranges. The damaged files are made up for these tests."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -7,8 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook.plans.following import follow_reports
-from marginbook.sources import line_scan, report_follower
+from marginbook.plans.following import follow_reports, verify_reports
+from marginbook.sources import checksums, line_scan, report_follower
 from marginbook.sources.account_folders import list_reports
 from marginbook.sources.files import materialize
 from marginbook.sources.report_csv import BYTE_ORDER_MARK, HEADER, LABELS
@@ -160,3 +161,64 @@ def test_only_tails_are_read_unless_a_file_was_rewritten(spark, folder, output_d
     assert values(stored(spark, output_dir, "followed/rejected_report_lines"), "line_text") == bag(
         ("note",)
     )
+
+
+def test_a_checksum_is_the_same_wherever_it_was_extended(spark, folder, monkeypatch):
+    monkeypatch.setattr(checksums, "BLOCK_BYTES", 4)
+    monkeypatch.setattr(checksums, "BLOCKS_PER_RANGE", 2)
+    content = "aaaabbbbaaaaccccdd"
+    for n_bytes in range(len(content) + 1):
+        put(folder, n_bytes, content[:n_bytes])
+    put(folder, "swapped", "bbbbaaaaaaaaccccdd")
+    listed = whole_files(spark, folder)
+    before = materialize(listed.join(checksums.checksums(listed, str(folder)), "file"))
+    assert len(values(before, "checksum")) == len(content) + 2
+
+    for n_bytes in range(len(content)):
+        put(folder, n_bytes, content)
+    grown = before.filter("tenant != 'swapped'")
+    growth = grown.selectExpr("file", "checksum", "size AS start", f"{len(content)}L AS stop")
+    (whole,) = values(grown.filter(F.col("size") == len(content)), "checksum")
+    extended = checksums.extend_checksums(growth, str(folder))
+    assert values(extended, "checksum") == {whole: len(content) + 1}
+
+
+def test_verifying_finds_the_edits_that_samples_and_times_miss(
+    spark, folder, output_dir, monkeypatch
+):
+    monkeypatch.setattr(report_follower, "PROBES", 1)
+    row, later = f"{report_row(1)}\n", f"{report_row(5)}\n"
+    edited = row * 400 + later + row * 599
+    for tenant in ("grown", "edited and grown", "backdated"):
+        put(folder, tenant, row * 1000)
+
+    def follow(**options):
+        totals = follow_reports(spark, str(folder), output_dir, **options)
+        return {row.tenant: (row.n_rows, row.last_date) for row in totals.collect()}
+
+    follow(verify=True)
+    put(folder, "grown", row, "ab")
+    put(folder, "edited and grown", edited + row)
+    backdated = folder / "tenant=backdated" / "report.csv"
+    written = backdated.stat().st_mtime_ns
+    put(folder, "backdated", edited)
+    os.utime(backdated, ns=(written, written))
+    assert {last_date for _, last_date in follow().values()} == {day(1)}
+    assert follow(verify=True) == {
+        "grown": (1001, day(1)),
+        "edited and grown": (1001, day(5)),
+        "backdated": (1000, day(5)),
+    }
+    reads = stored(spark, output_dir, "followed/report_reads")
+    assert values(reads, "tenant", "start") == bag(("edited and grown", 0), ("backdated", 0))
+    records = stored(spark, output_dir, "followed/report_records")
+    assert values(records, "report_date") == {(day(1),): 3000, (day(5),): 2}
+
+
+def test_verifying_intact_reports_parses_nothing(spark, folder, output_dir):
+    put(folder, "a", f"{report_row(1)}\n")
+    put(folder, "empty", "")
+    for _ in range(2):
+        totals = verify_reports(spark, str(folder), output_dir)
+        assert values(totals, "tenant", "n_rows") == bag(("a", 1), ("empty", 0))
+    assert stored(spark, output_dir, "report_reads").isEmpty()
