@@ -28,7 +28,6 @@ class Part(NamedTuple):
 
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
-_VALUE = r"[A-Za-z0-9+/_.=-]"
 _HOST = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::\d{1,5})?"
 _LOGIN = r"[^\s:/@]*+:[^\s/@]++"
 # Values that only stand in for a real one.
@@ -39,8 +38,9 @@ STRONG = (
     Part(
         "assign",
         SECRET,
-        rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}++",
-        check=rf"^\w++{_IS}{_VALUE}{{6}}",
+        r"[A-Za-z0-9+/_.=-]++",
+        lead=rf"(?i:password|passwd|secret|token|api_?key){_IS}",
+        check=r"^.{6}",
         strong=True,
         completed_by=(IDENTIFIER, ENDPOINT),
     ),

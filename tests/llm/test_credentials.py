@@ -15,10 +15,11 @@ from tests.support import final_plan
 
 ACCESS = "AKIA" + "MADEUP00" * 2
 KEY = "madeUp/Key" * 4
+HEX = "abc123" * 4
 UUID = "00000000-1111-2222-3333-abcdefabcdef"
 
 FRAGMENTS = [
-    *(ACCESS, ACCESS[:-1], "AKIA", KEY, UUID, "abc123" * 4, "f" * 23, "😀é", "ſecret=abcdefg"),
+    *(ACCESS, ACCESS[:-1], "AKIA", KEY, UUID, HEX, "f" * 23, "😀é", "ſecret=abcdefg"),
     *("Password", "TOKEN", "api_key", "secret", "pwd", "user", "host", "db://", "me:pw@", "a.b"),
     *("=", "=", " : ", '"', "'", "abc", "x" * 30, " ", " ", "\n", "\n\n", "\n[next]\n"),
 ]
@@ -39,7 +40,9 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
         f"😀 {ACCESS}\n{KEY}": [("access", ACCESS), ("secret_key", KEY)],
         "user: bob, pwd: h!2": [("account", "bob"), ("passphrase", "h!2")],
         "db://bob:h2@db.example:54/x": [("url_login", "bob:h2"), ("url_host", "db.example:54")],
-        "host=a.example token=abcdef": [("host", "a.example"), ("assign", "token=abcdef")],
+        "host=a.example token=abcdef": [("host", "a.example"), ("assign", "abcdef")],
+        f'token = "{HEX}"': [("assign", HEX), ("hex", HEX)],
+        f"API_KEY: {ACCESS}": [("assign", ACCESS), ("access", ACCESS)],
         f"client_id=app {UUID}": [("account", "app"), ("uuid_key", UUID)],
         f"{ACCESS}\n \r\n{KEY}": [("access", ACCESS)],
         "[one]\nuser=bob\n[two]\npwd=h!2": [],
@@ -96,7 +99,8 @@ def plain_digest(text):
         "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20],
         "hex": [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24],
     }
-    spans = sorted(((kind, *m.span()) for kind in kinds for m in kinds[kind]), key=lambda s: s[1])
+    found = ((kind, *m.span(m.lastindex or 0)) for kind in kinds for m in kinds[kind])
+    spans = sorted(found, key=lambda span: span[1])
     joined = ",".join(":".join(map(str, span)) for span in spans)
     return *map(len, kinds.values()), hashlib.sha256(joined.encode()).hexdigest()
 
