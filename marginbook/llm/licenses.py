@@ -7,7 +7,7 @@ an inserted or deleted word moves the rest to a nearby one, so neighbouring diag
 Each run of merged diagonals is then verified on its words, not on their hashes, and the best runs
 are kept, so a stray match nearby can't spoil a span.
 
-Texts are never shuffled, only votes. A span is at most as large as its document.
+Texts are read once and never shuffled; only votes are. A span is at most as large as its document.
 """
 
 import math
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from marginbook.llm.license_templates import TEMPLATES, Template
 from marginbook.llm.tasks import document_key
-from marginbook.llm.words import BY_PUNCTUATION, Words, word_count, word_list
+from marginbook.llm.words import BY_PUNCTUATION, Words, word_list
+from marginbook.sources.files import materialize
 
 GRAM_WORDS = 3
 MAX_TEMPLATE_WORDS = 1_000_000
@@ -62,16 +63,23 @@ def _template_grams(
     return grams.withColumn("hash", _gram_hash(F.col("template.width"), words)), widths
 
 
-def _votes(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """A row for each run of words whose hash a template has, with the words on both sides."""
+def _scan(docs: DataFrame, templates: Sequence[Template]) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``n_words``, and a vote for each run of words whose hash a template has.
+
+    A vote has the words of both sides. The count rides on an extra run, at position -1.
+    """
     grams, widths = _template_grams(docs.sparkSession, templates)
     words = docs.select(document_key().alias("key"), word_list("text", BY_PUNCTUATION).alias("all"))
+    padded = words.selectExpr("key", "bigint(size(all)) n_words", "array_prepend(all, '') AS all")
     shifted = (F.slice("all", at + 1, F.size("all")).alias(name) for at, name in enumerate(_SLOTS))
-    runs = words.select("key", F.posexplode(F.arrays_zip(*shifted)).alias("position", "run"))
-    runs = runs.select("key", "position", "run.*")
+    runs = padded.select("key", "n_words", F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
+    runs = runs.selectExpr("key", "n_words", "at - 1 AS position", "run.*")
     hashes = F.array(*(_gram_hash(F.lit(width), _SLOTS[:width]) for width in widths))
-    matches = runs.withColumn("hash", F.explode(hashes)).join(F.broadcast(grams), "hash")
-    return matches.withColumn("found", F.slice(F.array(*_SLOTS), 1, F.col("template.width")))
+    hashed = runs.withColumn("hash", F.explode_outer(F.when(F.col("position") >= 0, hashes)))
+    matches = hashed.join(F.broadcast(grams), "hash", "left").filter("position < 0 OR offset >= 0")
+    found = F.slice(F.array(*_SLOTS), 1, F.col("template.width"))
+    stored = materialize(matches.withColumn("found", found).drop("hash", *_SLOTS))
+    return stored.filter("position < 0").select("key", "n_words"), stored.filter("position >= 0")
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
@@ -159,8 +167,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """
     number = F.col("template.number").alias("template")
     span = F.struct("first_word", "n_words", number, "template.label", "score")
-    verified = _best_runs(_verify(_runs(_merge_diagonals(_votes(docs, templates)))))
+    counted, votes = _scan(docs, templates)
+    verified = _best_runs(_verify(_runs(_merge_diagonals(votes))))
     spans = verified.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    n_words = word_count("text", BY_PUNCTUATION).alias("n_words")
-    found = docs.select(document_key().alias("key"), n_words).join(spans, "key", "left")
+    found = counted.join(spans, "key", "left")
     return found.select("key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))

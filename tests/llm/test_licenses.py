@@ -7,6 +7,7 @@ from marginbook.llm import licenses
 from marginbook.llm.license_templates import NAMES, NOTICES, PASSAGES, Template
 from marginbook.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, prose, unordered, words_of
+from tests.support import final_plan
 
 
 def test_exact_wordings_equal_brute_force(spark):
@@ -84,8 +85,17 @@ def test_scores_of_random_edits_equal_brute_force(spark):
 
 def test_a_phrase_repeated_without_end_is_never_verified(spark):
     docs = documents(spark, [(1, "permission is hereby granted " * 20_000)])
-    stretches = licenses._merge_diagonals(licenses._votes(docs, PASSAGES))
-    assert licenses._runs(stretches).isEmpty()
+    _, votes = licenses._scan(docs, PASSAGES)
+    assert licenses._runs(licenses._merge_diagonals(votes)).isEmpty()
+
+
+def test_texts_are_split_into_words_once(spark, monkeypatch):
+    plans, store = [], licenses.materialize
+    monkeypatch.setattr(
+        licenses, "materialize", lambda rows: plans.append(final_plan(rows)) or store(rows)
+    )
+    plans.append(final_plan(scan_licenses(documents(spark, [(1, "MIT license")]))))
+    assert "".join(plans).count("ArrowEvalPython") == 1
 
 
 def test_stray_phrases_beside_a_passage_leave_its_span_alone(spark):
