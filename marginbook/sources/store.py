@@ -138,6 +138,11 @@ class Table:
         """The folder with the most recently written rows."""
         return "/".join([self.path, "rows", *self._latest().rows[-1].split("/")[: len(_ORIGIN)]])
 
+    def partitions(self) -> set[str]:
+        """The names of the partition folders that hold rows, such as ``load_date=2025-05-01``."""
+        folders = self._latest().rows if self.exists() else []
+        return {name for folder in folders for name in folder.split("/")[len(_ORIGIN) :]}
+
     def read(self) -> DataFrame:
         """The current rows."""
         marker = self._latest()

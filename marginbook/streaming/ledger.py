@@ -52,7 +52,7 @@ def newest_versions(lines: DataFrame) -> DataFrame:
 
 def merge_versions(latest: Table, history: Table, lines: DataFrame, batch: int) -> None:
     """Recompute the lines that a batch names, from the batch and their earlier versions."""
-    lines = with_id_range(lines, latest)
+    lines = with_id_range(lines, latest, history)
     named = in_ranges_of(history.read(), lines) if history.exists() else lines.limit(0)
     with materialized(named.distinct()) as known:
         concurrently(
