@@ -200,7 +200,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the parts of credentials in every document, as ``kind:start:end``.
 
     The counts and the digest cover only the strong parts, which need no other beside them. The
-    span of an assigned secret is its value, without the name before it.
+    span of an assigned secret is the whole assignment, from its name to the end of its value.
     """
     strong = F.filter("spans", lambda span: span["strong"])
     kinds = (part.kind for part in STRONG)

@@ -40,9 +40,9 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
         f"😀 {ACCESS}\n{KEY}": [("access", ACCESS), ("secret_key", KEY)],
         "user: bob, pwd: h!2": [("account", "bob"), ("passphrase", "h!2")],
         "db://bob:h2@db.example:54/x": [("url_login", "bob:h2"), ("url_host", "db.example:54")],
-        "host=a.example token=abcdef": [("host", "a.example"), ("assign", "abcdef")],
-        f'token = "{HEX}"': [("assign", HEX), ("hex", HEX)],
-        f"API_KEY: {ACCESS}": [("assign", ACCESS), ("access", ACCESS)],
+        "host=a.example token=abcdef": [("host", "a.example"), ("assign", "token=abcdef")],
+        f'token = "{HEX}"': [("assign", f'token = "{HEX}'), ("hex", HEX)],
+        f"API_KEY: {ACCESS}": [("assign", f"API_KEY: {ACCESS}"), ("access", ACCESS)],
         f"client_id=app {UUID}": [("account", "app"), ("uuid_key", UUID)],
         f"{ACCESS}\n \r\n{KEY}": [("access", ACCESS)],
         "[one]\nuser=bob\n[two]\npwd=h!2": [],
@@ -99,7 +99,7 @@ def plain_digest(text):
         "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20],
         "hex": [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24],
     }
-    found = ((kind, *m.span(m.lastindex or 0)) for kind in kinds for m in kinds[kind])
+    found = ((kind, *m.span()) for kind in kinds for m in kinds[kind])
     spans = sorted(found, key=lambda span: span[1])
     joined = ",".join(":".join(map(str, span)) for span in spans)
     return *map(len, kinds.values()), hashlib.sha256(joined.encode()).hexdigest()
@@ -113,6 +113,14 @@ def test_the_strong_parts_equal_plain_patterns(spark, data_dir, sample_dir):
     assert unordered(found) == unordered((n, *plain_digest(text or "")) for n, text in rows)
 
 
+def test_an_assignment_is_spanned_from_its_name(spark, data_dir):
+    text = f"😀 Token = '{HEX}' passwd=short"
+    documents(spark, [(1, text)]).write.parquet(f"{data_dir}/documents.parquet")
+    spans = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert tuple(jobs.secret_spans(spark, data_dir).first()) == (1, 1, 0, 1, digest, spans)
+
+
 def test_a_long_dump_links_each_part_only_to_those_nearby(spark):
     found = scan_credentials(documents(spark, [(1, "user=bob pwd=h!2\n" * 20_000)]), reach=20)
     most = "array_max(transform(spans, span -> size(span.partners)))"
