@@ -16,6 +16,7 @@ from tests.support import final_plan, values, write_tables
 SIZED_JOBS = [
     "append_report_csv",
     "load_journal",
+    "nightly_report_run",
 ]
 
 
