@@ -17,6 +17,7 @@ SIZED_JOBS = [
     "append_report_csv",
     "load_journal",
     "nightly_report_run",
+    "republish_corrected_reports",
 ]
 
 
