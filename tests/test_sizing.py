@@ -18,6 +18,7 @@ SIZED_JOBS = [
     "load_journal",
     "nightly_report_run",
     "republish_corrected_reports",
+    "apply_report_corrections",
 ]
 
 
