@@ -20,6 +20,7 @@ from marginbook.operators.schedule import scan_filter
 from marginbook.plans.reports import inputs_in_force, report_table
 from marginbook.schemas import DAY, LEDGER_MEASURES, REPORT_GRAIN
 from marginbook.session import concurrently
+from marginbook.sizing import sized_to_input
 from marginbook.sources.files import materialize, materialized
 from marginbook.sources.store import Output
 from marginbook.streaming.runner import catch_up, read_streams
@@ -45,6 +46,7 @@ def _static_inputs(data_dir: str, output: Output) -> ProfitInputs:
     return replace(inputs, cards=materialize(inputs.cards), costs=materialize(inputs.costs))
 
 
+@sized_to_input
 def stream_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored profit report up to date with all lines and fetches that have landed.
 

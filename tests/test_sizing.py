@@ -19,6 +19,7 @@ SIZED_JOBS = [
     "nightly_report_run",
     "republish_corrected_reports",
     "apply_report_corrections",
+    "stream_refresh",
 ]
 
 
