@@ -21,6 +21,7 @@ SIZED_JOBS = [
     "apply_report_corrections",
     "stream_refresh",
     "export_report_csv",
+    "restate_late_days",
 ]
 
 
