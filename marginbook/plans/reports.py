@@ -14,7 +14,9 @@ from marginbook.operators.profit import ProfitInputs
 from marginbook.operators.relational import lookup, newest, overlay, stack
 from marginbook.plans.landed import StandIns
 from marginbook.schemas import DAY, LEDGER_MEASURES, REPORT_AMOUNTS, REPORT_GRAIN
+from marginbook.sizing import sized_to_input
 from marginbook.sources.feeds import read_table, read_tables
+from marginbook.sources.files import materialize
 from marginbook.sources.store import DailyTable, Layout, Output, Table
 
 
@@ -149,6 +151,7 @@ def ledger_line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(measured.select("rrd_id", *REPORT_GRAIN, *details, *LEDGER_MEASURES))
 
 
+@sized_to_input
 def daily_ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the ledger per seller, day and product, with a zero row for each idle catalog product.
 
@@ -160,7 +163,8 @@ def daily_ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     days = fetches.loaded_days(fetch_log, tenants)
     cards = catalog.current_cards(pages)
-    return as_doubles(profit.ledger_report(ledger.measure_lines(lines), cards, days))
+    # Left lazy, the report would be computed in tasks that are no longer sized to the input.
+    return materialize(as_doubles(profit.ledger_report(ledger.measure_lines(lines), cards, days)))
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
