@@ -23,6 +23,7 @@ SIZED_JOBS = [
     "export_report_csv",
     "restate_late_days",
     "daily_ledger_report",
+    "merge_ledger_payloads",
 ]
 
 
