@@ -24,6 +24,7 @@ SIZED_JOBS = [
     "restate_late_days",
     "daily_ledger_report",
     "merge_ledger_payloads",
+    "rebuild_period",
 ]
 
 
