@@ -10,6 +10,7 @@ from marginbook.operators.ledger import measure_lines
 from marginbook.operators.relational import stack
 from marginbook.schemas import DAY
 from marginbook.session import concurrently
+from marginbook.sizing import sized_to_input
 from marginbook.sources.files import materialized
 from marginbook.sources.id_ranges import in_ranges_of, line_table, with_id_range
 from marginbook.sources.store import Output, Table
@@ -63,6 +64,7 @@ def merge_versions(latest: Table, history: Table, lines: DataFrame, batch: int)
         )
 
 
+@sized_to_input
 def stream_latest_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
