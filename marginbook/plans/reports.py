@@ -129,6 +129,7 @@ def daily_pnl(
     return as_doubles(table.read())
 
 
+@sized_to_input
 def daily_pnl_conserved(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
