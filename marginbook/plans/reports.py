@@ -110,6 +110,7 @@ def report_table(output: Output, name: str = "daily_pnl") -> Table:
     return DailyTable(output.spark, output.path(name), layout)
 
 
+@sized_to_input
 def daily_pnl(
     spark: SparkSession,
     data_dir: str,

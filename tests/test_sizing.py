@@ -27,6 +27,7 @@ SIZED_JOBS = [
     "rebuild_period",
     "stream_latest_lines",
     "daily_pnl_conserved",
+    "daily_pnl",
 ]
 
 
